@@ -118,18 +118,16 @@ def _alarm_reach(
         "highs": passed([inbound > level for level in high_ins]),
         "ratios": passed([ratio_exceeds(inbound, outbound, p / 100) for p in ratio_percents]),
     }
-    windows = (
+    patterns = (
         labelled_timeline(service_samples(network), labels, window - 1)
         .with_columns(**exceeded)
         .trailing(window, lambda frame: {n: F.collect_list(n).over(frame) for n in exceeded})
         .with_columns(**{name: F.sort_array(name, asc=False) for name in exceeded})
+        .rows.where(F.col("ddos").isNotNull())
     )
+    reach = [F.coalesce(F.get(name, "tolerate"), F.lit(0)).alias(name) for name in exceeded]
     return (
-        windows.rows.where(F.col("ddos").isNotNull())
-        .select(
-            (F.col("ddos") == 1).alias("attacked"),
-            F.posexplode(F.arrays_zip(*exceeded)).alias("tolerate", "reach"),
-        )
-        .groupBy("attacked", "tolerate", "reach.highs", "reach.ratios")
+        patterns.withColumn("tolerate", F.explode(F.lit(list(range(window)))))
+        .groupBy((F.col("ddos") == 1).alias("attacked"), "tolerate", *reach)
         .count()
     )

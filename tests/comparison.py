@@ -21,6 +21,12 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def query(data_dir: str, statement: str) -> list[tuple]:
+    """The rows of a DuckDB statement over the tables of ``data_dir``."""
+    with connect(data_dir) as connection:
+        return connection.sql(statement).fetchall()
+
+
 def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None:
     """Fail unless ``actual`` has the columns, the types and the rows of the statement."""
     with connect(data_dir) as connection:
