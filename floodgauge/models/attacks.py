@@ -1,16 +1,17 @@
-"""Learned attack detectors: supervised, cross-validated by run, and trained on calm alone."""
+"""Attack detectors trained on labelled runs and judged on other runs."""
 
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floodgauge.analysis.labels import TRAINING_MEANS, labelled_only, training_set
 from floodgauge.analysis.traffic import plausible_samples
 from floodgauge.models.features import (
+    EXAMPLE_COLUMNS,
     OWN_FEATURES,
     RECENT_FEATURES,
     labelled_examples,
@@ -27,9 +28,6 @@ FEATURE_SETS = {
     "network": ("mean_in", "mean_out", "in_per_out"),
     "combined": ("mean_in", "mean_out", "in_per_out", "mean_cpu", "mean_memory", "cpu_per_out"),
 }
-MIN_CALM_VARIANCE = 1e-4
-
-_EXAMPLE = ("hostname", "ts", "seq", "run_id", "ddos")
 
 
 def fit_attack_model(examples: DataFrame, features: Sequence[str]) -> PipelineModel:
@@ -80,7 +78,7 @@ def attack_classifier(network: DataFrame, labels: DataFrame, output: str) -> Dat
     detectors = [F.col("probability").alias("model"), F.col("rule_alarm").cast("double").alias("rule")]
     verdicts = scored.unpivot("ddos", detectors, "detector", "probability")
     replace_table(detector_report(verdicts, ["detector"]), f"{output}/report")
-    return scored.select(*_EXAMPLE, "probability", "predicted")
+    return scored.select(*EXAMPLE_COLUMNS, "probability", "predicted")
 
 
 def cross_validate_features(
@@ -113,20 +111,3 @@ def cross_validate_features(
     verdicts = scored.unpivot(["fold", "ddos"], by_set, "feature_set", "probability")
     replace_table(detector_report(verdicts, ["feature_set", "fold"]), f"{output}/report")
     return scored.select("hostname", "bucket_start", "fold", "ddos", "p_network", "p_combined")
-
-
-def anomaly_scores(network: DataFrame, labels: DataFrame, output: str) -> DataFrame:
-    """Score the held-out runs' samples by how unlike calm traffic they are.
-
-    A tree learns, from attack-free samples only, the mean and the spread of the in/out ratio at
-    each level of load. The score is the distance from that mean in standard deviations.
-    """
-    shape = (F.col("log_ratio") + F.col("recent_ratio")) / 2
-    examples = labelled_examples(network, labels).withColumn("shape", shape)
-    tree = DecisionTreeRegressor(
-        labelCol="shape", varianceCol="variance", maxDepth=4, minInstancesPerNode=30, seed=SEED
-    )
-    calm = examples.where(~is_held_out() & (F.col("ddos") == 0))
-    model = save_and_reload(fit(tree, calm, ["recent_in"]), f"{output}/model")
-    score = F.abs(shape - F.col("prediction")) / F.sqrt(F.col("variance") + MIN_CALM_VARIANCE)
-    return model.transform(examples.where(is_held_out())).select(*_EXAMPLE, score.alias("score"))

@@ -11,6 +11,7 @@ from floodgauge.policy import DEFAULT_POLICY
 from floodgauge.schemas import EVENT_ORDER, INBOUND, OUTBOUND
 from floodgauge.workspace import materialize
 
+EXAMPLE_COLUMNS = ("hostname", *EVENT_ORDER, "run_id", "ddos")
 RECENT_SAMPLES = 4
 OWN_FEATURES = ("log_in", "log_out", "log_ratio")
 RECENT_FEATURES = ("recent_in", "recent_ratio", "lowest_ratio")
@@ -40,10 +41,7 @@ def labelled_examples(network: DataFrame, labels: DataFrame) -> DataFrame:
     described = with_votes(timeline).with_columns(**own_features()).trailing(RECENT_SAMPLES, recent)
     return materialize(
         described.rows.join(assign_folds(labels, "run_id"), "run_id").select(
-            "hostname",
-            *EVENT_ORDER,
-            "run_id",
-            "ddos",
+            *EXAMPLE_COLUMNS,
             "fold",
             F.col("vote_ddos").alias("rule_alarm"),
             *OWN_FEATURES,

@@ -44,11 +44,14 @@ _CALM, _ATTACK_LASTS, _ATTACK_ENDS = range(3)
 
 @dataclass(frozen=True)
 class Costs:
-    """What the operator trades, in milliseconds of mean response time over one half minute."""
+    """What the operator trades, in milliseconds of mean response time over one half minute.
+
+    ``replica`` is paid for each half minute that one runs, and ``command`` for each scheduler
+    command. A needless mitigation costs no more than that, as it finds no task to end.
+    """
 
     replica: float = 1.0
-    switch: float = 1.0
-    false_mitigation: float = 25.0
+    command: float = 1.0
     lost_request: float = 50.0
     discount: float = 0.9
 
@@ -57,7 +60,6 @@ class Dynamics(NamedTuple):
     """The learned process. Arrays are indexed by state; ``delay_ms`` first by being scaled."""
 
     steps_seen: np.ndarray
-    attack_chance: np.ndarray
     if_left: np.ndarray
     if_mitigated: np.ndarray
     delay_ms: np.ndarray
@@ -119,24 +121,28 @@ def cluster_steps(
 
 
 def with_run_state(steps: DataFrame, task_events: DataFrame, tasks: DataFrame) -> DataFrame:
-    """The steps that the scheduler's log covers, with what ran at their end and the next step."""
+    """The steps that the scheduler's log covers, with what ran at their end and the next step.
+
+    Coverage stops at a run's last event: the log may have been cut short, or an unlogged run follow.
+    """
     totals = running_totals(
         instance_changes(pair_with_kills(task_events)).join(tasks, "task"),
         ["cluster_name", "run_id"],
         replicas=(F.col("task") == REPLICA_TASK).cast("int"),
         attacks=F.col("attack_node").isNotNull().cast("int"),
     )
-    running = totals.rows.select(
+    running = totals.following(is_covered=F.lit(True)).rows.select(
         "cluster_name",
         "ts",
         "seq",
+        "is_covered",
         (F.col("replicas") > 0).alias("scaled"),
         (F.col("attacks") > 0).alias("attacked"),
     )
     ends = {"ts": shift_time("bucket_start", F.lit(TRAINING_BUCKET_SECONDS)), "seq": F.expr("0L")}
     return (
         as_of(steps.withColumns(ends), running, ["cluster_name"])
-        .where(F.col("scaled").isNotNull())
+        .where(F.col("is_covered"))
         .following(next=F.struct("ts", "state", "attacked"))
         .rows
     )
@@ -163,7 +169,6 @@ def learn_dynamics(steps: DataFrame) -> Dynamics:
     calm = (1 - attack) * follows[_CALM]
     return Dynamics(
         steps_seen=seen.sum(axis=0)[:, 0],
-        attack_chance=attack[:, 0],
         if_left=calm + attack * follows[_ATTACK_LASTS],
         if_mitigated=calm + attack * follows[_ATTACK_ENDS],
         delay_ms=_expected_delays(steps),
@@ -173,12 +178,11 @@ def learn_dynamics(steps: DataFrame) -> Dynamics:
 def best_actions(dynamics: Dynamics, costs: Costs) -> list[tuple]:
     """The rows of the policy table: the cheapest action in each state, scaled and unscaled."""
     running_cost = dynamics.delay_ms + np.array([[0.0], [costs.replica]])
-    wrongly = costs.false_mitigation * (1 - dynamics.attack_chance)
     value, previous = np.zeros((2, STATES)), np.ones((2, STATES))
     while not np.allclose(value, previous):
         ahead = running_cost + costs.discount * value
-        waiting = ahead @ dynamics.if_left.T
-        options = [waiting, waiting[::-1] + costs.switch, ahead @ dynamics.if_mitigated.T + wrongly]
+        waiting, mitigating = ahead @ dynamics.if_left.T, ahead @ dynamics.if_mitigated.T
+        options = [waiting, waiting[::-1] + costs.command, mitigating + costs.command]
         value, previous = np.min(options, axis=0), value
     choice = np.argmin(options, axis=0)
     return [

@@ -29,12 +29,17 @@ def is_held_out() -> Column:
     return F.col("fold") == 0
 
 
-def fit(estimator: Estimator, examples: DataFrame, features: Sequence[str]) -> PipelineModel:
-    """Fit ``estimator`` on the named feature columns."""
+def require_examples(examples: DataFrame) -> DataFrame:
+    """Return ``examples``, unless there are none to learn from."""
     if examples.isEmpty():
         raise InputError("there are no examples to train on")
+    return examples
+
+
+def fit(estimator: Estimator, examples: DataFrame, features: Sequence[str]) -> PipelineModel:
+    """Fit ``estimator`` on the named feature columns."""
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    return Pipeline(stages=[assembler, estimator]).fit(examples)
+    return Pipeline(stages=[assembler, estimator]).fit(require_examples(examples))
 
 
 def save_and_reload(model: PipelineModel, path: str) -> PipelineModel:

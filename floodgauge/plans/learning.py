@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from floodgauge.models import attacks, load, scaling_policy
+from floodgauge.models import anomalies, attacks, load, scaling_policy
 from floodgauge.sources.tables import read_table, read_tables
 from floodgauge.workspace import new_folder
 
@@ -22,7 +22,7 @@ def cross_validate_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each sample of the unseen runs departs from attack-free traffic."""
     tables = read_tables(spark, data_dir, "network_samples", "label_log")
-    return attacks.anomaly_scores(*tables, new_folder(spark, "anomaly-model"))
+    return anomalies.anomaly_scores(*tables, new_folder(spark, "anomaly-model"))
 
 
 def user_count_estimator(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,7 +81,7 @@ def test_streamed_minutes_hold_every_timely_sample(spark, data):
         found = minutes.pop((host, minute), (0,))
         assert timely <= found[0] <= total
         if timely == total:
-            assert found == (total, greatest, pytest.approx(mean, rel=1e-9))
+            assert found == (total, greatest, mean and pytest.approx(mean, rel=1e-9))
     assert not minutes
 
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from floodgauge.models import attacks, load, scaling_policy
+from floodgauge.models import anomalies, attacks, load, scaling_policy
 from floodgauge.models.training import assign_folds
 from floodgauge.plans import common_sql as sql
 from floodgauge.plans import learning, streams
@@ -59,7 +59,7 @@ def test_anomaly_scores_never_see_held_out_labels(spark, fleet, tmp_path):
     network, labels = read_tables(spark, fleet, "network_samples", "label_log")
     inverted = F.when(F.col("fold") == 0, 1 - F.col("ddos")).otherwise(F.col("ddos"))
     labels = labels.join(assign_folds(labels, "run_id"), "run_id").withColumn("ddos", inverted)
-    again = attacks.anomaly_scores(network, labels, str(tmp_path)).toPandas().sort_values("seq")
+    again = anomalies.anomaly_scores(network, labels, str(tmp_path)).toPandas().sort_values("seq")
     assert np.corrcoef(rows.score, again.score)[0, 1] > 0.95
 
 
@@ -134,10 +134,13 @@ def test_the_live_scorer_judges_each_sample_once_by_its_own_traffic(spark, fleet
 
 
 def test_the_learned_policy_acts_sensibly_on_runs_it_never_saw(spark, fleet):
-    """It learns from the scheduler's log, which has none of the runs in the label log."""
+    """It learns from the scheduler's log, which has none of the runs in the label log.
+
+    It decides at the end of a step, so the truth is the label at the start of the next one.
+    """
     steps = learning.learned_scaling_policy(spark, fleet).toArrow().to_pandas()
     statement = f"""
-        SELECT cluster_name, bucket_start, max(ddos) FROM ({TRAINING_SET})
+        SELECT cluster_name, bucket_start - INTERVAL 30 SECONDS, max(ddos) FROM ({TRAINING_SET})
         JOIN cluster_nodes USING (hostname) WHERE ddos IS NOT NULL GROUP BY ALL"""
     truth = pd.DataFrame(query(fleet, statement), columns=["cluster_name", "bucket_start", "ddos"])
     unseen = steps.merge(truth)
@@ -155,7 +158,7 @@ def test_the_learned_policy_acts_sensibly_on_runs_it_never_saw(spark, fleet):
 def test_a_replica_is_bought_only_when_it_saves_more_than_it_costs(price, expected):
     states = scaling_policy.STATES
     delay_ms = np.repeat([[6.0], [3.0]], states, axis=1)
-    steady = scaling_policy.Dynamics(np.ones(states), np.zeros(states), *[np.eye(states)] * 2, delay_ms)
+    steady = scaling_policy.Dynamics(np.ones(states), np.eye(states), np.eye(states), delay_ms)
     first_unscaled = scaling_policy.best_actions(steady, scaling_policy.Costs(replica=price))[0]
     assert first_unscaled[4:6] == (False, expected)
 
