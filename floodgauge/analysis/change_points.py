@@ -14,8 +14,6 @@ IDLE_BYTES = 1000
 # The variance assumed at the least, so that a tiny step in flat traffic is no change either.
 MIN_VARIANCE = 0.01
 
-_LEVELS = {"level_in": INBOUND, "level_out": OUTBOUND}
-
 
 def traffic_change_points(network: DataFrame, span: int = 6, threshold: float = 5.5) -> DataFrame:
     """Split each host's service traffic into stretches of steady load, one row for each.
@@ -51,36 +49,36 @@ def find_changes(timeline: Timeline, span: int, threshold: float) -> DataFrame:
     ``threshold`` that no sample less than ``span`` away beats.
     """
 
-    def smooth(frame: WindowSpec) -> dict[str, Column]:
-        levels = {name: F.log(F.col(field) + IDLE_BYTES) for name, field in _LEVELS.items()}
-        middle = {
-            name: F.get(F.sort_array(F.collect_list(level).over(frame)), 1)
-            for name, level in levels.items()
-        }
-        return {**middle, "middle": F.lag(F.struct(*EVENT_ORDER)).over(timeline.window)}
-
-    def score(frame: WindowSpec) -> dict[str, Column]:
-        before, after = frame.rowsBetween(1 - 2 * span, -span), frame.rowsBetween(1 - span, 0)
-        shifts = [_t_statistic(name, before, after, span) for name in _LEVELS]
-        is_full = F.count("level_in").over(frame) == 2 * span
-        candidate = F.struct(
-            F.when(is_full, F.hypot(*shifts)).alias("score"),
-            F.first("middle").over(after).alias("at"),
-        )
-        return {"candidate": candidate}
-
-    def compete(frame: WindowSpec) -> dict[str, Column]:
-        central = F.lag("candidate", span - 1).over(timeline.window)
-        return {"change": F.when(central == F.max("candidate").over(frame), central)}
+    def earlier(column: Column | str, count: int) -> Column:
+        return F.lag(column, count).over(timeline.window)
+
+    levels, moments, shifts = {}, {}, []
+    for field in (INBOUND, OUTBOUND):
+        three = [F.col(field), earlier(field, 1), earlier(field, 2)]
+        level, mean, variance = (f"{field}_{name}" for name in ("level", "mean", "variance"))
+        levels[level] = F.log(sum(three) - F.greatest(*three) - F.least(*three) + IDLE_BYTES)
+        moments |= {mean: F.avg(level), variance: F.var_samp(level)}
+        noise = F.sqrt((F.col(variance) + earlier(variance, span) + MIN_VARIANCE) / span)
+        shifts.append((F.col(mean) - earlier(mean, span)) / noise)
+
+    # Frames only look back, so the verdict on a sample is reached ``delay`` rows after it.
+    delay = 2 * span - 1
+    score = F.when(earlier("ts", 2 * span + 1).isNotNull(), F.hypot(*shifts))
+    central = earlier("score", span - 1)
+
+    def verdict(frame: WindowSpec) -> dict[str, Column]:
+        is_peak = central == F.max("score").over(frame)
+        is_new_peak = is_peak & ~central.eqNullSafe(earlier("score", span))
+        delayed = {f"change_{name}": earlier(name, delay) for name in EVENT_ORDER}
+        return {"peak": F.when(is_new_peak, central), **delayed}
 
-    steps = ((3, smooth), (2 * span, score), (2 * span - 1, compete))
-    judged = timeline.with_lookback(sum(length - 1 for length, _ in steps))
-    for length, columns in steps:
-        judged = judged.trailing(length, columns)
-    found = judged.rows.where(F.col("change.score") > threshold)
-    return found.select(*timeline.keys, "change.at.*", "change.score")
-
-
-def _t_statistic(level: str, before: WindowSpec, after: WindowSpec, span: int) -> Column:
-    variance = F.var_samp(level).over(before) + F.var_samp(level).over(after) + MIN_VARIANCE
-    return (F.avg(level).over(after) - F.avg(level).over(before)) / F.sqrt(variance / span)
+    return (
+        timeline.with_lookback(2 + (span - 1) + span + (delay - 1))
+        .trailing(3, lambda _: levels)
+        .sliding(span, **moments)
+        .trailing(span + 1, lambda _: {"score": score})
+        .trailing(delay, verdict)
+        .rows.where(F.col("peak") > threshold)
+        .select(*timeline.keys, "change_ts", "change_seq", "peak")
+        .toDF(*timeline.keys, *EVENT_ORDER, "score")
+    )

@@ -19,6 +19,11 @@ CPU_POLICY = Policy(
 )
 
 
+def replica_switch(votes: Votes, policy: Policy) -> Switch:
+    """How the votes of a policy start and stop the replica."""
+    return Switch(votes.starts_replica, votes.stops_replica, policy.may_flap)
+
+
 def outcome(votes: Votes) -> dict[str, Column]:
     """The ``action`` and ``scaled_after`` that follow from ``votes`` and ``scaled_before``."""
     scaled = F.col("scaled_before")
@@ -28,8 +33,7 @@ def outcome(votes: Votes) -> dict[str, Column]:
 def decide(timeline: Timeline, policy: Policy = DEFAULT_POLICY) -> Timeline:
     """Add the votes, ``scaled_before``, ``action`` and ``scaled_after`` to each distinct sample."""
     votes = Votes.from_columns()
-    replica = {"scaled_before": Switch(votes.starts_replica, votes.stops_replica)}
-    latched = latch(with_votes(timeline, policy), replica, policy.may_flap)
+    latched = latch(with_votes(timeline, policy), {"scaled_before": replica_switch(votes, policy)})
     return latched.with_columns(**outcome(votes))
 
 

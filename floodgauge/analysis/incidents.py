@@ -11,7 +11,7 @@ from floodgauge.operators.selection import service_samples
 from floodgauge.operators.stretches import stretches
 from floodgauge.operators.timeline import Timeline
 from floodgauge.policy import DEFAULT_POLICY, Policy
-from floodgauge.schemas import HOST, INBOUND
+from floodgauge.schemas import EVENT_ORDER, HOST, INBOUND
 from floodgauge.workspace import materialize
 
 
@@ -31,17 +31,16 @@ def attack_episodes(network: DataFrame, policy: Policy = DEFAULT_POLICY) -> Data
 def replica_intervals(network: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Each period with a replica: its length, the pause before it and the mitigations in it."""
     action = F.col("action")
-    is_start, stop_ts = action == SCALE_UP, F.when(action == SCALE_DOWN, F.col("ts"))
+    stop = F.when(action == SCALE_DOWN, F.struct(*EVENT_ORDER))
     periods = (
         host_actions(network, policy)
         .where(F.col("scaled_before") | F.col("scaled_after"))
-        .running_sum(period=is_start.cast("int"))
-        .latest_before(previous_end=stop_ts)
-        .rows.groupBy("hostname", "period", "previous_end")
+        .latest_before(previous_stop=stop)
+        .rows.groupBy("hostname", "previous_stop")
         .agg(
             F.min("ts").alias("start_ts"),
-            F.min(F.when(is_start, F.col("seq"))).alias("start_seq"),
-            F.max(stop_ts).alias("end_ts"),
+            F.min(F.when(action == SCALE_UP, F.col("seq"))).alias("start_seq"),
+            F.max(stop["ts"]).alias("end_ts"),
             F.count_if(action == MITIGATE).alias("mitigations"),
         )
     )
@@ -51,7 +50,7 @@ def replica_intervals(network: DataFrame, policy: Policy = DEFAULT_POLICY) -> Da
         "start_seq",
         "end_ts",
         seconds_between("start_ts", "end_ts").alias("seconds"),
-        seconds_between("previous_end", "start_ts").alias("seconds_since_previous"),
+        seconds_between("previous_stop.ts", "start_ts").alias("seconds_since_previous"),
         "mitigations",
     )
 

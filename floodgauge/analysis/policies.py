@@ -7,12 +7,12 @@ from itertools import islice
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from floodgauge.analysis.controller import decide
+from floodgauge.analysis.controller import decide, replica_switch
 from floodgauge.analysis.labels import labelled_timeline
-from floodgauge.analysis.voting import with_votes_of
+from floodgauge.analysis.voting import vote_side_by_side
 from floodgauge.functions.scores import confusion_counts, f1_score
 from floodgauge.functions.votes import MITIGATE, SCALE_DOWN, SCALE_UP, Votes
-from floodgauge.operators.latch import Switch, latch
+from floodgauge.operators.latch import latch
 from floodgauge.operators.selection import service_samples
 from floodgauge.operators.timeline import Timeline
 from floodgauge.policy import DEFAULT_POLICY, THRESHOLDS, Policy
@@ -22,7 +22,7 @@ from floodgauge.schemas import EVENT_ORDER, HOST
 # whole group of them instead of being multiplied by their number.
 POLICIES_PER_PASS = 16
 
-_Group = dict[str, tuple[str, Policy]]
+_Group = dict[str, Policy]
 
 
 def host_policies(nodes: DataFrame, policies: DataFrame) -> DataFrame:
@@ -47,15 +47,15 @@ def policy_comparison(network: DataFrame, policies: DataFrame) -> DataFrame:
     timeline = Timeline.of(service_samples(network), HOST)
 
     def replay(group: _Group) -> DataFrame:
-        voted = with_votes_of(timeline, {suffix: policy for suffix, (_, policy) in group.items()})
+        tallied, all_votes = vote_side_by_side(timeline, list(group.values()))
         switches, tallies = {}, []
-        for suffix, (policy_id, _) in group.items():
-            votes, scaled = Votes.from_columns(suffix), f"scaled{suffix}"
-            switches[scaled] = Switch(votes.starts_replica, votes.stops_replica)
-            tallies.append(_action_tally(policy_id, votes, F.col(scaled)))
-        per_host = latch(voted, switches).rows.groupBy("hostname").agg(F.array(tallies).alias("all"))
-        tallied = per_host.select("hostname", F.inline("all"))
-        return tallied.select("policy_id", *tallied.drop("policy_id").columns)
+        for index, (policy_id, votes) in enumerate(zip(group, all_votes)):
+            switches[f"scaled{index}"] = replica_switch(votes, group[policy_id])
+            tallies.append(_action_tally(policy_id, votes, F.col(f"scaled{index}")))
+        decided = latch(tallied, switches).rows
+        per_host = decided.groupBy("hostname").agg(F.array(tallies).alias("tallies"))
+        per_policy = per_host.select("hostname", F.inline("tallies"))
+        return per_policy.select("policy_id", *per_policy.drop("policy_id").columns)
 
     return _for_each_group(policies, replay)
 
@@ -65,16 +65,14 @@ def policy_scores(network: DataFrame, labels: DataFrame, policies: DataFrame) ->
     timeline = labelled_timeline(service_samples(network), labels, DEFAULT_POLICY.window - 1)
 
     def score(group: _Group) -> DataFrame:
-        voted = with_votes_of(timeline, {suffix: policy for suffix, (_, policy) in group.items()})
+        tallied, all_votes = vote_side_by_side(timeline, list(group.values()))
+        attacked = F.col("ddos") == 1
         outcomes = [
-            F.struct(
-                F.lit(policy_id).alias("policy_id"),
-                *confusion_counts(Votes.from_columns(suffix).ddos, F.col("ddos") == 1),
-            )
-            for suffix, (policy_id, _) in group.items()
+            F.struct(F.lit(policy_id).alias("policy_id"), *confusion_counts(votes.ddos, attacked))
+            for policy_id, votes in zip(group, all_votes)
         ]
-        labelled = voted.rows.where(F.col("ddos").isNotNull())
-        return labelled.agg(F.array(outcomes).alias("all")).select(F.inline("all"))
+        labelled = tallied.rows.where(attacked.isNotNull())
+        return labelled.agg(F.array(outcomes).alias("outcomes")).select(F.inline("outcomes"))
 
     best_first = Window.orderBy(F.desc("f1"), "policy_id")
     one_per_policy = _for_each_group(policies, score).withColumn("f1", f1_score())
@@ -101,18 +99,15 @@ def _action_tally(policy_id: str, votes: Votes, scaled: Column) -> Column:
 def _for_each_group(policies: DataFrame, evaluate: Callable[[_Group], DataFrame]) -> DataFrame:
     results = [evaluate(group) for group in _groups(policies)]
     if not results:
-        return evaluate({"": ("", DEFAULT_POLICY)}).limit(0)
+        return evaluate({"": DEFAULT_POLICY}).limit(0)
     return reduce(DataFrame.unionByName, results)
 
 
 def _groups(policies: DataFrame) -> Iterator[_Group]:
-    """The policy table, which is configuration, as groups of column suffix to id and policy."""
+    """The policy table, which is hand-kept configuration, as groups of policies by id."""
     rows = policies.toLocalIterator()
     while group := list(islice(rows, POLICIES_PER_PASS)):
         yield {
-            f"_{index}": (
-                row.policy_id,
-                Policy(**{name: row[name] for name in THRESHOLDS if row[name] is not None}),
-            )
-            for index, row in enumerate(group)
+            row.policy_id: Policy(**{name: row[name] for name in THRESHOLDS if row[name] is not None})
+            for row in group
         }

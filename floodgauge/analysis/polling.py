@@ -41,8 +41,8 @@ def polled_actions(
     votes = Votes.from_columns()
     flaps = votes.starts_replica & votes.stops_replica
     lasts = ~(flaps & (F.col("ticks") % 2 == 0))
-    replica = {"scaled_before": Switch(votes.starts_replica & lasts, votes.stops_replica & lasts)}
-    windows = latch(_polled_windows(network, every, policy), replica, policy.may_flap).rows
+    replica = Switch(votes.starts_replica & lasts, votes.stops_replica & lasts, policy.may_flap)
+    windows = latch(_polled_windows(network, every, policy), {"scaled_before": replica}).rows
 
     first_action = votes.action(F.col("scaled_before"))
     acting_ticks = F.when(flaps | (first_action == MITIGATE), F.col("ticks")).otherwise(1)

@@ -1,12 +1,19 @@
 """Testing samples against a policy and voting over windows of them."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floodgauge.functions.clock import floor_time
-from floodgauge.functions.votes import COUNT_COLUMNS, VOTE_COLUMNS, Votes, sample_tests
+from floodgauge.functions.votes import (
+    COUNT_COLUMNS,
+    VOTE_COLUMNS,
+    Votes,
+    ballot,
+    counts_in,
+    sample_tests,
+)
 from floodgauge.operators.selection import latest_n_per_key, with_values
 from floodgauge.operators.timeline import Timeline
 from floodgauge.policy import DEFAULT_POLICY, Policy
@@ -21,38 +28,31 @@ def flag_samples(samples: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFra
     return samples.distinct().withColumns(flags)
 
 
-def sample_struct(columns: Sequence[str]) -> Column:
-    """A whole sample as one value that sorts in event order."""
-    return F.struct(*dict.fromkeys([*EVENT_ORDER, *columns]))
+def sample_struct(samples: DataFrame, keys: Sequence[str]) -> Column:
+    """A sample, less the keys of its series, as one value that sorts in event order."""
+    return F.struct(*EVENT_ORDER, *samples.drop(*keys, *EVENT_ORDER).columns)
 
 
 def with_votes(timeline: Timeline, policy: Policy = DEFAULT_POLICY) -> Timeline:
-    """Add the tally and the votes over the window that ends at each distinct sample."""
-    return with_votes_of(timeline, {"": policy})
-
-
-def with_votes_of(timeline: Timeline, policies: Mapping[str, Policy]) -> Timeline:
-    """Vote under several policies in one pass. Each policy's columns end with its key."""
-    lengths = {policy.window for policy in policies.values()}
-    if len(lengths) != 1:
-        raise ValueError("policies that vote together must have the same window length")
-    sample = sample_struct(timeline.rows.columns)
-
-    def tally(frame: WindowSpec) -> dict[str, Column]:
-        columns = {"samples": F.count("*").over(frame)}
-        window = F.collect_list(sample).over(frame)
-        for suffix, policy in policies.items():
-            tests = sample_tests(policy)
-            counts = {name: F.count_if(test).over(frame) for name, test in tests.items()}
-            columns |= {f"{name}_count{suffix}": count for name, count in counts.items()}
-            if policy.has_custom_votes:
-                columns["_window"] = window
-        return columns
-
-    votes = {}
-    for suffix, policy in policies.items():
-        votes |= Votes.from_counts(policy, suffix, F.col("_window")).as_columns(suffix)
-    return timeline.trailing(lengths.pop(), tally).with_columns(**votes).drop("_window")
+    """Add the counts and the votes over the window that ends at each distinct sample."""
+    aggregates = {"_tally": F.sum(ballot(policy))}
+    if policy.has_custom_votes:
+        aggregates["_window"] = F.collect_list(sample_struct(timeline.rows, timeline.keys))
+    counts = counts_in(F.col("_tally"))
+    votes = Votes.from_counts(policy, counts, F.col("_window"))
+    tallied = timeline.sliding(policy.window, **aggregates)
+    return tallied.with_columns(**counts, **votes.as_columns()).drop(*aggregates)
+
+
+def vote_side_by_side(timeline: Timeline, policies: Sequence[Policy]) -> tuple[Timeline, list[Votes]]:
+    """Tally several threshold policies of one window length in one pass.
+
+    Returns the tallied timeline, and each policy's votes as expressions on it.
+    """
+    (length,) = {policy.window for policy in policies}
+    tallies = {f"_tally{index}": F.sum(ballot(policy)) for index, policy in enumerate(policies)}
+    votes = [Votes.from_counts(p, counts_in(F.col(name))) for p, name in zip(policies, tallies)]
+    return timeline.sliding(length, **tallies), votes
 
 
 def group_votes(
@@ -61,13 +61,10 @@ def group_votes(
     """Tally and vote once per group of distinct samples; ``last_ts`` is the group's newest time."""
     if policy.has_custom_votes:
         raise ValueError("custom votes need a window of bounded length; use trailing_votes")
-    tests = sample_tests(policy)
-    tally = samples.groupBy(*by).agg(
-        F.max("ts").alias("last_ts"),
-        F.count("*").alias("samples"),
-        *(F.count_if(test).alias(f"{name}_count") for name, test in tests.items()),
-    )
-    return tally.withColumns(Votes.from_counts(policy).as_columns())
+    counts = {f"{name}_count": F.count_if(test) for name, test in sample_tests(policy).items()}
+    columns = {"last_ts": F.max("ts"), "samples": F.count("*"), **counts}
+    columns |= Votes.from_counts(policy, counts).as_columns()
+    return samples.groupBy(*by).agg(*(column.alias(name) for name, column in columns.items()))
 
 
 def trailing_votes(

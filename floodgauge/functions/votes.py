@@ -1,11 +1,12 @@
 """The controller's rules: tests on one sample, votes on a window, and the action they lead to."""
 
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from floodgauge.policy import CustomVote, Policy
+from floodgauge.policy import MAX_WINDOW, CustomVote, Policy
 
 NONE, MITIGATE, SCALE_UP, SCALE_DOWN = "none", "mitigate", "scale_up", "scale_down"
 
@@ -13,6 +14,8 @@ TESTS = ("high", "low", "idle", "ratio")
 COUNT_COLUMNS = tuple(f"{test}_count" for test in TESTS)
 VOTE_COLUMNS = ("vote_up", "vote_down", "vote_idle", "vote_ddos")
 
+_BITS = MAX_WINDOW.bit_length()
+
 
 def holds(condition: Column) -> Column:
     """``condition`` with null read as false."""
@@ -37,6 +40,23 @@ def sample_tests(policy: Policy) -> dict[str, Column]:
     return {name: holds(test) for name, test in zip(TESTS, tests)}
 
 
+def ballot(policy: Policy) -> Column:
+    """A sample as one integer with a counter for each test and one for the sample itself.
+
+    Summing ballots tallies a window in a single aggregate, and keeps the rows of a sort narrow.
+    """
+    marks = [*sample_tests(policy).values(), F.lit(True)]
+    return sum(F.shiftleft(mark.cast("bigint"), _BITS * place) for place, mark in enumerate(marks))
+
+
+def counts_in(tally: Column) -> dict[str, Column]:
+    """The four ``<test>_count`` columns and ``samples``, read from a sum of ballots."""
+    return {
+        name: F.shiftright(tally, _BITS * place).bitwiseAND(MAX_WINDOW)
+        for place, name in enumerate((*COUNT_COLUMNS, "samples"))
+    }
+
+
 class Votes(NamedTuple):
     """What one window of samples says, as Boolean columns that are never null."""
 
@@ -46,9 +66,11 @@ class Votes(NamedTuple):
     ddos: Column
 
     @classmethod
-    def from_counts(cls, policy: Policy, suffix: str = "", window: Column | None = None) -> "Votes":
-        """Vote on the columns ``<test>_count<suffix>``; custom votes see the ``window`` array."""
-        passed = {test: F.col(f"{test}_count{suffix}") > policy.tolerate for test in TESTS}
+    def from_counts(
+        cls, policy: Policy, counts: Mapping[str, Column], window: Column | None = None
+    ) -> "Votes":
+        """Vote on how many samples met each test; custom votes see the ``window`` array."""
+        passed = {test: counts[f"{test}_count"] > policy.tolerate for test in TESTS}
 
         def choose(custom: CustomVote | None, built_in: Column) -> Column:
             return built_in if custom is None else holds(custom(window))
@@ -58,13 +80,13 @@ class Votes(NamedTuple):
         return cls(up, down, passed["idle"], choose(policy.attack, up & passed["ratio"]))
 
     @classmethod
-    def from_columns(cls, suffix: str = "") -> "Votes":
+    def from_columns(cls) -> "Votes":
         """The votes that ``as_columns`` stored."""
-        return cls(*(F.col(name + suffix) for name in VOTE_COLUMNS))
+        return cls(*map(F.col, VOTE_COLUMNS))
 
-    def as_columns(self, suffix: str = "") -> dict[str, Column]:
+    def as_columns(self) -> dict[str, Column]:
         """The votes under their column names."""
-        return {name + suffix: vote for name, vote in zip(VOTE_COLUMNS, self)}
+        return dict(zip(VOTE_COLUMNS, self))
 
     @property
     def starts_replica(self) -> Column:

@@ -62,16 +62,13 @@ def export_selection(
 def collect_results(payloads: DataFrame, output: str) -> DataFrame:
     """Write every series of the saved responses as a CSV file and return the files' records.
 
-    Names repeat, so each series has its own folder below its name:
-    ``<output>/results/file=<stamp>-<name>.csv/series=<payload>-<position>``. What cannot be
-    written goes to ``<output>/quarantine``.
+    Names repeat, so the folder of a file also tells where its series came from:
+    ``<output>/results/file=<stamp>-<name>.csv.<payload>.<position>``. What cannot be written goes
+    to ``<output>/quarantine``.
     """
     records, faults = csv_records(require_columns(payloads, SERIES_PAYLOADS, "payloads"))
-    folders = {
-        "file": folder_name(F.col("file_name")),
-        "series": F.concat_ws("-", "payload_id", "series_no"),
-    }
-    write_lines(records.withColumns(folders), f"{output}/results", list(folders))
+    file = F.concat_ws(".", folder_name(F.col("file_name")), "payload_id", "series_no")
+    write_lines(records.withColumn("file", file), f"{output}/results", "file")
     replace_table(faults, f"{output}/quarantine")
     return records
 

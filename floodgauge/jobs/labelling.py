@@ -18,7 +18,7 @@ def write_label_logs(task_events: DataFrame, tasks: DataFrame, output: str) -> D
     """
     require_columns(task_events, schemas.TASK_EVENTS, "task events")
     require_columns(tasks, schemas.TASKS, "tasks")
-    write_lines(label_lines(task_events, tasks), output, ["run_id"])
+    write_lines(label_lines(task_events, tasks), output, "run_id")
     return read_lines(task_events.sparkSession, output, "run_id")
 
 

@@ -1,6 +1,6 @@
 """Describing a sample's traffic to a model, using nothing that came after it."""
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floodgauge.analysis.labels import labelled_timeline
@@ -31,14 +31,10 @@ def or_missing(value: Column) -> Column:
 
 def labelled_examples(network: DataFrame, labels: DataFrame) -> DataFrame:
     """The plausible labelled samples with their features, ``fold`` and the fixed rule's alarm."""
-
-    def recent(frame: WindowSpec) -> dict[str, Column]:
-        aggregates = (F.avg("log_in"), F.avg("log_ratio"), F.min("log_ratio"))
-        return {name: value.over(frame) for name, value in zip(RECENT_FEATURES, aggregates)}
-
+    recent = dict(zip(RECENT_FEATURES, (F.avg("log_in"), F.avg("log_ratio"), F.min("log_ratio"))))
     lookback = (RECENT_SAMPLES - 1) + (DEFAULT_POLICY.window - 1)
     timeline = labelled_timeline(plausible_samples(network), labels, lookback)
-    described = with_votes(timeline).with_columns(**own_features()).trailing(RECENT_SAMPLES, recent)
+    described = with_votes(timeline).with_columns(**own_features()).sliding(RECENT_SAMPLES, **recent)
     return materialize(
         described.rows.join(assign_folds(labels, "run_id"), "run_id").select(
             *EXAMPLE_COLUMNS,

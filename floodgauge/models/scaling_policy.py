@@ -28,7 +28,8 @@ from floodgauge.operators.timeline import Timeline
 from floodgauge.sinks.tables import replace_table
 from floodgauge.workspace import materialize
 
-# The edges between the levels of a cluster's inbound bytes, in/out ratio and CPU use.
+# The edges between the levels of a cluster's inbound bytes, its busiest server's in/out ratio,
+# and its CPU use.
 LOAD_EDGES = (2_000, 5_000, 10_000, 15_000, 20_000, 25_000, 30_000, 40_000, 55_000, 80_000)
 RATIO_EDGES = (0.5, 0.6, 0.8)
 CPU_EDGES = (400_000,)
@@ -100,7 +101,7 @@ def cluster_steps(
     )
     levels = (
         _level(F.col("inbound"), LOAD_EDGES),
-        _level(F.col("inbound") / (F.col("outbound") + 1), RATIO_EDGES),
+        _level(F.col("busiest_in") / (F.col("busiest_out") + 1), RATIO_EDGES),
         _level(F.col("cpu"), CPU_EDGES),
     )
     return (
@@ -112,7 +113,7 @@ def cluster_steps(
         .agg(
             F.sum("mean_in").alias("inbound"),
             F.max("mean_in").alias("busiest_in"),
-            F.sum("mean_out").alias("outbound"),
+            F.max(F.struct("mean_in", "mean_out"))["mean_out"].alias("busiest_out"),
             F.sum("mean_cpu").alias("cpu"),
             F.try_divide(F.sum("waited_ms"), F.sum("requests")).alias("delay_ms"),
         )
@@ -162,15 +163,13 @@ def learn_dynamics(steps: DataFrame) -> Dynamics:
     seen = counts.sum(axis=2, keepdims=True)
     follows = np.where(seen > 0, counts / np.maximum(seen, 1), np.eye(STATES))
     attack = (seen[_ATTACK_LASTS] + seen[_ATTACK_ENDS]) / (seen.sum(axis=0) + 1)
-    # Where no attack was seen to end, ending one leads wherever ended attacks lead in general.
-    endings = counts[_ATTACK_ENDS].sum(axis=0)
-    if endings.any():
-        follows[_ATTACK_ENDS, seen[_ATTACK_ENDS, :, 0] == 0] = endings / endings.sum()
+    # One imagined ending that changes nothing keeps thin evidence from promising a benefit.
+    ended = (counts[_ATTACK_ENDS] + follows[_ATTACK_LASTS]) / (seen[_ATTACK_ENDS] + 1)
     calm = (1 - attack) * follows[_CALM]
     return Dynamics(
         steps_seen=seen.sum(axis=0)[:, 0],
         if_left=calm + attack * follows[_ATTACK_LASTS],
-        if_mitigated=calm + attack * follows[_ATTACK_ENDS],
+        if_mitigated=calm + attack * ended,
         delay_ms=_expected_delays(steps),
     )
 

@@ -6,32 +6,35 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from floodgauge.functions.votes import holds
 from floodgauge.operators.timeline import Timeline
 
 
 class Switch(NamedTuple):
-    """Whether a row turns the bit on if it is off, and off if it is on. Neither may be null."""
+    """Whether a row turns the bit on if it is off, and off if it is on. Neither may be null.
+
+    Say ``may_toggle=False`` when no row can do both, which saves a step. ``initially`` is the state
+    before a key's first row; as a column it must be the same on all rows of the key.
+    """
 
     on: Column
     off: Column
+    may_toggle: bool = True
+    initially: Column | bool = False
 
 
-def latch(timeline: Timeline, switches: Mapping[str, Switch], may_toggle: bool = True) -> Timeline:
-    """Add, for each switch, the state of its bit before each row. Bits start off.
+def latch(timeline: Timeline, switches: Mapping[str, Switch]) -> Timeline:
+    """Add, for each switch, the state of its bit before each row.
 
     A row with exactly one of ``on`` and ``off`` forces the bit whatever it was, and a row with
     both toggles it. So the state is the last forced value, inverted once per toggle since then.
-    Pass ``may_toggle=False`` when no row can have both, to skip counting the toggles.
     """
-    forced = {name: F.when(on != off, on) for name, (on, off) in switches.items()}
-    state = {name: holds(F.col(name)) for name in switches}
-    if not may_toggle:
-        return timeline.latest_before(**forced).with_columns(**state)
-
-    toggles = {f"_{name}_toggles": (on & off).cast("int") for name, (on, off) in switches.items()}
-    for name, (total, own) in zip(switches, toggles.items()):
-        forced[name] = forced[name] != (F.col(total) % 2 == 1)
-        state[name] = state[name] != ((F.col(total) - own) % 2 == 1)
-    counted = timeline.running_sum(**toggles)
+    toggles, forced, state = {}, {}, {}
+    for name, (on, off, may_toggle, initially) in switches.items():
+        forced[name], state[name] = F.when(on != off, on), F.coalesce(name, F.lit(initially))
+        if may_toggle:
+            toggles[f"_{name}_toggles"] = (on & off).cast("int")
+            inverted = F.col(f"_{name}_toggles") % 2 == 1
+            forced[name] = forced[name] != inverted
+            state[name] = state[name] != (inverted != (on & off))
+    counted = timeline.running_sum(**toggles) if toggles else timeline
     return counted.latest_before(**forced).with_columns(**state).drop(*toggles)

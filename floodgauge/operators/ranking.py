@@ -1,11 +1,12 @@
 """Exact order statistics that stay parallel within one large group."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from floodgauge.operators.timeline import Timeline
+from floodgauge.operators.timeline import LAST, SLICE, Timeline
 from floodgauge.workspace import materialize
 
 
@@ -39,21 +40,34 @@ def number_values(rows: DataFrame, column: str) -> DataFrame:
 
 
 def running_top(timeline: Timeline, value: Column, count: int) -> Timeline:
-    """Add ``top``, the ``count`` greatest distinct values so far in rising order.
+    """Add ``top``, the ``count`` greatest distinct values of the key so far, greatest first."""
+    within = replace(timeline, sliced=_with_top(timeline.sliced, timeline.window, value, count))
+    if not timeline.slices.is_split:
+        return within
+    place = F.dense_rank().over(Window.partitionBy(timeline.address).orderBy(F.desc("value")))
+    leaders = (
+        timeline.sliced.where(timeline.slices.in_cut_key)
+        .select(*timeline.address, value.alias("value"))
+        .withColumn("place", place)
+        .where(F.col("place") <= count)
+        .distinct()
+    )
+    across = Window.partitionBy(*timeline.keys).orderBy(SLICE, "value")
+    closing = _with_top(leaders, across, F.col("value"), count).where(F.col("place") == 1)
+    handed = timeline.hand_over(LAST, closing.select(*timeline.address, "top"))
+    merged = F.slice(F.sort_array(F.array_union("top", "_earlier.top"), asc=False), 1, count)
+    completed = within.receive(handed, "_earlier").with_columns(top=F.coalesce(merged, "top"))
+    return completed.drop("_earlier")
 
-    ``is_record`` tells whether the row's own value exceeds all earlier ones. The greatest value is
-    a running maximum; the second is the running maximum of whatever lost to it, and so on down.
-    """
+
+def _with_top(rows: DataFrame, window: WindowSpec, value: Column, count: int) -> DataFrame:
+    """First place is a running maximum; each next one is the running maximum of the losers."""
+    before = window.rowsBetween(Window.unboundedPreceding, -1)
     contender, holder = F.col("_contender"), F.col("_holder")
+    loser = F.when(contender != holder, F.least(contender, holder))
     places = [f"_place{index}" for index in range(count)]
-    timeline = timeline.with_columns(_contender=value)
+    rows = rows.withColumn("_contender", value)
     for place in places:
-        outcome = {
-            place: F.greatest(contender, holder),
-            "_contender": F.when(contender != holder, F.least(contender, holder)),
-        }
-        if place == places[0]:
-            outcome["is_record"] = holder.isNull() | (contender > holder)
-        timeline = timeline.max_before(_holder=contender).with_columns(**outcome)
-    top = F.array_compact(F.array(*reversed(places)))
-    return timeline.with_columns(top=top).drop("_contender", "_holder", *places)
+        rows = rows.withColumn("_holder", F.max(contender).over(before))
+        rows = rows.withColumns({place: F.greatest(contender, holder), "_contender": loser})
+    return rows.withColumn("top", F.array_compact(F.array(places))).drop(contender, holder, *places)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from floodgauge.operators.timeline import LAST, SLICE, Timeline
+from floodgauge.operators.timeline import LAST, Timeline
 from floodgauge.workspace import materialize
 
 Step = Callable[[int, int], int]
@@ -33,7 +33,6 @@ def recur(timeline: Timeline, value: str, step: Step) -> Timeline:
 
 def _settle_openings(timeline: Timeline, value: str, step: Step) -> DataFrame:
     """The true opening state of every slice that has a predecessor."""
-    address = [*timeline.keys, SLICE]
     cut = timeline.where(timeline.slices.in_cut_key)
 
     def closing_states(part: Timeline, openings: DataFrame | None) -> DataFrame:
@@ -48,7 +47,7 @@ def _settle_openings(timeline: Timeline, value: str, step: Step) -> DataFrame:
         closings = materialize(
             closings.withColumn("is_new", F.lit(False))
             .unionByName(rerun)
-            .groupBy(address)
+            .groupBy(timeline.address)
             .agg(F.max_by("state", "is_new").alias("state"))
         )
         earlier, openings = openings, timeline.hand_over(LAST, closings)
@@ -66,7 +65,7 @@ def _run_slices(timeline: Timeline, openings: DataFrame | None, value: str, step
     ordered = (
         timeline.sliced.withColumn("_opening", F.when(is_first, opening))
         .drop("_handed")
-        .sortWithinPartitions(*timeline.keys, SLICE, *timeline.order)
+        .sortWithinPartitions(*timeline.address, *timeline.order)
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

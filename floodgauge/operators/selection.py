@@ -66,16 +66,20 @@ def latest_n_per_key(series: DataFrame, keys: Sequence[str], n: int) -> DataFram
 
     Each input partition nominates its own newest rows first, so the history is never shuffled.
     """
-    newest_first = Window.orderBy(*map(F.desc, EVENT_ORDER))
-    nominated = (
-        series.withColumn("_part", F.spark_partition_id())
-        .withColumn("recency", F.dense_rank().over(newest_first.partitionBy(*keys, "_part")))
-        .where(F.col("recency") <= n)
-        .select(series.columns)
-        .distinct()
-    )
-    ranked = nominated.withColumn("recency", F.row_number().over(newest_first.partitionBy(*keys)))
-    return ranked.where(F.col("recency") <= n)
+    parts = series.withColumn("_part", F.spark_partition_id())
+    nominated = _within_newest(parts, [*keys, "_part"], n).select(series.columns).distinct()
+    return _within_newest(nominated, keys, n)
+
+
+def latest_n_in_place(rows: DataFrame, keys: Sequence[str], n: int) -> DataFrame:
+    """``latest_n_per_key`` in one step, for rows of which none has more than a few copies."""
+    return _within_newest(rows, keys, n).dropDuplicates([*keys, "recency"])
+
+
+def _within_newest(rows: DataFrame, keys: Sequence[str], n: int) -> DataFrame:
+    """Spark applies this limit in each partition, too, before it shuffles the rows by key."""
+    recency = F.dense_rank().over(Window.partitionBy(*keys).orderBy(*map(F.desc, EVENT_ORDER)))
+    return rows.withColumn("recency", recency).where(F.col("recency") <= n)
 
 
 def _require(series: DataFrame, columns: Sequence[str]) -> None:

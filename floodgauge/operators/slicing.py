@@ -16,15 +16,20 @@ from pyspark.sql import functions as F
 from floodgauge.schemas import EVENT_ORDER
 from floodgauge.session import shuffle_partitions
 
+# A key with fewer rows than this is never cut.
 MIN_ROWS_SETTING = "spark.floodgauge.slice.minRows"
 DEFAULT_MIN_ROWS = 500_000
 
 # A slice is a fraction of a shuffle partition, so the number of cuts, and with it the size of all
-# that is collected or broadcast on their account, does not grow with the data.
-SLICES_PER_PARTITION = 4
+# that is collected or broadcast on their account, does not grow with the data. Slices are small
+# enough to even out when hashed to partitions, and only a key worth several of them is cut.
+SLICES_PER_PARTITION = 16
+MIN_SLICES_PER_KEY = 4
 MAX_SLICES = 100_000
 SAMPLES_PER_SLICE = 32
 
+_NUMBER_BITS = 20
+
 
 @dataclass(frozen=True)
 class Slices:
@@ -80,29 +85,35 @@ class Slices:
     @property
     def number(self) -> Column:
         """A row's slice. The slices of a key have consecutive numbers, rising with the order."""
-        return self._count_cuts(lambda cut: cut <= self.position)
+        return self._locate(lambda cut: cut <= self.position)
 
     @property
     def first_number(self) -> Column:
         """The first slice of a row's key."""
-        return self._count_cuts(lambda cut: cut["key"] < self.key_hash)
+        return self._locate(lambda cut: cut["key"] < self.key_hash)
 
     @property
     def last_number(self) -> Column:
         """The last slice of a row's key."""
-        return self._count_cuts(lambda cut: cut["key"] <= self.key_hash)
+        return self._locate(lambda cut: cut["key"] <= self.key_hash)
+
+    def _locate(self, precedes: Callable[[Column], Column]) -> Column:
+        """The slice after the leading cuts that satisfy ``precedes``, found by binary search.
 
-    def _count_cuts(self, precedes: Callable[[Column], Column]) -> Column:
-        """Count the leading cuts that satisfy ``precedes`` by binary search; 0 for whole keys."""
+        Each key counts from a base made of its hash, which lets a sort tell most keys apart by
+        that one number; their texts tend to begin alike.
+        """
+        base = F.shiftleft(self.key_hash, _NUMBER_BITS)
         if not self.is_split:
-            return F.lit(0)
+            return base
 
         def advance(found: Column, stride: Column) -> Column:
             probe = F.get(self.cuts, found + stride - 1)
             return F.when(precedes(probe), found + stride).otherwise(found)
 
         strides = [1 << bit for bit in reversed(range(self.cut_count.bit_length()))]
-        return F.when(self.in_cut_key, F.aggregate(F.lit(strides), F.lit(0), advance)).otherwise(0)
+        passed = F.aggregate(F.lit(strides), F.lit(0), advance)
+        return base + F.when(self.in_cut_key, passed).otherwise(0)
 
 
 def _sample_cuts(positions: DataFrame) -> list[tuple[int, str]]:
@@ -111,15 +122,17 @@ def _sample_cuts(positions: DataFrame) -> list[tuple[int, str]]:
     total = positions.count()
     slice_count = min(SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_SLICES)
     min_rows = int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
-    slice_rows = max(min_rows, total // slice_count, 1)
-    if total <= slice_rows:
+    slice_rows = max(min_rows // MIN_SLICES_PER_KEY, total // slice_count, 1)
+    if total <= MIN_SLICES_PER_KEY * slice_rows:
         return []
     stride = min(SAMPLES_PER_SLICE, slice_rows)
-    place = F.row_number().over(Window.partitionBy("position.key").orderBy("position"))
+    of_key = Window.partitionBy("key")
     return (
         positions.sample(fraction=stride / slice_rows, seed=0)
-        .withColumn("place", place)
-        .where(F.col("place") % stride == 0)
-        .select("position.key", F.to_json("position"))
+        .select("position", "position.key")
+        .withColumn("place", F.row_number().over(of_key.orderBy("position")))
+        .withColumn("sampled", F.count("*").over(of_key))
+        .where((F.col("place") % stride == 0) & (F.col("sampled") > MIN_SLICES_PER_KEY * stride))
+        .select("key", F.to_json("position"))
         .collect()
     )

@@ -50,6 +50,7 @@ class Timeline:
     order: tuple[str, ...]
     slices: Slices
     lookback: int = 0
+    is_distinct: bool = False
 
     @classmethod
     def of(
@@ -71,10 +72,15 @@ class Timeline:
         """The rows with the columns added so far."""
         return self._without_lookback().sliced.drop(SLICE)
 
+    @property
+    def address(self) -> list[str]:
+        """The columns that name one slice of one key."""
+        return [SLICE, *self.keys]
+
     @property
     def window(self) -> WindowSpec:
         """The ordered rows of one slice of one key."""
-        return Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)
+        return Window.partitionBy(self.address).orderBy(*self.order)
 
     def where(self, condition: Column) -> "Timeline":
         """Keep the rows that satisfy ``condition``."""
@@ -93,7 +99,8 @@ class Timeline:
         others = others.withColumn(SLICE, self.slices.number)
         if self.lookback:
             others = others.withColumn(_BORROWED, F.lit(False))
-        return replace(self, sliced=self.sliced.unionByName(others, allowMissingColumns=True))
+        merged = self.sliced.unionByName(others, allowMissingColumns=True)
+        return replace(self, sliced=merged, is_distinct=False)
 
     def distinct(self) -> "Timeline":
         """Keep one of each group of copies.
@@ -101,17 +108,19 @@ class Timeline:
         Copies are neighbours in the sort, so this costs no shuffle of its own, except when one
         group would fill a slice: then copies are merged where they are read.
         """
+        if self.is_distinct:
+            return self
         if self.slices.has_crowded_position:
-            return replace(self, sliced=self.sliced.distinct())
-        position = F.struct(*self.order)
-        is_copy = F.lag(position).over(self.window).eqNullSafe(position)
-        return self.with_columns(_is_copy=is_copy).where(~F.col("_is_copy")).drop("_is_copy")
+            return replace(self, sliced=self.sliced.distinct(), is_distinct=True)
+        is_first = F.rank().over(self.window) == F.row_number().over(self.window)
+        firsts = self.sliced.withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
+        return replace(self, sliced=firsts, is_distinct=True)
 
     def attach(self, facts: DataFrame) -> "Timeline":
         """Left-join a table with one row per key, sending that row to each slice of its key."""
         numbers = F.sequence(self.slices.first_number, self.slices.last_number)
-        spread = facts.withColumn(SLICE, F.explode(numbers) if self.slices.is_split else F.lit(0))
-        return replace(self, sliced=self.sliced.join(spread, [*self.keys, SLICE], "left"))
+        spread = facts.withColumn(SLICE, F.explode(numbers))
+        return replace(self, sliced=self.sliced.join(spread, self.address, "left"))
 
     def trailing(
         self, length: int, columns: Callable[[WindowSpec], Mapping[str, Column]]
@@ -122,6 +131,10 @@ class Timeline:
         framed, spare = padded.with_columns(**columns(frame)), padded.lookback - (length - 1)
         return replace(framed, lookback=spare) if spare > 0 else framed._without_lookback()
 
+    def sliding(self, length: int, **aggregates: Column) -> "Timeline":
+        """Drop copies, then add each aggregate over each row's latest ``length`` rows."""
+        return self.trailing(length, lambda frame: {n: a.over(frame) for n, a in aggregates.items()})
+
     def with_lookback(self, count: int) -> "Timeline":
         """Lend each slice the ``count`` distinct rows before it, for ``trailing`` to use.
 
@@ -184,14 +197,14 @@ class Timeline:
         return (
             self._without_lookback()
             .sliced.where(self.slices.in_cut_key & has_value)
-            .groupBy(*self.keys, SLICE)
+            .groupBy(self.address)
             .agg(*(summary(value).alias(name) for name, value in values.items()))
         )
 
     def hand_over(self, fold: Fold, summaries: DataFrame, backward: bool = False) -> DataFrame:
         """For each slice, the fold of the summaries of all slices before it (or after it)."""
         across = self._key_window().orderBy(F.desc(SLICE) if backward else F.asc(SLICE))
-        names = [name for name in summaries.columns if name not in (*self.keys, SLICE)]
+        names = [name for name in summaries.columns if name not in self.address]
         folded = summaries.withColumns({n: fold.over_frame(F.col(n)).over(across) for n in names})
         return materialize(self._spread(folded, F.lead(SLICE).over(across), backward))
 
@@ -200,7 +213,7 @@ class Timeline:
 
         The broadcast is bounded: it has at most one row per slice.
         """
-        address = (*self.keys, SLICE)
+        address = self.address
         content = [column for column in handed.columns if column not in address]
         parcels = handed.select(F.struct(*address).alias("_to"), F.struct(*content).alias(name))
         delivered = [F.col(column).eqNullSafe(F.col("_to")[column]) for column in address]

@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from floodgauge.schemas import INBOUND, OUTBOUND
 
 THRESHOLDS = ("low_in", "high_in", "baseline", "ratio_inout", "tolerate")
+MAX_WINDOW = 2**12 - 1
 
 CustomVote = Callable[[Column], Column]
 
@@ -48,8 +49,8 @@ class Policy:
             turned_off = value is None and name in ("baseline", "ratio_inout")
             if not turned_off and not isinstance(value, (Real, Column)):
                 raise ValueError(f"{name} must be a number, not {value!r}")
-        if self.window < 1:
-            raise ValueError("window must hold at least one sample")
+        if not 1 <= self.window <= MAX_WINDOW:
+            raise ValueError(f"window must hold 1 to {MAX_WINDOW} samples")
 
     @property
     def has_custom_votes(self) -> bool:

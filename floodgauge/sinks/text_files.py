@@ -1,6 +1,6 @@
 """CSV exports and line-ordered text files, and reading them back unchanged."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from floodgauge.functions.text import folder_name
 from floodgauge.operators.timeline import Timeline
-from floodgauge.session import session_settings
+from floodgauge.session import session_settings, shuffle_partitions
 from floodgauge.sinks.tables import ONLY_WRITTEN_PARTITIONS
 from floodgauge.workspace import materialize
 
@@ -25,6 +25,11 @@ CSV_FORMAT = {
 }
 # Spark reads an empty text as null unless the null marker is something that no cell holds.
 _CSV_READING = {"multiLine": "true", "nullValue": "￿", "mode": "FAILFAST"}
+# On a local disk Hadoop would put a hidden checksum file beside every exported file.
+_NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 def export_csv(rows: DataFrame, path: str, split_by: str | None = None) -> None:
@@ -39,7 +44,7 @@ def export_csv(rows: DataFrame, path: str, split_by: str | None = None) -> None:
         folder = f"by_{split_by}"
         split = rows.withColumn(folder, folder_name(F.col(split_by))).hint("rebalance", folder)
         writer = split.write.option("partitionOverwriteMode", "static").partitionBy(folder)
-    writer.mode("overwrite").options(**CSV_FORMAT).csv(path)
+    writer.mode("overwrite").options(**CSV_FORMAT, **_NO_CHECKSUM_FILES).csv(path)
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -48,19 +53,20 @@ def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return _with_few_listing_tasks(spark, lambda: reader.csv(path, recursiveFileLookup=True))
 
 
-def write_lines(lines: DataFrame, path: str, file_keys: Sequence[str]) -> None:
-    """Write one text file per value of ``file_keys``: its ``line`` values in ``line_no`` order.
+def write_lines(lines: DataFrame, path: str, file_key: str) -> None:
+    """Write one text file per value of ``file_key``: its ``line`` values in ``line_no`` order.
 
-    Files of other values are left alone. Lines stream through a sort that spills, so a file
-    never has to fit in memory.
+    Files of other values are left alone. Lines stream through a sort that spills, so a file never
+    has to fit in memory. The number of tasks is fixed, as small files cost by count, not by size.
     """
-    ordered = lines.repartition(*file_keys).sortWithinPartitions(*file_keys, "line_no")
-    writer = ordered.select(*file_keys, "line").write.options(**ONLY_WRITTEN_PARTITIONS)
-    writer.option("maxRecordsPerFile", 0).mode("overwrite").partitionBy(*file_keys).text(path)
+    spread = lines.repartition(shuffle_partitions(lines.sparkSession), file_key)
+    writer = spread.sortWithinPartitions(file_key, "line_no").select(file_key, "line").write
+    writer = writer.options(**ONLY_WRITTEN_PARTITIONS, **_NO_CHECKSUM_FILES, maxRecordsPerFile=0)
+    writer.mode("overwrite").partitionBy(file_key).text(path)
 
 
 def read_lines(spark: SparkSession, path: str, file_key: str) -> DataFrame:
-    """The files that ``write_lines`` wrote for one text key, as numbered lines.
+    """The files that ``write_lines`` wrote, as numbered lines.
 
     A large file is read in blocks by several tasks, and numbered by block and place within it.
     """

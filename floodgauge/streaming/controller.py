@@ -11,13 +11,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from floodgauge.analysis.commands import Targets, action_commands
 from floodgauge.analysis.controller import outcome
 from floodgauge.analysis.labels import labelled_only
-from floodgauge.analysis.voting import sample_struct
+from floodgauge.analysis.voting import sample_struct, with_votes
 from floodgauge.functions.clock import HOUR, floor_time
 from floodgauge.functions.scores import OUTCOMES, confusion_counts
-from floodgauge.functions.votes import TESTS, Votes, holds, sample_tests
+from floodgauge.functions.votes import Votes, ballot, counts_in, holds
 from floodgauge.operators.latch import Switch, latch
 from floodgauge.operators.ranking import running_top
-from floodgauge.operators.selection import service_samples, tagged_samples
+from floodgauge.operators.selection import latest_n_in_place, service_samples, tagged_samples
 from floodgauge.operators.timeline import Timeline
 from floodgauge.policy import DEFAULT_POLICY, Policy
 from floodgauge.schemas import EVENT_ORDER, HOST, NETWORK_SAMPLES, SERIES
@@ -25,8 +25,6 @@ from floodgauge.sinks.tables import read_if_present
 from floodgauge.sinks.versioned import STEP, StepLog, UpsertTable
 from floodgauge.streaming.job import CarriedState, StreamJob, cached
 
-ARRIVAL_ORDER = ("seq", "ts")
-
 DECISIONS = """
     hostname string, interface_name string, ts timestamp, seq bigint, action string,
     scaled_after boolean"""
@@ -40,61 +38,61 @@ HOURLY_SCORES = "hour_start timestamp, tp bigint, fp bigint, fn bigint, tn bigin
 class LiveController:
     """Decides batch by batch, remembering only each series' window and whether it is scaled.
 
-    The samples of a batch count as arriving in ``order``. The window is the newest samples that
-    have arrived. One that is not newer than all before it is late: it may enter the window, but
-    gets no decision and revises none. State never expires, as that would forget a replica.
+    A batch's samples are taken in order of time, or ``by_arrival``. The window is the newest
+    samples taken so far. One that is not newer than all before it is late: it may enter the window,
+    but gets no decision and revises none. State never expires, as that would forget a replica.
     """
 
     state: CarriedState
     keys: Sequence[str]
-    order: Sequence[str] = EVENT_ORDER
     policy: Policy = DEFAULT_POLICY
+    by_arrival: bool = False
 
     @contextmanager
     def advance(self, samples: DataFrame, batch_id: int) -> Iterator[DataFrame]:
         """Give the decisions of one batch to the ``with`` block, then save the state after it."""
-        tests = {f"is_{name}": test for name, test in sample_tests(self.policy).items()}
-        tested = samples.withColumns(tests)
-        sample = sample_struct(tested.drop(*self.keys).columns)
-        arrivals = tested.select(*self.keys, sample.alias("sample"), F.lit(True).alias("is_new"))
-        schema = arrivals.select(
-            *self.keys, F.array("sample").alias("window"), F.lit(False).alias("scaled")
-        ).schema
-        remembered = self.state.before(batch_id, schema).select(
-            *self.keys, F.explode("window").alias("sample"), F.lit(False).alias("is_new"), "scaled"
-        )
-        rows = arrivals.unionByName(remembered, allowMissingColumns=True)
-        with cached(self._decide(rows.select("*", "sample.ts", "sample.seq"))) as decided:
+        schema = samples.withColumns({"recency": F.lit(1), "scaled_after": F.lit(False)}).schema
+        with cached(self._decide(samples, self.state.before(batch_id, schema))) as decided:
             yield decided.where("decides")
-            after = F.col("scaled_after").alias("scaled")
-            last = decided.where(F.col("window").isNotNull())
-            self.state.save(last.select(*self.keys, "window", after), batch_id)
-
-    def _decide(self, rows: DataFrame) -> DataFrame:
-        """All arrivals with their outcome; only a series' last one keeps its ``window``."""
-        arrivals = Timeline.of(rows, self.keys, ["is_new", *self.order]).distinct()
-        window, decides, scaled = F.col("top"), F.col("decides"), F.col("scaled")
-        counts = {f"{t}_count": F.size(F.array_remove(window[f"is_{t}"], False)) for t in TESTS}
-        voted = (
-            running_top(arrivals, F.col("sample"), self.policy.window)
-            .with_columns(decides=F.col("is_new") & F.col("is_record"), **counts)
-            .with_columns(**Votes.from_counts(self.policy, window=window).as_columns())
+            windows = latest_n_in_place(decided, self.keys, self.policy.window)
+            self.state.save(windows.select(schema.names), batch_id)
+
+    def _decide(self, samples: DataFrame, remembered: DataFrame) -> DataFrame:
+        """Each distinct sample, new or remembered, with its outcome and whether it ``decides``."""
+        position = F.struct(*EVENT_ORDER)
+        last_decisions = remembered.where(F.col("recency") == 1).select(
+            *self.keys, position.alias("decided_until"), F.col("scaled_after").alias("was_scaled")
         )
+        decides = F.col("is_newest") & ~holds(position <= F.col("decided_until"))
+        voted = self._vote(samples, remembered.select(samples.columns)).attach(last_decisions)
         votes = Votes.from_columns()
         replica = Switch(
-            F.when(decides, votes.starts_replica).otherwise(holds(scaled)),
-            F.when(decides, votes.stops_replica).otherwise(holds(~scaled)),
+            on=decides & votes.starts_replica,
+            off=decides & votes.stops_replica,
+            may_toggle=self.policy.may_flap,
+            initially=holds(F.col("was_scaled")),
         )
-        latched = latch(voted, {"scaled_before": replica}, self.policy.may_flap)
-        decided = latched.with_columns(**outcome(votes)).following(has_next=F.lit(True))
-        return decided.rows.select(
-            *self.keys,
-            *EVENT_ORDER,
-            "decides",
-            "vote_ddos",
-            "action",
-            "scaled_after",
-            F.when(F.col("has_next").isNull(), window).alias("window"),
+        latched = latch(voted, {"scaled_before": replica})
+        outcomes = {"decides": decides, **outcome(votes)}
+        return latched.rows.withColumns(outcomes).select(*samples.columns, "vote_ddos", *outcomes)
+
+    def _vote(self, samples: DataFrame, remembered: DataFrame) -> Timeline:
+        """The votes after taking each sample, and whether it then ``is_newest``."""
+        if not self.by_arrival:
+            timeline = Timeline.of(samples.union(remembered), self.keys)
+            return with_votes(timeline, self.policy).with_columns(is_newest=F.lit(True))
+        # Remembered samples get no arrival number, which puts them first.
+        numbered = samples.withColumn("arrival", F.col("seq"))
+        rows = numbered.unionByName(remembered, allowMissingColumns=True)
+        arrivals = Timeline.of(rows, self.keys, ["arrival", *EVENT_ORDER]).distinct()
+        sample = sample_struct(samples, self.keys).withField("ballot", ballot(self.policy))
+        top = F.col("top")
+        tally = F.aggregate(top["ballot"], F.lit(0).cast("bigint"), lambda total, one: total + one)
+        votes = Votes.from_counts(self.policy, counts_in(F.col("tally")), F.reverse(top))
+        return (
+            running_top(arrivals, sample, self.policy.window)
+            .with_columns(tally=tally, is_newest=top[0] == sample)
+            .with_columns(**votes.as_columns())
         )
 
 
@@ -112,7 +110,7 @@ class DecisionStream(StreamJob):
 
     def writer(self, network: DataFrame) -> DataStreamWriter:
         state = CarriedState(self.spark, f"{self.output}/state")
-        controller = LiveController(state, SERIES, ARRIVAL_ORDER, self.policy)
+        controller = LiveController(state, SERIES, self.policy, by_arrival=True)
 
         def append(samples: DataFrame, batch_id: int) -> None:
             with controller.advance(samples, batch_id) as decisions:
@@ -143,7 +141,7 @@ class Autoscaler(StreamJob):
 
     def writer(self, network: DataFrame) -> DataStreamWriter:
         state = CarriedState(self.spark, f"{self.output}/state")
-        controller = LiveController(state, HOST, policy=self.policy)
+        controller = LiveController(state, HOST, self.policy)
 
         def append(samples: DataFrame, batch_id: int) -> None:
             with controller.advance(samples, batch_id) as decisions:
@@ -186,7 +184,7 @@ class DetectorScoreStream(StreamJob):
 
     def writer(self, network: DataFrame) -> DataStreamWriter:
         state = CarriedState(self.spark, f"{self.output}/state")
-        controller = LiveController(state, HOST, policy=self.policy)
+        controller = LiveController(state, HOST, self.policy)
 
         def upsert(samples: DataFrame, batch_id: int) -> None:
             with controller.advance(samples, batch_id) as decisions:

@@ -68,7 +68,7 @@ def test_label_files_are_added_run_by_run(spark, tasks, tmp_path):
 
 def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tiny_slices, tmp_path):
     lines = spark.range(1, 3001).selectExpr("'r' AS run", "id AS line_no", "string(id) AS line")
-    write_lines(lines, str(tmp_path), ["run"])
+    write_lines(lines, str(tmp_path), "run")
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
         found = rows_of(read_lines(spark, str(tmp_path), "run"), "line_no", "line")
     assert found == [(number, str(number)) for number in range(1, 3001)]

@@ -71,7 +71,7 @@ def test_late_samples_enter_the_window_but_revise_nothing(spark, tmp_path):
     expected = decide_on_arrival(arrivals, policy)
     assert rows_of(job.result(), "seq", "action", "scaled_after") == expected
     state = spark.read.parquet(str(tmp_path / "state" / "even"))
-    assert [len(row.window) for row in state.collect()] == [5, 5]
+    assert rows_of(state.groupBy("hostname").count()) == [("a", 5), ("b", 5)]
 
 
 def test_custom_votes_work_on_a_stream_too(spark, tmp_path):

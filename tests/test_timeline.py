@@ -146,11 +146,8 @@ def test_running_top_keeps_the_greatest_distinct_values(spark, either_slicing):
     rng = random.Random(2)
     rows = [(key, ts, seq, rng.randrange(60)) for key, ts, seq, _ in random_rows(150)]
     ranked = running_top(Timeline.of(table(spark, SCHEMA, rows), ["key"]), F.col("value"), 3)
-    expected = [
-        (seq, sorted({*before, own})[-3:], all(own > value for value in before))
-        for seq, before, own, _ in histories(rows)
-    ]
-    assert rows_of(ranked.rows, "seq", "top", "is_record") == sorted(expected)
+    expected = [(seq, sorted({*old, own}, reverse=True)[:3]) for seq, old, own, _ in histories(rows)]
+    assert rows_of(ranked.rows, "seq", "top") == sorted(expected)
 
 
 def test_intervals_keep_stretches_of_no_length(spark, either_slicing):
