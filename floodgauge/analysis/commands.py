@@ -10,6 +10,7 @@ from floodgauge.analysis.controller import host_actions
 from floodgauge.functions.clock import seconds_between
 from floodgauge.functions.votes import MITIGATE, NONE, SCALE_DOWN, SCALE_UP
 from floodgauge.operators.asof import as_of
+from floodgauge.operators.joins import lookup
 from floodgauge.policy import DEFAULT_POLICY, Policy
 from floodgauge.schemas import DESCRIPTOR_FIELDS, EVENT_ORDER, PRIMARY_NODE, column_names
 from floodgauge.workspace import materialize
@@ -73,9 +74,8 @@ def command_audit(
 
     Only clusters that occur in the scheduler's log are audited.
     """
-    primaries = nodes.where(F.col("node") == PRIMARY_NODE).join(
-        task_events.select("cluster_name").distinct(), "cluster_name", "semi"
-    )
+    logged = task_events.select("cluster_name").distinct()
+    primaries = lookup(nodes.where(F.col("node") == PRIMARY_NODE), logged, "cluster_name", "semi")
     actions = materialize(
         host_actions(network, policy)
         .attach(primaries.select("hostname", "cluster_name"))

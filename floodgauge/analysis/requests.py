@@ -8,6 +8,7 @@ from floodgauge.functions.clock import MINUTE, floor_time, micros_between, shift
 from floodgauge.functions.names import canonical_name
 from floodgauge.functions.responses import answer_ms
 from floodgauge.functions.votes import holds
+from floodgauge.operators.joins import lookup
 from floodgauge.operators.ranking import exact_percentiles, histogram
 from floodgauge.operators.selection import with_values
 from floodgauge.operators.timeline import Timeline
@@ -66,7 +67,7 @@ def server_load(requests: DataFrame) -> DataFrame:
     )
     per_minute = per_server.groupBy("minute_start").agg(F.sum("requests").alias("total"))
     return (
-        per_server.join(per_minute, "minute_start")
+        lookup(per_server, per_minute, "minute_start")
         .withColumn("share", F.col("requests") / F.col("total"))
         .select("server_name", "minute_start", "requests", "share", "answered", "mean_ms", "max_ms")
     )

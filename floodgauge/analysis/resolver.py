@@ -10,6 +10,7 @@ from floodgauge.analysis.requests import distinct_requests
 from floodgauge.analysis.zones import alias_links, canonical_records, enclosing_zones
 from floodgauge.functions.names import canonical_name
 from floodgauge.operators.graph import follow_links
+from floodgauge.operators.joins import lookup
 from floodgauge.operators.selection import with_values
 from floodgauge.schemas import EVENT_ORDER
 from floodgauge.workspace import materialize
@@ -51,7 +52,7 @@ def resolve_queries(requests: DataFrame, records: DataFrame) -> DataFrame:
     """Each logged request with its zone, answers and status."""
     asked = canonical_questions(requests)
     outcomes = resolve(asked, records)
-    answered = distinct_requests(asked, *QUESTION).join(outcomes, list(QUESTION))
+    answered = lookup(distinct_requests(asked, *QUESTION), outcomes, QUESTION)
     return answered.select(*EVENT_ORDER, *outcomes.columns)
 
 
@@ -60,7 +61,7 @@ def query_list_coverage(lists: DataFrame, entries: DataFrame, records: DataFrame
     asked = materialize(canonical_questions(entries).groupBy("file_id", *QUESTION).count())
     lines = F.col("count")
     coverage = (
-        asked.join(resolve(asked, records), list(QUESTION))
+        lookup(asked, resolve(asked, records), QUESTION)
         .groupBy("file_id")
         .agg(
             F.sum(lines).alias("queries"),
@@ -101,8 +102,6 @@ def _look_up(chased: DataFrame, visible: DataFrame, zones: DataFrame) -> DataFra
         .when(~F.col("owns_records"), "nxdomain")
         .otherwise("out_of_zone")
     )
-    return (
-        chased.join(served, "final_name", "left")
-        .join(answers, ["final_name", "qtype"], "left")
-        .withColumns({"status": status, "answers": F.coalesce("answers", F.array())})
-    )
+    placed = lookup(chased, served, "final_name", "left")
+    answered = lookup(placed, answers, ["final_name", "qtype"], "left")
+    return answered.withColumns({"status": status, "answers": F.coalesce("answers", F.array())})

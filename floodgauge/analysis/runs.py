@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from floodgauge.functions.clock import seconds_between
 from floodgauge.functions.text import megabytes
 from floodgauge.functions.votes import holds
+from floodgauge.operators.joins import lookup
 from floodgauge.operators.selection import with_values
 from floodgauge.operators.timeline import Timeline
 from floodgauge.schemas import DNS_NODE_TYPE, EVENT_ORDER, PRIMARY_NODE, REPLICA_NODE
@@ -61,7 +62,7 @@ def pair_with_kills(task_events: DataFrame) -> DataFrame:
         .select("task", F.left("task", "length").alias("prefix"))
         .join(kills.select("prefix").distinct(), "prefix", "semi")
     )
-    listed = starts.join(prefixes, "task", "left").unionByName(kills, allowMissingColumns=True)
+    listed = lookup(starts, prefixes, "task", "left").unionByName(kills, allowMissingColumns=True)
     return (
         Timeline.of(materialize(listed), ["run_id", "prefix"])
         .upcoming(end=F.col("kill"))
@@ -133,18 +134,17 @@ def node_memory_peaks(task_events: DataFrame, tasks: DataFrame, nodes: DataFrame
     named_nodes = nodes.groupBy("cluster_name", F.col("node").alias("nodename")).agg(
         F.min("node_type").alias("node_type")
     )
+    changes = _catalogued_changes(task_events, tasks)
     reservations = (
-        _catalogued_changes(task_events, tasks)
-        .join(named_nodes, ["cluster_name", "nodename"], "left")
+        lookup(changes, named_nodes, ["cluster_name", "nodename"], "left")
         .withColumn("node_type", F.coalesce("node_type", "nodetype"))
         .withColumn("mb", megabytes(F.col("mem")))
     )
     reserved = running_totals(with_values(reservations, "node_type", "mb"), group, mb=F.col("mb"))
     capacity = nodes.groupBy("cluster_name", "node_type").agg(F.sum("mem_mb").alias("capacity_mb"))
+    peaks = reserved.rows.groupBy(group).agg(F.max("mb").alias("peak_mb"))
     return (
-        reserved.rows.groupBy(group)
-        .agg(F.max("mb").alias("peak_mb"))
-        .join(capacity, ["cluster_name", "node_type"], "left")
+        lookup(peaks, capacity, ["cluster_name", "node_type"], "left")
         .select(*group, "peak_mb", "capacity_mb")
         .withColumn("overbooked", F.col("peak_mb") > F.col("capacity_mb"))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from floodgauge.functions.names import canonical_name, label_count, last_labels, reverse_name
 from floodgauge.functions.votes import holds
 from floodgauge.operators.graph import connected_components, follow_links
+from floodgauge.operators.joins import lookup
 
 
 def canonical_records(records: DataFrame) -> DataFrame:
@@ -35,12 +36,14 @@ def enclosing_zones(names: DataFrame, canonical: DataFrame) -> DataFrame:
     zones = canonical.select("zone_name").distinct()
     zone_depths = zones.agg(F.collect_set(label_count(F.col("zone_name")))).scalar()
     name, depth = F.col("name"), F.col("depth")
-    return (
+    ancestors = (
         names.distinct()
         .withColumn("depths", zone_depths)
         .select(name, F.explode("depths").alias("depth"))
         .where(depth <= label_count(name))
-        .join(zones, last_labels(name, depth) == F.col("zone_name"), "semi")
+    )
+    return (
+        lookup(ancestors, zones, last_labels(name, depth) == F.col("zone_name"), "semi")
         .groupBy(name)
         .agg(F.max(depth).alias("depth"))
         .select(name, last_labels(name, depth).alias("zone_name"))
@@ -56,15 +59,12 @@ def alias_chains(records: DataFrame) -> DataFrame:
         .when(F.col("owns"), "resolved")
         .otherwise("dangling")
     )
-    return (
-        follow_links(alias_links(canonical))
-        .join(owners.distinct(), "destination", "left")
-        .select(
-            F.col("source").alias("alias_name"),
-            F.col("destination").alias("final_name"),
-            "hops",
-            status.alias("status"),
-        )
+    chains = follow_links(alias_links(canonical))
+    return lookup(chains, owners.distinct(), "destination", "left").select(
+        F.col("source").alias("alias_name"),
+        F.col("destination").alias("final_name"),
+        "hops",
+        status.alias("status"),
     )
 
 
@@ -90,15 +90,11 @@ def name_address_groups(records: DataFrame) -> DataFrame:
     sizes = members.groupBy("component").agg(
         F.count_if(~is_address).alias("name_count"), F.count_if(is_address).alias("address_count")
     )
-    return (
-        members.where(~is_address)
-        .join(sizes, "component")
-        .select(
-            F.col("node.text").alias("dns_name"),
-            F.col("component.text").alias("group_name"),
-            "name_count",
-            "address_count",
-        )
+    return lookup(members.where(~is_address), sizes, "component").select(
+        F.col("node.text").alias("dns_name"),
+        F.col("component.text").alias("group_name"),
+        "name_count",
+        "address_count",
     )
 
 
@@ -111,7 +107,7 @@ def with_pointer_names(rows: DataFrame, address: str, records: DataFrame) -> Dat
         .agg(F.sort_array(F.collect_set("target")).alias("ptr_names"))
     )
     return (
-        rows.join(pointers, reverse_name(address) == F.col("_reverse_name"), "left")
+        lookup(rows, pointers, reverse_name(address) == F.col("_reverse_name"), "left")
         .withColumn("ptr_names", F.coalesce("ptr_names", F.array()))
         .drop("_reverse_name")
     )
@@ -183,7 +179,7 @@ def _target_faults(canonical: DataFrame) -> DataFrame:
         F.col("name").alias("target"), F.lit(True).alias("target_is_served")
     )
     return _findings(
-        pointing.join(owners.join(served, "target", "full"), "target"),
+        lookup(pointing, owners.join(served, "target", "full"), "target"),
         dangling=holds(F.col("target_is_served")) & F.col("target_is_alias").isNull(),
         alias_target=~is_alias & F.col("target_is_alias"),
     ).distinct()

@@ -39,6 +39,7 @@ _SAMPLES = required("--input", "Parquet table of network samples")
 _DATABASE = required("--db", "folder of named series")
 _FILES = required("--files", "folder of text files, or a table of them named *.parquet")
 _ZONE_CONFIG = optional("--zone-config", "name server configuration that gives each file's zone")
+_SAVE_RESULT = optional("--output", "folder to save the result in, instead of showing some rows")
 _FILE_READERS = {
     lab_files.LABEL_LOG: lab_files.read_label_log,
     lab_files.QUERY_LIST: lab_files.read_query_list,
@@ -49,11 +50,11 @@ _FILE_READERS = {
 @COMMANDS.add(
     Option("name", {"choices": sorted(REPORTS), "metavar": "NAME", "help": "one of: %(choices)s"}),
     required("--data", "folder that holds the fleet's tables as <name>.parquet"),
-    optional("--output", "write the result here as Parquet instead of showing its first rows"),
+    _SAVE_RESULT,
 )
 def report(spark: SparkSession, args: Namespace) -> None:
     """Run one of the named reports."""
-    _deliver(REPORTS[args.name](spark, args.data), args.output)
+    _deliver(REPORTS[args.name](spark, args.data), args.output, args.name)
 
 
 @COMMANDS.add(_SAMPLES, OUTPUT, *POLICY_OPTIONS)
@@ -82,15 +83,11 @@ def store(spark: SparkSession, args: Namespace) -> None:
     store_feeds(*feeds, args.db).orderBy("series_name", series.DAY_COLUMN).show(100, truncate=False)
 
 
-@COMMANDS.add(
-    _DATABASE,
-    required("--query", "Spark SQL in which each series is a table"),
-    optional("--output", "write the result here as Parquet instead of showing its first rows"),
-)
+@COMMANDS.add(_DATABASE, required("--query", "Spark SQL on the series as tables"), _SAVE_RESULT)
 def sql(spark: SparkSession, args: Namespace) -> None:
     """Run an ad-hoc query on a database of series."""
     series.register_views(spark, args.db)
-    _deliver(spark.sql(args.query), args.output)
+    _deliver(spark.sql(args.query), args.output, "result")
 
 
 @COMMANDS.add(
@@ -174,11 +171,11 @@ def training_set(spark: SparkSession, args: Namespace) -> None:
     labelling.write_training_set(*tables, args.output, args.bucket)
 
 
-@COMMANDS.add(NETWORK, LABELS, required("--model", "folder to save the model in"))
+@COMMANDS.add(NETWORK, LABELS, OUTPUT)
 def train_scorer(spark: SparkSession, args: Namespace) -> None:
-    """Train the attack model that watch-attacks applies to the live feed."""
+    """Save as OUTPUT/model the attack model that watch-attacks applies to the live feed."""
     network = read_as(spark, args.network, "network_samples")
-    train_sample_scorer(network, read_as(spark, args.labels, "label_log"), args.model)
+    train_sample_scorer(network, read_as(spark, args.labels, "label_log"), args.output)
 
 
 @COMMANDS.add(
@@ -227,8 +224,8 @@ def _files(spark: SparkSession, args: Namespace, kind: str) -> DataFrame:
     return zone_files.read_zone_folder(spark, args.files, origins)
 
 
-def _deliver(result: DataFrame, output: str | None) -> None:
+def _deliver(result: DataFrame, output: str | None, name: str) -> None:
     if output:
-        replace_table(result, output)
+        replace_table(result, f"{output}/{name}")
     else:
         result.show(truncate=False)

@@ -135,6 +135,8 @@ def watch_servers(spark: SparkSession, args: Namespace) -> None:
 
 
 def _run(job: StreamJob, args: Namespace) -> None:
-    interval = None if args.once else args.interval
-    query = job.start(*args.input, interval=interval, max_batch_bytes=args.max_batch_bytes)
-    query.awaitTermination()
+    limit = {"max_batch_bytes": args.max_batch_bytes}
+    if args.once:
+        job.catch_up(*args.input, **limit)
+    else:
+        job.start(*args.input, interval=args.interval, **limit).awaitTermination()

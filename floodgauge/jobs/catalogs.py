@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodgauge.functions.names import canonical_name
+from floodgauge.operators.joins import lookup
 from floodgauge.schemas import (
     DESCRIPTOR_FIELDS,
     LAB_FILES,
@@ -52,7 +53,7 @@ def reload_zones(files: DataFrame, records: DataFrame, output: str) -> DataFrame
     newest = F.max_by("file_id", F.struct(*_FILE_AGE)).alias("file_id")
     winners = verdicts.where(is_sound).groupBy("zone_name").agg(newest)
     replaced = winners.select(F.col("zone_name").alias("replaced"))
-    kept = records.join(replaced, canonical_name("zone_name") == F.col("replaced"), "anti")
+    kept = lookup(records, replaced, canonical_name("zone_name") == F.col("replaced"), "anti")
     loaded = entries.join(winners, "file_id", "semi")
     table = kept.select(*RECORD_COLUMNS).unionByName(loaded.select(*RECORD_COLUMNS))
     published = served_zones(records.sparkSession, output).publish(table)

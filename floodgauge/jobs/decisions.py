@@ -10,14 +10,14 @@ from floodgauge.sinks.tables import replace_table
 
 
 def write_decisions(network: DataFrame, output: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Write the decision at every sample of every series."""
+    """Write the decision at every sample of every series to ``<output>/decisions``."""
     require_columns(network, NETWORK_SAMPLES, "network samples")
-    return replace_table(scaling_decisions(network, policy=policy), output)
+    return replace_table(scaling_decisions(network, policy=policy), f"{output}/decisions")
 
 
 def write_polled_actions(
     network: DataFrame, output: str, every: float = POLL_SECONDS, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Write the actions of a controller that polls each host ``every`` so many seconds."""
+    """Write to ``<output>/actions`` what a controller does that polls ``every`` so many seconds."""
     require_columns(network, NETWORK_SAMPLES, "network samples")
-    return replace_table(polled_actions(network, every, policy), output)
+    return replace_table(polled_actions(network, every, policy), f"{output}/actions")

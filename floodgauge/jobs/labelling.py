@@ -49,8 +49,9 @@ def write_training_set(
     output: str,
     bucket_seconds: float = TRAINING_BUCKET_SECONDS,
 ) -> DataFrame:
-    """Write the table of metric means and labels per host and time bucket."""
+    """Write the metric means and labels per host and time bucket to ``<output>/training_set``."""
     require_columns(network, schemas.NETWORK_SAMPLES, "network samples")
     require_columns(stats, schemas.CONTAINER_STATS, "container stats")
     require_columns(labels, schemas.LABEL_LOG, "label log")
-    return replace_table(training_set(network, stats, labels, bucket_seconds), output)
+    rows = training_set(network, stats, labels, bucket_seconds)
+    return replace_table(rows, f"{output}/training_set")

@@ -8,18 +8,18 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floodgauge.analysis.labels import TRAINING_MEANS, labelled_only, training_set
+from floodgauge.analysis.labels import TRAINING_MEANS, labelled_only
 from floodgauge.analysis.traffic import plausible_samples
 from floodgauge.models.features import (
     EXAMPLE_COLUMNS,
     OWN_FEATURES,
     RECENT_FEATURES,
+    bucket_examples,
     labelled_examples,
-    or_missing,
     own_features,
 )
 from floodgauge.models.scoring import detector_report
-from floodgauge.models.training import FOLDS, SEED, assign_folds, fit, is_held_out, save_and_reload
+from floodgauge.models.training import FOLDS, SEED, fit, is_held_out, save_and_reload
 from floodgauge.session import in_parallel
 from floodgauge.sinks.tables import replace_table
 from floodgauge.workspace import materialize
@@ -59,11 +59,13 @@ def predict_attacks(model: PipelineModel, described: DataFrame) -> DataFrame:
     return model.transform(described).drop("features").withColumns(verdicts)
 
 
-def train_sample_scorer(network: DataFrame, labels: DataFrame, path: str) -> None:
-    """Save a model that judges a sample by itself, so that a stream needs no state to apply it."""
+def train_sample_scorer(network: DataFrame, labels: DataFrame, output: str) -> str:
+    """Save a model that judges a sample by itself, as a stream can, and return its path."""
     described = labelled_only(plausible_samples(network), labels).withColumns(own_features())
     model = fit_attack_model(materialize(described.select("ddos", *OWN_FEATURES)), OWN_FEATURES)
+    path = f"{output}/model"
     model.write().overwrite().save(path)
+    return path
 
 
 def attack_classifier(network: DataFrame, labels: DataFrame, output: str) -> DataFrame:
@@ -93,11 +95,7 @@ def cross_validate_features(
         "cpu_per_out": F.try_divide("mean_cpu", "mean_out"),
     }
     features = {name: F.col(name) for name in TRAINING_MEANS} | ratios
-    examples = materialize(
-        training_set(network, stats, labels)
-        .join(assign_folds(labels, "run_id"), "run_id")
-        .withColumns({name: or_missing(value) for name, value in features.items()})
-    )
+    examples = bucket_examples(network, stats, labels, features)
 
     def score_fold(fold: int) -> DataFrame:
         scored, others = examples.where(F.col("fold") == fold), examples.where(F.col("fold") != fold)

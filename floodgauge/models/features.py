@@ -1,12 +1,14 @@
 """Describing a sample's traffic to a model, using nothing that came after it."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from floodgauge.analysis.labels import labelled_timeline
+from floodgauge.analysis.labels import labelled_timeline, training_set
 from floodgauge.analysis.traffic import plausible_samples
 from floodgauge.analysis.voting import with_votes
-from floodgauge.models.training import assign_folds
+from floodgauge.models.training import with_run_folds
 from floodgauge.policy import DEFAULT_POLICY
 from floodgauge.schemas import EVENT_ORDER, INBOUND, OUTBOUND
 from floodgauge.workspace import materialize
@@ -24,9 +26,16 @@ def own_features() -> dict[str, Column]:
     return dict(zip(OWN_FEATURES, (log_in, log_out, log_in - log_out)))
 
 
-def or_missing(value: Column) -> Column:
-    """``value``, or a marker below all real ones that a tree can give its own branch."""
-    return F.when(value >= 0, value).otherwise(MISSING)
+def bucket_examples(
+    network: DataFrame, stats: DataFrame, labels: DataFrame, features: Mapping[str, Column]
+) -> DataFrame:
+    """The labelled rows of the training set with their ``fold`` and ``features``.
+
+    A null or negative feature becomes a marker below all real values, which a tree can branch on.
+    """
+    marked = {name: F.when(value >= 0, value).otherwise(MISSING) for name, value in features.items()}
+    labelled = with_run_folds(training_set(network, stats, labels), labels)
+    return materialize(labelled.withColumns(marked))
 
 
 def labelled_examples(network: DataFrame, labels: DataFrame) -> DataFrame:
@@ -36,7 +45,7 @@ def labelled_examples(network: DataFrame, labels: DataFrame) -> DataFrame:
     timeline = labelled_timeline(plausible_samples(network), labels, lookback)
     described = with_votes(timeline).with_columns(**own_features()).sliding(RECENT_SAMPLES, **recent)
     return materialize(
-        described.rows.join(assign_folds(labels, "run_id"), "run_id").select(
+        with_run_folds(described.rows, labels).select(
             *EXAMPLE_COLUMNS,
             "fold",
             F.col("vote_ddos").alias("rule_alarm"),

@@ -6,10 +6,10 @@ from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from floodgauge.analysis.labels import TRAINING_BUCKET_SECONDS, traffic_buckets, training_set
+from floodgauge.analysis.labels import TRAINING_BUCKET_SECONDS, traffic_buckets
 from floodgauge.analysis.traffic import plausible_samples
 from floodgauge.functions.clock import seconds_between
-from floodgauge.models.features import or_missing
+from floodgauge.models.features import bucket_examples
 from floodgauge.models.training import SEED, assign_folds, fit, is_held_out, save_and_reload
 from floodgauge.operators.timeline import Timeline
 from floodgauge.schemas import EVENT_ORDER, HOST, INBOUND, OUTBOUND
@@ -26,7 +26,6 @@ def user_count_estimator(
     A run's servers share its users, so a host's metrics are scaled up by their number. Trees are
     used because wrapped counters, which make some means wild, do not pull them off course.
     """
-    servers = labels.groupBy("run_id").agg(F.count_distinct("hostname").alias("servers"))
     inbound, outbound, share = F.col("mean_in"), F.col("mean_out"), F.col("servers")
     features = {
         "run_in": inbound * share,
@@ -37,11 +36,7 @@ def user_count_estimator(
         "memory": F.col("mean_memory"),
         "in_per_out": F.try_divide(inbound, outbound),
     }
-    examples = materialize(
-        training_set(network, stats, labels)
-        .join(assign_folds(labels, "run_id").join(servers, "run_id"), "run_id")
-        .withColumns({name: or_missing(value) for name, value in features.items()})
-    )
+    examples = bucket_examples(network, stats, labels, features)
     forest = RandomForestRegressor(
         labelCol="num_users",
         numTrees=10,

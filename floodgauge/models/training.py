@@ -7,6 +7,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from floodgauge.operators.joins import lookup
 from floodgauge.operators.ranking import number_values
 from floodgauge.schemas import InputError
 
@@ -24,6 +25,12 @@ def assign_folds(rows: DataFrame, column: str) -> DataFrame:
     )
 
 
+def with_run_folds(labelled: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows that belong to a run, with its ``fold`` and its number of labelled ``servers``."""
+    servers = labels.groupBy("run_id").agg(F.count_distinct("hostname").alias("servers"))
+    return lookup(labelled, assign_folds(labels, "run_id").join(servers, "run_id", "left"), "run_id")
+
+
 def is_held_out() -> Column:
     """Whether a row is in fold 0, which takes no part in training."""
     return F.col("fold") == 0

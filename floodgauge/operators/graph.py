@@ -7,6 +7,7 @@ can split; its neighbours are never gathered in one place.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from floodgauge.operators.joins import lookup
 from floodgauge.workspace import materialize
 
 
@@ -81,7 +82,7 @@ def _smallest_neighbours(edges: DataFrame, as_column: str) -> DataFrame:
 
 def _rewire_larger_neighbours(edges: DataFrame) -> DataFrame:
     """Point each node's larger neighbours at its smallest neighbour, if that is below it."""
-    return edges.join(_smallest_neighbours(edges, "low"), "low", "left").select(
+    return lookup(edges, _smallest_neighbours(edges, "low"), "low", "left").select(
         "high",
         F.coalesce("smallest", "low").alias("low"),
         F.col("smallest").isNotNull().alias("moved"),
@@ -92,7 +93,7 @@ def _rewire_smaller_neighbours(edges: DataFrame) -> DataFrame:
     """Point each node and its smaller neighbours at the smallest of them."""
     stays = F.col("low") == F.col("smallest")
     return (
-        edges.join(_smallest_neighbours(edges, "high"), "high")
+        lookup(edges, _smallest_neighbours(edges, "high"), "high")
         .select(
             F.when(stays, F.col("high")).otherwise(F.col("low")).alias("high"),
             F.col("smallest").alias("low"),

@@ -82,38 +82,34 @@ class Slices:
         """Whether a row's key is cut. It reads only key columns, so it reaches the scan."""
         return self.key_hash.isin(*self.cut_keys) if self.is_split else F.lit(False)
 
-    @property
-    def number(self) -> Column:
-        """A row's slice. The slices of a key have consecutive numbers, rising with the order."""
-        return self._locate(lambda cut: cut <= self.position)
+    def with_number(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add each row's slice. A key's slices have consecutive numbers, rising with the order."""
+        return self._search(rows, name, self.position, lambda cut, position: cut <= position)
 
-    @property
-    def first_number(self) -> Column:
-        """The first slice of a row's key."""
-        return self._locate(lambda cut: cut["key"] < self.key_hash)
+    def with_first_number(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the first slice of each row's key."""
+        return self._search(rows, name, self.key_hash, lambda cut, key: cut["key"] < key)
 
-    @property
-    def last_number(self) -> Column:
-        """The last slice of a row's key."""
-        return self._locate(lambda cut: cut["key"] <= self.key_hash)
+    def with_last_number(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the last slice of each row's key."""
+        return self._search(rows, name, self.key_hash, lambda cut, key: cut["key"] <= key)
 
-    def _locate(self, precedes: Callable[[Column], Column]) -> Column:
-        """The slice after the leading cuts that satisfy ``precedes``, found by binary search.
+    def _search(self, rows: DataFrame, name: str, sought: Column, precedes: Callable) -> DataFrame:
+        """Count the cuts that precede ``sought`` by a binary search, unrolled so that it compiles.
 
         Each key counts from a base made of its hash, which lets a sort tell most keys apart by
         that one number; their texts tend to begin alike.
         """
         base = F.shiftleft(self.key_hash, _NUMBER_BITS)
         if not self.is_split:
-            return base
-
-        def advance(found: Column, stride: Column) -> Column:
-            probe = F.get(self.cuts, found + stride - 1)
-            return F.when(precedes(probe), found + stride).otherwise(found)
-
-        strides = [1 << bit for bit in reversed(range(self.cut_count.bit_length()))]
-        passed = F.aggregate(F.lit(strides), F.lit(0), advance)
-        return base + F.when(self.in_cut_key, passed).otherwise(0)
+            return rows.withColumn(name, base)
+        found = F.col(name)
+        rows = rows.withColumns({"_sought": F.when(self.in_cut_key, sought), name: F.lit(0)})
+        for bit in reversed(range(self.cut_count.bit_length())):
+            further = found + (1 << bit)
+            passes = precedes(F.get(self.cuts, further - 1), F.col("_sought"))
+            rows = rows.withColumn(name, F.when(passes, further).otherwise(found))
+        return rows.withColumn(name, base + found).drop("_sought")
 
 
 def _sample_cuts(positions: DataFrame) -> list[tuple[int, str]]:

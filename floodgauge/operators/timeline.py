@@ -65,7 +65,7 @@ class Timeline:
         Given slices must have been fitted on the same ``keys`` and on a prefix of ``order``.
         """
         slices = slices or Slices.fit(rows, keys, order)
-        return cls(rows.withColumn(SLICE, slices.number), tuple(keys), tuple(order), slices)
+        return cls(slices.with_number(rows, SLICE), tuple(keys), tuple(order), slices)
 
     @property
     def rows(self) -> DataFrame:
@@ -96,7 +96,7 @@ class Timeline:
 
     def merge(self, others: DataFrame) -> "Timeline":
         """Add more rows. Columns that one side lacks are null."""
-        others = others.withColumn(SLICE, self.slices.number)
+        others = self.slices.with_number(others, SLICE)
         if self.lookback:
             others = others.withColumn(_BORROWED, F.lit(False))
         merged = self.sliced.unionByName(others, allowMissingColumns=True)
@@ -118,8 +118,8 @@ class Timeline:
 
     def attach(self, facts: DataFrame) -> "Timeline":
         """Left-join a table with one row per key, sending that row to each slice of its key."""
-        numbers = F.sequence(self.slices.first_number, self.slices.last_number)
-        spread = facts.withColumn(SLICE, F.explode(numbers))
+        spans = self.slices.with_last_number(self.slices.with_first_number(facts, SLICE), "_last")
+        spread = spans.withColumn(SLICE, F.explode(F.sequence(SLICE, "_last"))).drop("_last")
         return replace(self, sliced=self.sliced.join(spread, self.address, "left"))
 
     def trailing(
@@ -239,9 +239,11 @@ class Timeline:
 
     def _spread(self, rows: DataFrame, until: Column, backward: bool) -> DataFrame:
         """Copy each row into the slices after its own, up to ``until`` or else the key's end."""
-        end, step = (self.slices.first_number, -1) if backward else (self.slices.last_number, 1)
+        with_end = self.slices.with_first_number if backward else self.slices.with_last_number
+        step = -1 if backward else 1
         return (
-            rows.withColumn("_until", F.coalesce(until, end))
+            with_end(rows, "_until")
+            .withColumn("_until", F.coalesce(until, "_until"))
             .where(F.col("_until") != F.col(SLICE))
             .withColumn(SLICE, F.explode(F.sequence(F.col(SLICE) + step, "_until")))
             .drop("_until")

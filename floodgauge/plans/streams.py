@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from floodgauge.analysis.commands import Targets
 from floodgauge.analysis.controller import scaling_decisions
 from floodgauge.models.attacks import train_sample_scorer
-from floodgauge.sources.tables import read_table, read_tables
+from floodgauge.sources.tables import read_tables
 from floodgauge.streaming import controller, metrics, runs, scoring, service
 from floodgauge.streaming.replay import ARRIVAL, replay
 from floodgauge.workspace import materialize, new_folder
@@ -88,7 +88,7 @@ def stream_client_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_attack_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every plausible service sample scored live by a model trained on the labelled ones."""
-    network, model_path = read_table(spark, data_dir, "network_samples"), new_folder(spark, "scorer")
-    train_sample_scorer(network, read_table(spark, data_dir, "label_log"), model_path)
+    network, labels = read_tables(spark, data_dir, "network_samples", "label_log")
+    model_path = train_sample_scorer(network, labels, new_folder(spark, "attack-scorer"))
     job = scoring.AttackScoreStream(spark, new_folder(spark, "attack-scores"), model_path)
     return replay(job, [network], by=ARRIVAL)

@@ -101,14 +101,22 @@ class UpsertTable:
         untouched = self.snapshots.read(snapshot).join(changed, self.keys, "anti")
         return changed.drop("_age").unionByName(untouched).drop(STEP)
 
-    def combined(self, additions: DataFrame, step: int, *aggregates: Column) -> DataFrame:
-        """Aggregate ``additions`` per key together with the row that the key had before a step."""
-        earlier = self.read(before=step).withColumn("_is_added", F.lit(False))
-        return (
+    def accumulate(
+        self,
+        additions: DataFrame,
+        step: int,
+        aggregates: Sequence[Column],
+        among: Column | None = None,
+    ) -> None:
+        """Upsert, per key of ``additions``, ``aggregates`` over them and the key's earlier row.
+
+        ``among`` may narrow down where in the table those rows are.
+        """
+        earlier = self.read(before=step)
+        merged = (
             additions.withColumn("_is_added", F.lit(True))
-            .unionByName(earlier, allowMissingColumns=True)
+            .unionByName(earlier if among is None else earlier.where(among), allowMissingColumns=True)
             .groupBy(self.keys)
             .agg(F.bool_or("_is_added").alias("_is_changed"), *aggregates)
-            .where("_is_changed")
-            .drop("_is_changed")
         )
+        self.upsert(merged.where("_is_changed").drop("_is_changed"), step)

@@ -188,18 +188,18 @@ class DetectorScoreStream(StreamJob):
 
         def upsert(samples: DataFrame, batch_id: int) -> None:
             with controller.advance(samples, batch_id) as decisions:
-                self.table.upsert(self._changed_hours(decisions, batch_id), batch_id)
+                self._add_scores(decisions, batch_id)
 
         return service_samples(network).writeStream.foreachBatch(upsert)
 
     def result(self) -> DataFrame:
         return self.table.read()
 
-    def _changed_hours(self, decisions: DataFrame, batch_id: int) -> DataFrame:
+    def _add_scores(self, decisions: DataFrame, batch_id: int) -> None:
         alarms = decisions.select("hostname", *EVENT_ORDER, "vote_ddos")
         added = (
             labelled_only(alarms, self.labels)
             .groupBy(floor_time("ts", HOUR).alias("hour_start"))
             .agg(*confusion_counts(F.col("vote_ddos"), F.col("ddos") == 1))
         )
-        return self.table.combined(added, batch_id, *(F.sum(n).alias(n) for n in OUTCOMES))
+        self.table.accumulate(added, batch_id, [F.sum(name).alias(name) for name in OUTCOMES])

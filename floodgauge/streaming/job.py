@@ -6,7 +6,8 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -58,6 +59,10 @@ class StreamJob(ABC):
     def catch_up(self, *feeds: str, max_batch_bytes: int | None = None) -> None:
         """Process the files that have arrived so far, then stop."""
         self.start(*feeds, interval=None, max_batch_bytes=max_batch_bytes).awaitTermination()
+        self.save_pending()
+
+    def save_pending(self) -> None:
+        """Write out the rows that the stream is still holding back, if it is of that kind."""
 
     @abstractmethod
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
@@ -94,6 +99,12 @@ class CarriedState:
         return f"{self.path}/{'odd' if batch_id % 2 else 'even'}"
 
 
+def within_span_of(batch: DataFrame, column: str) -> Column:
+    """A filter for the times that a batch covers, as literals that let a scan skip other data."""
+    span = batch.agg(F.unix_micros(F.min(column)), F.unix_micros(F.max(column))).first()
+    return F.col(column).between(*(F.timestamp_micros(F.lit(edge or 0)) for edge in span))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` while a batch writes them to several places. Lost blocks are recomputed."""

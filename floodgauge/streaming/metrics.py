@@ -27,7 +27,7 @@ from floodgauge.schemas import (
     OUTBOUND,
     SERIES,
 )
-from floodgauge.sinks.tables import empty_table, read_if_present
+from floodgauge.sinks.tables import empty_table, read_if_present, replace_table
 from floodgauge.sinks.versioned import UpsertTable
 from floodgauge.streaming.job import StreamJob
 from floodgauge.streaming.pending import pending_state
@@ -165,14 +165,21 @@ class MetricPairStream(StreamJob):
         sink = pairs.drop("bucket", "network_host", "network_bucket").writeStream.format("parquet")
         return sink.option("path", f"{self.output}/pairs")
 
-    def result(self) -> DataFrame:
-        """The pairs written so far, and once each the readings that still wait for a partner."""
-        pairs = read_if_present(self.spark, f"{self.output}/pairs", PAIRS)
+    def save_pending(self) -> None:
+        """Write the readings that are still waiting for a partner to ``<output>/waiting``."""
         held = pending_state(self, "symmetricHashJoin", joinSide="left")
-        if held is None:
-            return pairs
-        waiting = held.drop("bucket").join(pairs, ["stats_ts", "stats_seq"], "anti")
-        return pairs.unionByName(waiting, allowMissingColumns=True)
+        if held is not None:
+            replace_table(self._unpaired(held.drop("bucket")), f"{self.output}/waiting")
+
+    def result(self) -> DataFrame:
+        """The pairs, and once each the readings that were waiting when the job last caught up."""
+        return self._read("pairs").unionByName(self._unpaired(self._read("waiting")))
+
+    def _read(self, name: str) -> DataFrame:
+        return read_if_present(self.spark, f"{self.output}/{name}", PAIRS)
+
+    def _unpaired(self, readings: DataFrame) -> DataFrame:
+        return readings.join(self._read("pairs"), ["stats_ts", "stats_seq"], "anti")
 
     def _once_each(self, rows: DataFrame) -> DataFrame:
         return rows.withWatermark("ts", self.lateness).dropDuplicates(list(EVENT_ORDER))

@@ -34,7 +34,8 @@ def replay(
         for table, feed in zip(tables, feeds):
             table.where(in_range).write.mode("append").parquet(feed)
         with session_settings(job.spark, settings):
-            job.catch_up(*feeds)
+            job.start(*feeds, interval=None).awaitTermination()
+    job.save_pending()
     return job.result()
 
 

@@ -51,14 +51,10 @@ class RunStateStream(StreamJob):
         running = state.before(batch_id, RUNNING_TASKS).withColumn("op", F.lit(START))
         log = events.withColumn("instances", F.lit(1)).unionByName(running, allowMissingColumns=True)
         with cached(pair_with_kills(log)) as paired:
-            sums = ("running_tasks", "num_users", "active_attacks", "attacks_started")
-            changed_runs = self.table.combined(
-                self._effects(events, paired),
-                batch_id,
-                *(F.sum(name).alias(name) for name in sums),
-                *(F.max(name).alias(name) for name in ("last_ts", "peak_users")),
-            )
-            self.table.upsert(changed_runs, batch_id)
+            counts = ("running_tasks", "num_users", "active_attacks", "attacks_started")
+            sums = [F.sum(name).alias(name) for name in counts]
+            maxima = [F.max(name).alias(name) for name in ("last_ts", "peak_users")]
+            self.table.accumulate(self._effects(events, paired), batch_id, [*sums, *maxima])
             survivors = paired.where(F.col("end").isNull()).groupBy("run_id", "task")
             state.save(survivors.agg(F.sum("instances").alias("instances")), batch_id)
 

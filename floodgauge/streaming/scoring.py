@@ -1,10 +1,10 @@
 """Applying a trained attack model to the live feed."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from floodgauge.analysis.traffic import plausible_samples
@@ -12,7 +12,7 @@ from floodgauge.models.attacks import predict_attacks
 from floodgauge.models.features import own_features
 from floodgauge.schemas import EVENT_ORDER, INBOUND, NETWORK_SAMPLES, OUTBOUND, column_names
 from floodgauge.sinks.versioned import STEP, StepLog
-from floodgauge.streaming.job import StreamJob
+from floodgauge.streaming.job import StreamJob, within_span_of
 
 SCORES = f"""
     hostname string, ts timestamp, seq bigint, {INBOUND} bigint, {OUTBOUND} bigint,
@@ -31,20 +31,25 @@ class AttackScoreStream(StreamJob):
 
     feed_schemas = (NETWORK_SAMPLES,)
 
-    def writer(self, network: DataFrame) -> DataStreamWriter:
-        described = plausible_samples(network).withColumns(own_features())
-        scores = predict_attacks(PipelineModel.load(self.model_path), described)
-        return scores.select(column_names(SCORES)).writeStream.foreachBatch(self._append)
+    @cached_property
+    def model(self) -> PipelineModel:
+        return PipelineModel.load(self.model_path)
 
     @property
     def table(self) -> StepLog:
         return StepLog(self.spark, f"{self.output}/scores", SCORES)
 
+    def writer(self, network: DataFrame) -> DataStreamWriter:
+        model = self.model
+
+        def append(samples: DataFrame, batch_id: int) -> None:
+            scored = self.table.read(self.table.steps(before=batch_id))
+            nearby = scored.where(within_span_of(samples, "ts"))
+            unscored = samples.distinct().join(nearby, list(EVENT_ORDER), "anti")
+            scores = predict_attacks(model, unscored.withColumns(own_features()))
+            self.table.write(scores.select(column_names(SCORES)), batch_id)
+
+        return plausible_samples(network).writeStream.foreachBatch(append)
+
     def result(self) -> DataFrame:
         return self.table.read().drop(STEP)
-
-    def _append(self, scores: DataFrame, batch_id: int) -> None:
-        span = scores.agg(F.unix_micros(F.min("ts")), F.unix_micros(F.max("ts"))).first()
-        in_span = F.col("ts").between(*(F.timestamp_micros(F.lit(edge or 0)) for edge in span))
-        scored = self.table.read(self.table.steps(before=batch_id)).where(in_span)
-        self.table.write(scores.distinct().join(scored, list(EVENT_ORDER), "anti"), batch_id)

@@ -11,13 +11,14 @@ from floodgauge.analysis.requests import distinct_requests
 from floodgauge.functions.clock import seconds_between
 from floodgauge.functions.responses import answer_ms, request_counts
 from floodgauge.functions.votes import holds
+from floodgauge.operators.joins import lookup
 from floodgauge.operators.selection import with_values
 from floodgauge.operators.timeline import Timeline
 from floodgauge.schemas import DNS_REQUESTS, EVENT_ORDER, HEALTH_PROBES, column_names
 from floodgauge.session import session_settings
-from floodgauge.sinks.tables import read_if_present
+from floodgauge.sinks.tables import read_if_present, replace_table
 from floodgauge.sinks.versioned import STEP, StepLog, UpsertTable
-from floodgauge.streaming.job import CarriedState, StreamJob, cached
+from floodgauge.streaming.job import CarriedState, StreamJob, cached, within_span_of
 from floodgauge.streaming.pending import pending_state
 
 LOAD_WINDOWS = """
@@ -57,24 +58,24 @@ class ServerLoadStream(StreamJob):
 
     def _upsert(self, requests: DataFrame, batch_id: int) -> None:
         table, arrival = self.table, F.struct("seq", "ts")
-        counted_until = table.read(before=batch_id).select(*table.keys, "last_arrival")
-        additions = (
-            distinct_requests(requests, *SERVER, "response_ms")
-            .withColumn("window_start", F.window("ts", self.length, self.slide)["start"])
-            .join(counted_until, table.keys, "left")
-            .where(~holds(arrival <= F.col("last_arrival")))
-            .select(
-                *table.keys,
-                F.lit(1).alias("requests"),
-                answer_ms().isNotNull().cast("int").alias("answered"),
-                answer_ms().alias("total_ms"),
-                answer_ms().alias("max_ms"),
-                arrival.alias("last_arrival"),
-            )
+        window_start = F.window("ts", self.length, self.slide)["start"]
+        in_span = within_span_of(requests.select(window_start.alias("window_start")), "window_start")
+        earlier = table.read(before=batch_id).where(in_span)
+        placed = distinct_requests(requests, *SERVER, "response_ms").select(
+            *SERVER,
+            window_start.alias("window_start"),
+            F.lit(1).alias("requests"),
+            answer_ms().isNotNull().cast("int").alias("answered"),
+            answer_ms().alias("total_ms"),
+            answer_ms().alias("max_ms"),
+            arrival.alias("last_arrival"),
         )
+        counted = earlier.select(*table.keys, F.col("last_arrival").alias("counted_until"))
+        is_repeat = holds(F.col("last_arrival") <= F.col("counted_until"))
+        additions = lookup(placed, counted, table.keys, "left").where(~is_repeat)
         sums = [F.sum(name).alias(name) for name in ("requests", "answered", "total_ms")]
         maxima = [F.max(name).alias(name) for name in ("max_ms", "last_arrival")]
-        table.upsert(table.combined(additions, batch_id, *sums, *maxima), batch_id)
+        table.accumulate(additions, batch_id, [*sums, *maxima], among=in_span)
 
 
 @dataclass
@@ -148,12 +149,19 @@ class ClientSessionStream(StreamJob):
             .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), *request_counts())
         )
         sink = sessions.drop("session_window").writeStream.format("parquet")
-        return sink.option("path", f"{self.output}/sessions")
+        return sink.option("path", f"{self.output}/closed")
 
-    def result(self) -> DataFrame:
-        """The closed sessions, and the open ones as they stand."""
-        closed = read_if_present(self.spark, f"{self.output}/sessions", SESSIONS)
+    def save_pending(self) -> None:
+        """Write the sessions that are still open to ``<output>/open``."""
         held = pending_state(self, "sessionWindowStateStoreSaveExec")
-        if held is None:
-            return closed
-        return closed.union(held.drop("session_window").toDF(*column_names(SESSIONS)))
+        if held is not None:
+            sessions = held.drop("session_window").toDF(*column_names(SESSIONS))
+            replace_table(sessions, f"{self.output}/open")
+
+    def result(self) -> DataFrame:
+        """The closed sessions, and the others as they stood when the job last caught up."""
+        closed, pending = (
+            read_if_present(self.spark, f"{self.output}/{name}", SESSIONS)
+            for name in ("closed", "open")
+        )
+        return closed.unionByName(pending.join(closed, ["client_id", "first_ts"], "anti"))

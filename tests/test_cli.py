@@ -13,8 +13,8 @@ from floodgauge.schemas import TABLES
 
 # Each subcommand, and the files that it must leave in the output folder.
 BATCH_RUNS = {
-    "report query_mix --data {data} --output {out}": "*.parquet",
-    "poll --input {network_samples} --output {out} --every 60": "*.parquet",
+    "report query_mix --data {data} --output {out}": "query_mix/*.parquet",
+    "poll --input {network_samples} --output {out} --every 60": "actions/*.parquet",
     "store --network {network_samples} --stats {container_stats} --db {out}": "stats/*/*.parquet",
     "export-run --db {data} --output {out} --stamp 1 --containers collector": "1-dns/*/*.csv",
     "collect --payloads {series_payloads} --output {out}": "results/**/part-*",
@@ -24,7 +24,7 @@ BATCH_RUNS = {
     "label --events {task_events} --tasks {tasks} --nodes {cluster_nodes}"
     " --network {network_samples} --output {out}": "samples/*.parquet",
     "training-set --network {network_samples} --stats {container_stats} --labels {label_log}"
-    " --bucket 60 --output {out}": "*.parquet",
+    " --bucket 60 --output {out}": "training_set/*.parquet",
     "load-files --kind zone --files {lab_files} --output {out}": "rows/*.parquet",
     "reload-zones --files {lab_files} --output {out}": "records/step=0/*.parquet",
     "register-tasks --files {lab_files} --tasks {tasks} --output {out}": "tasks/step=0/*.parquet",
@@ -75,7 +75,8 @@ def test_batch_subcommands_leave_their_results(run, tmp_path, line):
 def test_a_rerun_with_other_thresholds_replaces_the_decisions(run, spark, tmp_path):
     def actions(options):
         assert run("decide --input {network_samples} --output {out} " + options) == 0
-        return dict(spark.read.parquet(str(tmp_path / "out")).groupBy("action").count().collect())
+        decisions = spark.read.parquet(str(tmp_path / "out" / "decisions"))
+        return dict(decisions.groupBy("action").count().collect())
 
     usual = actions("")
     assert len(usual) == 4 and actions("--high_in 9000000000") == {"none": sum(usual.values())}
