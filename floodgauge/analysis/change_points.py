@@ -24,7 +24,8 @@ def traffic_change_points(network: DataFrame, span: int = 6, threshold: float =
     samples = plausible_samples(network)
     timeline = Timeline.of(samples, HOST)
     changes = materialize(find_changes(timeline, span, threshold))
-    placed = as_of(samples, changes.withColumn("change_ts", F.col("ts")), HOST, slices=timeline.slices)
+    marked = changes.withColumn("change_ts", F.col("ts"))
+    placed = as_of(samples, marked, HOST, slices=timeline.slices)
     return (
         placed.distinct()
         .rows.groupBy("hostname", "change_ts")

@@ -108,6 +108,6 @@ def _groups(policies: DataFrame) -> Iterator[_Group]:
     rows = policies.toLocalIterator()
     while group := list(islice(rows, POLICIES_PER_PASS)):
         yield {
-            row.policy_id: Policy(**{name: row[name] for name in THRESHOLDS if row[name] is not None})
+            row.policy_id: Policy(**{key: row[key] for key in THRESHOLDS if row[key] is not None})
             for row in group
         }

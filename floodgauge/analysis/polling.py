@@ -76,6 +76,7 @@ def _each_tick(windows: DataFrame, count: Column, every: float) -> DataFrame:
     tick = F.timestamp_micros(F.col("first_tick") + F.col("look") * interval_micros(every))
     return (
         windows.withColumn("block", F.explode(F.sequence(F.lit(0), last, F.lit(_TICKS_PER_BLOCK))))
-        .withColumn("look", F.explode(F.sequence(block, F.least(block + _TICKS_PER_BLOCK - 1, last))))
+        .withColumn("block_end", F.least(block + _TICKS_PER_BLOCK - 1, last))
+        .withColumn("look", F.explode(F.sequence(block, "block_end")))
         .withColumn("tick", tick)
     )

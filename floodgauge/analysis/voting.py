@@ -44,7 +44,9 @@ def with_votes(timeline: Timeline, policy: Policy = DEFAULT_POLICY) -> Timeline:
     return tallied.with_columns(**counts, **votes.as_columns()).drop(*aggregates)
 
 
-def vote_side_by_side(timeline: Timeline, policies: Sequence[Policy]) -> tuple[Timeline, list[Votes]]:
+def vote_side_by_side(
+    timeline: Timeline, policies: Sequence[Policy]
+) -> tuple[Timeline, list[Votes]]:
     """Tally several threshold policies of one window length in one pass.
 
     Returns the tallied timeline, and each policy's votes as expressions on it.

@@ -97,7 +97,8 @@ def network_points(payloads: DataFrame) -> Checked:
     points = materialize(
         named_cells(payloads, fields)
         .where(F.col("series_name") == NETWORK)
-        .select(*_PRECEDENCE, *typed_cells(fields), reason.alias("reason"), content.alias("content"))
+        .withColumns({"reason": reason, "content": content})
+        .select(*_PRECEDENCE, *typed_cells(fields), "reason", "content")
     )
     is_fit = F.col("reason").isNull()
     unfit = points.where(~is_fit).select(*POINT_KEY, "reason", "content")

@@ -21,7 +21,8 @@ def anomaly_scores(network: DataFrame, labels: DataFrame, output: str) -> DataFr
     examples = labelled_examples(network, labels)
     calm = examples.where(~is_held_out() & (F.col("ddos") == 0))
     profile = replace_table(calm_profile(require_examples(calm)), f"{output}/profile")
-    return with_anomaly_score(examples.where(is_held_out()), profile).select(*EXAMPLE_COLUMNS, "score")
+    scored = with_anomaly_score(examples.where(is_held_out()), profile)
+    return scored.select(*EXAMPLE_COLUMNS, "score")
 
 
 def calm_profile(calm: DataFrame) -> DataFrame:

@@ -76,8 +76,10 @@ def attack_classifier(network: DataFrame, labels: DataFrame, output: str) -> Dat
     """
     examples = labelled_examples(network, labels)
     model = fit_attack_model(examples.where(~is_held_out()), OWN_FEATURES + RECENT_FEATURES)
-    scored = predict_attacks(save_and_reload(model, f"{output}/model"), examples.where(is_held_out()))
-    detectors = [F.col("probability").alias("model"), F.col("rule_alarm").cast("double").alias("rule")]
+    saved = save_and_reload(model, f"{output}/model")
+    scored = predict_attacks(saved, examples.where(is_held_out()))
+    rule = F.col("rule_alarm").cast("double")
+    detectors = [F.col("probability").alias("model"), rule.alias("rule")]
     verdicts = scored.unpivot("ddos", detectors, "detector", "probability")
     replace_table(detector_report(verdicts, ["detector"]), f"{output}/report")
     return scored.select(*EXAMPLE_COLUMNS, "probability", "predicted")
@@ -98,7 +100,8 @@ def cross_validate_features(
     examples = bucket_examples(network, stats, labels, features)
 
     def score_fold(fold: int) -> DataFrame:
-        scored, others = examples.where(F.col("fold") == fold), examples.where(F.col("fold") != fold)
+        in_fold = F.col("fold") == fold
+        scored, others = examples.where(in_fold), examples.where(~in_fold)
         for name, columns in FEATURE_SETS.items():
             judged = predict_attacks(fit_attack_model(others, columns), scored)
             scored = judged.withColumnRenamed("probability", f"p_{name}")

@@ -33,7 +33,7 @@ def bucket_examples(
 
     A null or negative feature becomes a marker below all real values, which a tree can branch on.
     """
-    marked = {name: F.when(value >= 0, value).otherwise(MISSING) for name, value in features.items()}
+    marked = {key: F.when(value >= 0, value).otherwise(MISSING) for key, value in features.items()}
     labelled = with_run_folds(training_set(network, stats, labels), labels)
     return materialize(labelled.withColumns(marked))
 
@@ -43,7 +43,8 @@ def labelled_examples(network: DataFrame, labels: DataFrame) -> DataFrame:
     recent = dict(zip(RECENT_FEATURES, (F.avg("log_in"), F.avg("log_ratio"), F.min("log_ratio"))))
     lookback = (RECENT_SAMPLES - 1) + (DEFAULT_POLICY.window - 1)
     timeline = labelled_timeline(plausible_samples(network), labels, lookback)
-    described = with_votes(timeline).with_columns(**own_features()).sliding(RECENT_SAMPLES, **recent)
+    voted = with_votes(timeline)
+    described = voted.with_columns(**own_features()).sliding(RECENT_SAMPLES, **recent)
     return materialize(
         with_run_folds(described.rows, labels).select(
             *EXAMPLE_COLUMNS,

@@ -45,7 +45,8 @@ def user_count_estimator(
         featureSubsetStrategy="0.67",
         seed=SEED,
     )
-    model = save_and_reload(fit(forest, examples.where(~is_held_out()), features), f"{output}/model")
+    trained = fit(forest, examples.where(~is_held_out()), features)
+    model = save_and_reload(trained, f"{output}/model")
     return model.transform(examples.where(is_held_out())).select(
         "hostname", "bucket_start", "run_id", "num_users", _not_negative().alias("estimated_users")
     )
@@ -80,7 +81,8 @@ def load_forecast(
         .trailing(HISTORY_BUCKETS + 1, history)
         .where(seconds_between("previous_start", "bucket_start") == seconds)
         .attach(assign_folds(buckets, "hostname"))
-        .rows.select("hostname", "bucket_start", "fold", F.col("mean_in").alias("actual_in"), *known)
+        .with_columns(actual_in=F.col("mean_in"))
+        .rows.select("hostname", "bucket_start", "fold", "actual_in", *known)
     )
     line = LinearRegression(labelCol="actual_in", regParam=1.0, solver="normal")
     model = save_and_reload(fit(line, examples.where(~is_held_out()), known), f"{output}/model")

@@ -124,7 +124,7 @@ def cluster_steps(
 def with_run_state(steps: DataFrame, task_events: DataFrame, tasks: DataFrame) -> DataFrame:
     """The steps that the scheduler's log covers, with what ran at their end and the next step.
 
-    Coverage stops at a run's last event: the log may have been cut short, or an unlogged run follow.
+    Coverage stops at a run's last event: the log may be cut short, or an unlogged run may follow.
     """
     totals = running_totals(
         instance_changes(pair_with_kills(task_events)).join(tasks, "task"),
@@ -234,7 +234,8 @@ def _expected_delays(steps: DataFrame) -> np.ndarray:
     """
     slope = steps.agg(F.regr_slope("delay_ms", "busiest_in")).first()[0] or 0.0
     sums = np.zeros((3, 2, STATES))
-    totals = steps.groupBy("scaled", "state").agg(F.count("*"), F.sum("inbound"), F.sum("busiest_in"))
+    measures = F.count("*"), F.sum("inbound"), F.sum("busiest_in")
+    totals = steps.groupBy("scaled", "state").agg(*measures)
     for scaled, state, *values in totals.collect():
         sums[:, int(scaled), state] = values
     count, inbound, busiest = sums.reshape(3, 2, *STATE_SHAPE)

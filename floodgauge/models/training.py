@@ -28,7 +28,8 @@ def assign_folds(rows: DataFrame, column: str) -> DataFrame:
 def with_run_folds(labelled: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows that belong to a run, with its ``fold`` and its number of labelled ``servers``."""
     servers = labels.groupBy("run_id").agg(F.count_distinct("hostname").alias("servers"))
-    return lookup(labelled, assign_folds(labels, "run_id").join(servers, "run_id", "left"), "run_id")
+    runs = assign_folds(labels, "run_id").join(servers, "run_id", "left")
+    return lookup(labelled, runs, "run_id")
 
 
 def is_held_out() -> Column:

@@ -133,7 +133,9 @@ class Timeline:
 
     def sliding(self, length: int, **aggregates: Column) -> "Timeline":
         """Drop copies, then add each aggregate over each row's latest ``length`` rows."""
-        return self.trailing(length, lambda frame: {n: a.over(frame) for n, a in aggregates.items()})
+        return self.trailing(
+            length, lambda frame: {name: value.over(frame) for name, value in aggregates.items()}
+        )
 
     def with_lookback(self, count: int) -> "Timeline":
         """Lend each slice the ``count`` distinct rows before it, for ``trailing`` to use.

@@ -55,7 +55,7 @@ def seconds_between(start: str, end: str) -> str:
 
 def tally(over: str = "") -> str:
     """The counts and votes of a group, or of a window frame, of rows that carry thresholds."""
-    ratio = f"CASE WHEN {OUTBOUND} = 0 THEN {INBOUND} > 0 ELSE {INBOUND} / {OUTBOUND} > ratio_inout END"
+    ratio = f"if({OUTBOUND} = 0, {INBOUND} > 0, {INBOUND} / {OUTBOUND} > ratio_inout)"
     return f"""
         count(*) {over} AS samples,
         count(*) FILTER ({INBOUND} > high_in) {over} AS high_count,
@@ -100,7 +100,8 @@ def decided(votes: str, keys: str, order: str = "ts, seq") -> str:
                 OVER (PARTITION BY {keys}, stage ORDER BY {order}) % 2 = 1 AS scaled_after
             FROM staged)
         SELECT *,
-            lag(scaled_after, 1, false) OVER (PARTITION BY {keys} ORDER BY {order}) AS scaled_before,
+            lag(scaled_after, 1, false) OVER (PARTITION BY {keys} ORDER BY {order})
+                AS scaled_before,
             CASE WHEN vote_idle AND NOT scaled_before THEN 'none'
                 WHEN vote_ddos THEN 'mitigate'
                 WHEN vote_up AND NOT scaled_before THEN 'scale_up'

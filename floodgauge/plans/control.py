@@ -79,7 +79,8 @@ def action_commands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scheduler commands that the recorded traffic called for."""
     network, tasks = read_tables(spark, data_dir, "network_samples", "tasks")
     actions = controller.host_actions(network).rows
-    return commands.action_commands(actions, commands.Targets.from_catalog(tasks)).drop("descriptor")
+    targets = commands.Targets.from_catalog(tasks)
+    return commands.action_commands(actions, targets).drop("descriptor")
 
 
 def command_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -126,7 +126,8 @@ GROUP BY hostname, episode"""
 REPLICA_INTERVALS = f"""
 WITH scalings AS (
     SELECT hostname, ts, seq, action,
-        count(*) FILTER (action = 'mitigate') OVER (PARTITION BY hostname ORDER BY ts, seq) AS so_far
+        count(*) FILTER (action = 'mitigate') OVER (PARTITION BY hostname ORDER BY ts, seq)
+            AS so_far
     FROM {sql.HOST_DECISIONS}
     QUALIFY action IN ('scale_up', 'scale_down'))
 SELECT hostname, ts AS start_ts, seq AS start_seq, lead(ts) OVER host AS end_ts,

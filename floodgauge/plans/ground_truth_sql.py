@@ -39,7 +39,8 @@ WHERE run_id IS NOT NULL GROUP BY run_id, hostname"""
 DETECTION_DELAY = f"""
 WITH turns AS (
     SELECT * FROM label_log
-    QUALIFY (ddos = 1) <> (lag(ddos, 1, 0) OVER (PARTITION BY run_id, hostname ORDER BY ts, seq) = 1)),
+    QUALIFY (ddos = 1)
+        <> (lag(ddos, 1, 0) OVER (PARTITION BY run_id, hostname ORDER BY ts, seq) = 1)),
 attacks AS (
     SELECT run_id, hostname, seq AS start_seq, ts AS start_ts,
         lead(ts) OVER (PARTITION BY run_id, hostname ORDER BY ts, seq) AS end_ts
@@ -73,7 +74,8 @@ WITH patterns AS (
 judged AS (
     SELECT *, 10000 + 5000 * (setting // 45) AS high_in,
         (40 + 10 * (setting // 5 % 9))::INT AS ratio_percent, (setting % 5)::INT AS tolerate,
-        least(high_counts[setting // 45 + 1], ratio_counts[setting // 5 % 9 + 1]) > tolerate AS alarm
+        least(high_counts[setting // 45 + 1], ratio_counts[setting // 5 % 9 + 1]) > tolerate
+            AS alarm
     FROM (SELECT *, unnest(range(9 * 9 * 5)) AS setting FROM patterns)),
 scores AS (
     SELECT high_in, ratio_percent, tolerate,

@@ -37,7 +37,8 @@ def write_label_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labelled_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The DNS hosts' samples with the users and attack state that the scheduler's log implies."""
-    tables = read_tables(spark, data_dir, "task_events", "tasks", "cluster_nodes", "network_samples")
+    names = ("task_events", "tasks", "cluster_nodes", "network_samples")
+    tables = read_tables(spark, data_dir, *names)
     return labelling.label_experiment(*tables, new_folder(spark, "experiment"))
 
 

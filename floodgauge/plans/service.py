@@ -69,7 +69,8 @@ def response_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_clients_and_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct clients and names per hour, day and in total, from stored summaries."""
     summaries = sketches.hourly_summaries(read_table(spark, data_dir, "dns_requests"))
-    return sketches.roll_up_summaries(replace_table(summaries, new_folder(spark, "hourly-sketches")))
+    stored = replace_table(summaries, new_folder(spark, "hourly-sketches"))
+    return sketches.roll_up_summaries(stored)
 
 
 def heavy_hitter_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ _QNAME = sql.canonical("qname")
 PROBES = """(
     SELECT DISTINCT server_name, ts, seq, responded IS TRUE AS is_up
     FROM health_probes WHERE server_name IS NOT NULL)"""
-_PROBED_STATES = f"(SELECT server_name, ts, arg_max(is_up, seq) AS is_up FROM {PROBES} GROUP BY ALL)"
+_PROBED_STATES = f"""(
+    SELECT server_name, ts, arg_max(is_up, seq) AS is_up FROM {PROBES} GROUP BY ALL)"""
 
 QUERY_MIX = f"""
 SELECT upper(qtype) AS qtype, count(*) AS requests, count(DISTINCT {_QNAME}) AS distinct_names,
@@ -52,7 +53,8 @@ GROUP BY client_id"""
 
 USER_RAMP = f"""
 WITH active AS (
-    SELECT server_name, {sql.bucket(60)} AS minute_start, count(DISTINCT client_id) AS active_clients
+    SELECT server_name, {sql.bucket(60)} AS minute_start,
+        count(DISTINCT client_id) AS active_clients
     FROM dns_requests WHERE client_id IS NOT NULL AND server_name IS NOT NULL GROUP BY ALL)
 SELECT a.*, a.active_clients - coalesce(b.active_clients, 0) AS client_change
 FROM active a LEFT JOIN active b
@@ -81,7 +83,8 @@ FROM (
 
 CLUSTER_OUTAGES = f"""
 WITH times AS (
-    SELECT DISTINCT cluster_name, ts FROM health_probes JOIN cluster_nodes ON hostname = server_name),
+    SELECT DISTINCT cluster_name, ts
+    FROM health_probes JOIN cluster_nodes ON hostname = server_name),
 judged AS (
     SELECT cluster_name, t.ts, bool_or(is_up) IS TRUE AS any_up
     FROM (SELECT * FROM times JOIN cluster_nodes USING (cluster_name)) t
@@ -90,7 +93,8 @@ judged AS (
 turns AS (
     SELECT * FROM judged
     QUALIFY any_up <> lag(any_up, 1, true) OVER (PARTITION BY cluster_name ORDER BY ts))
-SELECT cluster_name, ts AS start_ts, lead(ts) OVER (PARTITION BY cluster_name ORDER BY ts) AS end_ts,
+SELECT cluster_name, ts AS start_ts,
+    lead(ts) OVER (PARTITION BY cluster_name ORDER BY ts) AS end_ts,
     {sql.seconds_between("ts", "end_ts")} AS seconds
 FROM turns QUALIFY NOT any_up"""
 

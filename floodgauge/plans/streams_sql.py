@@ -54,7 +54,8 @@ states AS (
         count(attack_node) FILTER (is_started) AS started
     FROM involved GROUP BY ALL)
 SELECT run_id, max(ts) AS last_ts, last(running ORDER BY ts, seq) AS running_tasks,
-    last(user_count ORDER BY ts, seq) AS num_users, last(attacks ORDER BY ts, seq) AS active_attacks,
+    last(user_count ORDER BY ts, seq) AS num_users,
+    last(attacks ORDER BY ts, seq) AS active_attacks,
     max(user_count) AS peak_users, sum(started)::BIGINT AS attacks_started
 FROM states GROUP BY run_id"""
 

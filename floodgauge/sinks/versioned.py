@@ -112,10 +112,10 @@ class UpsertTable:
 
         ``among`` may narrow down where in the table those rows are.
         """
-        earlier = self.read(before=step)
+        earlier = self.read(before=step).where(F.lit(True) if among is None else among)
         merged = (
             additions.withColumn("_is_added", F.lit(True))
-            .unionByName(earlier if among is None else earlier.where(among), allowMissingColumns=True)
+            .unionByName(earlier, allowMissingColumns=True)
             .groupBy(self.keys)
             .agg(F.bool_or("_is_added").alias("_is_changed"), *aggregates)
         )

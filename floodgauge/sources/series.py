@@ -24,7 +24,9 @@ _SELECTION = re.compile(
     r"(?:\s+where\s+(?P<condition>.+?))?(?:\s+limit\s+(?P<limit>\d+))?[\s;]*",
     re.IGNORECASE | re.DOTALL,
 )
-_TEXT_OR_REGEX_MATCH = re.compile(r"'(?:[^'\\]|\\.)*'|(?P<sign>[=!])~\s*/(?P<regex>(?:[^/\\]|\\.)*)/")
+_TEXT_OR_REGEX_MATCH = re.compile(
+    r"'(?:[^'\\]|\\.)*'|(?P<sign>[=!])~\s*/(?P<regex>(?:[^/\\]|\\.)*)/"
+)
 
 
 def list_series(spark: SparkSession, database: str) -> dict[str, str]:
@@ -70,7 +72,9 @@ def run_selection(spark: SparkSession, database: str, query: str) -> DataFrame:
         except AnalysisException as error:
             raise InputError(f"bad condition: {error.getMessage()}") from error
     fields = [field.strip() for field in parts["fields"].split(",")]
-    selected = select_metrics(series, series.drop(DAY_COLUMN).columns if fields == ["*"] else fields)
+    if fields == ["*"]:
+        fields = series.drop(DAY_COLUMN).columns
+    selected = select_metrics(series, fields)
     return latest_n(selected, int(parts["limit"])) if parts["limit"] else selected.distinct()
 
 

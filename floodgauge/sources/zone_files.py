@@ -67,7 +67,8 @@ def zone_entries(files: DataFrame) -> DataFrame:
     def captured(pattern: str, group: int) -> Column:
         return F.nullif(F.regexp_extract("line", pattern, group), F.lit(""))
 
-    so_far = Window.partitionBy("file_id").orderBy("index").rowsBetween(Window.unboundedPreceding, 0)
+    in_file = Window.partitionBy("file_id").orderBy("index")
+    so_far = in_file.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     fields = {
         "owner": captured(_RECORD, 1),
         "own_ttl": captured(_RECORD, 2).cast("bigint"),
@@ -78,7 +79,7 @@ def zone_entries(files: DataFrame) -> DataFrame:
         "owner": F.last("owner", ignorenulls=True).over(so_far),
         "ttl": F.coalesce("own_ttl", F.last("new_default_ttl", ignorenulls=True).over(so_far)),
     }
-    reason = F.when(F.col("data").isNull(), "not_a_record").when(F.col("owner").isNull(), "no_owner")
+    reason = F.when(F.isnull("data"), "not_a_record").when(F.isnull("owner"), "no_owner")
     return (
         _logical_lines(files)
         .withColumns(fields)

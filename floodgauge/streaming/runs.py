@@ -49,7 +49,8 @@ class RunStateStream(StreamJob):
     def _upsert(self, events: DataFrame, batch_id: int) -> None:
         state = CarriedState(self.spark, f"{self.output}/state")
         running = state.before(batch_id, RUNNING_TASKS).withColumn("op", F.lit(START))
-        log = events.withColumn("instances", F.lit(1)).unionByName(running, allowMissingColumns=True)
+        single = events.withColumn("instances", F.lit(1))
+        log = single.unionByName(running, allowMissingColumns=True)
         with cached(pair_with_kills(log)) as paired:
             counts = ("running_tasks", "num_users", "active_attacks", "attacks_started")
             sums = [F.sum(name).alias(name) for name in counts]

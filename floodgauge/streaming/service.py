@@ -59,7 +59,8 @@ class ServerLoadStream(StreamJob):
     def _upsert(self, requests: DataFrame, batch_id: int) -> None:
         table, arrival = self.table, F.struct("seq", "ts")
         window_start = F.window("ts", self.length, self.slide)["start"]
-        in_span = within_span_of(requests.select(window_start.alias("window_start")), "window_start")
+        touched = requests.select(window_start.alias("window_start"))
+        in_span = within_span_of(touched, "window_start")
         earlier = table.read(before=batch_id).where(in_span)
         placed = distinct_requests(requests, *SERVER, "response_ms").select(
             *SERVER,

@@ -13,7 +13,8 @@ import pyarrow.parquet as pq
 from floodgauge.schemas import TABLES
 from tests.builders import arrow_table, at
 
-HOSTS = ["ns1.a"] * 6 + ["ns2.a", "ns2.a", "ns1.b", "ns2.b", "NS1.A", "ns1.a ", "", "007", 'é/x,"y"']
+ODD_HOSTS = ["NS1.A", "ns1.a ", "", "007", 'é/x,"y"']
+HOSTS = ["ns1.a"] * 6 + ["ns2.a", "ns2.a", "ns1.b", "ns2.b", *ODD_HOSTS]
 CONTAINERS = ["dns-slot1"] * 4 + ["my-dns-server", ' dns-s,"ø"\r\nx\\ ', "DNS-SLOT1", "dnsb", ""]
 TASK_NAMES = ["load-u5", "load-u50", "flood-1", "flood-2", "dns-slot2", "refund", "x.y", "", None]
 KILL_NAMES = [*TASK_NAMES, "load", "flood", "flood-", "x_", "Load", "l%"]
@@ -28,7 +29,8 @@ def write_rough_fleet(folder: Path, seed: int) -> None:
     fleet = _RoughFleet(seed)
     for name, schema in TABLES.items():
         rows = getattr(fleet, name)()
-        pq.write_table(arrow_table(schema, fleet.sample(rows, len(rows))), folder / f"{name}.parquet")
+        fleet.shuffle(rows)
+        pq.write_table(arrow_table(schema, rows), folder / f"{name}.parquet")
 
 
 class _RoughFleet(random.Random):
@@ -81,9 +83,11 @@ class _RoughFleet(random.Random):
             name = self.choice(["network"] * 4 + ["stats"])
             return {"name": name, "columns": columns, "points": points}
 
-        texts = [json.dumps([series() for _ in range(n % 3)], indent=n % 2 or None) for n in range(24)]
+        documents = [[series() for _ in range(n % 3)] for n in range(24)]
+        texts = [json.dumps(document, indent=self.maybe(1, 0.5)) for document in documents]
         texts += [json.dumps(series()), texts[1][:-4], texts[2] + " x", "store busy", " ", None]
-        return [(n, self.moment(300), self.choice(["net", "a/b é"]), t) for n, t in enumerate(texts)]
+        names = ["net", "a/b é"]
+        return [(n, self.moment(300), self.choice(names), text) for n, text in enumerate(texts)]
 
     def label_log(self):
         return [
@@ -168,7 +172,8 @@ class _RoughFleet(random.Random):
         return rows + rows[:5] + chain
 
     def lab_files(self):
-        label_lines = ["17,5,0", " 18 , 0 , 1 , 00 ", "1,2,2", "1,2", "a,b,c", "", "1,-2,0", "1,2,0,"]
+        label_lines = ["17,5,0", " 18 , 0 , 1 , 00 ", ""]
+        label_lines += ["1,2,2", "1,2", "a,b,c", "1,-2,0", "1,2,0,"]
         query_lines = [f"{name}\t{qtype}" for name in NAMES[:9] for qtype in ("A", " cname ")]
         query_lines += ["c1.b.test\tA", '"q\tA', " \t ", "x A", "x\tA\tB", " \tA", ""]
 
@@ -191,6 +196,6 @@ class _RoughFleet(random.Random):
         files += [("query_list", lines(query_lines)) for _ in range(8)]
         files += [("descriptor", descriptor()) for _ in range(40)]
         return [
-            (n, kind, self.choice(["2025-log-1.csv", "plain"]), None, self.moment(300), self.maybe(body))
+            (n, kind, self.choice(["25-log-1", "plain"]), None, self.moment(300), self.maybe(body))
             for n, (kind, body) in enumerate(files)
         ]

@@ -36,9 +36,10 @@ def run(spark, small_fleet, tmp_path, monkeypatch):
     """Run a command line in the tests' session, with table names standing for their paths."""
     monkeypatch.setattr("floodgauge.cli.create_session", lambda name: spark)
     paths = {name: f"{small_fleet}/{name}.parquet" for name in TABLES}
+    paths.update(data=small_fleet, out=tmp_path / "out")
 
     def run_command(line, *verbatim):
-        words = [word.format(data=small_fleet, out=tmp_path / "out", **paths) for word in line.split()]
+        words = [word.format(**paths) for word in line.split()]
         return main([*words, *verbatim])
 
     return run_command

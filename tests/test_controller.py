@@ -70,7 +70,8 @@ def random_traffic(seed, count=300):
 
 
 @pytest.mark.parametrize(
-    "policy, cases", [(DEFAULT_POLICY, STANDARD_WINDOWS), (Policy(high_in=5000), OVERLAPPING_WINDOWS)]
+    "policy, cases",
+    [(DEFAULT_POLICY, STANDARD_WINDOWS), (Policy(high_in=5000), OVERLAPPING_WINDOWS)],
 )
 def test_chosen_windows(spark, policy, cases):
     rows = [
@@ -79,7 +80,8 @@ def test_chosen_windows(spark, policy, cases):
         for repeats, inbound, outbound in window
         for _ in range(repeats)
     ]
-    columns = f"name string, scaled boolean, ts timestamp, {schemas.INBOUND} long, {schemas.OUTBOUND} long"
+    traffic = f"{schemas.INBOUND} bigint, {schemas.OUTBOUND} bigint"
+    columns = f"name string, scaled boolean, ts timestamp, {traffic}"
     voted = group_votes(table(spark, columns, rows), ["name", "scaled"], policy)
     decided = voted.withColumn("action", Votes.from_columns().action(F.col("scaled")))
     expected = [(name, *counts, action) for name, (_, _, counts, action) in cases.items()]
@@ -108,7 +110,8 @@ def test_polling_matches_a_loop_over_ticks(spark, either_slicing, policy):
 
 
 def test_a_long_silence_gets_every_tick_once(spark):
-    snapshots = poll_snapshots(network(spark, [sample(1, 0), sample(150_000, 0), sample(2, 0, host="x")]))
+    samples = [sample(1, 0), sample(150_000, 0), sample(2, 0, host="between-ticks")]
+    snapshots = poll_snapshots(network(spark, samples))
     assert snapshots.agg(F.count("*"), F.count_distinct("tick")).first() == (30_000, 30_000)
 
 

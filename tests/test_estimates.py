@@ -29,7 +29,8 @@ def assert_is_quantile(estimate, values, level, tolerance):
 
 def test_response_time_percentiles(spark, data):
     statement = f"""
-        SELECT server_name, day, list(ms) FROM (SELECT *, {sql.utc_date()} AS day FROM {sql.REQUESTS})
+        SELECT server_name, day, list(ms)
+        FROM (SELECT *, {sql.utc_date()} AS day FROM {sql.REQUESTS})
         WHERE server_name IS NOT NULL AND ms IS NOT NULL
         GROUP BY GROUPING SETS ((server_name), (day), ())"""
     exact = {(server, day): values for server, day, values in query(data, statement)}
@@ -101,7 +102,8 @@ def test_adaptive_baseline_matches_a_loop(spark, data):
 
 def test_steps_are_found_and_spikes_are_not(spark, either_slicing):
     rng = np.random.default_rng(3)
-    levels = [(8000, 20000)] * 40 + [(30000, 75000)] * 30 + [(70000, 80000)] * 30 + [(200, 200)] * 30
+    levels = [(8000, 20000)] * 40 + [(30000, 75000)] * 30 + [(70000, 80000)] * 30
+    levels += [(200, 200)] * 30
     levels[20] = (900000, 0)
     rows = [
         sample(5 * n, *(int(rate * rng.normal(1, 0.07)) for rate in level))

@@ -25,11 +25,12 @@ def test_label_logs_from_a_folder(spark, tmp_path):
         ("plain", 2, "ns1", at(1), 5, 0),
         ("plain", 2, "ns2", at(1), 5, 1),
     ]
-    assert rows_of(faults, "file_name", "line_no") == [("a b+c-log-1.csv", 1), ("a b+c-log-1.csv", 4)]
+    assert rows_of(faults, "file_name", "line_no") == [("a b+c-log-1.csv", n) for n in (1, 4)]
 
 
 def test_query_lists_from_a_folder(spark, tmp_path):
-    (tmp_path / "list").write_text(' "Ü.test \tmx\n \t \n.\tNS\n.\tNS\nno type\na\tb\tc\n \tA', "utf-8")
+    body = ' "Ü.test \tmx\n \t \n.\tNS\n.\tNS\nno type\na\tb\tc\n \tA'
+    (tmp_path / "list").write_text(body, "utf-8")
     entries, faults = read_query_list(read_folder(spark, str(tmp_path), "query_list"))
     assert rows_of(entries, "line_no", "qname", "qtype") == [
         (1, '"Ü.test', "mx"),
@@ -57,7 +58,8 @@ def test_invalid_descriptors_have_reasons(spark):
 
 
 def test_an_optional_member_of_the_wrong_type_is_null(spark, tmp_path):
-    (tmp_path / "t.json").write_text(descriptor(notmetered="yes", volumes={"a": [1]}, mem=8, sla="one"))
+    body = descriptor(notmetered="yes", volumes={"a": [1]}, mem=8, sla="one")
+    (tmp_path / "t.json").write_text(body)
     valid = read_descriptors(read_folder(spark, str(tmp_path), "descriptor")).accepted
     assert rows_of(valid, "task", "mem", "notmetered", "volumes", "sla") == [
         ("t", "8", None, None, "one")

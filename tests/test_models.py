@@ -42,10 +42,12 @@ def test_attack_classifier_beats_the_fixed_rule(spark, fleet, tmp_path):
     scored = attacks.attack_classifier(*tables, str(tmp_path))
     assert_matches_sql(scored.drop("probability", "predicted"), HELD_OUT_SAMPLES, fleet)
     rows = scored.toPandas()
-    assert rows.probability.between(0, 1).all() and (rows.predicted == (rows.probability > 0.5)).all()
+    assert rows.probability.between(0, 1).all()
+    assert (rows.predicted == (rows.probability > 0.5)).all()
     report = {row.detector: row for row in spark.read.parquet(str(tmp_path / "report")).collect()}
     mean_recall = (rows.predicted == rows.ddos).groupby(rows.ddos).mean().mean()
-    assert report["model"].roc_area == pytest.approx(roc_area(rows.ddos, rows.probability), abs=1e-3)
+    area = roc_area(rows.ddos, rows.probability)
+    assert area > 0.9 and report["model"].roc_area == pytest.approx(area, abs=1e-3)
     assert report["model"].mean_recall == pytest.approx(mean_recall)
     assert mean_recall > max(0.85, report["rule"].mean_recall)
 
@@ -68,7 +70,8 @@ def test_cross_validation_scores_every_labelled_row(spark, fleet, tmp_path):
     scored = attacks.cross_validate_features(*tables, str(tmp_path))
     statement = f"SELECT hostname, bucket_start, fold, ddos FROM {FOLDED_BUCKETS}"
     assert_matches_sql(scored.drop("p_network", "p_combined"), statement, fleet)
-    report = rows_of(spark.read.parquet(str(tmp_path / "report")), "fold", "feature_set", "roc_area")
+    saved = spark.read.parquet(str(tmp_path / "report"))
+    report = rows_of(saved, "fold", "feature_set", "roc_area")
     expected = [
         (fold, name, pytest.approx(roc_area(rows.ddos, rows[f"p_{name}"]), abs=1e-3))
         for fold, rows in scored.toPandas().groupby("fold")
@@ -79,7 +82,8 @@ def test_cross_validation_scores_every_labelled_row(spark, fleet, tmp_path):
 
 def test_user_estimates_beat_the_median(spark, fleet):
     estimated = learning.user_count_estimator(spark, fleet)
-    statement = f"SELECT hostname, bucket_start, run_id, num_users FROM {FOLDED_BUCKETS} WHERE fold = 0"
+    statement = f"""
+        SELECT hostname, bucket_start, run_id, num_users FROM {FOLDED_BUCKETS} WHERE fold = 0"""
     assert_matches_sql(estimated.drop("estimated_users"), statement, fleet)
     ((median,),) = query(fleet, f"SELECT median(num_users) FROM {FOLDED_BUCKETS} WHERE fold <> 0")
     rows = estimated.toPandas()
@@ -110,13 +114,16 @@ def test_regimes_are_a_good_clustering_and_can_be_reused(spark, fleet, tmp_path)
         FROM {PLAUSIBLE_BUCKETS}"""
     assert_matches_sql(regimes.select(regimes.columns[:4]), statement, fleet)
     rows = regimes.toPandas().sort_values("log_in")
-    points, own = rows[["log_in", "log_out"]].to_numpy(), rows[["centre_in", "centre_out"]].to_numpy()
+    points = rows[["log_in", "log_out"]].to_numpy()
+    own = rows[["centre_in", "centre_out"]].to_numpy()
     centres = np.unique(own, axis=0)
     assert sorted(set(rows.regime)) == [0, 1, 2, 3] and len(centres) == 4
-    assert np.abs(rows.groupby("regime")[["log_in", "log_out"]].transform("mean") - own).max(None) < 0.05
+    member_means = rows.groupby("regime")[["log_in", "log_out"]].transform("mean").to_numpy()
+    assert np.abs(member_means - own).max() < 0.05
     distances = ((points[:, None] - centres) ** 2).sum(axis=2).min(axis=1)
     assert np.allclose(((points - own) ** 2).sum(axis=1), distances)
-    assert distances.sum() < sum(len(part) * part.var(axis=0).sum() for part in np.array_split(points, 4))
+    quarters = np.array_split(points, 4)
+    assert distances.sum() < sum(len(part) * part.var(axis=0).sum() for part in quarters)
     saved = PipelineModel.load(str(tmp_path / "model"))
     later = load.assign_regimes(load.traffic_points(network), saved)
     columns = ("hostname", "bucket_start", "regime")
@@ -129,7 +136,8 @@ def test_the_live_scorer_judges_each_sample_once_by_its_own_traffic(spark, fleet
     assert_matches_sql(scored.drop("probability", "predicted"), statement, fleet)
     rows = scored.toPandas()
     assert rows.groupby([INBOUND, OUTBOUND]).probability.nunique().max() == 1
-    truth = rows.seq.map(dict(query(fleet, f"SELECT seq, ddos FROM {sql.labelled(PLAUSIBLE)}"))).dropna()
+    labels = dict(query(fleet, f"SELECT seq, ddos FROM {sql.labelled(PLAUSIBLE)}"))
+    truth = rows.seq.map(labels).dropna()
     assert roc_area(truth, rows.probability[truth.index]) > 0.93
 
 

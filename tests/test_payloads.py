@@ -46,7 +46,8 @@ def test_malformed_payloads_are_quarantined_whole(spark):
 
 
 def test_strict_mode_fails_only_on_malformed_payloads(spark):
-    assert decode_series_json(responses(spark, SOUND, None, "[]"), strict=True).accepted.count() == 1
+    harmless = responses(spark, SOUND, None, "[]")
+    assert decode_series_json(harmless, strict=True).accepted.count() == 1
     with pytest.raises(Exception, match="payload 2 is malformed"):
         decode_series_json(responses(spark, SOUND, SOUND[:-2]), strict=True).accepted.collect()
 

@@ -60,7 +60,8 @@ def test_label_files_are_added_run_by_run(spark, tasks, tmp_path):
     for _ in range(2):
         write_label_logs(events(spark, "one", SCRIPT[:4], 100), tasks, str(tmp_path))
     (one_server,) = tmp_path.glob("run_id=one/part-*")
-    assert two_servers.read_text().split() == [f"{epoch + t},{line}" for t, _, _, line in SCRIPT if line]
+    logged = [f"{epoch + second},{line}" for second, _, _, line in SCRIPT if line]
+    assert two_servers.read_text().split() == logged
     assert one_server.read_text() == f"{epoch},50,0\n{epoch + 60},550,0\n{epoch + 90},550,1\n"
     labels, faults = read_label_log(read_folder(spark, str(tmp_path), "label_log"))
     assert (labels.count(), faults.count()) == (2 * 8 + 3, 0)
@@ -85,7 +86,8 @@ def test_an_experiment_gets_labels_and_a_list_of_faults(spark, tasks, tmp_path):
     )
     for _ in range(2):
         labelled = label_experiment(*inputs, str(tmp_path))
-    assert rows_of(labelled, "seq", "num_users", "ddos") == [(90, 550, 1), (91, 550, 0), (120, 570, 0)]
+    expected = [(90, 550, 1), (91, 550, 0), (120, 570, 0)]
+    assert rows_of(labelled, "seq", "num_users", "ddos") == expected
     assert spark.read.parquet(str(tmp_path / "labels")).count() == 2 * 11
     assert rows_of(spark.read.parquet(str(tmp_path / "event_faults")), "seq", "reason") == [
         (5, "ignored_op"),

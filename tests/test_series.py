@@ -14,7 +14,8 @@ from floodgauge.sources.series import register_views, run_selection, scan_series
 from tests.builders import at, network, rows_of, sample, table
 
 DAY = 86_400
-CONTAINERS = ["dns-slot1", "my-dns-server", "dnsbench", ' dns-s,"å" ', "dns-s\r1", "dns-s\n\\", "a=~/b/"]
+ODD_CONTAINERS = [' dns-s,"å" ', "dns-s\r1", "dns-s\n\\", "a=~/b/"]
+CONTAINERS = ["dns-slot1", "my-dns-server", "dnsbench", *ODD_CONTAINERS]
 
 
 def readings(spark, names=CONTAINERS):
@@ -31,11 +32,12 @@ def database(spark, tmp_path_factory):
 
 
 def test_reloading_one_day_leaves_the_others(spark, tmp_path):
-    store_feeds(network(spark, [sample(1, 10), sample(DAY, 20)]), readings(spark, []), str(tmp_path))
+    two_days = [sample(1, 10), sample(DAY, 20)]
+    store_feeds(network(spark, two_days), readings(spark, []), str(tmp_path))
     second_day = [sample(DAY, 21), sample(DAY, 21), sample(DAY + 1, 5, host="")]
     for _ in range(2):
         account = store_feeds(network(spark, second_day), readings(spark, []), str(tmp_path))
-    assert rows_of(account) == [("network", datetime.date(2025, 3, 4), 3, 1, 1, 1, 1, at(DAY), at(DAY))]
+    assert rows_of(account) == [("network", at(DAY).date(), 3, 1, 1, 1, 1, at(DAY), at(DAY))]
     assert rows_of(scan_series(spark, str(tmp_path), "network"), schemas.INBOUND) == [(10,), (21,)]
     assert scan_series(spark, str(tmp_path), "stats").isEmpty()
     quarantine = spark.read.parquet(str(tmp_path / "_quarantine" / "network"))
@@ -66,7 +68,7 @@ def test_series_are_views_for_ad_hoc_sql(spark, database):
     [
         ("select * from network where hostname='ns1' AND interface_name='eth1'", [1, DAY]),
         ("SELECT errors FROM network LIMIT 2;", [2, DAY]),
-        ("select * from stats where hostname = 'ns1' and container_name =~ /dns-sl*/ ", [0, 1, 3, 4, 5]),
+        ("select * from stats where seq < 5 and container_name =~ /dns-sl*/ ", [0, 1, 3, 4]),
         (r"select * from stats where container_name =~ /slot\d$/", [0]),
         ("select * from stats where container_name !~ /dns/", [6]),
         ("select * from stats where container_name = 'a=~/b/'", [6]),

@@ -76,7 +76,8 @@ def test_late_samples_enter_the_window_but_revise_nothing(spark, tmp_path):
 
 def test_custom_votes_work_on_a_stream_too(spark, tmp_path):
     rng = random.Random(2)
-    samples = network(spark, [sample(n, rng.randrange(10 + n % 20 * 4000), 60000) for n in range(90)])
+    sawtooth = [sample(n, rng.randrange(10 + n % 20 * 4000), 60000) for n in range(90)]
+    samples = network(spark, sawtooth)
     live = replay(DecisionStream(spark, str(tmp_path), smoothed_policy()), [samples], deliveries=2)
     replayed = scaling_decisions(samples, policy=smoothed_policy())
     assert rows_of(live, "seq", "action") == rows_of(replayed, "seq", "action")
@@ -134,7 +135,8 @@ def test_a_repeated_old_probe_changes_no_status(spark, tmp_path):
     job = ServerStatusStream(spark, str(tmp_path))
     deliver(job, [(1, at(0), "ns1", False), (2, at(6), "ns1", True), (3, at(12), "ns1", True)])
     deliver(job, [(1, at(0), "ns1", False), (4, at(18), "ns1", True), (5, at(24), "ns1", None)])
-    assert rows_of(job.result(), "seq", "is_up", "previous_seconds") == [(2, True, None), (5, False, 18)]
+    changes = rows_of(job.result(), "seq", "is_up", "previous_seconds")
+    assert changes == [(2, True, None), (5, False, 18)]
 
 
 def test_sessions_split_only_beyond_the_gap_and_are_then_forgotten(spark, tmp_path):

@@ -130,13 +130,17 @@ def test_as_of_matches_a_search(spark, either_slicing, forward):
         return fitting[0 if forward else -1][1] if fitting else None
 
     joined = as_of(
-        table(spark, SCHEMA, rows).drop("value"), table(spark, SCHEMA, changes), ["key"], forward=forward
+        table(spark, SCHEMA, rows).drop("value"),
+        table(spark, SCHEMA, changes),
+        ["key"],
+        forward=forward,
     )
-    assert rows_of(joined.rows, "seq", "value") == [(seq, in_force(k, ts)) for k, ts, seq, _ in rows]
+    expected = [(seq, in_force(key, ts)) for key, ts, seq, _ in rows]
+    assert rows_of(joined.rows, "seq", "value") == expected
 
 
 def test_a_recurrence_that_never_forgets_is_still_exact(spark, either_slicing):
-    rows = [("hot" if seq % 8 == 0 else f"k{seq // 2}", at(seq), seq, seq % 7) for seq in range(160)]
+    rows = [("hot" if n % 8 == 0 else f"k{n // 2}", at(n), n, n % 7) for n in range(160)]
     tracked = recur(Timeline.of(table(spark, SCHEMA, rows), ["key"]), "value", lambda s, v: s + v)
     expected = [(seq, [*old, own][0] + sum(old)) for seq, old, own, _ in histories(rows)]
     assert rows_of(tracked.rows, "seq", "state_before") == sorted(expected)
@@ -146,7 +150,7 @@ def test_running_top_keeps_the_greatest_distinct_values(spark, either_slicing):
     rng = random.Random(2)
     rows = [(key, ts, seq, rng.randrange(60)) for key, ts, seq, _ in random_rows(150)]
     ranked = running_top(Timeline.of(table(spark, SCHEMA, rows), ["key"]), F.col("value"), 3)
-    expected = [(seq, sorted({*old, own}, reverse=True)[:3]) for seq, old, own, _ in histories(rows)]
+    expected = [(seq, sorted({*old, own})[::-1][:3]) for seq, old, own, _ in histories(rows)]
     assert rows_of(ranked.rows, "seq", "top") == sorted(expected)
 
 
@@ -163,7 +167,7 @@ def test_intervals_keep_stretches_of_no_length(spark, either_slicing):
 
 
 def test_percentiles_take_the_nearest_rank(spark, either_slicing):
-    values = {"even": [4, 1, 3, 2, None], "many": list(range(1, 41)), "tied": [7, 7, 9], "no": [None]}
+    values = {"even": [4, 1, 3, 2, None], "many": range(1, 41), "tied": [7, 7, 9], "no": [None]}
     rows = table(spark, SCHEMA, [(key, None, None, v) for key in values for v in values[key]])
     counts = histogram(rows, ["key"], "value")
     found = exact_percentiles(counts, ["key"], "value", {"p50": 50, "p95": 95})

@@ -28,7 +28,8 @@ $ttl 60
 www CNAME @
 bad MX post
 """
-DATA_SHAPES = {"a": "x", "aaaa": "x", "ns": "n", "cname": "n", "ptr": "n", "mx": "9n", "soa": "nn99999"}
+# The data fields of each type: n is a name, 9 a number and x anything.
+DATA_SHAPES = dict(a="x", aaaa="x", ns="n", cname="n", ptr="n", mx="9n", soa="nn99999")
 
 
 def parse_by_hand(origin, body):
@@ -105,7 +106,8 @@ def test_reloading_the_recorded_zones(spark, fleet):
             zone = records[0][0]
             outcome = "replaced" if zone in before else "added"
             expected[zone] = outcome, file_id, before[zone], len(records)
-    assert {zone: tuple(rest) for zone, *rest in rows_of(reports.reload_zones(spark, fleet))} == expected
+    outcomes = rows_of(reports.reload_zones(spark, fleet))
+    assert {zone: tuple(rest) for zone, *rest in outcomes} == expected
 
 
 def test_a_folder_takes_its_origins_from_the_server_configuration(spark, tmp_path):
@@ -124,7 +126,8 @@ def test_a_folder_takes_its_origins_from_the_server_configuration(spark, tmp_pat
 
 
 def test_broken_files_and_unfinished_reloads_leave_a_zone_whole(spark, tmp_path):
-    served = [("Z.test", "old.z.test.", 1, "A", None, "1")] * 3 + [("y.test.", "y.", 1, "A", None, "2")]
+    served = [("Z.test", "old.z.test.", 1, "A", None, "1")] * 3
+    served.append(("y.test.", "y.", 1, "A", None, "2"))
     bodies = SOA, SOA + "new A 10.0.0.1", SOA + "cut", SOA * 2, "www A 10.0.0.1", None
     files, output = text_files(spark, "zone", *bodies, origin="z.test"), str(tmp_path)
     outcomes = reload_zones(files, table(spark, schemas.ZONE_RECORDS, served), output)
