@@ -17,11 +17,10 @@ from floodgauge.schemas import (
 from floodgauge.sinks.tables import append_missing, read_if_present, replace_table
 from floodgauge.sources.checked import Checked
 from floodgauge.sources.payloads import (
+    FAULT_COLUMNS,
     POINT_KEY,
     SAMPLE_FIELDS,
     named_cells,
-    payload_faults,
-    typed_cell,
     typed_cells,
 )
 from floodgauge.sources.series import NETWORK
@@ -87,21 +86,18 @@ def network_points(payloads: DataFrame) -> Checked:
     """The points fit for the archive: with key and tags, and integers wherever numbers belong."""
     required = ("time", "sequence_number", *SERIES)
     fields = {name: SAMPLE_FIELDS[name] for name in (*required, INBOUND, OUTBOUND)}
-    absent = [F.when(F.col(name).isNull(), f"no_{name}") for name in required]
+    typed = typed_cells(fields)
+    absent = [F.when(F.isnull(name), f"no_{name}") for name in required]
     unreadable = [
-        F.when(F.col(name).isNotNull() & typed_cell(name, data_type).isNull(), f"bad_{name}")
-        for name, data_type in fields.items()
+        F.when(F.isnotnull(name) & F.isnull(value), f"bad_{name}")
+        for name, value in zip(fields, typed.values())
     ]
-    reason = F.coalesce(*absent, *unreadable)
-    content = F.when(reason.isNotNull(), F.to_json("cells"))
-    points = materialize(
+    content = F.coalesce("content", F.when(F.isnotnull("reason"), F.to_json("cells")))
+    columns = [*_PRECEDENCE, *typed]
+    points = (
         named_cells(payloads, fields)
-        .where(F.col("series_name") == NETWORK)
-        .withColumns({"reason": reason, "content": content})
-        .select(*_PRECEDENCE, *typed_cells(fields), "reason", "content")
-    )
-    is_fit = F.col("reason").isNull()
-    unfit = points.where(~is_fit).select(*POINT_KEY, "reason", "content")
-    return Checked(
-        points.where(is_fit).drop("reason", "content"), payload_faults(payloads).unionByName(unfit)
+        .where((F.col("series_name") == NETWORK) | F.isnull("series_no"))
+        .withColumns({"reason": F.coalesce("reason", *absent, *unreadable), **typed})
+        .select(*columns, "reason", content.alias("content"))
     )
+    return Checked(materialize(points), columns, FAULT_COLUMNS)

@@ -21,7 +21,7 @@ from floodgauge.sinks.tables import replace_table
 from floodgauge.sinks.versioned import StepLog
 from floodgauge.sources.descriptors import read_descriptors
 from floodgauge.sources.lab_files import ZONE, of_kind
-from floodgauge.sources.zone_files import RECORD_COLUMNS, zone_entries
+from floodgauge.sources.zone_files import RECORD_COLUMNS, read_zone_records
 from floodgauge.workspace import materialize
 
 _FILE_AGE = ("modified_at", "file_id")
@@ -45,7 +45,7 @@ def reload_zones(files: DataFrame, records: DataFrame, output: str) -> DataFrame
     """
     require_columns(files, LAB_FILES, "lab files")
     require_columns(records, ZONE_RECORDS, "zone records")
-    entries = materialize(zone_entries(files).drop("line"))
+    entries = materialize(read_zone_records(files).rows.drop("line"))
     verdicts = materialize(_file_verdicts(files, entries))
     is_sound = F.col("reason").isNull()
     replace_table(verdicts.where(~is_sound), f"{output}/rejected_files")

@@ -10,10 +10,12 @@ from floodgauge.functions.clock import minute_stamp
 from floodgauge.functions.text import folder_name
 from floodgauge.operators.selection import DNS_CONTAINER_PATTERN, dns_readings
 from floodgauge.schemas import EVENT_ORDER, SERIES_PAYLOADS, InputError, require_columns
+from floodgauge.session import in_parallel
 from floodgauge.sinks.tables import replace_table
 from floodgauge.sinks.text_files import export_csv, read_export, write_lines
 from floodgauge.sources.payloads import csv_records
 from floodgauge.sources.series import NETWORK, STATS, run_selection, scan_series
+from floodgauge.workspace import cached
 
 
 def current_stamp() -> str:
@@ -35,18 +37,23 @@ def export_run(
     """
     network, stats = (scan_series(spark, database, name) for name in (NETWORK, STATS))
     stamp = stamp or network.agg(minute_stamp(F.max("ts"))).first()[0] or current_stamp()
-
-    def export(name: str, series: DataFrame) -> DataFrame:
-        folder = _stamped_name(stamp, name)
-        rows = series.where(F.col("hostname") != "").distinct()
-        export_csv(rows, f"{output}/{folder}", split_by="hostname")
-        exported = read_export(spark, f"{output}/{folder}", rows.schema)
-        columns = dict.fromkeys(["hostname", *EVENT_ORDER, *rows.columns])
+    chosen = {"network": network, "dns": dns_readings(stats, container_pattern)}
+    contents = {
+        _stamped_name(stamp, name): series.where(F.col("hostname") != "").distinct()
+        for name, series in chosen.items()
+    }
+
+    def write(folder: str) -> None:
+        export_csv(contents[folder], f"{output}/{folder}", split_by="hostname")
+
+    def read_back(folder: str) -> DataFrame:
+        exported = read_export(spark, f"{output}/{folder}", contents[folder].schema)
+        columns = dict.fromkeys(["hostname", *EVENT_ORDER, *exported.columns])
         return exported.select(F.lit(folder).alias("folder"), *columns)
 
-    return export("network", network).unionByName(
-        export("dns", dns_readings(stats, container_pattern)), allowMissingColumns=True
-    )
+    in_parallel(spark, write, list(contents))
+    network_rows, dns_rows = map(read_back, contents)
+    return network_rows.unionByName(dns_rows, allowMissingColumns=True)
 
 
 def export_selection(
@@ -66,11 +73,12 @@ def collect_results(payloads: DataFrame, output: str) -> DataFrame:
     ``<output>/results/file=<stamp>-<name>.csv.<payload>.<position>``. What cannot be written goes
     to ``<output>/quarantine``.
     """
-    records, faults = csv_records(require_columns(payloads, SERIES_PAYLOADS, "payloads"))
+    records = csv_records(require_columns(payloads, SERIES_PAYLOADS, "payloads"))
     file = F.concat_ws(".", folder_name(F.col("file_name")), "payload_id", "series_no")
-    write_lines(records.withColumn("file", file), f"{output}/results", "file")
-    replace_table(faults, f"{output}/quarantine")
-    return records
+    with cached(records.rows):
+        write_lines(records.accepted.withColumn("file", file), f"{output}/results", "file")
+        replace_table(records.rejected, f"{output}/quarantine")
+    return records.accepted
 
 
 def _stamped_name(stamp: str, name: str) -> str:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from floodgauge.functions.clock import utc_date
 from floodgauge.functions.votes import holds
 from floodgauge.schemas import EVENT_ORDER, TABLES, require_columns
+from floodgauge.session import in_parallel
 from floodgauge.sinks.tables import replace_partitions
 from floodgauge.sources.series import DAY_COLUMN, FEED_OF_SERIES, NETWORK, STATS
 
@@ -18,7 +19,9 @@ def store_feeds(network: DataFrame, stats: DataFrame, database: str) -> DataFram
     feeds = {NETWORK: network, STATS: stats}
     for name, feed in feeds.items():
         require_columns(feed, TABLES[FEED_OF_SERIES[name]], name)
-    network_account, stats_account = (_store(feed, database, name) for name, feed in feeds.items())
+    network_account, stats_account = in_parallel(
+        network.sparkSession, lambda name: _store(feeds[name], database, name), list(feeds)
+    )
     return network_account.unionByName(stats_account)
 
 

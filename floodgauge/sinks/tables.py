@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from floodgauge import filesystem
 from floodgauge.sources.checked import Checked
+from floodgauge.workspace import cached
 
 ONLY_WRITTEN_PARTITIONS = {"partitionOverwriteMode": "dynamic"}
 
@@ -50,5 +51,6 @@ def append_missing(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
 
 def write_checked(checked: Checked, output: str) -> DataFrame:
     """Write a reader's result as ``<output>/rows`` and ``<output>/quarantine``; return the rows."""
-    replace_table(checked.rejected, f"{output}/quarantine")
-    return replace_table(checked.accepted, f"{output}/rows")
+    with cached(checked.rows):
+        replace_table(checked.rejected, f"{output}/quarantine")
+        return replace_table(checked.accepted, f"{output}/rows")

@@ -1,12 +1,32 @@
 """The result of a reader that validates: nothing is lost, it is either accepted or rejected."""
 
-from typing import NamedTuple
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
-class Checked(NamedTuple):
-    """The rows that were read, and the input that was refused, each piece with a ``reason``."""
+@dataclass(frozen=True)
+class Checked:
+    """Parsed ``rows`` with a ``reason`` on those that were refused. Unpacks into both parts.
 
-    accepted: DataFrame
-    rejected: DataFrame
+    Both parts are views of ``rows``, so caching that parses the input once for the two.
+    """
+
+    rows: DataFrame
+    columns: Sequence[str]
+    fault_columns: Sequence[str]
+
+    @property
+    def accepted(self) -> DataFrame:
+        """The rows that were read."""
+        return self.rows.where(F.isnull("reason")).select(*self.columns)
+
+    @property
+    def rejected(self) -> DataFrame:
+        """The input that was refused, with where it came from and its ``reason``."""
+        return self.rows.where(F.isnotnull("reason")).select(*self.fault_columns, "reason")
+
+    def __iter__(self) -> Iterator[DataFrame]:
+        return iter((self.accepted, self.rejected))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from floodgauge.functions.text import megabytes, parse_whole_json
 from floodgauge.functions.votes import holds
-from floodgauge.schemas import DESCRIPTOR_FIELDS
+from floodgauge.schemas import DESCRIPTOR_FIELDS, column_names
 from floodgauge.sources.checked import Checked
 from floodgauge.sources.lab_files import DESCRIPTOR, of_kind
 
@@ -19,8 +19,8 @@ def read_descriptors(files: DataFrame) -> Checked:
     body = F.col("body")
 
     def lacks_text(member: str) -> Column:
-        value = F.try_variant_get(F.col("typed")[member], "$", "variant")
-        return ~holds((F.schema_of_variant(value) == "STRING") & (F.col("parsed")[member] != ""))
+        is_text = F.schema_of_variant(F.col("typed")[member]) == "STRING"
+        return ~holds(is_text & (F.col("parsed")[member] != ""))
 
     reason = (
         F.when(F.col("parsed").isNull(), "not_a_json_object")
@@ -34,9 +34,6 @@ def read_descriptors(files: DataFrame) -> Checked:
         .withColumn("typed", F.from_json(body, "id variant, dockerimage variant"))
         .withColumn("reason", reason)
     )
-    is_valid = F.col("reason").isNull()
-    descriptors = checked.where(is_valid).select("file_id", "modified_at", "parsed.*")
-    return Checked(
-        descriptors.withColumnRenamed("id", "task"),
-        checked.where(~is_valid).select("file_id", "file_name", "body", "reason"),
-    )
+    rows = checked.select("file_id", "file_name", "modified_at", "body", "reason", "parsed.*")
+    columns = ["file_id", "modified_at", "task", *column_names(DESCRIPTOR_FIELDS)]
+    return Checked(rows.withColumnRenamed("id", "task"), columns, ["file_id", "file_name", "body"])

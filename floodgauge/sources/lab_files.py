@@ -12,6 +12,7 @@ from floodgauge.schemas import DNS_NODES
 from floodgauge.sources.checked import Checked
 
 LABEL_LOG, QUERY_LIST, ZONE, DESCRIPTOR = "label_log", "query_list", "zone", "descriptor"
+_LINE_COLUMNS = ("file_id", "file_name", "line_no", "line")
 
 # epoch,users,flag[,flag] and name<TAB>type, with optional spaces around each field.
 _LABEL_LINE = r"\A *[0-9]{1,10} *, *[0-9]{1,10} *(?:, *0{0,9}[01] *){1,2}\z"
@@ -43,41 +44,39 @@ def of_kind(files: DataFrame, kind: str) -> DataFrame:
 def read_label_log(files: DataFrame, nodes: Sequence[str] = DNS_NODES) -> Checked:
     """One row per valid label line and attack flag; ``nodes`` names the flags in order."""
     lines = _checked_lines(of_kind(files, LABEL_LOG), _LABEL_LINE, "not_a_label_line")
-    fields = F.col("fields")
-    labels = (
-        lines.accepted.withColumn("fields", F.split("line", ",").try_cast("array<bigint>"))
-        .select("*", F.posexplode(F.slice(fields, 3, 2)).alias("index", "flag"))
-        .select(
-            "file_id",
-            F.substring_index("file_name", "-", 1).alias("run_stamp"),
-            "line_no",
-            F.get(F.lit(list(nodes)), "index").alias("node"),
-            F.timestamp_seconds(fields[0]).alias("ts"),
-            fields[1].alias("num_users"),
-            F.col("flag").cast("int").alias("ddos"),
-        )
+    numbers = F.when(F.isnull("reason"), F.split("line", ",").try_cast("array<bigint>"))
+    values = {
+        "run_stamp": F.substring_index("file_name", "-", 1),
+        "line_no": F.col("line_no"),
+        "node": F.get(F.lit(list(nodes)), "index"),
+        "ts": F.timestamp_seconds(F.get("numbers", 0)),
+        "num_users": F.get("numbers", 1),
+        "ddos": F.col("flag").cast("int"),
+    }
+    flags = lines.withColumn("numbers", numbers).select(
+        "*", F.posexplode_outer(F.slice("numbers", 3, 2)).alias("index", "flag")
     )
-    return Checked(labels, lines.rejected)
+    labels = flags.withColumns(values).drop("numbers", "index", "flag")
+    return Checked(labels, ["file_id", *values], _LINE_COLUMNS)
 
 
 def read_query_list(files: DataFrame) -> Checked:
     """One row per valid ``name<TAB>type`` line, repeats included and spelling unchanged."""
     lines = _checked_lines(of_kind(files, QUERY_LIST), _QUERY_LINE, "not_a_name_and_type")
-    entries = lines.accepted.select(
-        "file_id",
-        "file_name",
-        "line_no",
-        F.trim(F.substring_index("line", "\t", 1)).alias("qname"),
-        F.trim(F.substring_index("line", "\t", -1)).alias("qtype"),
+    values = {
+        "qname": F.trim(F.substring_index("line", "\t", 1)),
+        "qtype": F.trim(F.substring_index("line", "\t", -1)),
+    }
+    columns = ["file_id", "file_name", "line_no", *values]
+    return Checked(lines.withColumns(values), columns, _LINE_COLUMNS)
+
+
+def _checked_lines(files: DataFrame, pattern: str, reason: str) -> DataFrame:
+    """Number all lines, skip the blank ones, and give ``reason`` to those unlike ``pattern``."""
+    lines = F.posexplode(F.split("body", r"\r?\n")).alias("line_no", "line")
+    return (
+        files.select("file_id", "file_name", lines)
+        .where(F.col("line").rlike(r"[^ \t]"))
+        .withColumn("line_no", F.col("line_no") + 1)
+        .withColumn("reason", F.when(~F.col("line").rlike(pattern), reason))
     )
-    return Checked(entries, lines.rejected)
-
-
-def _checked_lines(files: DataFrame, pattern: str, reason: str) -> Checked:
-    """Number all lines, skip the blank ones, and reject those that do not match ``pattern``."""
-    lines = files.select(
-        "file_id", "file_name", F.posexplode(F.split("body", r"\r?\n")).alias("line_no", "line")
-    ).withColumn("line_no", F.col("line_no") + 1)
-    is_valid = F.col("line").rlike(pattern)
-    faulty = lines.where(~is_valid & F.col("line").rlike(r"[^ \t]"))
-    return Checked(lines.where(is_valid), faulty.withColumn("reason", F.lit(reason)))

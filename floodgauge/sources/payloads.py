@@ -16,6 +16,7 @@ from floodgauge.schemas import INBOUND, OUTBOUND
 from floodgauge.sources.checked import Checked
 
 POINT_KEY = ("payload_id", "series_no", "point_no")
+FAULT_COLUMNS = (*POINT_KEY, "content")
 
 # The store's names for the sample columns, with their types. ``time`` is in epoch milliseconds.
 SAMPLE_FIELDS = {
@@ -39,6 +40,7 @@ _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _NUMBER = r"(?>-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
 _SCALARS = rf'(?:[^\[\]{{}}"]++|"{_STRING_BODY}")*+'
 _STRING_OR_NUMBER = rf'"({_STRING_BODY})"|({_NUMBER})(?!\s*:)'
+_MAYBE_RESPELT = r"[0-9](?:\.[0-9]|[eE][-+0-9])|-0"
 _NESTED_CELL = rf'"points"\s*:\s*\[(?:\s*\[{_SCALARS}\]\s*,)*+\s*\[{_SCALARS}[\[{{]'
 
 
@@ -50,38 +52,40 @@ def decode_series_json(
     Malformed payloads and points with the wrong number of cells are rejected. With ``strict``,
     evaluating the rows fails at a malformed payload instead.
     """
-    points = named_cells(payloads, fields, strict)
-    typed = points.select(*POINT_KEY, "series_name", *typed_cells(fields))
-    return Checked(typed, payload_faults(payloads))
+    typed = typed_cells(fields)
+    columns = [*POINT_KEY, "series_name", *typed]
+    points = named_cells(payloads, fields, strict).withColumns(typed)
+    return Checked(points.select(*columns, "reason", "content"), columns, FAULT_COLUMNS)
 
 
 def csv_records(payloads: DataFrame) -> Checked:
     """Each series as the numbered lines of a CSV file, the header being line 0."""
     file_name = F.concat(minute_stamp("fetched_at"), F.lit("-"), "result_name", F.lit(".csv"))
-    records = (
-        _series(payloads)
-        .withColumn("file_name", file_name)
-        .select("*", F.posexplode(F.concat(F.array("columns"), "points")).alias("line_no", "cells"))
-        .where(~_is_ragged())
-        .select("payload_id", "series_no", "line_no", "file_name", csv_line("cells").alias("line"))
+    with_header = {"file_name": file_name, "points": F.concat(F.array("columns"), "points")}
+    records = _points(_series(payloads).withColumns(with_header), first_number=0).select(
+        *FAULT_COLUMNS,
+        "reason",
+        F.col("point_no").alias("line_no"),
+        "file_name",
+        csv_line("cells").alias("line"),
     )
-    return Checked(records, payload_faults(payloads))
+    columns = ["payload_id", "series_no", "line_no", "file_name", "line"]
+    return Checked(records, columns, FAULT_COLUMNS)
 
 
 def named_cells(payloads: DataFrame, fields: Mapping[str, str], strict: bool = False) -> DataFrame:
-    """The complete points with the text of each field; the first of a repeated name counts."""
-    place = {name: F.array_position("columns", name).cast("int") - 1 for name in fields}
-    points = _points(_series(payloads, strict).withColumns(place)).where(~_is_ragged())
-    cells = [F.get("cells", name).alias(name) for name in fields]
-    return points.select(*POINT_KEY, "fetched_at", "series_name", "cells", *cells)
+    """The points with the text of each field, and the faults with their ``reason``.
+
+    Where a series repeats a column name, the first counts.
+    """
+    places = {name: F.array_position("columns", name).cast("int") - 1 for name in fields}
+    points = _points(_series(payloads, strict).withColumns(places), first_number=1)
+    return points.withColumns({name: F.get("cells", name) for name in fields})
 
 
-def typed_cells(fields: Mapping[str, str]) -> list[Column]:
+def typed_cells(fields: Mapping[str, str]) -> dict[str, Column]:
     """The text columns of ``named_cells`` as values, under the tables' column names."""
-    return [
-        typed_cell(name, data_type).alias(COLUMN_FOR_FIELD.get(name, name))
-        for name, data_type in fields.items()
-    ]
+    return {COLUMN_FOR_FIELD.get(name, name): typed_cell(name, fields[name]) for name in fields}
 
 
 def typed_cell(name: str, data_type: str) -> Column:
@@ -92,41 +96,30 @@ def typed_cell(name: str, data_type: str) -> Column:
     return exact_integer(F.col(name)) if data_type == "bigint" else F.col(name).try_cast(data_type)
 
 
-def payload_faults(payloads: DataFrame) -> DataFrame:
-    """The malformed payloads and the ragged points, each with its ``reason`` and ``content``."""
-    points = _points(_series(payloads, keep_malformed=True), keep_empty=True)
-    reason = F.when(F.col("malformed").isNotNull(), "malformed_payload").when(
-        F.col("cells").isNotNull() & _is_ragged(), "ragged_point"
-    )
-    content = F.coalesce("malformed", F.to_json("cells"))
-    faults = points.select(*POINT_KEY, reason.alias("reason"), content.alias("content"))
-    return faults.where(F.col("reason").isNotNull())
-
-
-def _series(payloads: DataFrame, strict: bool = False, keep_malformed: bool = False) -> DataFrame:
-    """One row per series of a well-formed payload; ``malformed`` has the text of any other."""
+def _series(payloads: DataFrame, strict: bool = False) -> DataFrame:
+    """One row per series; a malformed payload gets one row, with its text as ``fault``."""
     payload = F.col("payload")
     # Spark respells numbers that it reads as text (1.10 becomes 1.1), so they are quoted first.
-    text = F.regexp_replace(payload, _STRING_OR_NUMBER, '"$1$2"')
+    quoted = F.regexp_replace(payload, _STRING_OR_NUMBER, '"$1$2"')
+    text = F.when(payload.rlike(_MAYBE_RESPELT), quoted).otherwise(payload)
     parsed = F.when(payload.rlike(r"\A\s*\{"), F.array(parse_whole_json(text, _SERIES))).otherwise(
         parse_whole_json(text, f"array<{_SERIES}>")
     )
     complete = F.forall("parsed", lambda s: s["columns"].isNotNull() & s["points"].isNotNull())
-    well_formed = holds(complete & ~payload.rlike(_NESTED_CELL))
-    usable = F.when(well_formed, F.col("parsed"))
+    fault = F.when(~is_blank(payload) & ~holds(complete & ~payload.rlike(_NESTED_CELL)), payload)
+    usable = F.when(F.isnull("fault"), F.col("parsed"))
     if strict:
         complaint = F.format_string("payload %d is malformed", "payload_id")
-        usable = usable.when(~is_blank(payload), F.raise_error(complaint))
-    explode = F.posexplode_outer if keep_malformed else F.posexplode
+        usable = usable.otherwise(F.raise_error(complaint))
     return (
         payloads.withColumn("parsed", parsed)
-        .withColumn("malformed", F.when(~well_formed & ~is_blank(payload), payload))
-        .select("*", explode(usable).alias("index", "series"))
+        .withColumn("fault", fault)
+        .select("*", F.posexplode_outer(usable).alias("index", "series"))
         .select(
             "payload_id",
             "fetched_at",
             "result_name",
-            "malformed",
+            "fault",
             (F.col("index") + 1).alias("series_no"),
             F.col("series.name").alias("series_name"),
             "series.columns",
@@ -135,11 +128,14 @@ def _series(payloads: DataFrame, strict: bool = False, keep_malformed: bool = Fa
     )
 
 
-def _points(series: DataFrame, keep_empty: bool = False) -> DataFrame:
-    explode = F.posexplode_outer if keep_empty else F.posexplode
-    points = series.select("*", explode("points").alias("index", "cells")).drop("points")
-    return points.withColumn("point_no", F.col("index") + 1)
-
-
-def _is_ragged() -> Column:
-    return ~holds(F.array_size("cells") == F.array_size("columns"))
+def _points(series: DataFrame, first_number: int) -> DataFrame:
+    """One row per point or malformed payload; faults have a ``reason`` and their ``content``."""
+    is_ragged = ~holds(F.array_size("cells") == F.array_size("columns"))
+    reason = F.when(F.isnotnull("fault"), "malformed_payload").when(is_ragged, "ragged_point")
+    content = F.coalesce("fault", F.when(is_ragged, F.to_json("cells")))
+    return (
+        series.select("*", F.posexplode_outer("points").alias("index", "cells"))
+        .where(F.isnotnull("index") | F.isnotnull("fault"))
+        .withColumn("point_no", F.col("index") + first_number)
+        .withColumns({"reason": reason, "content": content})
+    )

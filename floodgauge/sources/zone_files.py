@@ -30,11 +30,6 @@ _ZONE_DECLARATION = r'\bzone\s+"([^"]+)"[^{]*\{(?:[^{}]|\{[^{}]*\})*?\bfile\s+"(
 _STRING_OR_COMMENT = r'(?s)("[^"]*")|(?:#|//)[^\n]*|/\*.*?\*/'
 
 
-def read_zone_records(files: DataFrame) -> Checked:
-    """The records of all zone files that have an origin, with absolute names."""
-    return split_entries(zone_entries(files))
-
-
 def read_zone_folder(spark: SparkSession, path: str, origins: DataFrame) -> DataFrame:
     """A folder of zone files as a table of files, given each ``file_name`` and its ``origin``.
 
@@ -61,8 +56,11 @@ def read_zone_origins(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def zone_entries(files: DataFrame) -> DataFrame:
-    """Every entry other than ``$TTL``, read as a record, or with the ``reason`` why it is none."""
+def read_zone_records(files: DataFrame) -> Checked:
+    """The records of all zone files that have an origin, with absolute names.
+
+    A record without an owner or a TTL takes the previous record's owner and the latest ``$TTL``.
+    """
 
     def captured(pattern: str, group: int) -> Column:
         return F.nullif(F.regexp_extract("line", pattern, group), F.lit(""))
@@ -80,25 +78,18 @@ def zone_entries(files: DataFrame) -> DataFrame:
         "ttl": F.coalesce("own_ttl", F.last("new_default_ttl", ignorenulls=True).over(so_far)),
     }
     reason = F.when(F.isnull("data"), "not_a_record").when(F.isnull("owner"), "no_owner")
-    return (
+    columns = ["file_id", "record_no", *RECORD_COLUMNS]
+    entries = (
         _logical_lines(files)
         .withColumns(fields)
         .withColumns(inherited)
-        .where(F.col("new_default_ttl").isNull())
+        .where(F.isnull("new_default_ttl"))
         .withColumn("reason", reason)
-        .withColumn("record_no", F.count_if(F.col("reason").isNull()).over(so_far).cast("int"))
+        .withColumn("record_no", F.count_if(F.isnull("reason")).over(so_far).cast("int"))
         .withColumns(_record_fields())
-        .select("file_id", "file_name", "line", "reason", "record_no", *RECORD_COLUMNS)
-    )
-
-
-def split_entries(entries: DataFrame) -> Checked:
-    """Separate ``zone_entries`` into records and rejected lines."""
-    is_record = F.col("reason").isNull()
-    return Checked(
-        entries.where(is_record).select("file_id", "record_no", *RECORD_COLUMNS),
-        entries.where(~is_record).select("file_id", "file_name", "line", "reason"),
+        .select(*columns, "file_name", "line", "reason")
     )
+    return Checked(entries, columns, ["file_id", "file_name", "line"])
 
 
 def _logical_lines(files: DataFrame) -> DataFrame:

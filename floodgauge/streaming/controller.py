@@ -23,7 +23,8 @@ from floodgauge.policy import DEFAULT_POLICY, Policy
 from floodgauge.schemas import EVENT_ORDER, HOST, NETWORK_SAMPLES, SERIES
 from floodgauge.sinks.tables import read_if_present
 from floodgauge.sinks.versioned import STEP, StepLog, UpsertTable
-from floodgauge.streaming.job import CarriedState, StreamJob, cached
+from floodgauge.streaming.job import CarriedState, StreamJob
+from floodgauge.workspace import cached
 
 DECISIONS = """
     hostname string, interface_name string, ts timestamp, seq bigint, action string,

@@ -1,8 +1,6 @@
 """What all streaming jobs share: feeds, triggers, a checkpoint and a durable result."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -103,12 +101,3 @@ def within_span_of(batch: DataFrame, column: str) -> Column:
     """A filter for the times that a batch covers, as literals that let a scan skip other data."""
     span = batch.agg(F.unix_micros(F.min(column)), F.unix_micros(F.max(column))).first()
     return F.col(column).between(*(F.timestamp_micros(F.lit(edge or 0)) for edge in span))
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` while a batch writes them to several places. Lost blocks are recomputed."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()

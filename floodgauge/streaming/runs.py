@@ -15,7 +15,8 @@ from floodgauge.analysis.runs import (
 )
 from floodgauge.schemas import EVENT_ORDER, TASK_EVENTS
 from floodgauge.sinks.versioned import UpsertTable
-from floodgauge.streaming.job import CarriedState, StreamJob, cached
+from floodgauge.streaming.job import CarriedState, StreamJob
+from floodgauge.workspace import cached
 
 RUN_STATES = """
     run_id string, last_ts timestamp, running_tasks bigint, num_users bigint,

@@ -18,8 +18,9 @@ from floodgauge.schemas import DNS_REQUESTS, EVENT_ORDER, HEALTH_PROBES, column_
 from floodgauge.session import session_settings
 from floodgauge.sinks.tables import read_if_present, replace_table
 from floodgauge.sinks.versioned import STEP, StepLog, UpsertTable
-from floodgauge.streaming.job import CarriedState, StreamJob, cached, within_span_of
+from floodgauge.streaming.job import CarriedState, StreamJob, within_span_of
 from floodgauge.streaming.pending import pending_state
+from floodgauge.workspace import cached
 
 LOAD_WINDOWS = """
     server_name string, window_start timestamp, requests bigint, answered bigint, total_ms double,
