@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floodgauge.operators.joins import lookup
-from floodgauge.workspace import materialize
+from floodgauge.workspace import store_pass
 
 
 def follow_links(links: DataFrame, max_hops: int | None = None) -> DataFrame:
@@ -19,9 +19,9 @@ def follow_links(links: DataFrame, max_hops: int | None = None) -> DataFrame:
     A chain that ends has sources at every distance from its end, so once a pass brings none of
     them home, all that remain are caught in cycles.
     """
-    links = materialize(links)
+    links = store_pass(links)
     sources = links.select(F.col("source").alias("target"), F.lit(True).alias("goes_on"))
-    paths = materialize(
+    paths = store_pass(
         links.join(sources, "target", "left").select(
             "source",
             "target",
@@ -32,7 +32,7 @@ def follow_links(links: DataFrame, max_hops: int | None = None) -> DataFrame:
     arrived = F.col("arrived")
     reach, earlier, under_way = 1, None, paths.where(~arrived).count()
     while under_way not in (0, earlier) and (max_hops is None or reach < max_hops):
-        paths = materialize(paths.where(arrived).unionByName(_extend(paths)))
+        paths = store_pass(paths.where(arrived).unionByName(_extend(paths)))
         reach, earlier, under_way = 2 * reach, under_way, paths.where(~arrived).count()
     if max_hops is not None:
         arrived &= F.col("hops") <= max_hops
@@ -60,14 +60,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     That node is the ``component``. The edges are rewired until each component is a star around
     it, by the alternating steps of Kiveris et al., "Connected Components in MapReduce and Beyond".
     """
-    original = materialize(
+    original = store_pass(
         edges.select(
             F.greatest("source", "target").alias("high"), F.least("source", "target").alias("low")
         ).distinct()
     )
     stars = original.where(F.col("high") != F.col("low"))
     while True:
-        stars = materialize(_rewire_smaller_neighbours(_rewire_larger_neighbours(stars)))
+        stars = store_pass(_rewire_smaller_neighbours(_rewire_larger_neighbours(stars)))
         if stars.where("moved").isEmpty():
             break
     members = stars.select(F.col("high").alias("node"), F.col("low").alias("component"))

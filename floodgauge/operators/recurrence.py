@@ -10,12 +10,12 @@ from collections.abc import Callable, Iterator
 from dataclasses import replace
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from floodgauge.operators.timeline import LAST, Timeline
-from floodgauge.workspace import materialize
+from floodgauge.operators.timeline import LAST, SLICE, Timeline
+from floodgauge.workspace import store_pass
 
 Step = Callable[[int, int], int]
 
@@ -23,8 +23,8 @@ Step = Callable[[int, int], int]
 def recur(timeline: Timeline, value: str, step: Step) -> Timeline:
     """Add ``state_before`` and ``state_after = step(state_before, value)`` to every row.
 
-    ``value`` is a non-null integer column, and a key's state starts as its first value. ``step``
-    is sent to the executors, so it should be a closure that needs no import there.
+    Neither the keys nor the integer ``value`` may be null. A key's state starts as its first value.
+    ``step`` is sent to the executors, so it should be a closure that needs no import there.
     """
     if not timeline.slices.is_split:
         return _run_slices(timeline, None, value, step)
@@ -34,27 +34,36 @@ def recur(timeline: Timeline, value: str, step: Step) -> Timeline:
 def _settle_openings(timeline: Timeline, value: str, step: Step) -> DataFrame:
     """The true opening state of every slice that has a predecessor."""
     cut = timeline.where(timeline.slices.in_cut_key)
-
-    def closing_states(part: Timeline, openings: DataFrame | None) -> DataFrame:
-        ran = _run_slices(part, openings, value, step)
-        return ran.summarize(LAST, {"state": F.col("state_after")})
-
-    closings = materialize(closing_states(cut, None))
-    openings = changed = timeline.hand_over(LAST, closings)
+    closings = store_pass(_closing_states(_run_slices(cut, None, value, step)))
+    openings = changed = _openings_after(timeline, closings)
     while not changed.isEmpty():
-        stale = cut.receive(changed, "_changed").where(F.col("_changed").isNotNull())
-        rerun = closing_states(stale.drop("_changed"), changed).withColumn("is_new", F.lit(True))
-        closings = materialize(
-            closings.withColumn("is_new", F.lit(False))
-            .unionByName(rerun)
-            .groupBy(timeline.address)
-            .agg(F.max_by("state", "is_new").alias("state"))
-        )
-        earlier, openings = openings, timeline.hand_over(LAST, closings)
-        changed = materialize(openings.subtract(earlier))
+        stale = cut.receive(changed, "_changed").where(F.isnotnull("_changed")).drop("_changed")
+        rerun = _closing_states(_run_slices(stale, changed, value, step))
+        closings = store_pass(closings.join(changed, cut.address, "anti").unionByName(rerun))
+        earlier, openings = openings, _openings_after(timeline, closings)
+        changed = openings.subtract(earlier)
     return openings
 
 
+def _closing_states(ran: Timeline) -> DataFrame:
+    """Each slice's last ``state``, and whether it ``moved`` away from the one it opened with."""
+    position = F.struct(*ran.order)
+    opening, closing = F.min_by("state_before", position), F.max_by("state_after", position)
+    return ran.sliced.groupBy(ran.address).agg(
+        closing.alias("state"), (closing != opening).alias("moved")
+    )
+
+
+def _openings_after(timeline: Timeline, closings: DataFrame) -> DataFrame:
+    """The next guesses. A slice that did not move its state is expected to pass on any other.
+
+    Without that, a correction would need one pass per slice to cross a long flat stretch.
+    """
+    is_first = F.col(SLICE) == F.min(SLICE).over(Window.partitionBy(*timeline.keys))
+    telling = F.when(F.col("moved") | is_first, F.col("state")).alias("state")
+    return timeline.hand_over(LAST, closings.select(*timeline.address, telling))
+
+
 def _run_slices(timeline: Timeline, openings: DataFrame | None, value: str, step: Step) -> Timeline:
     """Run the recurrence through each slice, streaming the rows in Arrow batches."""
     opening = F.col(value)

@@ -37,6 +37,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store_pass(rows: DataFrame) -> DataFrame:
+    """``materialize`` for the passes of a loop, as a Parquet table in the shared folder.
+
+    A checkpoint inherits its plan's size estimate, which the joins of every pass multiply until
+    planning stalls on the arithmetic. A table is sized by its files.
+    """
+    path = new_folder(rows.sparkSession, "pass")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` while they are written to several places. Lost blocks are recomputed."""

@@ -14,6 +14,8 @@ def spark():
     """A local session in a zone far from UTC, so that any reliance on the zone shows."""
     settings = {
         "spark.driver.memory": "6g",
+        # The tables are too small to repay the JVM's optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }

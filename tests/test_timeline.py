@@ -6,6 +6,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
+from floodgauge.operators import recurrence
 from floodgauge.operators.asof import as_of
 from floodgauge.operators.ranking import exact_percentiles, histogram, number_values, running_top
 from floodgauge.operators.recurrence import recur
@@ -13,6 +14,7 @@ from floodgauge.operators.slicing import SLICES_PER_PARTITION, Slices
 from floodgauge.operators.stretches import intervals
 from floodgauge.operators.timeline import SLICE, Timeline
 from floodgauge.session import shuffle_partitions
+from floodgauge.workspace import store_pass
 from tests.builders import at, rows_of, table
 
 SCHEMA = "key string, ts timestamp, seq bigint, value bigint"
@@ -146,6 +148,16 @@ def test_a_recurrence_that_never_forgets_is_still_exact(spark, either_slicing):
     assert rows_of(tracked.rows, "seq", "state_before") == sorted(expected)
 
 
+def test_a_correction_crosses_a_flat_stretch_in_one_pass(spark, tiny_slices, monkeypatch):
+    passes = []
+    monkeypatch.setattr(recurrence, "store_pass", lambda rows: passes.append(1) or store_pass(rows))
+    rows = [("idle", at(seq), seq, 0 if seq else 7) for seq in range(200)]
+    timeline = Timeline.of(table(spark, SCHEMA, rows), ["key"])
+    tracked = recur(timeline, "value", lambda state, value: state - (state - value) // 8)
+    assert rows_of(tracked.rows.groupBy("state_before").count()) == [(7, 200)]
+    assert timeline.slices.cut_count > 100 and len(passes) == 2
+
+
 def test_running_top_keeps_the_greatest_distinct_values(spark, either_slicing):
     rng = random.Random(2)
     rows = [(key, ts, seq, rng.randrange(60)) for key, ts, seq, _ in random_rows(150)]
