@@ -41,7 +41,7 @@ class Slices:
 
     key_hash: Column
     position: Column
-    cuts: Column | None = None
+    tree_levels: tuple[Column, ...] = ()
     cut_count: int = 0
     cut_keys: tuple[int, ...] = ()
     has_crowded_position: bool = False
@@ -61,12 +61,11 @@ class Slices:
         cuts = _sample_cuts(positions)
         if not cuts:
             return cls(key_hash, position)
-        distinct = sorted({cut for _, cut in cuts})
-        cut_type = f"array<{positions.dtypes[0][1]}>"
+        distinct = list(dict.fromkeys(cut for _, cut in cuts))
         return cls(
             key_hash,
             position,
-            cuts=F.sort_array(F.from_json(F.lit(f"[{','.join(distinct)}]"), cut_type)),
+            tree_levels=_search_tree(distinct, positions.dtypes[0][1]),
             cut_count=len(distinct),
             cut_keys=tuple(sorted({key for key, _ in cuts})),
             has_crowded_position=len(distinct) < len(cuts),
@@ -105,15 +104,21 @@ class Slices:
             return rows.withColumn(name, base)
         found = F.col(name)
         rows = rows.withColumns({"_sought": F.when(self.in_cut_key, sought), name: F.lit(0)})
-        for bit in reversed(range(self.cut_count.bit_length())):
-            further = found + (1 << bit)
-            passes = precedes(F.get(self.cuts, further - 1), F.col("_sought"))
-            rows = rows.withColumn(name, F.when(passes, further).otherwise(found))
+        for level in self.tree_levels:
+            turns_right = precedes(F.get(level, found), F.col("_sought"))
+            rows = rows.withColumn(name, 2 * found + F.when(turns_right, 1).otherwise(0))
         return rows.withColumn(name, base + found).drop("_sought")
 
 
+def _search_tree(cuts: list[str], cut_type: str) -> tuple[Column, ...]:
+    """Sorted JSON cuts as the levels of a binary search tree, root first, each a literal array."""
+    gaps = [1 << height for height in reversed(range(len(cuts).bit_length()))]
+    levels = [",".join(cuts[gap - 1 :: 2 * gap]) for gap in gaps]
+    return tuple(F.from_json(F.lit(f"[{level}]"), f"array<{cut_type}>") for level in levels)
+
+
 def _sample_cuts(positions: DataFrame) -> list[tuple[int, str]]:
-    """The key hash and the JSON position of a cut after about every slice's worth of a key."""
+    """In order, the key hash and JSON position of a cut after each slice's worth of a key."""
     spark = positions.sparkSession
     total = positions.count()
     slice_count = min(SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_SLICES)
@@ -123,12 +128,15 @@ def _sample_cuts(positions: DataFrame) -> list[tuple[int, str]]:
         return []
     stride = min(SAMPLES_PER_SLICE, slice_rows)
     of_key = Window.partitionBy("key")
+    cut = F.struct("position", "key", F.to_json("position").alias("text"))
     return (
         positions.sample(fraction=stride / slice_rows, seed=0)
         .select("position", "position.key")
         .withColumn("place", F.row_number().over(of_key.orderBy("position")))
         .withColumn("sampled", F.count("*").over(of_key))
         .where((F.col("place") % stride == 0) & (F.col("sampled") > MIN_SLICES_PER_KEY * stride))
-        .select("key", F.to_json("position"))
+        .agg(F.sort_array(F.collect_list(cut)).alias("cuts"))
+        .select(F.inline("cuts"))
+        .select("key", "text")
         .collect()
     )

@@ -14,8 +14,8 @@ def spark():
     """A local session in a zone far from UTC, so that any reliance on the zone shows."""
     settings = {
         "spark.driver.memory": "6g",
-        # The tables are too small to repay the JVM's optimizing compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "5",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
@@ -27,7 +27,7 @@ def spark():
 @pytest.fixture
 def tiny_slices(spark):
     """Treat every sizeable key as oversized, as a busy host is at scale."""
-    with session_settings(spark, {MIN_ROWS_SETTING: 1}):
+    with session_settings(spark, {MIN_ROWS_SETTING: 1, "spark.sql.shuffle.partitions": 2}):
         yield
 
 

@@ -155,7 +155,7 @@ def test_a_correction_crosses_a_flat_stretch_in_one_pass(spark, tiny_slices, mon
     timeline = Timeline.of(table(spark, SCHEMA, rows), ["key"])
     tracked = recur(timeline, "value", lambda state, value: state - (state - value) // 8)
     assert rows_of(tracked.rows.groupBy("state_before").count()) == [(7, 200)]
-    assert timeline.slices.cut_count > 100 and len(passes) == 2
+    assert timeline.slices.cut_count > 30 and len(passes) == 2
 
 
 def test_running_top_keeps_the_greatest_distinct_values(spark, either_slicing):
