@@ -9,6 +9,7 @@ only balances the work; no result depends on where the cuts fall.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -123,7 +124,7 @@ def _sample_cuts(positions: DataFrame) -> list[tuple[int, str]]:
     total = positions.count()
     slice_count = min(SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_SLICES)
     min_rows = int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
-    slice_rows = max(min_rows // MIN_SLICES_PER_KEY, total // slice_count, 1)
+    slice_rows = max(min_rows // MIN_SLICES_PER_KEY, ceil(total / slice_count), 1)
     if total <= MIN_SLICES_PER_KEY * slice_rows:
         return []
     stride = min(SAMPLES_PER_SLICE, slice_rows)

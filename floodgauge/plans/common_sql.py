@@ -92,11 +92,11 @@ def decided(votes: str, keys: str, order: str = "ts, seq") -> str:
                 vote_down AND NOT vote_ddos AS can_stop
             FROM {votes}),
         staged AS (
-            SELECT *, count(*) FILTER (can_start <> can_stop)
+            SELECT *, sum((can_start <> can_stop)::INT)
                 OVER (PARTITION BY {keys} ORDER BY {order}) AS stage
             FROM able),
         states AS (
-            SELECT *, count(*) FILTER (can_start)
+            SELECT *, sum(can_start::INT)
                 OVER (PARTITION BY {keys}, stage ORDER BY {order}) % 2 = 1 AS scaled_after
             FROM staged)
         SELECT *,

@@ -126,7 +126,7 @@ GROUP BY hostname, episode"""
 REPLICA_INTERVALS = f"""
 WITH scalings AS (
     SELECT hostname, ts, seq, action,
-        count(*) FILTER (action = 'mitigate') OVER (PARTITION BY hostname ORDER BY ts, seq)
+        count(nullif(action = 'mitigate', false)) OVER (PARTITION BY hostname ORDER BY ts, seq)
             AS so_far
     FROM {sql.HOST_DECISIONS}
     QUALIFY action IN ('scale_up', 'scale_down'))

@@ -104,3 +104,25 @@ def test_autoscale_posts_the_given_descriptor(run, spark, small_fleet, tmp_path)
     assert run("autoscale --once --output {out}", *options) == 0
     posted = spark.read.parquet(str(tmp_path / "out" / "commands")).where("method = 'POST'").first()
     assert json.loads(posted.descriptor) == descriptor
+
+
+@pytest.mark.parametrize(
+    "line",
+    [
+        "watch-decisions --high_in 5",
+        "watch-detector --labels {label_log}",
+        "watch-metrics --tags hostname=ns1 --fields network_in_bytes",
+        "watch-latest --max-batch-bytes 1000",
+        "watch-traffic",
+        "watch-pairs",
+        "watch-runs --tasks {tasks}",
+        "watch-load",
+        "watch-sessions",
+        "watch-servers",
+    ],
+)
+def test_live_subcommands_start_on_an_empty_feed(run, tmp_path, line):
+    (tmp_path / "feed").mkdir()
+    feeds = [str(tmp_path / "feed")] * (2 if line == "watch-pairs" else 1)
+    assert run(line + " --once --output {out} --input", *feeds) == 0
+    assert (tmp_path / "out" / "checkpoint").is_dir()

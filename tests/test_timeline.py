@@ -151,10 +151,10 @@ def test_a_recurrence_that_never_forgets_is_still_exact(spark, either_slicing):
 def test_a_correction_crosses_a_flat_stretch_in_one_pass(spark, tiny_slices, monkeypatch):
     passes = []
     monkeypatch.setattr(recurrence, "store_pass", lambda rows: passes.append(1) or store_pass(rows))
-    rows = [("idle", at(seq), seq, 0 if seq else 7) for seq in range(200)]
+    rows = [("idle", at(seq), seq, 0 if seq else 7) for seq in range(320)]
     timeline = Timeline.of(table(spark, SCHEMA, rows), ["key"])
     tracked = recur(timeline, "value", lambda state, value: state - (state - value) // 8)
-    assert rows_of(tracked.rows.groupBy("state_before").count()) == [(7, 200)]
+    assert rows_of(tracked.rows.groupBy("state_before").count()) == [(7, 320)]
     assert timeline.slices.cut_count > 30 and len(passes) == 2
 
 
