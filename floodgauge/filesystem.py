@@ -17,6 +17,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def holds_data(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` has anything but hidden files, without listing all of it."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return False
+    entries = file_system.listStatusIterator(location)
+    while entries.hasNext():
+        if not entries.next().getPath().getName().startswith((".", "_")):
+            return True
+    return False
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -19,7 +19,6 @@ def follow_links(links: DataFrame, max_hops: int | None = None) -> DataFrame:
     A chain that ends has sources at every distance from its end, so once a pass brings none of
     them home, all that remain are caught in cycles.
     """
-    links = store_pass(links)
     sources = links.select(F.col("source").alias("target"), F.lit(True).alias("goes_on"))
     paths = store_pass(
         links.join(sources, "target", "left").select(

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from floodgauge import filesystem
 from floodgauge.functions.text import folder_name
 from floodgauge.operators.timeline import Timeline
 from floodgauge.session import session_settings, shuffle_partitions
-from floodgauge.sinks.tables import ONLY_WRITTEN_PARTITIONS
+from floodgauge.sinks.tables import ONLY_WRITTEN_PARTITIONS, empty_table
 from floodgauge.workspace import materialize
 
 # RFC 4180 with a header, untrimmed cells and UTC times to the microsecond. A null is an empty
@@ -24,7 +25,7 @@ CSV_FORMAT = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 # Spark reads an empty text as null unless the null marker is something that no cell holds.
-_CSV_READING = {"multiLine": "true", "nullValue": "￿", "mode": "FAILFAST"}
+_CSV_READING = {"multiLine": "true", "nullValue": "\uffff", "mode": "FAILFAST"}
 # On a local disk Hadoop would put a hidden checksum file beside every exported file.
 _NO_CHECKSUM_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
@@ -70,6 +71,8 @@ def read_lines(spark: SparkSession, path: str, file_key: str) -> DataFrame:
 
     A large file is read in blocks by several tasks, and numbered by block and place within it.
     """
+    if not filesystem.holds_data(spark, path):
+        return empty_table(spark, f"{file_key} string, line_no int, line string")
     reader = spark.read.schema(f"value string, {file_key} string")
     lines = _with_few_listing_tasks(spark, lambda: reader.text(path)).select(
         F.coalesce(file_key, F.lit("")).alias(file_key),
@@ -77,9 +80,8 @@ def read_lines(spark: SparkSession, path: str, file_key: str) -> DataFrame:
         F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("line"),
     )
-    numbered = Timeline.of(materialize(lines), [file_key], ["block", "place"]).running_sum(
-        line_no=F.lit(1)
-    )
+    in_file_order = Timeline.of(materialize(lines), [file_key], ["block", "place"])
+    numbered = in_file_order.running_sum(line_no=F.lit(1))
     return numbered.rows.select(file_key, F.col("line_no").cast("int"), "line")
 
 

@@ -85,7 +85,7 @@ def _open(spark: SparkSession, database: str, name: str) -> DataFrame:
     if name not in FEED_OF_SERIES:
         return spark.read.parquet(paths[name])
     schema = TABLES[FEED_OF_SERIES[name]]
-    if all(entry[0] in "._" for entry in filesystem.list_names(spark, paths[name])):
+    if not filesystem.holds_data(spark, paths[name]):
         return spark.createDataFrame([], f"{schema}, {DAY_COLUMN} date")
     return require_columns(spark.read.parquet(paths[name]), schema, name)
 

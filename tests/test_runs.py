@@ -55,6 +55,7 @@ def test_kills_end_instances_by_prefix(spark):
 
 def test_label_files_are_added_run_by_run(spark, tasks, tmp_path):
     epoch = int(START.timestamp())
+    assert write_label_logs(events(spark, "quiet", SCRIPT[:1]), tasks, str(tmp_path)).isEmpty()
     write_label_logs(events(spark, "two", SCRIPT), tasks, str(tmp_path))
     (two_servers,) = tmp_path.glob("run_id=two/part-*")
     for _ in range(2):
