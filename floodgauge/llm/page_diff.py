@@ -125,10 +125,23 @@ def common_subsequence(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _align(left: np.ndarray, right: np.ndarray) -> list[int]:
-    """Hirschberg's recursion: cut ``right`` where the two halves of ``left`` match the most."""
+    """Match the equal beginnings and ends, where templates are, and then what lies between."""
+    head = _equal_run(left, right)
+    tail = _equal_run(left[head:][::-1], right[head:][::-1])
+    end = len(left) - tail
+    between = _align_halves(left[head:end], right[head : len(right) - tail])
+    return [*range(head), *(head + position for position in between), *range(end, len(left))]
+
+
+def _equal_run(left: np.ndarray, right: np.ndarray) -> int:
     shorter = min(len(left), len(right))
-    if np.array_equal(left[:shorter], right[:shorter]):
-        return list(range(shorter))
+    return int(np.append(left[:shorter] == right[:shorter], False).argmin())
+
+
+def _align_halves(left: np.ndarray, right: np.ndarray) -> list[int]:
+    """Hirschberg's step: cut ``right`` where the two halves of ``left`` match the most."""
+    if not len(left) or not len(right):
+        return []
     if len(left) == 1:
         return [0] if left[0] in right else []
     half = len(left) // 2
