@@ -117,7 +117,7 @@ def _share_among_siblings(children: DataFrame) -> DataFrame:
 def mix_sources(
     documents: DataFrame,
     recipe: Recipe,
-    tokens: Column,
+    tokens: Column | str,
     with_order: bool = True,
     id_column: str = "doc_id",
 ) -> DataFrame:
@@ -134,7 +134,7 @@ def mix_sources(
     alike and are taken or left together. An empty table gives no rows.
     """
     keys = {"path": recipe.path(), "id": F.col(id_column)}
-    size = F.greatest(tokens.cast("bigint"), F.lit(0))
+    size = F.greatest(tokens, F.lit(0)).cast("bigint")
     sizes = store_pass(pack(documents, **keys, tokens=size).select(*keys, "tokens"))
     plans = store_pass(
         leaf_budgets(sizes, recipe)
