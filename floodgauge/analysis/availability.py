@@ -64,5 +64,5 @@ def requests_by_probe_state(requests: DataFrame, probes: DataFrame) -> DataFrame
     """Each server's requests and lost requests by what its latest probe had said."""
     sent = with_values(requests, *SERVER).select(*SERVER, *EVENT_ORDER, "response_ms")
     state = F.when(F.col("is_up"), "up").when(~F.col("is_up"), "down").otherwise("unprobed")
-    probed = as_of(sent, probe_states(probes), SERVER).distinct()
+    probed = as_of(sent, probe_states(probes), SERVER)
     return probed.rows.groupBy(*SERVER, state.alias("probe_state")).agg(*request_counts())

@@ -1,5 +1,7 @@
 """Joining metrics to the ground truth of a run: its user count and attack state over time."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,32 +38,37 @@ def labelled_timeline(
 
 def labelled_only(rows: DataFrame, labels: DataFrame, slices: Slices | None = None) -> DataFrame:
     """The distinct ``rows`` that have a label, with it."""
-    labelled = labelled_timeline(rows, labels, slices=slices).distinct()
+    labelled = labelled_timeline(rows, labels, slices=slices)
     return labelled.rows.where(F.col("ddos").isNotNull())
 
 
 def label_asof(network: DataFrame, labels: DataFrame) -> DataFrame:
     """Every distinct network sample with the label in force at its time."""
-    labelled = labelled_timeline(network, labels).distinct()
+    labelled = labelled_timeline(network, labels)
     return labelled.rows.select(
         *SERIES, *EVENT_ORDER, INBOUND, OUTBOUND, "run_id", "label_ts", "num_users", "ddos"
     )
 
 
 def traffic_buckets(
-    samples: DataFrame, seconds: float = TRAINING_BUCKET_SECONDS, *aggregates: Column
+    samples: DataFrame,
+    seconds: float = TRAINING_BUCKET_SECONDS,
+    *aggregates: Column,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
-    """Per host and time bucket, the number of distinct samples, their means and ``aggregates``."""
-    return (
-        samples.select("hostname", *EVENT_ORDER, INBOUND, OUTBOUND)
-        .distinct()
-        .groupBy("hostname", floor_time("ts", seconds).alias("bucket_start"))
-        .agg(
-            F.count("*").alias("samples"),
-            F.avg(INBOUND).alias("mean_in"),
-            F.avg(OUTBOUND).alias("mean_out"),
-            *aggregates,
-        )
+    """Per host and time bucket, the number of distinct samples, their means and ``aggregates``.
+
+    Copies of a sample may differ in the ``carried`` columns, of which a bucket keeps the greatest.
+    """
+    columns = ["hostname", *EVENT_ORDER, INBOUND, OUTBOUND]
+    greatest = [F.max(name).alias(name) for name in carried]
+    once = samples.groupBy(columns).agg(*greatest) if carried else samples[columns].distinct()
+    return once.groupBy("hostname", floor_time("ts", seconds).alias("bucket_start")).agg(
+        F.count("*").alias("samples"),
+        F.avg(INBOUND).alias("mean_in"),
+        F.avg(OUTBOUND).alias("mean_out"),
+        *aggregates,
+        *greatest,
     )
 
 

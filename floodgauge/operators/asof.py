@@ -37,11 +37,12 @@ def as_of(
     Both tables have ``keys``, ``ts`` and ``seq``. The change in force is the last by ``(ts, seq)``
     whose ``ts`` is not after the row's; with ``forward``, the first whose ``ts`` is not before it.
     Null keys match nothing. Give ``lookback`` when a trailing window follows, so that it reuses
-    the shuffle. Copies among ``rows`` may be merged; ``distinct`` on the result merges them all.
+    the shuffle. Of ``rows`` that are equal in ``keys``, ``ts`` and ``seq``, one is kept.
     """
     slices = slices or fit_slices(rows, changes, keys)
     if slices.has_crowded_position:
-        rows, slices = rows.distinct(), replace(slices, has_crowded_position=False)
+        rows = rows.dropDuplicates([*keys, *EVENT_ORDER])
+        slices = replace(slices, has_crowded_position=False)
     values = [name for name in changes.columns if name not in (*keys, *EVENT_ORDER)]
     pick, seq = (F.min_by, _LAST_SEQ) if forward else (F.max_by, None)
     one_per_instant = (
@@ -57,4 +58,5 @@ def as_of(
         .where(F.col("_change").isNull())
         .with_columns(**{name: F.col("_in_force")[name] for name in values})
         .drop("_change", "_in_force")
+        .distinct()
     )

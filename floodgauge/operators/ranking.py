@@ -1,7 +1,6 @@
 """Exact order statistics that stay parallel within one large group."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -41,13 +40,12 @@ def number_values(rows: DataFrame, column: str) -> DataFrame:
 
 def running_top(timeline: Timeline, value: Column, count: int) -> Timeline:
     """Add ``top``, the ``count`` greatest distinct values of the key so far, greatest first."""
-    within = replace(timeline, sliced=_with_top(timeline.sliced, timeline.window, value, count))
+    within = timeline.transform(lambda rows: _with_top(rows, timeline.window, value, count))
     if not timeline.slices.is_split:
         return within
     place = F.dense_rank().over(Window.partitionBy(timeline.address).orderBy(F.desc("value")))
     leaders = (
-        timeline.sliced.where(timeline.slices.in_cut_key)
-        .select(*timeline.address, value.alias("value"))
+        timeline.cut.select(*timeline.address, value.alias("value"))
         .withColumn("place", place)
         .where(F.col("place") <= count)
         .distinct()

@@ -7,7 +7,6 @@ settles in two passes over the cut keys; later passes revisit only the slices th
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -33,7 +32,7 @@ def recur(timeline: Timeline, value: str, step: Step) -> Timeline:
 
 def _settle_openings(timeline: Timeline, value: str, step: Step) -> DataFrame:
     """The true opening state of every slice that has a predecessor."""
-    cut = timeline.where(timeline.slices.in_cut_key)
+    cut = timeline.cut_keys_only()
     closings = store_pass(_closing_states(_run_slices(cut, None, value, step)))
     openings = changed = _openings_after(timeline, closings)
     while not changed.isEmpty():
@@ -71,11 +70,7 @@ def _run_slices(timeline: Timeline, openings: DataFrame | None, value: str, step
         timeline = timeline.receive(openings, "_handed")
         opening = F.coalesce("_handed.state", opening)
     is_first = F.row_number().over(timeline.window) == 1
-    ordered = (
-        timeline.sliced.withColumn("_opening", F.when(is_first, opening))
-        .drop("_handed")
-        .sortWithinPartitions(*timeline.address, *timeline.order)
-    )
+    opened = timeline.with_columns(_opening=F.when(is_first, opening)).drop("_handed")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state = None
@@ -90,6 +85,9 @@ def _run_slices(timeline: Timeline, openings: DataFrame | None, value: str, step
             batch = batch.append_column("state_before", pa.array(before, pa.int64()))
             yield batch.append_column("state_after", pa.array(after, pa.int64()))
 
-    schema = StructType(list(ordered.schema))
-    schema.add("state_before", LongType()).add("state_after", LongType())
-    return replace(timeline, sliced=ordered.mapInArrow(run, schema).drop("_opening"))
+    def run_in_order(rows: DataFrame) -> DataFrame:
+        schema = StructType(list(rows.schema))
+        schema.add("state_before", LongType()).add("state_after", LongType())
+        return rows.sortWithinPartitions(timeline.identity).mapInArrow(run, schema)
+
+    return opened.transform(run_in_order).drop("_opening")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from floodgauge.schemas import EVENT_ORDER
 from floodgauge.session import shuffle_partitions
+from floodgauge.workspace import cached, estimated_bytes
 
 # A key with fewer rows than this is never cut.
 MIN_ROWS_SETTING = "spark.floodgauge.slice.minRows"
@@ -38,6 +39,8 @@ class Slices:
 
     They also suit any table derived from it that has the same key and order columns and about as
     many rows or fewer between two cuts, which saves measuring that table again.
+    ``has_crowded_position`` says that the copies of one row would fill a slice; like the cuts, it
+    chooses between plans and never between results.
     """
 
     key_hash: Column
@@ -51,7 +54,7 @@ class Slices:
     def fit(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = EVENT_ORDER
     ) -> "Slices":
-        """Count ``rows`` and, if any key could be oversized, sample them to place the cuts."""
+        """Place the cuts from one sampling scan of the key and order columns."""
         types = dict(rows.dtypes)
         key_hash = F.xxhash64(F.lit(0), *keys)
         steps = [F.unix_micros(c) if types[c] == "timestamp" else F.col(c) for c in order]
@@ -79,7 +82,7 @@ class Slices:
 
     @property
     def in_cut_key(self) -> Column:
-        """Whether a row's key is cut. It reads only key columns, so it reaches the scan."""
+        """Whether a row's key is cut. It tests a hash, so a scan cannot skip data by it."""
         return self.key_hash.isin(*self.cut_keys) if self.is_split else F.lit(False)
 
     def with_number(self, rows: DataFrame, name: str) -> DataFrame:
@@ -119,20 +122,32 @@ def _search_tree(cuts: list[str], cut_type: str) -> tuple[Column, ...]:
 
 
 def _sample_cuts(positions: DataFrame) -> list[tuple[int, str]]:
-    """In order, the key hash and JSON position of a cut after each slice's worth of a key."""
+    """In order, the key hash and JSON position of a cut after each slice's worth of a key.
+
+    The sample is dense enough for the smallest slices. It also tells the size of the table, and
+    is then thinned to suit the slices that this size calls for.
+    """
     spark = positions.sparkSession
-    total = positions.count()
     slice_count = min(SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_SLICES)
     min_rows = int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
-    slice_rows = max(min_rows // MIN_SLICES_PER_KEY, ceil(total / slice_count), 1)
-    if total <= MIN_SLICES_PER_KEY * slice_rows:
+    if estimated_bytes(positions) < min_rows:
         return []
-    stride = min(SAMPLES_PER_SLICE, slice_rows)
+    smallest = max(min_rows // MIN_SLICES_PER_KEY, 1)
+    density = min(SAMPLES_PER_SLICE / smallest, 1.0)
+    with cached(positions.sample(fraction=density, seed=0)) as dense:
+        total = dense.count() / density
+        slice_rows = max(smallest, ceil(total / slice_count))
+        if total <= MIN_SLICES_PER_KEY * slice_rows:
+            return []
+        stride = min(SAMPLES_PER_SLICE, slice_rows)
+        return _every_nth(dense.sample(fraction=stride / slice_rows / density, seed=99), stride)
+
+
+def _every_nth(sample: DataFrame, stride: int) -> list[tuple[int, str]]:
     of_key = Window.partitionBy("key")
     cut = F.struct("position", "key", F.to_json("position").alias("text"))
     return (
-        positions.sample(fraction=stride / slice_rows, seed=0)
-        .select("position", "position.key")
+        sample.select("position", "position.key")
         .withColumn("place", F.row_number().over(of_key.orderBy("position")))
         .withColumn("sampled", F.count("*").over(of_key))
         .where((F.col("place") % stride == 0) & (F.col("sampled") > MIN_SLICES_PER_KEY * stride))

@@ -1,9 +1,11 @@
 """Ordered computations per key that never put an oversized key into one task.
 
 Windows run per key and slice (see ``slicing``). What a slice needs to know about its neighbours
-is small: a running total, the last value seen, or a few rows. That is computed from the cut keys
-alone and handed over, so every result equals that of a plain window over the whole key. When no
-key is oversized, the plan is exactly that plain window. Chained steps share one shuffle and sort.
+is small: a running total, the last value seen, or a few rows. That is computed from a stored copy
+of the cut keys' rows and handed over, so every result equals that of a plain window over the whole
+key. However many steps are chained, they share one shuffle and sort, and the input is read three
+times at most: for the sample, for the copy and for the result. When no key is oversized, there is
+no copy and the plan is exactly that plain window.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 
 from floodgauge.operators.slicing import Slices
 from floodgauge.schemas import EVENT_ORDER
-from floodgauge.workspace import materialize
+from floodgauge.workspace import materialize, store_pass
 
 SLICE = "_slice"
 _BORROWED = "_borrowed"
@@ -43,12 +45,14 @@ class Timeline:
     """Rows grouped by ``keys`` and ordered by ``order``, nulls first.
 
     The order must tell a key's rows apart; rows that are equal in it are taken to be copies.
+    ``cut`` follows every step taken on ``sliced``, but holds only the rows of the cut keys.
     """
 
     sliced: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
     slices: Slices
+    cut: DataFrame | None = None
     lookback: int = 0
     is_distinct: bool = False
 
@@ -65,7 +69,8 @@ class Timeline:
         Given slices must have been fitted on the same ``keys`` and on a prefix of ``order``.
         """
         slices = slices or Slices.fit(rows, keys, order)
-        return cls(slices.with_number(rows, SLICE), tuple(keys), tuple(order), slices)
+        numbered = slices.with_number(rows, SLICE)
+        return cls(numbered, tuple(keys), tuple(order), slices, _copy_cut_keys(numbered, slices))
 
     @property
     def rows(self) -> DataFrame:
@@ -82,25 +87,41 @@ class Timeline:
         """The ordered rows of one slice of one key."""
         return Window.partitionBy(self.address).orderBy(*self.order)
 
+    @property
+    def identity(self) -> list[str]:
+        """The columns in which a row and its copies agree."""
+        return [*self.address, *self.order]
+
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> "Timeline":
+        """Apply a step that treats each key on its own."""
+        cut = None if self.cut is None else step(self.cut)
+        return replace(self, sliced=step(self.sliced), cut=cut)
+
+    def cut_keys_only(self) -> "Timeline":
+        """The rows of the cut keys, read from their stored copy."""
+        return replace(self, sliced=self.cut)
+
     def where(self, condition: Column) -> "Timeline":
         """Keep the rows that satisfy ``condition``."""
-        return replace(self, sliced=self.sliced.where(condition))
+        return self.transform(lambda rows: rows.where(condition))
 
     def with_columns(self, **columns: Column) -> "Timeline":
         """Add or replace columns that depend on one row only."""
-        return replace(self, sliced=self.sliced.withColumns(columns))
+        return self.transform(lambda rows: rows.withColumns(columns))
 
     def drop(self, *columns: str) -> "Timeline":
         """Remove columns."""
-        return replace(self, sliced=self.sliced.drop(*columns))
+        return self.transform(lambda rows: rows.drop(*columns))
 
     def merge(self, others: DataFrame) -> "Timeline":
         """Add more rows. Columns that one side lacks are null."""
         others = self.slices.with_number(others, SLICE)
         if self.lookback:
             others = others.withColumn(_BORROWED, F.lit(False))
-        merged = self.sliced.unionByName(others, allowMissingColumns=True)
-        return replace(self, sliced=merged, is_distinct=False)
+        merged, cut = self.sliced.unionByName(others, allowMissingColumns=True), self.cut
+        if cut is not None:
+            cut = cut.unionByName(_copy_cut_keys(others, self.slices), allowMissingColumns=True)
+        return replace(self, sliced=merged, cut=cut, is_distinct=False)
 
     def distinct(self) -> "Timeline":
         """Keep one of each group of copies.
@@ -111,16 +132,17 @@ class Timeline:
         if self.is_distinct:
             return self
         if self.slices.has_crowded_position:
-            return replace(self, sliced=self.sliced.distinct(), is_distinct=True)
-        is_first = F.rank().over(self.window) == F.row_number().over(self.window)
-        firsts = self.sliced.withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
-        return replace(self, sliced=firsts, is_distinct=True)
+            firsts = self.transform(lambda rows: rows.dropDuplicates(self.identity))
+        else:
+            is_first = F.rank().over(self.window) == F.row_number().over(self.window)
+            firsts = self.with_columns(_is_first=is_first).where(F.col("_is_first"))
+        return replace(firsts.drop("_is_first"), is_distinct=True)
 
     def attach(self, facts: DataFrame) -> "Timeline":
         """Left-join a table with one row per key, sending that row to each slice of its key."""
         spans = self.slices.with_last_number(self.slices.with_first_number(facts, SLICE), "_last")
         spread = spans.withColumn(SLICE, F.explode(F.sequence(SLICE, "_last"))).drop("_last")
-        return replace(self, sliced=self.sliced.join(spread, self.address, "left"))
+        return self.transform(lambda rows: rows.join(spread, self.address, "left"))
 
     def trailing(
         self, length: int, columns: Callable[[WindowSpec], Mapping[str, Column]]
@@ -145,18 +167,17 @@ class Timeline:
         """
         if not self.slices.is_split or count <= self.lookback:
             return self
-        own = self._without_lookback().sliced
-        cut = own.where(self.slices.in_cut_key)
-        if self.slices.has_crowded_position:
-            cut = cut.distinct()
+        own = self._without_lookback()
+        cut = own.cut.dropDuplicates(self.identity) if self.slices.has_crowded_position else own.cut
         from_end = F.dense_rank().over(self._slice_window(backward=True))
         tails = cut.withColumn("_from_end", from_end).where(F.col("_from_end") <= count)
+        tails = tails.drop("_from_end").dropDuplicates(self.identity)
         needed_until = F.lead(SLICE, count).over(self._key_window().orderBy(*self.order))
-        lent = self._spread(tails.drop("_from_end").distinct(), needed_until, backward=False)
-        padded = own.withColumn(_BORROWED, F.lit(False)).unionByName(
-            materialize(lent).withColumn(_BORROWED, F.lit(True))
+        lent = materialize(self._spread(tails, needed_until, backward=False))
+        padded = own.with_columns(**{_BORROWED: F.lit(False)}).transform(
+            lambda rows: rows.unionByName(lent.withColumn(_BORROWED, F.lit(True)))
         )
-        return replace(self, sliced=padded, lookback=count)
+        return replace(padded, lookback=count)
 
     def running_sum(self, **values: Column) -> "Timeline":
         """Add the sum of each value over the rows up to and including each row."""
@@ -198,7 +219,7 @@ class Timeline:
         has_value = F.greatest(F.lit(False), *(value.isNotNull() for value in values.values()))
         return (
             self._without_lookback()
-            .sliced.where(self.slices.in_cut_key & has_value)
+            .cut.where(has_value)
             .groupBy(self.address)
             .agg(*(summary(value).alias(name) for name, value in values.items()))
         )
@@ -219,8 +240,8 @@ class Timeline:
         content = [column for column in handed.columns if column not in address]
         parcels = handed.select(F.struct(*address).alias("_to"), F.struct(*content).alias(name))
         delivered = [F.col(column).eqNullSafe(F.col("_to")[column]) for column in address]
-        joined = self.sliced.join(F.broadcast(parcels), delivered, "left")
-        return replace(self, sliced=joined.drop("_to"))
+        joined = self.transform(lambda rows: rows.join(F.broadcast(parcels), delivered, "left"))
+        return joined.drop("_to")
 
     def _accumulate(
         self, fold: Fold, values: Mapping[str, Column], frame_end: int, backward: bool = False
@@ -262,3 +283,7 @@ class Timeline:
     def _key_window(self) -> WindowSpec:
         """A whole key; only for tables that hold a few rows per slice."""
         return Window.partitionBy(*self.keys)
+
+
+def _copy_cut_keys(rows: DataFrame, slices: Slices) -> DataFrame | None:
+    return store_pass(rows.where(slices.in_cut_key)) if slices.is_split else None

@@ -1,5 +1,7 @@
 """Scratch space that every executor can reach, so that losing one loses no data."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -13,7 +15,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave it unset; it then gets a temporary folder.
+    Only a single-machine session may leave it unset; it then gets a temporary folder, which is
+    removed when the program ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -21,6 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="floodgauge-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -38,16 +42,21 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def store_pass(rows: DataFrame) -> DataFrame:
-    """``materialize`` for the passes of a loop, as a Parquet table in the shared folder.
+    """``materialize`` as a Parquet table in the shared folder, which later scans can prune.
 
-    A checkpoint inherits its plan's size estimate, which the joins of every pass multiply until
-    planning stalls on the arithmetic. A table is sized by its files.
+    A checkpoint inherits its plan's size estimate, which the joins of every pass of a loop multiply
+    until planning stalls on the arithmetic. A table is sized by its files.
     """
     path = new_folder(rows.sparkSession, "pass")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's guess at the size of ``rows``, made from file sizes without reading any."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` while they are written to several places. Lost blocks are recomputed."""

@@ -141,6 +141,14 @@ def test_as_of_matches_a_search(spark, either_slicing, forward):
     assert rows_of(joined.rows, "seq", "value") == expected
 
 
+def test_copies_mean_the_same_whether_or_not_they_crowd_a_slice(spark, either_slicing):
+    rows = random_rows(100)
+    crowded = table(spark, SCHEMA, rows + [(*rows[3][:3], value) for value in range(200)])
+    changes = table(spark, SCHEMA, rows[:20]).withColumnRenamed("value", "change")
+    for timeline in (as_of(crowded, changes, ["key"]), Timeline.of(crowded, ["key"]).distinct()):
+        assert rows_of(timeline.rows, "seq") == [(seq,) for seq in range(100)]
+
+
 def test_a_recurrence_that_never_forgets_is_still_exact(spark, either_slicing):
     rows = [("hot" if n % 8 == 0 else f"k{n // 2}", at(n), n, n % 7) for n in range(160)]
     tracked = recur(Timeline.of(table(spark, SCHEMA, rows), ["key"]), "value", lambda s, v: s + v)
