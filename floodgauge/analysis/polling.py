@@ -1,8 +1,8 @@
 """The controller as a poller experiences it: one look at the newest window per clock tick.
 
 A poller skips windows when samples come faster than it looks, and sees the same window again when
-they come slower. All ordered work is done per sample; ticks are generated last, so long silences
-cost no shuffling.
+they come slower. All ordered work is done per sample; ticks are generated last, in blocks that
+spread a long silence over many tasks.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +17,7 @@ from floodgauge.operators.selection import service_samples
 from floodgauge.operators.timeline import Timeline
 from floodgauge.policy import DEFAULT_POLICY, Policy
 from floodgauge.schemas import HOST
+from floodgauge.session import shuffle_partitions
 
 POLL_SECONDS = 5
 _TICKS_PER_BLOCK = 10_000
@@ -71,11 +72,15 @@ def _polled_windows(network: DataFrame, every: float, policy: Policy) -> Timelin
 
 
 def _each_tick(windows: DataFrame, count: Column, every: float) -> DataFrame:
-    """Repeat each window for its first ``count`` ticks, in blocks that keep the arrays small."""
+    """Repeat each window for its first ``count`` ticks.
+
+    The number of tasks is fixed, as adaptive execution would size them by blocks and not by ticks.
+    """
     last, block = count - 1, F.col("block")
     tick = F.timestamp_micros(F.col("first_tick") + F.col("look") * interval_micros(every))
     return (
         windows.withColumn("block", F.explode(F.sequence(F.lit(0), last, F.lit(_TICKS_PER_BLOCK))))
+        .repartition(shuffle_partitions(windows.sparkSession), "hostname", "first_tick", block)
         .withColumn("block_end", F.least(block + _TICKS_PER_BLOCK - 1, last))
         .withColumn("look", F.explode(F.sequence(block, "block_end")))
         .withColumn("tick", tick)
