@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Iterator
 from functools import reduce
-from itertools import islice
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,11 +15,13 @@ from floodgauge.operators.latch import latch
 from floodgauge.operators.selection import service_samples
 from floodgauge.operators.timeline import Timeline
 from floodgauge.policy import DEFAULT_POLICY, THRESHOLDS, Policy
-from floodgauge.schemas import EVENT_ORDER, HOST
+from floodgauge.schemas import EVENT_ORDER, HOST, InputError
 
 # Policies are replayed as parallel columns, so the samples are shuffled and sorted once for a
-# whole group of them instead of being multiplied by their number.
+# whole group of them instead of being multiplied by their number. They thereby become part of the
+# plan, so a larger table than MAX_POLICIES is refused; tune_thresholds scores grids of any size.
 POLICIES_PER_PASS = 16
+MAX_POLICIES = 256
 
 _Group = dict[str, Policy]
 
@@ -44,7 +45,7 @@ def host_policy_decisions(network: DataFrame, nodes: DataFrame, policies: DataFr
 
 def policy_comparison(network: DataFrame, policies: DataFrame) -> DataFrame:
     """How often each policy would act on each host, and for how many samples it runs a replica."""
-    timeline = Timeline.of(service_samples(network), HOST)
+    timeline = Timeline.of(service_samples(network), HOST).with_lookback(DEFAULT_POLICY.window - 1)
 
     def replay(group: _Group) -> DataFrame:
         tallied, all_votes = vote_side_by_side(timeline, list(group.values()))
@@ -105,9 +106,11 @@ def _for_each_group(policies: DataFrame, evaluate: Callable[[_Group], DataFrame]
 
 def _groups(policies: DataFrame) -> Iterator[_Group]:
     """The policy table, which is hand-kept configuration, as groups of policies by id."""
-    rows = policies.toLocalIterator()
-    while group := list(islice(rows, POLICIES_PER_PASS)):
+    rows = policies.take(MAX_POLICIES + 1)
+    if len(rows) > MAX_POLICIES:
+        raise InputError(f"at most {MAX_POLICIES} policies can be replayed side by side")
+    for first in range(0, len(rows), POLICIES_PER_PASS):
         yield {
             row.policy_id: Policy(**{key: row[key] for key in THRESHOLDS if row[key] is not None})
-            for row in group
+            for row in rows[first : first + POLICIES_PER_PASS]
         }

@@ -96,16 +96,20 @@ def instance_changes(paired: DataFrame) -> DataFrame:
     return changes.where((F.col("sign") == 1) | F.col("seq").isNotNull())
 
 
-def running_totals(changes: DataFrame, keys: Sequence[str], **amounts: Column) -> Timeline:
+def running_totals(
+    changes: DataFrame, keys: Sequence[str], *carried: str, **amounts: Column
+) -> Timeline:
     """Per key and event, each per-instance amount summed over what runs after the event.
 
-    The event's own contribution is ``<name>_change``. Null amounts count as zero.
+    The event's own contribution is ``<name>_change``. Null amounts count as zero. Columns that
+    describe the event itself can be ``carried`` along.
     """
     sums = [
         F.coalesce(F.sum(F.col("sign") * amount), F.lit(0)).alias(f"{name}_change")
         for name, amount in amounts.items()
     ]
-    per_event = materialize(changes.groupBy(*keys, *EVENT_ORDER).agg(*sums))
+    own = [F.max(name).alias(name) for name in carried]
+    per_event = materialize(changes.groupBy(*keys, *EVENT_ORDER).agg(*sums, *own))
     return Timeline.of(per_event, keys).running_sum(**{n: F.col(f"{n}_change") for n in amounts})
 
 
@@ -186,11 +190,8 @@ def derive_labels(task_events: DataFrame, tasks: DataFrame, nodes: DataFrame) ->
             "run_id", *EVENT_ORDER, "sign", "users", F.col("attack_node").alias("node")
         )
     )
-    per_host = (
-        _running_users(task_events, changes)
-        .join(task_events.select("seq", "cluster_name"), "seq")
-        .join(dns_hosts(nodes), "cluster_name")
-    )
+    users = _running_users(task_events, changes, "cluster_name")
+    per_host = users.join(dns_hosts(nodes), "cluster_name")
     # An attack's start or end has no hostname, so it sorts before the labels of its own event.
     merged = per_host.unionByName(with_values(changes, "node"), allowMissingColumns=True)
     summed = merged.groupBy("run_id", "node", *EVENT_ORDER, "hostname", "num_users").agg(
@@ -208,11 +209,12 @@ def _catalogued_changes(task_events: DataFrame, tasks: DataFrame) -> DataFrame:
     return instance_changes(pair_with_kills(task_events)).join(tasks, "task")
 
 
-def _running_users(task_events: DataFrame, changes: DataFrame) -> DataFrame:
-    every_event = effective_events(task_events).select("run_id", *EVENT_ORDER)
+def _running_users(task_events: DataFrame, changes: DataFrame, *carried: str) -> DataFrame:
+    every_event = effective_events(task_events).select("run_id", *EVENT_ORDER, *carried)
     with_idle_events = changes.unionByName(every_event, allowMissingColumns=True)
-    return running_totals(with_idle_events, ["run_id"], num_users=F.col("users")).rows.select(
-        "run_id", "seq", "ts", F.col("num_users_change").alias("user_change"), "num_users"
+    totals = running_totals(with_idle_events, ["run_id"], *carried, num_users=F.col("users"))
+    return totals.rows.select(
+        "run_id", "seq", "ts", F.col("num_users_change").alias("user_change"), "num_users", *carried
     )
 
 

@@ -57,8 +57,17 @@ def dns_readings(stats: DataFrame, pattern: str = DNS_CONTAINER_PATTERN) -> Data
 
 
 def latest_n(series: DataFrame, n: int) -> DataFrame:
-    """The newest ``n`` distinct rows, newest first."""
-    return series.distinct().orderBy(*map(F.desc, EVENT_ORDER)).limit(n)
+    """The newest ``n`` distinct rows, newest first.
+
+    Each partition first nominates its newest rows. Unless most of the winners are copies, they
+    show how far back the result reaches, and no older row is shuffled.
+    """
+    newest_first = list(map(F.desc, EVENT_ORDER))
+    nominated = series.select(*EVENT_ORDER).orderBy(newest_first).limit(min(2 * n, 2**31 - 1))
+    found, oldest = nominated.distinct().agg(F.count("*"), F.unix_micros(F.min("ts"))).first()
+    if found >= n > 0:
+        series = series.where(F.col("ts") >= F.timestamp_micros(F.lit(oldest)))
+    return series.distinct().orderBy(newest_first).limit(n)
 
 
 def latest_n_per_key(series: DataFrame, keys: Sequence[str], n: int) -> DataFrame:
