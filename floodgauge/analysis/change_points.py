@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from floodgauge.analysis.traffic import plausible_samples
 from floodgauge.operators.asof import as_of
+from floodgauge.operators.selection import service_samples
 from floodgauge.operators.timeline import Timeline
 from floodgauge.schemas import EVENT_ORDER, HOST, INBOUND, OUTBOUND
 from floodgauge.workspace import materialize
@@ -19,22 +19,24 @@ def traffic_change_points(network: DataFrame, span: int = 6, threshold: float =
     """Split each host's service traffic into stretches of steady load, one row for each.
 
     ``change_score`` tells how clearly a stretch differs from the one before; it is null for a
-    host's first. See ``find_changes`` for ``span`` and ``threshold``.
+    host's first. See ``find_changes`` for ``span`` and ``threshold``. Every sample counts, however
+    high its rates: medians keep a wrapped counter out of the figures. A negative rate counts as
+    missing, and one direction of traffic is enough to show a change.
     """
-    samples = plausible_samples(network)
+    rates = {field: F.when(F.col(field) >= 0, F.col(field)) for field in (INBOUND, OUTBOUND)}
+    samples = service_samples(network).withColumns(rates)
     timeline = Timeline.of(samples, HOST)
     changes = materialize(find_changes(timeline, span, threshold))
     marked = changes.withColumn("change_ts", F.col("ts"))
     placed = as_of(samples, marked, HOST, slices=timeline.slices)
     return (
-        placed.distinct()
-        .rows.groupBy("hostname", "change_ts")
+        placed.rows.groupBy("hostname", "change_ts")
         .agg(
             F.min("ts").alias("start_ts"),
             F.max("ts").alias("end_ts"),
             F.count("*").alias("samples"),
-            F.avg(INBOUND).alias("mean_in"),
-            F.avg(OUTBOUND).alias("mean_out"),
+            F.percentile_approx(INBOUND, 0.5).alias("median_in"),
+            F.percentile_approx(OUTBOUND, 0.5).alias("median_out"),
             F.max("score").alias("change_score"),
         )
         .drop("change_ts")
@@ -55,12 +57,12 @@ def find_changes(timeline: Timeline, span: int, threshold: float) -> DataFrame:
 
     levels, moments, shifts = {}, {}, []
     for field in (INBOUND, OUTBOUND):
-        three = [F.col(field), earlier(field, 1), earlier(field, 2)]
+        three = F.sort_array(F.array(field, earlier(field, 1), earlier(field, 2)))
         level, mean, variance = (f"{field}_{name}" for name in ("level", "mean", "variance"))
-        levels[level] = F.log(sum(three) - F.greatest(*three) - F.least(*three) + IDLE_BYTES)
+        levels[level] = F.log(three[1].cast("double") + IDLE_BYTES)
         moments |= {mean: F.avg(level), variance: F.var_samp(level)}
         noise = F.sqrt((F.col(variance) + earlier(variance, span) + MIN_VARIANCE) / span)
-        shifts.append((F.col(mean) - earlier(mean, span)) / noise)
+        shifts.append(F.coalesce((F.col(mean) - earlier(mean, span)) / noise, F.lit(0.0)))
 
     # Frames only look back, so the verdict on a sample is reached ``delay`` rows after it.
     delay = 2 * span - 1

@@ -119,6 +119,12 @@ def test_steps_are_found_and_spikes_are_not(spark, either_slicing):
     ]
 
 
+def test_a_huge_flood_shows_even_without_outbound_readings(spark):
+    rows = [sample(n, 20_000 if n < 30 else 5 * 10**9, None) for n in range(60)]
+    found = rows_of(traffic_change_points(network(spark, rows)), "start_ts", "samples", "median_in")
+    assert found == [(at(0), 30, 20_000), (at(30), 30, 5 * 10**9)]
+
+
 def test_change_points_recover_the_logged_phases(spark, fleet):
     statement = """
         SELECT hostname, list(epoch(ts)) FROM (
