@@ -1,4 +1,6 @@
-"""Read-only questions about paths on any file system that Spark can reach."""
+"""Questions about paths, and small notes, on any file system that Spark can reach."""
+
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -30,9 +32,26 @@ def holds_data(spark: SparkSession, path: str) -> bool:
 
 
 def full_uri(spark: SparkSession, path: str) -> str:
-    """``path`` with its scheme and authority, so that it means the same on every machine."""
+    """``path`` as a URI that means the same on every machine, for tasks to open with PyArrow."""
+    file_system, location = _locate(spark, path)
+    scheme, _, rest = file_system.makeQualified(location).toUri().toASCIIString().partition(":")
+    return f"{'s3' if scheme == 's3a' else scheme}:{rest}"
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file; empty if there is none."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return ""
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make ``text`` the content of a small file."""
     file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toUri().toASCIIString()
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(text.encode())
 
 
 def _locate(spark: SparkSession, path: str):

@@ -2,6 +2,7 @@
 
 import datetime
 import re
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +13,16 @@ from floodgauge.operators.selection import DNS_CONTAINER_PATTERN, dns_readings
 from floodgauge.schemas import EVENT_ORDER, SERIES_PAYLOADS, InputError, require_columns
 from floodgauge.session import in_parallel
 from floodgauge.sinks.tables import replace_table
-from floodgauge.sinks.text_files import export_csv, read_export, write_lines
+from floodgauge.sinks.text_files import (
+    export_csv,
+    export_csv_by,
+    read_csv_records,
+    read_export,
+    write_files,
+)
 from floodgauge.sources.payloads import csv_records
 from floodgauge.sources.series import NETWORK, STATS, run_selection, scan_series
-from floodgauge.workspace import cached
+from floodgauge.workspace import store_pass
 
 
 def current_stamp() -> str:
@@ -30,7 +37,7 @@ def export_run(
     stamp: str | None = None,
     container_pattern: str = DNS_CONTAINER_PATTERN,
 ) -> DataFrame:
-    """Write ``<stamp>-network`` and ``<stamp>-dns``, split by host, and return what they hold.
+    """Write ``<stamp>-network`` and ``<stamp>-dns``, by host and in time order; return their rows.
 
     The stamp defaults to the minute of the newest network sample. Folders with other stamps are
     left alone.
@@ -39,12 +46,12 @@ def export_run(
     stamp = stamp or network.agg(minute_stamp(F.max("ts"))).first()[0] or current_stamp()
     chosen = {"network": network, "dns": dns_readings(stats, container_pattern)}
     contents = {
-        _stamped_name(stamp, name): series.where(F.col("hostname") != "").distinct()
+        _stamped_name(stamp, name): series.where(F.col("hostname") != "")
         for name, series in chosen.items()
     }
 
     def write(folder: str) -> None:
-        export_csv(contents[folder], f"{output}/{folder}", split_by="hostname")
+        export_csv_by(contents[folder], f"{output}/{folder}", "hostname", EVENT_ORDER)
 
     def read_back(folder: str) -> DataFrame:
         exported = read_export(spark, f"{output}/{folder}", contents[folder].schema)
@@ -69,16 +76,30 @@ def export_selection(
 def collect_results(payloads: DataFrame, output: str) -> DataFrame:
     """Write every series of the saved responses as a CSV file and return the files' records.
 
-    Names repeat, so the folder of a file also tells where its series came from:
-    ``<output>/results/file=<stamp>-<name>.csv.<payload>.<position>``. What cannot be written goes
-    to ``<output>/quarantine``.
+    Names repeat, so a file's name also tells where its series came from:
+    ``<output>/results/<day>/<stamp>-<name>.<payload>.<position>.csv``. What cannot be written goes
+    to ``<output>/quarantine``. Payloads are parsed once and written without a shuffle; only line
+    numbers are kept aside, to number the records that are read back.
     """
     records = csv_records(require_columns(payloads, SERIES_PAYLOADS, "payloads"))
-    file = F.concat_ws(".", folder_name(F.col("file_name")), "payload_id", "series_no")
-    with cached(records.rows):
-        write_lines(records.accepted.withColumn("file", file), f"{output}/results", "file")
-        replace_table(records.rejected, f"{output}/quarantine")
-    return records.accepted
+    stem = folder_name(F.regexp_replace("file_name", r"\.csv\z", ""))
+    name = F.concat_ws(".", stem, "payload_id", "series_no", F.lit("csv"))
+    file = F.when(F.isnull("reason"), F.concat_ws("/", F.substring(stem, 1, 8), name))
+    written = write_files(records.rows.withColumn("file", file), f"{output}/results")
+    records = replace(records, rows=store_pass(written))
+    replace_table(records.rejected, f"{output}/quarantine")
+
+    numbering = (
+        records.rows.where(F.isnull("reason"))
+        .groupBy("payload_id", "series_no", "file_name")
+        .agg(F.sort_array(F.collect_list("line_no")).alias("line_no"))
+        .withColumn("name", name)
+    )
+    files = read_csv_records(payloads.sparkSession, f"{output}/results").toDF("name", "line")
+    lines = files.join(numbering, "name").select(
+        "payload_id", "series_no", "file_name", F.inline(F.arrays_zip("line_no", "line"))
+    )
+    return lines.select(*records.columns)
 
 
 def _stamped_name(stamp: str, name: str) -> str:

@@ -1,25 +1,33 @@
 """Producing what models train on: label files, labelled samples and the training table."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from floodgauge import schemas
 from floodgauge.analysis.labels import TRAINING_BUCKET_SECONDS, labelled_only, training_set
 from floodgauge.analysis.runs import derive_labels, event_faults, label_lines
+from floodgauge.functions.text import folder_name
 from floodgauge.operators.selection import service_samples
 from floodgauge.schemas import EVENT_ORDER, INBOUND, OUTBOUND, require_columns
-from floodgauge.sinks.tables import replace_table
+from floodgauge.sinks.tables import append_missing, replace_table
 from floodgauge.sinks.text_files import read_lines, write_lines
 
 
 def write_label_logs(task_events: DataFrame, tasks: DataFrame, output: str) -> DataFrame:
     """Write each run's label file in ``<output>/run_id=<run>`` and return all lines in ``output``.
 
-    Only the files of the runs in ``task_events`` are replaced.
+    Only the files of the runs in ``task_events`` are replaced. An id that is no usable folder name
+    is shortened and hashed; the table ``_runs/names`` leads back from each folder to its run.
     """
     require_columns(task_events, schemas.TASK_EVENTS, "task events")
     require_columns(tasks, schemas.TASKS, "tasks")
-    write_lines(label_lines(task_events, tasks), output, "run_id")
-    return read_lines(task_events.sparkSession, output, "run_id")
+    spark, folder = task_events.sparkSession, folder_name(F.col("run_id"))
+    runs = task_events.select("run_id").distinct().withColumn("folder", folder)
+    append_missing(runs, f"{output}/_runs/names", ["run_id"])
+    write_lines(label_lines(task_events, tasks).withColumn("run_id", folder), output, "run_id")
+    lines = read_lines(spark, output, "run_id").withColumnRenamed("run_id", "folder")
+    names = spark.read.schema(runs.schema).parquet(f"{output}/_runs/names")
+    return lines.join(names, "folder").select("run_id", "line_no", "line")
 
 
 def label_experiment(

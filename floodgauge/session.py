@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -53,6 +53,12 @@ def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
                 spark.conf.set(key, value)
 
 
+def with_few_listing_tasks(spark: SparkSession) -> AbstractContextManager:
+    """List many small folders with a task per core; by default Spark starts one per folder."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    return session_settings(spark, {setting: spark.sparkContext.defaultParallelism})
+
+
 def in_parallel(spark: SparkSession, work: Callable, items: Sequence) -> list:
     """``work(item)`` for a few items at once, so that their Spark jobs fill each other's gaps."""
     with ThreadPoolExecutor(len(items)) as pool:

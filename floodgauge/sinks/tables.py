@@ -1,16 +1,22 @@
 """Parquet tables that are replaced whole, replaced by partition, or only ever added to."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from floodgauge import filesystem
+from floodgauge.session import with_few_listing_tasks
 from floodgauge.sources.checked import Checked
 from floodgauge.workspace import cached
 
 ONLY_WRITTEN_PARTITIONS = {"partitionOverwriteMode": "dynamic"}
+# On a local disk Hadoop would put a hidden checksum file beside every written file.
+NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
@@ -32,14 +38,21 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def replace_partitions(rows: DataFrame, path: str, column: str) -> DataFrame:
-    """Replace the partitions that ``rows`` fall into, keep the others, and read all back.
+def read_partitions(
+    spark: SparkSession, path: str, schema: str | StructType, column: str, values: Iterable
+) -> DataFrame:
+    """The rows in some partitions of a table, opened by name so that no other is even listed."""
+    folders = [f"{path}/{column}={value}" for value in values]
+    present = [folder for folder in folders if filesystem.exists(spark, folder)]
+    if not present:
+        return empty_table(spark, schema)
+    with with_few_listing_tasks(spark):
+        return spark.read.schema(schema).parquet(*present)
 
-    Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
-    """
-    writer = rows.hint("rebalance", column).write.options(**ONLY_WRITTEN_PARTITIONS)
-    writer.mode("overwrite").partitionBy(column).parquet(path)
-    return read_if_present(rows.sparkSession, path, rows.schema)
+
+def partition_writer(rows: DataFrame, column: str) -> DataFrameWriter:
+    """A writer that gathers a small partition in one file and spreads a large one over many tasks."""
+    return rows.hint("rebalance", column).write.options(**NO_CHECKSUM_FILES).partitionBy(column)
 
 
 def append_missing(rows: DataFrame, path: str, keys: Sequence[str]) -> None:

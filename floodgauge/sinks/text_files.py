@@ -1,7 +1,12 @@
 """CSV exports and line-ordered text files, and reading them back unchanged."""
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Iterator, Sequence
+from itertools import groupby
 
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,8 +14,8 @@ from pyspark.sql.types import StructType
 from floodgauge import filesystem
 from floodgauge.functions.text import folder_name
 from floodgauge.operators.timeline import Timeline
-from floodgauge.session import session_settings, shuffle_partitions
-from floodgauge.sinks.tables import ONLY_WRITTEN_PARTITIONS, empty_table
+from floodgauge.session import shuffle_partitions, with_few_listing_tasks
+from floodgauge.sinks.tables import NO_CHECKSUM_FILES, ONLY_WRITTEN_PARTITIONS, empty_table
 from floodgauge.workspace import materialize
 
 # RFC 4180 with a header, untrimmed cells and UTC times to the microsecond. A null is an empty
@@ -26,32 +31,78 @@ CSV_FORMAT = {
 }
 # Spark reads an empty text as null unless the null marker is something that no cell holds.
 _CSV_READING = {"multiLine": "true", "nullValue": "\uffff", "mode": "FAILFAST"}
-# On a local disk Hadoop would put a hidden checksum file beside every exported file.
-_NO_CHECKSUM_FILES = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
+# A CSV record ends at a line break outside quotes.
+_CSV_RECORD = r'((?:[^"\n]++|"[^"]*+")*+)\n'
+
+
+def export_csv(rows: DataFrame, path: str) -> None:
+    """Replace the folder ``path`` with ``rows`` as CSV."""
+    rows.write.mode("overwrite").options(**CSV_FORMAT, **NO_CHECKSUM_FILES).csv(path)
 
 
-def export_csv(rows: DataFrame, path: str, split_by: str | None = None) -> None:
-    """Replace the folder ``path`` with ``rows`` as CSV.
+def export_csv_by(rows: DataFrame, path: str, column: str, order: Sequence[str]) -> None:
+    """``export_csv`` of the distinct rows, in ``order`` within a folder ``by_<column>=<value>``.
 
-    With ``split_by``, each value of that column gets a folder ``by_<column>=<value>``. The column
-    stays in the files, and a value with many rows is written by many tasks.
+    One range shuffle sorts the rows, brings copies together, and spreads a value with many rows
+    over many tasks. The column stays in the files.
     """
-    if split_by is None:
-        writer = rows.write
-    else:
-        folder = f"by_{split_by}"
-        split = rows.withColumn(folder, folder_name(F.col(split_by))).hint("rebalance", folder)
-        writer = split.write.option("partitionOverwriteMode", "static").partitionBy(folder)
-    writer.mode("overwrite").options(**CSV_FORMAT, **_NO_CHECKSUM_FILES).csv(path)
+    folder = f"by_{column}"
+    ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), column, *order)
+    split = ranges.distinct().withColumn(folder, folder_name(F.col(column)))
+    writer = split.sortWithinPartitions(folder, *order).write.partitionBy(folder).mode("overwrite")
+    writer.options(**CSV_FORMAT, **NO_CHECKSUM_FILES, partitionOverwriteMode="static").csv(path)
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The rows that ``export_csv`` wrote."""
+    """The rows that ``export_csv`` or ``export_csv_by`` wrote."""
     reader = spark.read.schema(schema).options(**CSV_FORMAT, **_CSV_READING)
-    return _with_few_listing_tasks(spark, lambda: reader.csv(path, recursiveFileLookup=True))
+    with with_few_listing_tasks(spark):
+        return reader.csv(path, recursiveFileLookup=True)
+
+
+def write_files(lines: DataFrame, folder: str) -> DataFrame:
+    """``lines`` without their text, which evaluating the result writes to ``<folder>/<file>``.
+
+    The rows of a ``file`` must follow each other in one partition, and a null ``file`` writes
+    nothing. A file is its ``line`` values, after its ``header`` if there is such a column. Tasks
+    give each finished file its name themselves, so the work per file is spread like any other,
+    and a task that runs again writes the same files.
+    """
+    uri, passed = filesystem.full_uri(lines.sparkSession, folder), lines.drop("line", "header")
+    names, has_header = passed.columns, "header" in lines.columns
+
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
+        for batch in batches:
+            runs = pc.run_end_encode(batch["file"])
+            ends = runs.run_ends.to_pylist()
+            for file, begin, end in zip(runs.values.to_pylist(), [0, *ends], ends):
+                yield file, batch.slice(begin, end - begin)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = FileSystem.from_uri(uri)
+        store.create_dir(root)
+        for file, parts in groupby(stretches(batches), lambda stretch: stretch[0]):
+            if file is None:
+                yield from (part.select(names) for _, part in parts)
+                continue
+            draft = f"{root}/.draft-{uuid.uuid4().hex}"
+            with store.open_output_stream(draft, compression=None) as output:
+                for number, (_, part) in enumerate(parts):
+                    header = [part["header"][0].as_py()] if has_header and not number else []
+                    output.write("\n".join([*header, *part["line"].to_pylist(), ""]).encode())
+                    yield part.select(names)
+            store.create_dir(f"{root}/{file}".rpartition("/")[0])
+            store.move(draft, f"{root}/{file}")
+
+    return lines.mapInArrow(write, passed.schema)
+
+
+def read_csv_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``name`` of each file under ``folder``, with its ``records`` as they were written."""
+    with with_few_listing_tasks(spark):
+        files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    records = F.regexp_extract_all(F.col("content").cast("string"), F.lit(_CSV_RECORD))
+    return files.select(F.col("_metadata.file_name").alias("name"), records.alias("records"))
 
 
 def write_lines(lines: DataFrame, path: str, file_key: str) -> None:
@@ -62,7 +113,7 @@ def write_lines(lines: DataFrame, path: str, file_key: str) -> None:
     """
     spread = lines.repartition(shuffle_partitions(lines.sparkSession), file_key)
     writer = spread.sortWithinPartitions(file_key, "line_no").select(file_key, "line").write
-    writer = writer.options(**ONLY_WRITTEN_PARTITIONS, **_NO_CHECKSUM_FILES, maxRecordsPerFile=0)
+    writer = writer.options(**ONLY_WRITTEN_PARTITIONS, **NO_CHECKSUM_FILES, maxRecordsPerFile=0)
     writer.mode("overwrite").partitionBy(file_key).text(path)
 
 
@@ -73,8 +124,9 @@ def read_lines(spark: SparkSession, path: str, file_key: str) -> DataFrame:
     """
     if not filesystem.holds_data(spark, path):
         return empty_table(spark, f"{file_key} string, line_no int, line string")
-    reader = spark.read.schema(f"value string, {file_key} string")
-    lines = _with_few_listing_tasks(spark, lambda: reader.text(path)).select(
+    with with_few_listing_tasks(spark):
+        files = spark.read.schema(f"value string, {file_key} string").text(path)
+    lines = files.select(
         F.coalesce(file_key, F.lit("")).alias(file_key),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("place"),
@@ -83,10 +135,3 @@ def read_lines(spark: SparkSession, path: str, file_key: str) -> DataFrame:
     in_file_order = Timeline.of(materialize(lines), [file_key], ["block", "place"])
     numbered = in_file_order.running_sum(line_no=F.lit(1))
     return numbered.rows.select(file_key, F.col("line_no").cast("int"), "line")
-
-
-def _with_few_listing_tasks(spark: SparkSession, read: Callable[[], DataFrame]) -> DataFrame:
-    """List many small folders with a task per core; by default Spark starts one per folder."""
-    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    with session_settings(spark, {setting: spark.sparkContext.defaultParallelism}):
-        return read()

@@ -29,6 +29,13 @@ _TEXT_OR_REGEX_MATCH = re.compile(
 )
 
 
+def schema_of_series(name: str) -> str:
+    """The columns with which the feed of a series arrives."""
+    if name not in FEED_OF_SERIES:
+        raise InputError(f"unknown series {name!r}; there are feeds of {sorted(FEED_OF_SERIES)}")
+    return TABLES[FEED_OF_SERIES[name]]
+
+
 def list_series(spark: SparkSession, database: str) -> dict[str, str]:
     """The name and the path of each series in ``database``."""
     names = [name for name in filesystem.list_names(spark, database) if name[0] not in "._"]
@@ -84,7 +91,7 @@ def _open(spark: SparkSession, database: str, name: str) -> DataFrame:
         raise InputError(f"unknown series {name!r}; {database} has {sorted(paths) or 'none'}")
     if name not in FEED_OF_SERIES:
         return spark.read.parquet(paths[name])
-    schema = TABLES[FEED_OF_SERIES[name]]
+    schema = schema_of_series(name)
     if not filesystem.holds_data(spark, paths[name]):
         return spark.createDataFrame([], f"{schema}, {DAY_COLUMN} date")
     return require_columns(spark.read.parquet(paths[name]), schema, name)

@@ -89,7 +89,10 @@ def test_series_of_one_name_get_separate_files_and_reruns_change_nothing(spark,
     saved = responses(spark, json.dumps([first, {"columns": ["only"], "points": []}]), SOUND, "cut")
     for _ in range(2):
         collect_results(saved, str(tmp_path))
-    files = sorted(tmp_path.glob("results/*202503030000-result*/**/part-*"))
+    files = sorted(path for path in (tmp_path / "results").rglob("*") if path.is_file())
+    assert [str(path.relative_to(tmp_path)) for path in files] == [
+        f"results/20250303/202503030000-result.{origin}.csv" for origin in ("1.1", "1.2", "2.1")
+    ]
     assert [list(csv.reader(path.read_text().splitlines(keepends=True))) for path in files] == [
         [["n", "text"], *([str(n), "a,\nb"] for n in range(30, 0, -1))],
         [["only"]],

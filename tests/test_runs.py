@@ -68,6 +68,11 @@ def test_label_files_are_added_run_by_run(spark, tasks, tmp_path):
     assert (labels.count(), faults.count()) == (2 * 8 + 3, 0)
 
 
+def test_a_run_with_a_very_long_id_gets_its_label_file(spark, tasks, tmp_path):
+    written = write_label_logs(events(spark, "é/" * 150, SCRIPT[:2]), tasks, str(tmp_path))
+    assert rows_of(written) == [("é/" * 150, 1, f"{int(START.timestamp())},50,0")]
+
+
 def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tiny_slices, tmp_path):
     lines = spark.range(1, 3001).selectExpr("'r' AS run", "id AS line_no", "string(id) AS line")
     write_lines(lines, str(tmp_path), "run")
