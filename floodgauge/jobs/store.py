@@ -1,58 +1,91 @@
 """Loading the raw metric feeds into a database of named series, one folder per UTC day."""
 
+import datetime
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floodgauge.functions.clock import utc_date
 from floodgauge.functions.votes import holds
-from floodgauge.schemas import EVENT_ORDER, TABLES, require_columns
+from floodgauge.schemas import EVENT_ORDER, require_columns
 from floodgauge.session import in_parallel
-from floodgauge.sinks.tables import replace_partitions
-from floodgauge.sources.series import DAY_COLUMN, FEED_OF_SERIES, NETWORK, STATS
+from floodgauge.sinks.tables import partition_writer, read_partitions
+from floodgauge.sources.series import DAY_COLUMN, NETWORK, STATS, schema_of_series
 
 TAGS_OF_SERIES = {NETWORK: ("hostname", "interface_name"), STATS: ("hostname", "container_name")}
 QUARANTINE = "_quarantine"
 
+Days = Collection[datetime.date]
+
+
+def store_feeds(
+    network: DataFrame, stats: DataFrame, database: str, reload_days: Days = ()
+) -> DataFrame:
+    """Load both feeds, having checked both first, and account for every row by series and day.
 
-def store_feeds(network: DataFrame, stats: DataFrame, database: str) -> DataFrame:
-    """Load both feeds, having checked both first, and account for every row by series and day."""
+    Rows are merged into what is stored, on ``(ts, seq)``, so a late row or a rerun loses nothing.
+    Only ``reload_days`` are replaced: there, a series and its quarantine hold afterwards just what
+    its feed brought, provided that the feed has any row of that day.
+    """
     feeds = {NETWORK: network, STATS: stats}
     for name, feed in feeds.items():
-        require_columns(feed, TABLES[FEED_OF_SERIES[name]], name)
+        require_columns(feed, schema_of_series(name), name)
     network_account, stats_account = in_parallel(
-        network.sparkSession, lambda name: _store(feeds[name], database, name), list(feeds)
+        network.sparkSession,
+        lambda name: _store(feeds[name], database, name, reload_days),
+        list(feeds),
     )
     return network_account.unionByName(stats_account)
 
 
-def _store(feed: DataFrame, database: str, name: str) -> DataFrame:
-    """Replace the days that ``feed`` covers. Rows lacking a tag go to the quarantine instead."""
+def _store(feed: DataFrame, database: str, name: str, reload_days: Days) -> DataFrame:
+    """Load one feed. Rows lacking a tag go to the quarantine instead of the series."""
     missing = [F.when(~holds(F.col(tag) != ""), f"no_{tag}") for tag in TAGS_OF_SERIES[name]]
     received = feed.withColumns({"_reason": F.coalesce(*missing), DAY_COLUMN: utc_date("ts")})
+    days = {day for (day,) in received.select(DAY_COLUMN).distinct().collect()}
+    merged, replaced = days - set(reload_days), days & set(reload_days)
     is_tagged = F.col("_reason").isNull()
     untagged = received.where(~is_tagged).withColumnRenamed("_reason", "quarantine_reason")
-    replace_partitions(untagged.distinct(), f"{database}/{QUARANTINE}/{name}", DAY_COLUMN)
-    tagged = received.where(is_tagged).drop("_reason").distinct()
-    stored = replace_partitions(tagged, f"{database}/{name}", DAY_COLUMN)
+    tagged = received.where(is_tagged).drop("_reason")
+    _load(untagged, f"{database}/{QUARANTINE}/{name}", merged, replaced)
+    _load(tagged, f"{database}/{name}", merged, replaced)
+    stored = read_partitions(feed.sparkSession, f"{database}/{name}", feed.schema, DAY_COLUMN, days)
     return _account(received, stored).select(F.lit(name).alias("series_name"), "*")
 
 
+def _load(rows: DataFrame, path: str, merged: Days, replaced: Days) -> None:
+    day, rows = F.col(DAY_COLUMN), rows.distinct()
+    for date in replaced:
+        folder = f"{path}/{DAY_COLUMN}={date}"
+        rows.where(day == date).drop(DAY_COLUMN).write.mode("overwrite").parquet(folder)
+    keys = rows.select(*EVENT_ORDER)
+    present = read_partitions(rows.sparkSession, path, keys.schema, DAY_COLUMN, merged)
+    new = rows.where(day.isin(*merged)).join(present, keys.columns, "anti")
+    partition_writer(new.select(rows.columns), DAY_COLUMN).mode("append").parquet(path)
+
+
 def _account(received: DataFrame, stored: DataFrame) -> DataFrame:
-    """What came in on each day, beside what a scan of the series now finds."""
-    intake = (
-        received.groupBy(DAY_COLUMN, *EVENT_ORDER, "_reason")
-        .count()
-        .groupBy(DAY_COLUMN)
+    """What came in on each day, and what a scan of the series now finds of it."""
+    arrivals = received.select(*EVENT_ORDER, "hostname", F.isnotnull("_reason").alias("is_refused"))
+    holdings = stored.select(*EVENT_ORDER, "hostname", F.lit(None).alias("is_refused"))
+    per_row = (
+        arrivals.union(holdings)
+        .groupBy(*EVENT_ORDER, "hostname")
         .agg(
-            F.sum("count").alias("received"),
-            F.sum(F.col("count") - 1).alias("repeats"),
-            F.count("_reason").alias("quarantined"),
+            F.count("is_refused").alias("copies"),
+            F.bool_or("is_refused").alias("is_refused"),
+            F.bool_or(F.isnull("is_refused")).alias("is_stored"),
         )
+        .where(F.col("copies") > 0)
     )
-    holdings = stored.groupBy(DAY_COLUMN).agg(
-        F.count("*").alias("stored"),
-        F.count_distinct("hostname").alias("hosts"),
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
+    is_stored = F.col("is_stored")
+    return per_row.groupBy(utc_date("ts").alias(DAY_COLUMN)).agg(
+        F.sum("copies").alias("received"),
+        F.sum(F.col("copies") - 1).alias("repeats"),
+        F.count_if("is_refused").alias("quarantined"),
+        F.count_if(is_stored).alias("stored"),
+        F.count_distinct(F.when(is_stored, F.col("hostname"))).alias("hosts"),
+        F.min(F.when(is_stored, F.col("ts"))).alias("first_ts"),
+        F.max(F.when(is_stored, F.col("ts"))).alias("last_ts"),
     )
-    return intake.join(holdings, DAY_COLUMN, "left").fillna(0, ["stored", "hosts"])

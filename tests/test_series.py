@@ -35,8 +35,9 @@ def test_reloading_one_day_leaves_the_others(spark, tmp_path):
     two_days = [sample(1, 10), sample(DAY, 20)]
     store_feeds(network(spark, two_days), readings(spark, []), str(tmp_path))
     second_day = [sample(DAY, 21), sample(DAY, 21), sample(DAY + 1, 5, host="")]
+    feeds = network(spark, second_day), readings(spark, [])
     for _ in range(2):
-        account = store_feeds(network(spark, second_day), readings(spark, []), str(tmp_path))
+        account = store_feeds(*feeds, str(tmp_path), reload_days=[at(DAY).date()])
     assert rows_of(account) == [("network", at(DAY).date(), 3, 1, 1, 1, 1, at(DAY), at(DAY))]
     assert rows_of(scan_series(spark, str(tmp_path), "network"), schemas.INBOUND) == [(10,), (21,)]
     assert scan_series(spark, str(tmp_path), "stats").isEmpty()
@@ -44,6 +45,20 @@ def test_reloading_one_day_leaves_the_others(spark, tmp_path):
     assert rows_of(quarantine, "quarantine_reason") == [("no_hostname",)]
 
 
+def test_late_rows_are_merged_and_a_reload_replaces_both_tables(spark, tmp_path):
+    def load(rows, *reload_days):
+        account = store_feeds(network(spark, rows), readings(spark, []), str(tmp_path), reload_days)
+        ((received, *parts),) = rows_of(account, "received", "repeats", "quarantined", "stored")
+        assert received == sum(parts) == len(rows)
+        tables = (spark.read.parquet(str(tmp_path / n)) for n in ("network", "_quarantine/network"))
+        return [[seq for (seq,) in rows_of(stored, "seq")] for stored in tables]
+
+    assert load([sample(1, 10), sample(2, 20), sample(3, 0, host=None)]) == [[1, 2], [3]]
+    assert load([sample(4, 40), sample(2, 20), sample(3, 0, host=None)]) == [[1, 2, 4], [3]]
+    assert load([sample(5, 0, host="")], at(0).date()) == [[], [5]]
+    assert load([sample(6, 60), sample(6, 60)], at(0).date()) == [[6], []]
+
+
 def test_nothing_is_stored_unless_both_feeds_have_their_columns(spark, tmp_path):
     stats = readings(spark).withColumn("cpu_usage", F.lit("high")).drop("seq")
     with pytest.raises(InputError, match="seq must be bigint but is missing; cpu_usage must be"):
@@ -109,12 +124,13 @@ def test_a_run_export_replaces_only_its_own_stamp(spark, database, tmp_path):
     export_run(spark, database, str(tmp_path), stamp="202501010000", container_pattern="bench")
     for _ in range(2):
         export_run(spark, database, str(tmp_path))
-    assert sorted(str(path.parent.relative_to(tmp_path)) for path in tmp_path.rglob("*.csv")) == [
+    assert sorted({str(path.parent.relative_to(tmp_path)) for path in tmp_path.rglob("*.csv")}) == [
         f"{stamp}-{name}/by_hostname={host}"
         for stamp in ("202501010000", "202503040000")
         for name, host in (("dns", "ns1"), ("network", "ns1"), ("network", "ns2"))
     ]
-    (written,) = tmp_path.glob("202503040000-dns/*/*.csv")
-    with written.open(newline="", encoding="utf-8") as file:
-        names = [record["container_name"] for record in csv.DictReader(file)]
-    assert sorted(names) == sorted(name for name in CONTAINERS if "dns-s" in name)
+    names = []
+    for written in sorted(tmp_path.glob("202503040000-dns/*/*.csv")):
+        with written.open(newline="", encoding="utf-8") as file:
+            names += [record["container_name"] for record in csv.DictReader(file)]
+    assert names == [name for name in CONTAINERS if "dns-s" in name]
