@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from floodgauge.policy import MAX_WINDOW, CustomVote, Policy
 
-NONE, MITIGATE, SCALE_UP, SCALE_DOWN = "none", "mitigate", "scale_up", "scale_down"
+NONE, MITIGATE, SCALE_UP, SCALE_DOWN = ACTIONS = ("none", "mitigate", "scale_up", "scale_down")
 
 TESTS = ("high", "low", "idle", "ratio")
 COUNT_COLUMNS = tuple(f"{test}_count" for test in TESTS)

@@ -3,11 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from floodgauge.analysis.commands import Targets
-from floodgauge.analysis.controller import scaling_decisions
+from floodgauge.analysis.controller import CPU_POLICY, scaling_decisions
 from floodgauge.models.attacks import train_sample_scorer
+from floodgauge.operators.selection import DNS_CONTAINER_PATTERN, service_samples
+from floodgauge.schemas import HOST
+from floodgauge.sources.series import STATS
 from floodgauge.sources.tables import read_tables
 from floodgauge.streaming import controller, metrics, runs, scoring, service
-from floodgauge.streaming.replay import ARRIVAL, replay
+from floodgauge.streaming.replay import replay
+from floodgauge.streaming.steps import ARRIVAL
 from floodgauge.workspace import materialize, new_folder
 
 
@@ -24,17 +28,38 @@ def stream_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(job, read_tables(spark, data_dir, "network_samples"), by=ARRIVAL)
 
 
+def stream_action_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each action taken on samples in their order of arrival, the window that led to it."""
+    job = controller.EvidenceStream(spark, new_folder(spark, "evidence"))
+    return replay(job, read_tables(spark, data_dir, "network_samples"), by=ARRIVAL)
+
+
+def stream_metric_controller(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live controller's actions on the CPU use of DNS containers, with the counts behind them."""
+    job = controller.MetricController(
+        spark,
+        new_folder(spark, "cpu-controller"),
+        series=STATS,
+        keys=("hostname", "container_name"),
+        patterns={"container_name": DNS_CONTAINER_PATTERN},
+        policy=CPU_POLICY,
+    )
+    actions = replay(job, read_tables(spark, data_dir, "container_stats"))
+    return actions.drop("idle_count", "ratio_count")
+
+
 def stream_action_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commands delivered for a feed of decisions that were made elsewhere."""
     network, tasks = read_tables(spark, data_dir, "network_samples", "tasks")
     job = controller.CommandSink(spark, new_folder(spark, "commands"), Targets.from_catalog(tasks))
-    return replay(job, [materialize(scaling_decisions(network))]).drop("descriptor")
+    decisions = materialize(scaling_decisions(service_samples(network), HOST))
+    return replay(job, [decisions]).drop("descriptor")
 
 
 def stream_detector_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live detector's scores against the stored labels, hour by hour."""
     network, labels = read_tables(spark, data_dir, "network_samples", "label_log")
-    job = controller.DetectorScoreStream(spark, new_folder(spark, "live-scores"), labels)
+    job = scoring.DetectorScoreStream(spark, new_folder(spark, "live-scores"), labels)
     return replay(job, [network])
 
 

@@ -9,7 +9,7 @@ STREAM_ACTION_SINK = control_sql.ACTION_COMMANDS
 STREAM_LATEST_N = series_sql.LATEST_N_PER_KEY
 
 # A timely sample's window lies between the fourth timely sample before it and itself.
-_VOTES_ON_ARRIVAL = f"""(
+_WINDOWS_ON_ARRIVAL = f"""(
     WITH placed AS (
         SELECT *, row_number() OVER (PARTITION BY {SERIES} ORDER BY ts, seq) AS place,
             row_number() OVER (PARTITION BY {SERIES} ORDER BY seq, ts) AS arrival
@@ -21,17 +21,34 @@ _VOTES_ON_ARRIVAL = f"""(
         SELECT {SERIES}, ts, seq, arrival, unnest(generate_series(earliest, place)) AS place
         FROM (
             SELECT *, lag(place, 4, 1) OVER (PARTITION BY {SERIES} ORDER BY place) AS earliest
-            FROM timely)),
-    windows AS (
-        SELECT {SERIES}, s.ts, s.seq, p.* EXCLUDE ({SERIES}, ts, seq)
-        FROM spans s JOIN placed p USING ({SERIES}, place)
-        WHERE p.arrival <= s.arrival
-        QUALIFY row_number() OVER (PARTITION BY s.ts, s.seq ORDER BY place DESC) <= 5)
-    SELECT {SERIES}, ts, seq, {sql.tally()} FROM windows GROUP BY {SERIES}, ts, seq, tolerate)"""
+            FROM timely))
+    SELECT {SERIES}, s.ts, s.seq, p.ts AS sample_ts, p.seq AS sample_seq,
+        p.* EXCLUDE ({SERIES}, ts, seq),
+        row_number() OVER (PARTITION BY s.ts, s.seq ORDER BY place DESC)::INT AS recency
+    FROM spans s JOIN placed p USING ({SERIES}, place)
+    WHERE p.arrival <= s.arrival QUALIFY recency <= 5)"""
+_VOTES_ON_ARRIVAL = f"""(
+    SELECT {SERIES}, ts, seq, {sql.tally()}
+    FROM {_WINDOWS_ON_ARRIVAL} GROUP BY {SERIES}, ts, seq, tolerate)"""
 
 STREAM_DECISIONS = f"""
 SELECT {SERIES}, ts, seq, action, scaled_after FROM {sql.decided(_VOTES_ON_ARRIVAL, SERIES)}"""
 
+STREAM_ACTION_EVIDENCE = f"""
+SELECT {SERIES}, ts, seq, action, scaled_before, high_count, low_count, idle_count, ratio_count,
+    recency, sample_ts, sample_seq, {INBOUND}, {OUTBOUND}
+FROM {sql.decided(_VOTES_ON_ARRIVAL, SERIES)} JOIN {_WINDOWS_ON_ARRIVAL} USING ({SERIES}, ts, seq)
+WHERE action <> 'none'"""
+
+STREAM_METRIC_CONTROLLER = f"""
+WITH counted AS (
+    SELECT ts, seq, cpu_usage AS metric_value, count(*) OVER five AS samples,
+        count(*) FILTER (cpu_usage > 400000) OVER five AS high_count,
+        count(*) FILTER (cpu_usage < 200000) OVER five AS low_count
+    FROM {sql.DNS_READINGS}
+    WINDOW five AS (PARTITION BY hostname, container_name ORDER BY ts, seq ROWS 4 PRECEDING))
+SELECT * FROM ({control_sql.CPU_SCALING_DECISIONS}) JOIN counted USING (ts, seq)"""
+
 STREAM_DETECTOR_SCORE = f"""
 SELECT {sql.bucket(3600)} AS hour_start, {sql.confusion()}
 FROM {sql.labelled(sql.HOST_VOTES)} WHERE run_id IS NOT NULL GROUP BY 1"""

@@ -7,9 +7,8 @@ here; they are left to the retention rules of the storage.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from math import inf
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,20 +26,17 @@ class StepLog:
     path: str
     schema: str | StructType
 
-    def steps(self, before: float = inf) -> list[int]:
-        """The complete steps below ``before``. Only the last folder can be unfinished."""
+    def steps(self) -> list[int]:
+        """The complete steps. Only the last folder can be unfinished."""
         names = filesystem.list_names(self.spark, self.path)
         steps = sorted(int(n.partition("=")[2]) for n in names if n.startswith(f"{STEP}="))
         if steps and not self._is_complete(steps[-1]):
             steps.pop()
-        return [step for step in steps if step < before]
+        return steps
 
     def write(self, rows: DataFrame, step: int) -> None:
         """Write a step. One that is complete stays as it is, since readers may have seen it."""
-        if self._is_complete(step):
-            # A stateful stream saves its state only if the batch is evaluated.
-            rows.write.format("noop").mode("append").save()
-        else:
+        if not self._is_complete(step):
             rows.write.mode("overwrite").parquet(self._folder(step))
 
     def read(self, steps: Sequence[int] | None = None) -> DataFrame:
@@ -64,59 +60,3 @@ class StepLog:
 
     def _is_complete(self, step: int) -> bool:
         return filesystem.exists(self.spark, f"{self._folder(step)}/_SUCCESS")
-
-
-class UpsertTable:
-    """A table whose rows are replaced by key, at a cost that follows the changes, not the table.
-
-    An upsert writes only its rows, and reading takes each key's newest. Every ``snapshot_every``
-    steps the whole table is saved, so a reader never merges more steps than that.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        keys: Sequence[str],
-        snapshot_every: int = 30,
-    ) -> None:
-        self.keys = list(keys)
-        self.snapshot_every = snapshot_every
-        self.changes = StepLog(spark, f"{path}/changes", schema)
-        self.snapshots = StepLog(spark, f"{path}/snapshots", schema)
-
-    def upsert(self, rows: DataFrame, step: int) -> None:
-        """Insert or replace ``rows``, which must have each key once."""
-        self.changes.write(rows, step)
-        if (step + 1) % self.snapshot_every == 0:
-            self.snapshots.write(self.read(before=step + 1), step)
-
-    def read(self, before: float = inf) -> DataFrame:
-        """The table as it is, or as it was ``before`` a step."""
-        snapshot = self.snapshots.steps(before)[-1:]
-        since = [step for step in self.changes.steps(before) if step > max(snapshot, default=-1)]
-        age = F.row_number().over(Window.partitionBy(self.keys).orderBy(F.desc(STEP)))
-        changed = self.changes.read(since).withColumn("_age", age).where(F.col("_age") == 1)
-        untouched = self.snapshots.read(snapshot).join(changed, self.keys, "anti")
-        return changed.drop("_age").unionByName(untouched).drop(STEP)
-
-    def accumulate(
-        self,
-        additions: DataFrame,
-        step: int,
-        aggregates: Sequence[Column],
-        among: Column | None = None,
-    ) -> None:
-        """Upsert, per key of ``additions``, ``aggregates`` over them and the key's earlier row.
-
-        ``among`` may narrow down where in the table those rows are.
-        """
-        earlier = self.read(before=step).where(F.lit(True) if among is None else among)
-        merged = (
-            additions.withColumn("_is_added", F.lit(True))
-            .unionByName(earlier, allowMissingColumns=True)
-            .groupBy(self.keys)
-            .agg(F.bool_or("_is_added").alias("_is_changed"), *aggregates)
-        )
-        self.upsert(merged.where("_is_changed").drop("_is_changed"), step)

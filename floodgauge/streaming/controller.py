@@ -1,206 +1,224 @@
-"""The live controller: a decision per arriving sample, and the commands and scores it leads to."""
+"""The live controller's jobs: its decisions, the evidence for them, and the commands they give."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import NumericType, StringType, StructType
 
 from floodgauge.analysis.commands import Targets, action_commands
-from floodgauge.analysis.controller import outcome
-from floodgauge.analysis.labels import labelled_only
-from floodgauge.analysis.voting import sample_struct, with_votes
-from floodgauge.functions.clock import HOUR, floor_time
-from floodgauge.functions.scores import OUTCOMES, confusion_counts
-from floodgauge.functions.votes import Votes, ballot, counts_in, holds
-from floodgauge.operators.latch import Switch, latch
-from floodgauge.operators.ranking import running_top
-from floodgauge.operators.selection import latest_n_in_place, service_samples, tagged_samples
-from floodgauge.operators.timeline import Timeline
+from floodgauge.functions.votes import ACTIONS, COUNT_COLUMNS, NONE, holds
+from floodgauge.operators.selection import (
+    SERVICE_INTERFACE,
+    filter_tag_regex,
+    filter_tags,
+    service_samples,
+    tagged_samples,
+    with_values,
+)
 from floodgauge.policy import DEFAULT_POLICY, Policy
-from floodgauge.schemas import EVENT_ORDER, HOST, NETWORK_SAMPLES, SERIES
-from floodgauge.sinks.tables import read_if_present
-from floodgauge.sinks.versioned import STEP, StepLog, UpsertTable
-from floodgauge.streaming.job import CarriedState, StreamJob
-from floodgauge.workspace import cached
-
-DECISIONS = """
-    hostname string, interface_name string, ts timestamp, seq bigint, action string,
-    scaled_after boolean"""
-COMMANDS = """
-    hostname string, ts timestamp, seq bigint, action string, method string, task string,
-    dockerimage string, mem string, nodename string, descriptor string"""
-HOURLY_SCORES = "hour_start timestamp, tp bigint, fp bigint, fn bigint, tn bigint"
-
-
-@dataclass(frozen=True)
-class LiveController:
-    """Decides batch by batch, remembering only each series' window and whether it is scaled.
-
-    A batch's samples are taken in order of time, or ``by_arrival``. The window is the newest
-    samples taken so far. One that is not newer than all before it is late: it may enter the window,
-    but gets no decision and revises none. State never expires, as that would forget a replica.
-    """
-
-    state: CarriedState
-    keys: Sequence[str]
-    policy: Policy = DEFAULT_POLICY
-    by_arrival: bool = False
-
-    @contextmanager
-    def advance(self, samples: DataFrame, batch_id: int) -> Iterator[DataFrame]:
-        """Give the decisions of one batch to the ``with`` block, then save the state after it."""
-        schema = samples.withColumns({"recency": F.lit(1), "scaled_after": F.lit(False)}).schema
-        with cached(self._decide(samples, self.state.before(batch_id, schema))) as decided:
-            yield decided.where("decides")
-            windows = latest_n_in_place(decided, self.keys, self.policy.window)
-            self.state.save(windows.select(schema.names), batch_id)
-
-    def _decide(self, samples: DataFrame, remembered: DataFrame) -> DataFrame:
-        """Each distinct sample, new or remembered, with its outcome and whether it ``decides``."""
-        position = F.struct(*EVENT_ORDER)
-        last_decisions = remembered.where(F.col("recency") == 1).select(
-            *self.keys, position.alias("decided_until"), F.col("scaled_after").alias("was_scaled")
-        )
-        decides = F.col("is_newest") & ~holds(position <= F.col("decided_until"))
-        voted = self._vote(samples, remembered.select(samples.columns)).attach(last_decisions)
-        votes = Votes.from_columns()
-        replica = Switch(
-            on=decides & votes.starts_replica,
-            off=decides & votes.stops_replica,
-            may_toggle=self.policy.may_flap,
-            initially=holds(F.col("was_scaled")),
-        )
-        latched = latch(voted, {"scaled_before": replica})
-        outcomes = {"decides": decides, **outcome(votes)}
-        return latched.rows.withColumns(outcomes).select(*samples.columns, "vote_ddos", *outcomes)
-
-    def _vote(self, samples: DataFrame, remembered: DataFrame) -> Timeline:
-        """The votes after taking each sample, and whether it then ``is_newest``."""
-        if not self.by_arrival:
-            timeline = Timeline.of(samples.union(remembered), self.keys)
-            return with_votes(timeline, self.policy).with_columns(is_newest=F.lit(True))
-        # Remembered samples get no arrival number, which puts them first.
-        numbered = samples.withColumn("arrival", F.col("seq"))
-        rows = numbered.unionByName(remembered, allowMissingColumns=True)
-        arrivals = Timeline.of(rows, self.keys, ["arrival", *EVENT_ORDER]).distinct()
-        sample = sample_struct(samples, self.keys).withField("ballot", ballot(self.policy))
-        top = F.col("top")
-        tally = F.aggregate(top["ballot"], F.lit(0).cast("bigint"), lambda total, one: total + one)
-        votes = Votes.from_counts(self.policy, counts_in(F.col("tally")), F.reverse(top))
-        return (
-            running_top(arrivals, sample, self.policy.window)
-            .with_columns(tally=tally, is_newest=top[0] == sample)
-            .with_columns(**votes.as_columns())
-        )
+from floodgauge.schemas import (
+    EVENT_ORDER,
+    HOST,
+    INBOUND,
+    NETWORK_SAMPLES,
+    OUTBOUND,
+    SERIES,
+    InputError,
+    column_names,
+    require_columns,
+)
+from floodgauge.sinks.partitioned import PartitionedTable, by_hour
+from floodgauge.sinks.versioned import STEP, StepLog
+from floodgauge.sources.lab_files import decoded_path
+from floodgauge.sources.series import NETWORK, schema_of_series
+from floodgauge.streaming.job import SteppedJob
+from floodgauge.streaming.live_controller import LiveController
+from floodgauge.streaming.steps import ARRIVAL
+
+_COUNTS = ", ".join(f"{name} bigint" for name in COUNT_COLUMNS)
+_SERIES_ACTION = "hostname string, interface_name string, ts timestamp, seq bigint, action string"
+
+HOST_ACTIONS = "hostname string, ts timestamp, seq bigint, action string"
+DECISIONS = f"{_SERIES_ACTION}, scaled_after boolean"
+EVIDENCE = f"""
+    {_SERIES_ACTION}, scaled_before boolean, {_COUNTS}, recency int, sample_ts timestamp,
+    sample_seq bigint, {INBOUND} bigint, {OUTBOUND} bigint"""
+COMMANDS = f"""
+    {HOST_ACTIONS}, method string, task string, dockerimage string, mem string, nodename string,
+    descriptor string"""
 
 
 @dataclass
-class DecisionStream(StreamJob):
+class DecisionStream(SteppedJob):
     """Appends a decision for every sample of every series, taking samples in arrival order."""
 
     policy: Policy = DEFAULT_POLICY
 
     feed_schemas = (NETWORK_SAMPLES,)
+    order = ARRIVAL
 
     @property
     def table(self) -> StepLog:
         return StepLog(self.spark, f"{self.output}/decisions", DECISIONS)
 
-    def writer(self, network: DataFrame) -> DataStreamWriter:
-        state = CarriedState(self.spark, f"{self.output}/state")
-        controller = LiveController(state, SERIES, self.policy, by_arrival=True)
+    def select(self, network: DataFrame) -> DataFrame:
+        return tagged_samples(network)
 
-        def append(samples: DataFrame, batch_id: int) -> None:
-            with controller.advance(samples, batch_id) as decisions:
-                rows = decisions.select(*SERIES, *EVENT_ORDER, "action", "scaled_after")
-                self.table.write(rows, batch_id)
-
-        return tagged_samples(network).writeStream.foreachBatch(append)
+    def take(self, samples: DataFrame, step: int) -> None:
+        with LiveController(self, SERIES, self.policy).advance(samples, step) as decisions:
+            self.table.write(decisions.select(column_names(DECISIONS)), step)
 
     def result(self) -> DataFrame:
         return self.table.read().drop(STEP)
 
 
 @dataclass
-class Autoscaler(StreamJob):
-    """Watches each host's service interface and appends scheduler commands, each exactly once.
+class EvidenceStream(DecisionStream):
+    """Appends, for every action, the very samples that the controller saw and how they voted.
 
-    It calls no scheduler: an orchestrator consumes the table in ``<output>/commands``.
+    With ``show_rows``, that many rows of each step's evidence are printed as well.
     """
 
-    targets: Targets
-    policy: Policy = DEFAULT_POLICY
-
-    feed_schemas = (NETWORK_SAMPLES,)
+    show_rows: int = 0
 
     @property
     def table(self) -> StepLog:
-        return StepLog(self.spark, f"{self.output}/commands", COMMANDS)
+        return StepLog(self.spark, f"{self.output}/evidence", EVIDENCE)
+
+    def take(self, samples: DataFrame, step: int) -> None:
+        seen = F.col("seen")
+        of_sample = {
+            "recency": F.col("place") + 1,
+            **{f"sample_{name}": seen[name] for name in EVENT_ORDER},
+            **{name: seen[name] for name in (INBOUND, OUTBOUND)},
+        }
+        with LiveController(self, SERIES, self.policy).advance(samples, step) as decisions:
+            windows = decisions.select(
+                "*", "grounds.*", F.posexplode("grounds.window").alias("place", "seen")
+            )
+            self.table.write(windows.withColumns(of_sample).select(column_names(EVIDENCE)), step)
+        if self.show_rows:
+            stored = self.table.read([step]).drop(STEP)
+            stored.orderBy(*EVENT_ORDER, "recency").show(self.show_rows, truncate=False)
 
-    def writer(self, network: DataFrame) -> DataStreamWriter:
-        state = CarriedState(self.spark, f"{self.output}/state")
-        controller = LiveController(state, HOST, self.policy)
 
-        def append(samples: DataFrame, batch_id: int) -> None:
-            with controller.advance(samples, batch_id) as decisions:
-                self.table.write(action_commands(decisions, self.targets), batch_id)
+@dataclass
+class MetricController(SteppedJob):
+    """Runs the controller on any metric of a named series, and appends each action with its counts.
 
-        return service_samples(network).writeStream.foreachBatch(append)
+    ``keys`` are the tags that tell one scaled thing from another. Only rows whose tags equal
+    ``tags`` and match the regular expressions in ``patterns`` count. The metric, the window and the
+    thresholds are those of ``policy``.
+    """
+
+    series: str = NETWORK
+    keys: Sequence[str] = SERIES
+    tags: Mapping[str, str] = field(default_factory=dict)
+    patterns: Mapping[str, str] = field(default_factory=dict)
+    policy: Policy = DEFAULT_POLICY
+
+    def __post_init__(self) -> None:
+        if not self.keys:
+            raise InputError("at least one key tag is needed")
+        fields = StructType.fromDDL(schema_of_series(self.series))
+        for role, kind, names in (
+            ("tag", StringType, [*self.keys, *self.tags, *self.patterns]),
+            ("metric", NumericType, self._metrics),
+        ):
+            known = [f.name for f in fields if isinstance(f.dataType, kind) and f.name != "seq"]
+            if unknown := [name for name in names if name not in known]:
+                raise InputError(f"unknown {role} {unknown[0]!r}; {self.series} has {known}")
+
+    @property
+    def feed_schemas(self) -> tuple[str]:
+        return (schema_of_series(self.series),)
+
+    @property
+    def table(self) -> StepLog:
+        keys = "".join(f"{key} string, " for key in self.keys)
+        action = "ts timestamp, seq bigint, action string, metric_value bigint, samples bigint"
+        return StepLog(self.spark, f"{self.output}/actions", f"{keys}{action}, {_COUNTS}")
+
+    def select(self, feed: DataFrame) -> DataFrame:
+        for tag, pattern in self.patterns.items():
+            feed = filter_tag_regex(feed, tag, pattern)
+        return with_values(filter_tags(feed, **self.tags), *self.keys)
+
+    def take(self, samples: DataFrame, step: int) -> None:
+        with LiveController(self, self.keys, self.policy).advance(samples, step) as decisions:
+            actions = decisions.where(F.col("action") != NONE).select(
+                "*", "grounds.*", F.col(self.policy.metric).alias("metric_value")
+            )
+            self.table.write(actions.select(column_names(self.table.schema)), step)
 
     def result(self) -> DataFrame:
         return self.table.read().drop(STEP)
 
+    @property
+    def _metrics(self) -> list[str]:
+        has_ratio = self.policy.ratio_inout is not None
+        return [self.policy.metric, *([self.policy.ratio_to] if has_ratio else [])]
+
 
 @dataclass
-class CommandSink(StreamJob):
-    """Turns a feed of service-interface decisions, from any detector, into scheduler commands."""
+class Autoscaler(SteppedJob):
+    """Watches one interface of each host and appends scheduler commands, each exactly once.
+
+    It calls no scheduler: an orchestrator consumes the table in ``<output>/commands``.
+    """
 
     targets: Targets
+    policy: Policy = DEFAULT_POLICY
+    interface: str = SERVICE_INTERFACE
 
-    feed_schemas = (DECISIONS,)
+    feed_schemas = (NETWORK_SAMPLES,)
 
-    def writer(self, decisions: DataFrame) -> DataStreamWriter:
-        commands = action_commands(service_samples(decisions), self.targets)
-        return commands.writeStream.format("parquet").option("path", f"{self.output}/commands")
+    @property
+    def table(self) -> StepLog:
+        return StepLog(self.spark, f"{self.output}/commands", COMMANDS)
 
-    def result(self) -> DataFrame:
-        return read_if_present(self.spark, f"{self.output}/commands", COMMANDS)
+    def select(self, network: DataFrame) -> DataFrame:
+        return service_samples(network, self.interface)
 
+    def take(self, samples: DataFrame, step: int) -> None:
+        with LiveController(self, HOST, self.policy).advance(samples, step) as decisions:
+            self.table.write(action_commands(decisions, self.targets), step)
 
-@dataclass
-class DetectorScoreStream(StreamJob):
-    """Keeps the live detector's hits, false alarms and misses per hour, against stored labels."""
+    def result(self) -> DataFrame:
+        return self.table.read().drop(STEP)
 
-    labels: DataFrame
-    policy: Policy = DEFAULT_POLICY
 
-    feed_schemas = (NETWORK_SAMPLES,)
+@dataclass
+class CommandSink(SteppedJob):
+    """Turns any detector's decisions into scheduler commands, one per host, time and ``seq``.
 
-    @property
-    def table(self) -> UpsertTable:
-        return UpsertTable(self.spark, f"{self.output}/scores", HOURLY_SCORES, ["hour_start"])
+    A file that lacks one of the four columns stops the job. A single row with a null or an unknown
+    action goes to ``<output>/quarantine`` instead.
+    """
 
-    def writer(self, network: DataFrame) -> DataStreamWriter:
-        state = CarriedState(self.spark, f"{self.output}/state")
-        controller = LiveController(state, HOST, self.policy)
+    targets: Targets
 
-        def upsert(samples: DataFrame, batch_id: int) -> None:
-            with controller.advance(samples, batch_id) as decisions:
-                self._add_scores(decisions, batch_id)
+    feed_schemas = (HOST_ACTIONS,)
 
-        return service_samples(network).writeStream.foreachBatch(upsert)
+    @property
+    def table(self) -> PartitionedTable:
+        keys = [*HOST, *EVENT_ORDER]
+        return PartitionedTable(self.spark, f"{self.output}/commands", COMMANDS, keys, by_hour("ts"))
+
+    def select(self, decisions: DataFrame) -> DataFrame:
+        return decisions.withColumn("file", decoded_path(F.col("_metadata.file_path")))
+
+    def take(self, decisions: DataFrame, step: int) -> None:
+        is_usable = holds(F.col("action").isin(*ACTIONS))
+        for name in self.table.keys:
+            is_usable &= F.col(name).isNotNull()
+        if not (unusable := decisions.where(~is_usable)).isEmpty():
+            for (file,) in unusable.select("file").distinct().toLocalIterator():
+                require_columns(self.spark.read.parquet(file), HOST_ACTIONS, file)
+            StepLog(self.spark, f"{self.output}/quarantine", unusable.schema).write(unusable, step)
+        self.table.append_missing(action_commands(decisions.where(is_usable), self.targets))
 
     def result(self) -> DataFrame:
         return self.table.read()
-
-    def _add_scores(self, decisions: DataFrame, batch_id: int) -> None:
-        alarms = decisions.select("hostname", *EVENT_ORDER, "vote_ddos")
-        added = (
-            labelled_only(alarms, self.labels)
-            .groupBy(floor_time("ts", HOUR).alias("hour_start"))
-            .agg(*confusion_counts(F.col("vote_ddos"), F.col("ddos") == 1))
-        )
-        self.table.accumulate(added, batch_id, [F.sum(name).alias(name) for name in OUTCOMES])

@@ -1,15 +1,17 @@
 """What all streaming jobs share: feeds, triggers, a checkpoint and a durable result."""
 
+import warnings
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from floodgauge.sinks.tables import empty_table
+from floodgauge.sinks.versioned import STEP, StepLog
+from floodgauge.streaming.steps import ARRIVAL, EVENT_TIME, Stepper
 
 DEFAULT_INTERVAL = 5
 
@@ -40,18 +42,14 @@ class StreamJob(ABC):
     ) -> StreamingQuery:
         """Process new files every ``interval`` seconds; with ``None``, only those now present.
 
-        ``max_batch_bytes`` divides a backlog into several batches, oldest files first.
+        ``max_batch_bytes`` asks for a backlog to be worked off in portions of about that size. It
+        never changes the result.
         """
-        limit = {"maxBytesPerTrigger": max_batch_bytes} if max_batch_bytes else {}
-        streams = [
-            self.spark.readStream.schema(schema).options(**limit).parquet(feed)
-            for feed, schema in zip(feeds, self.feed_schemas, strict=True)
-        ]
         if interval is None:
             trigger = {"availableNow": True}
         else:
             trigger = {"processingTime": f"{round(interval * 1000)} milliseconds"}
-        writer = self.writer(*streams).option("checkpointLocation", self.checkpoint)
+        writer = self.connect(feeds, max_batch_bytes).option("checkpointLocation", self.checkpoint)
         return writer.trigger(**trigger).start()
 
     def catch_up(self, *feeds: str, max_batch_bytes: int | None = None) -> None:
@@ -62,42 +60,105 @@ class StreamJob(ABC):
     def save_pending(self) -> None:
         """Write out the rows that the stream is still holding back, if it is of that kind."""
 
+    def open_feeds(self, feeds: tuple[str, ...], **options: int) -> list[DataFrame]:
+        """The folders as streams with their declared schemas."""
+        return [
+            self.spark.readStream.schema(schema).options(**options).parquet(feed)
+            for feed, schema in zip(feeds, self.feed_schemas, strict=True)
+        ]
+
     @abstractmethod
-    def writer(self, *streams: DataFrame) -> DataStreamWriter:
-        """The job's work on its feeds, up to the sink."""
+    def connect(self, feeds: tuple[str, ...], max_batch_bytes: int | None) -> DataStreamWriter:
+        """The job's work from its feeds up to the sink."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's table as of the last finished batch."""
 
 
+class WatermarkedJob(StreamJob):
+    """A job on Spark's own stateful operators, which always takes a delivery whole.
+
+    A part of the files would move the watermark past rows that still wait in the others.
+    """
+
+    def connect(self, feeds: tuple[str, ...], max_batch_bytes: int | None) -> DataStreamWriter:
+        if max_batch_bytes:
+            warnings.warn(f"{type(self).__name__} takes each delivery whole", stacklevel=3)
+        return self.writer(*self.open_feeds(feeds))
+
+    @abstractmethod
+    def writer(self, *streams: DataFrame) -> DataStreamWriter:
+        """The job's work on its streams, up to the sink."""
+
+
+class SteppedJob(StreamJob):
+    """A job that works on its one feed with batch operators, in numbered steps.
+
+    A step is a delivery or, under a size limit, a range of the delivery's ``order`` column.
+    """
+
+    order: ClassVar[str] = EVENT_TIME
+
+    @property
+    def takes_arrival_order(self) -> bool:
+        """Whether rows count in the order in which they first arrived, rather than by time."""
+        return self.order == ARRIVAL
+
+    @property
+    def state(self) -> "CarriedState":
+        """What each step hands to the next."""
+        return CarriedState(self.spark, f"{self.output}/state")
+
+    def connect(self, feeds: tuple[str, ...], max_batch_bytes: int | None) -> DataStreamWriter:
+        notes = f"{self.checkpoint}/steps"
+        stepper = Stepper(self.spark, notes, self.order, self.take, max_batch_bytes)
+        return self.select(*self.open_feeds(feeds)).writeStream.foreachBatch(stepper)
+
+    def report_late(self, rows: DataFrame, step: int) -> None:
+        """List in ``<output>/late`` any rows that came too late to be acted on."""
+        if not rows.isEmpty():
+            self._late_log.write(rows, step)
+
+    def late_rows(self) -> DataFrame:
+        """The rows that were refused as late. Repeats of long forgotten rows are among them."""
+        return self._late_log.read().drop(STEP)
+
+    @abstractmethod
+    def select(self, feed: DataFrame) -> DataFrame:
+        """The rows and columns of the feed that the job needs."""
+
+    @abstractmethod
+    def take(self, rows: DataFrame, step: int) -> None:
+        """Do one step. After a failure it is done again, which must double nothing."""
+
+    @property
+    def _late_log(self) -> StepLog:
+        schema = self.select(empty_table(self.spark, *self.feed_schemas)).schema
+        return StepLog(self.spark, f"{self.output}/late", schema)
+
+
 @dataclass(frozen=True)
 class CarriedState:
-    """A small table that each batch hands to the next.
+    """A small table that each step hands to the next.
 
     Spark's keyed state gives all of a key's rows in a batch to one task. Keeping the state as rows
     lets a batch be processed with the timeline operators instead, which split a busy key. Two
-    folders take turns, so a batch that is run again after a failure finds its input unchanged.
+    folders take turns, so a step that is run again after a failure finds its input unchanged.
     """
 
     spark: SparkSession
     path: str
 
-    def before(self, batch_id: int, schema: str | StructType) -> DataFrame:
-        """What the previous batch saved."""
-        if batch_id == 0:
+    def before(self, step: int, schema: str | StructType) -> DataFrame:
+        """What the previous step saved."""
+        if step == 0:
             return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(self._folder(batch_id - 1))
-
-    def save(self, rows: DataFrame, batch_id: int) -> None:
-        """Keep ``rows`` for the next batch. Every batch must do so."""
-        rows.write.mode("overwrite").parquet(self._folder(batch_id))
-
-    def _folder(self, batch_id: int) -> str:
-        return f"{self.path}/{'odd' if batch_id % 2 else 'even'}"
+        return self.spark.read.schema(schema).parquet(self._folder(step - 1))
 
+    def save(self, rows: DataFrame, step: int) -> None:
+        """Keep ``rows`` for the next step. Every step must do so."""
+        rows.write.mode("overwrite").parquet(self._folder(step))
 
-def within_span_of(batch: DataFrame, column: str) -> Column:
-    """A filter for the times that a batch covers, as literals that let a scan skip other data."""
-    span = batch.agg(F.unix_micros(F.min(column)), F.unix_micros(F.max(column))).first()
-    return F.col(column).between(*(F.timestamp_micros(F.lit(edge or 0)) for edge in span))
+    def _folder(self, step: int) -> str:
+        return f"{self.path}/{'odd' if step % 2 else 'even'}"

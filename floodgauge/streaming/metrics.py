@@ -12,6 +12,7 @@ from floodgauge.operators.selection import (
     SERVICE_INTERFACE,
     dns_readings,
     filter_tags,
+    latest_n_in_place,
     latest_n_per_key,
     select_metrics,
     service_samples,
@@ -26,11 +27,14 @@ from floodgauge.schemas import (
     NETWORK_SAMPLES,
     OUTBOUND,
     SERIES,
+    column_names,
 )
+from floodgauge.sinks.partitioned import KEY_BUCKETS, PartitionedTable, by_hour, by_key
 from floodgauge.sinks.tables import empty_table, read_if_present, replace_table
-from floodgauge.sinks.versioned import UpsertTable
-from floodgauge.streaming.job import StreamJob
+from floodgauge.sources.series import NETWORK, schema_of_series
+from floodgauge.streaming.job import SteppedJob, StreamJob, WatermarkedJob
 from floodgauge.streaming.pending import pending_state
+from floodgauge.streaming.watermark import CLOCK, once_each, real_time
 
 LATEST_SAMPLES = f"""
     hostname string, interface_name string, recency int, ts timestamp, seq bigint,
@@ -43,54 +47,63 @@ PAIRS = f"""
 
 @dataclass
 class MetricStream(StreamJob):
-    """Appends the samples of known hosts that have the given ``tags``, reduced to ``fields``."""
+    """Appends the rows of a ``series`` that have a host and the given ``tags``, cut to ``fields``."""
 
     tags: Mapping[str, str] = field(default_factory=lambda: {"interface_name": SERVICE_INTERFACE})
     fields: Sequence[str] = (INBOUND, OUTBOUND)
+    series: str = NETWORK
 
-    feed_schemas = (NETWORK_SAMPLES,)
+    @property
+    def feed_schemas(self) -> tuple[str]:
+        return (schema_of_series(self.series),)
 
-    def writer(self, network: DataFrame) -> DataStreamWriter:
-        sink = self._select(network).writeStream.format("parquet")
+    def connect(self, feeds: tuple[str, ...], max_batch_bytes: int | None) -> DataStreamWriter:
+        """No row depends on another here, so a backlog can be divided by file."""
+        limit = {"maxBytesPerTrigger": max_batch_bytes} if max_batch_bytes else {}
+        sink = self._select(*self.open_feeds(feeds, **limit)).writeStream.format("parquet")
         return sink.option("path", f"{self.output}/samples")
 
     def result(self) -> DataFrame:
-        schema = self._select(empty_table(self.spark, NETWORK_SAMPLES)).schema
+        schema = self._select(empty_table(self.spark, *self.feed_schemas)).schema
         return read_if_present(self.spark, f"{self.output}/samples", schema)
 
-    def _select(self, network: DataFrame) -> DataFrame:
-        chosen = with_values(filter_tags(network, **self.tags), "hostname")
+    def _select(self, feed: DataFrame) -> DataFrame:
+        chosen = with_values(filter_tags(feed, **self.tags), "hostname")
         return select_metrics(chosen, ["hostname", *EVENT_ORDER, *self.fields])
 
 
 @dataclass
-class LatestSamplesStream(StreamJob):
-    """Keeps the newest ``count`` samples of each series, in whatever order they are delivered."""
+class LatestSamplesStream(SteppedJob):
+    """Keeps the newest ``count`` samples of each series, in whatever order they are delivered.
+
+    A step rewrites those of the table's ``buckets`` that hold one of its series.
+    """
 
     count: int = DEFAULT_POLICY.window
+    buckets: int = KEY_BUCKETS
 
     feed_schemas = (NETWORK_SAMPLES,)
 
     @property
-    def table(self) -> UpsertTable:
-        path = f"{self.output}/latest"
-        return UpsertTable(self.spark, path, LATEST_SAMPLES, [*SERIES, "recency"])
+    def table(self) -> PartitionedTable:
+        path, keys = f"{self.output}/latest", [*SERIES, "recency"]
+        return PartitionedTable(self.spark, path, LATEST_SAMPLES, keys, by_key(SERIES, self.buckets))
 
-    def writer(self, network: DataFrame) -> DataStreamWriter:
-        return tagged_samples(network).writeStream.foreachBatch(self._upsert)
+    def select(self, network: DataFrame) -> DataFrame:
+        return tagged_samples(network)
+
+    def take(self, samples: DataFrame, step: int) -> None:
+        def merge(held: DataFrame, offered: DataFrame) -> DataFrame:
+            return latest_n_in_place(held.unionByName(offered), SERIES, self.count)
+
+        self.table.update(latest_n_per_key(samples, SERIES, self.count), step, merge)
 
     def result(self) -> DataFrame:
         return self.table.read()
 
-    def _upsert(self, samples: DataFrame, batch_id: int) -> None:
-        touched = samples.select(*SERIES).distinct()
-        held = self.table.read(before=batch_id).join(touched, list(SERIES), "semi")
-        newest = latest_n_per_key(samples.unionByName(held.drop("recency")), SERIES, self.count)
-        self.table.upsert(newest, batch_id)
-
 
 @dataclass
-class TrafficRollupStream(StreamJob):
+class TrafficRollupStream(WatermarkedJob):
     """Keeps each host's service traffic per minute.
 
     A minute is updated as its samples arrive and forgotten once it is older than ``lateness``;
@@ -102,22 +115,20 @@ class TrafficRollupStream(StreamJob):
     feed_schemas = (NETWORK_SAMPLES,)
 
     @property
-    def table(self) -> UpsertTable:
-        path = f"{self.output}/minutes"
-        return UpsertTable(self.spark, path, MINUTES, ["hostname", "minute_start"])
+    def table(self) -> PartitionedTable:
+        path, keys = f"{self.output}/minutes", ["hostname", "minute_start"]
+        return PartitionedTable(self.spark, path, MINUTES, keys, by_hour("minute_start"))
 
     def writer(self, network: DataFrame) -> DataStreamWriter:
         minutes = (
-            service_samples(network)
-            .withWatermark("ts", self.lateness)
-            .dropDuplicates(list(EVENT_ORDER))
-            .groupBy("hostname", F.window("ts", "1 minute"))
+            once_each(service_samples(network), self.lateness)
+            .groupBy("hostname", F.window(CLOCK, "1 minute"))
             .agg(
                 F.count("*").alias("samples"),
                 F.max(INBOUND).alias("max_in"),
                 F.avg(INBOUND).alias("mean_in"),
             )
-            .withColumn("minute_start", F.col("window.start"))
+            .withColumn("minute_start", real_time("window.start"))
             .drop("window")
         )
         return minutes.writeStream.outputMode("update").foreachBatch(self.table.upsert)
@@ -127,7 +138,7 @@ class TrafficRollupStream(StreamJob):
 
 
 @dataclass
-class MetricPairStream(StreamJob):
+class MetricPairStream(WatermarkedJob):
     """Pairs each DNS-container reading with its host's service samples of the last ``seconds``.
 
     The feeds are container stats and network samples, in that order. They are joined on host and
@@ -141,7 +152,8 @@ class MetricPairStream(StreamJob):
     feed_schemas = (CONTAINER_STATS, NETWORK_SAMPLES)
 
     def writer(self, stats: DataFrame, network: DataFrame) -> DataStreamWriter:
-        readings = self._once_each(dns_readings(stats)).select(
+        readings = once_each(dns_readings(stats), self.lateness).select(
+            F.col(CLOCK).alias("stats_clock"),
             "hostname",
             F.col("ts").alias("stats_ts"),
             F.col("seq").alias("stats_seq"),
@@ -150,7 +162,8 @@ class MetricPairStream(StreamJob):
         )
         own_bucket = floor_time("ts", self.seconds)
         buckets = F.array(own_bucket, shift_time(own_bucket, F.lit(self.seconds)))
-        samples = self._once_each(service_samples(network)).select(
+        samples = once_each(service_samples(network), self.lateness).select(
+            F.col(CLOCK).alias("network_clock"),
             F.col("hostname").alias("network_host"),
             F.col("ts").alias("network_ts"),
             F.col("seq").alias("network_seq"),
@@ -158,18 +171,19 @@ class MetricPairStream(StreamJob):
             F.explode(buckets).alias("network_bucket"),
         )
         partners = F.expr(
-            f"""hostname = network_host AND bucket = network_bucket AND network_ts <= stats_ts
-            AND network_ts > stats_ts - INTERVAL {self.seconds:d} SECONDS"""
+            f"""hostname = network_host AND bucket = network_bucket AND network_clock <= stats_clock
+            AND network_clock > stats_clock - INTERVAL {self.seconds:d} SECONDS"""
         )
         pairs = readings.join(samples, partners, "left")
-        sink = pairs.drop("bucket", "network_host", "network_bucket").writeStream.format("parquet")
+        sink = pairs.select(column_names(PAIRS)).writeStream.format("parquet")
         return sink.option("path", f"{self.output}/pairs")
 
     def save_pending(self) -> None:
         """Write the readings that are still waiting for a partner to ``<output>/waiting``."""
         held = pending_state(self, "symmetricHashJoin", joinSide="left")
         if held is not None:
-            replace_table(self._unpaired(held.drop("bucket")), f"{self.output}/waiting")
+            waiting = self._unpaired(held.drop("bucket", "stats_clock"))
+            replace_table(waiting, f"{self.output}/waiting")
 
     def result(self) -> DataFrame:
         """The pairs, and once each the readings that were waiting when the job last caught up."""
@@ -180,6 +194,3 @@ class MetricPairStream(StreamJob):
 
     def _unpaired(self, readings: DataFrame) -> DataFrame:
         return readings.join(self._read("pairs"), ["stats_ts", "stats_seq"], "anti")
-
-    def _once_each(self, rows: DataFrame) -> DataFrame:
-        return rows.withWatermark("ts", self.lateness).dropDuplicates(list(EVENT_ORDER))

@@ -2,51 +2,36 @@
 
 from collections.abc import Sequence
 from functools import reduce
-from itertools import pairwise
-from math import ceil
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from floodgauge.session import session_settings, shuffle_partitions
+from floodgauge.session import session_settings
 from floodgauge.streaming.job import StreamJob
-
-EVENT_TIME, ARRIVAL = "ts", "seq"
-ROWS_PER_STATE_PARTITION = 50_000
+from floodgauge.streaming.steps import EVENT_TIME, even_cuts, ranges_between
 
 
 def replay(
-    job: StreamJob, tables: Sequence[DataFrame], by: str = EVENT_TIME, deliveries: int = 3
+    job: StreamJob,
+    tables: Sequence[DataFrame],
+    by: str = EVENT_TIME,
+    deliveries: int = 3,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Deliver ``tables`` to a new ``job`` in consecutive ranges of ``by``; return its result.
 
     The rows are copied unchanged into ``<output>/feeds``. The job is started for each delivery
-    and stops after it, so from the second one on it works from its checkpoint.
+    and stops after it, so from the second one on it works from its checkpoint. ``partitions``
+    replaces the session's number of shuffle partitions, which the checkpoint fixes for good.
     """
     feeds = [f"{job.output}/feeds/{index}" for index in range(len(tables))]
-    total, ranges = _delivery_ranges(tables, by, deliveries)
-    partitions = min(shuffle_partitions(job.spark), max(ceil(total / ROWS_PER_STATE_PARTITION), 2))
-    settings = {
-        "spark.sql.shuffle.partitions": partitions,
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    }
-    for in_range in ranges:
+    everything = reduce(DataFrame.union, (table.select(by) for table in tables))
+    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    if partitions:
+        settings["spark.sql.shuffle.partitions"] = partitions
+    for in_range in ranges_between(even_cuts(everything, by, deliveries), by):
         for table, feed in zip(tables, feeds):
             table.where(in_range).write.mode("append").parquet(feed)
         with session_settings(job.spark, settings):
             job.start(*feeds, interval=None).awaitTermination()
     job.save_pending()
     return job.result()
-
-
-def _delivery_ranges(tables: Sequence[DataFrame], by: str, count: int) -> tuple[int, list[Column]]:
-    """The number of rows, and filters that divide them into ``count`` about equal ranges."""
-    is_time = dict(tables[0].dtypes)[by] == "timestamp"
-    position = F.unix_micros(by) if is_time else F.col(by)
-    shares = [index / count for index in range(count)]
-    everything = reduce(DataFrame.union, (table.select(by) for table in tables))
-    total, starts = everything.agg(F.count("*"), F.percentile_approx(position, shares, 100)).first()
-    bounds = [F.lit(start) for start in sorted(set(starts or []))[1:]]
-    reached = [F.col(by) >= (F.timestamp_micros(b) if is_time else b) for b in bounds]
-    edges = pairwise([F.lit(True), *reached, F.lit(False)])
-    return total, [started & ~ended for started, ended in edges]

@@ -14,8 +14,8 @@ from floodgauge.analysis.runs import (
     running_totals,
 )
 from floodgauge.schemas import EVENT_ORDER, TASK_EVENTS
-from floodgauge.sinks.versioned import UpsertTable
-from floodgauge.streaming.job import CarriedState, StreamJob
+from floodgauge.sinks.partitioned import KEY_BUCKETS, PartitionedTable, by_key
+from floodgauge.streaming.job import SteppedJob
 from floodgauge.workspace import cached
 
 RUN_STATES = """
@@ -25,40 +25,49 @@ RUNNING_TASKS = "run_id string, task string, instances bigint"
 
 
 @dataclass
-class RunStateStream(StreamJob):
-    """Keeps each run's users and attacks up to date. Events must be delivered in time order.
+class RunStateStream(SteppedJob):
+    """Keeps each run's users and attacks up to date. Deliveries must follow each other in time.
 
-    Between batches it remembers how many instances of each task are running. They enter the next
-    batch as starts without a time, which puts them before all of its kills.
+    Between steps it remembers how many instances of each task are running. They enter a run's next
+    step as starts without a time, which puts them before all of its kills. A step reads and
+    rewrites those of the tables' ``buckets`` that hold one of its runs.
     """
 
     tasks: DataFrame
+    buckets: int = KEY_BUCKETS
 
     feed_schemas = (TASK_EVENTS,)
 
     @property
-    def table(self) -> UpsertTable:
-        return UpsertTable(self.spark, f"{self.output}/runs", RUN_STATES, ["run_id"])
+    def table(self) -> PartitionedTable:
+        return self._by_run("runs", RUN_STATES, ["run_id"])
 
-    def writer(self, task_events: DataFrame) -> DataStreamWriter:
-        events = effective_events(task_events).select("run_id", *EVENT_ORDER, "op", "task")
-        return events.writeStream.foreachBatch(self._upsert)
+    @property
+    def running(self) -> PartitionedTable:
+        return self._by_run("running", RUNNING_TASKS, ["run_id", "task"])
 
-    def result(self) -> DataFrame:
-        return self.table.read()
+    def select(self, task_events: DataFrame) -> DataFrame:
+        return effective_events(task_events).select("run_id", *EVENT_ORDER, "op", "task")
 
-    def _upsert(self, events: DataFrame, batch_id: int) -> None:
-        state = CarriedState(self.spark, f"{self.output}/state")
-        running = state.before(batch_id, RUNNING_TASKS).withColumn("op", F.lit(START))
-        single = events.withColumn("instances", F.lit(1))
-        log = single.unionByName(running, allowMissingColumns=True)
+    def take(self, events: DataFrame, step: int) -> None:
+        running = self.running.around(events).where("instances > 0").join(events, "run_id", "semi")
+        log = events.withColumn("instances", F.lit(1)).unionByName(
+            running.withColumn("op", F.lit(START)), allowMissingColumns=True
+        )
         with cached(pair_with_kills(log)) as paired:
             counts = ("running_tasks", "num_users", "active_attacks", "attacks_started")
             sums = [F.sum(name).alias(name) for name in counts]
             maxima = [F.max(name).alias(name) for name in ("last_ts", "peak_users")]
-            self.table.accumulate(self._effects(events, paired), batch_id, [*sums, *maxima])
-            survivors = paired.where(F.col("end").isNull()).groupBy("run_id", "task")
-            state.save(survivors.agg(F.sum("instances").alias("instances")), batch_id)
+            self.table.accumulate(self._effects(events, paired), step, [*sums, *maxima])
+            left = F.sum(F.when(F.col("end").isNull(), F.col("instances")).otherwise(0))
+            self.running.upsert(paired.groupBy("run_id", "task").agg(left.alias("instances")), step)
+
+    def result(self) -> DataFrame:
+        return self.table.read()
+
+    def _by_run(self, name: str, schema: str, keys: list[str]) -> PartitionedTable:
+        path = f"{self.output}/{name}"
+        return PartitionedTable(self.spark, path, schema, keys, by_key(["run_id"], self.buckets))
 
     def _effects(self, events: DataFrame, paired: DataFrame) -> DataFrame:
         """What each event adds to its run's counts, and the users after it as ``peak_users``."""

@@ -1,55 +1,122 @@
-"""Applying a trained attack model to the live feed."""
+"""Scores on the live feed: a trained model's for each sample, and the rule's against the labels."""
 
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import functions as F
 
+from floodgauge.analysis.labels import labelled_only
 from floodgauge.analysis.traffic import plausible_samples
+from floodgauge.functions.clock import HOUR, floor_time
+from floodgauge.functions.scores import OUTCOMES, confusion_counts
 from floodgauge.models.attacks import predict_attacks
 from floodgauge.models.features import own_features
-from floodgauge.schemas import EVENT_ORDER, INBOUND, NETWORK_SAMPLES, OUTBOUND, column_names
-from floodgauge.sinks.versioned import STEP, StepLog
-from floodgauge.streaming.job import StreamJob, within_span_of
+from floodgauge.operators.selection import service_samples
+from floodgauge.operators.timeline import Timeline
+from floodgauge.policy import DEFAULT_POLICY, Policy
+from floodgauge.schemas import EVENT_ORDER, HOST, INBOUND, NETWORK_SAMPLES, OUTBOUND, column_names
+from floodgauge.sinks.partitioned import PartitionedTable, by_hour
+from floodgauge.streaming.job import SteppedJob
+from floodgauge.streaming.live_controller import LiveController
+from floodgauge.workspace import new_folder
 
 SCORES = f"""
     hostname string, ts timestamp, seq bigint, {INBOUND} bigint, {OUTBOUND} bigint,
     probability double, predicted int"""
+HOURLY_SCORES = "hour_start timestamp, tp bigint, fp bigint, fn bigint, tn bigint"
+
+# Labels are stored by a hash of their host, in pages small enough for a scan to skip most of them.
+HOST_BUCKETS = 4096
+LABELS_PER_PAGE = 500
 
 
 @dataclass
-class AttackScoreStream(StreamJob):
+class AttackScoreStream(SteppedJob):
     """Appends a score for every plausible service sample, from the model saved at ``model_path``.
 
     Samples may come in any order and be repeated at any later time. Instead of remembering all of
-    them, a batch looks up its own span of time in the table and skips what is already there.
+    them, a step looks up its own hours in the table and skips what is already there.
     """
 
     model_path: str
 
     feed_schemas = (NETWORK_SAMPLES,)
 
-    @cached_property
-    def model(self) -> PipelineModel:
-        return PipelineModel.load(self.model_path)
+    def __post_init__(self) -> None:
+        self.model = PipelineModel.load(self.model_path)
 
     @property
-    def table(self) -> StepLog:
-        return StepLog(self.spark, f"{self.output}/scores", SCORES)
+    def table(self) -> PartitionedTable:
+        path = f"{self.output}/scores"
+        return PartitionedTable(self.spark, path, SCORES, EVENT_ORDER, by_hour("ts"))
+
+    def select(self, network: DataFrame) -> DataFrame:
+        return plausible_samples(network)
+
+    def take(self, samples: DataFrame, step: int) -> None:
+        scores = predict_attacks(self.model, samples.withColumns(own_features()))
+        self.table.append_missing(scores.select(column_names(SCORES)))
+
+    def result(self) -> DataFrame:
+        return self.table.read()
+
+
+class LabelIntervals:
+    """A label log stored once with the time ``until`` which each label holds, for small lookups."""
+
+    def __init__(self, labels: DataFrame) -> None:
+        spark = labels.sparkSession
+        intervals = Timeline.of(labels, HOST).following(until=F.col("ts")).rows
+        stored, path = intervals.withColumn("bucket", self._bucket()), new_folder(spark, "labels")
+        writer = stored.orderBy("bucket", "hostname", "ts").write
+        writer.option("parquet.page.row.count.limit", LABELS_PER_PAGE).parquet(path)
+        self.stored = spark.read.schema(stored.schema).parquet(path)
+
+    def covering(self, rows: DataFrame) -> DataFrame:
+        """The labels that may hold for the hosts and times of ``rows``, by filters on the scan."""
+        micros = F.unix_micros("ts")
+        buckets, *span = rows.agg(F.collect_set(self._bucket()), F.min(micros), F.max(micros)).first()
+        first, last = (F.timestamp_micros(F.lit(edge or 0)) for edge in span)
+        in_force = (F.col("ts") <= last) & ((F.col("until") > first) | F.col("until").isNull())
+        return self.stored.where(F.col("bucket").isin(buckets) & in_force)
 
-    def writer(self, network: DataFrame) -> DataStreamWriter:
-        model = self.model
+    @staticmethod
+    def _bucket():
+        return F.pmod(F.hash("hostname"), F.lit(HOST_BUCKETS))
+
+
+@dataclass
+class DetectorScoreStream(SteppedJob):
+    """Keeps the live detector's hits, false alarms and misses per hour, against stored labels."""
+
+    labels: DataFrame
+    policy: Policy = DEFAULT_POLICY
+
+    feed_schemas = (NETWORK_SAMPLES,)
+
+    @cached_property
+    def intervals(self) -> LabelIntervals:
+        return LabelIntervals(self.labels)
+
+    @property
+    def table(self) -> PartitionedTable:
+        path, by_day = f"{self.output}/scores", F.floor(by_hour("hour_start") / 24)
+        return PartitionedTable(self.spark, path, HOURLY_SCORES, ["hour_start"], by_day)
 
-        def append(samples: DataFrame, batch_id: int) -> None:
-            scored = self.table.read(self.table.steps(before=batch_id))
-            nearby = scored.where(within_span_of(samples, "ts"))
-            unscored = samples.distinct().join(nearby, list(EVENT_ORDER), "anti")
-            scores = predict_attacks(model, unscored.withColumns(own_features()))
-            self.table.write(scores.select(column_names(SCORES)), batch_id)
+    def select(self, network: DataFrame) -> DataFrame:
+        return service_samples(network)
 
-        return plausible_samples(network).writeStream.foreachBatch(append)
+    def take(self, samples: DataFrame, step: int) -> None:
+        with LiveController(self, HOST, self.policy).advance(samples, step) as decisions:
+            alarms = decisions.select("hostname", *EVENT_ORDER, "vote_ddos")
+            added = (
+                labelled_only(alarms, self.intervals.covering(alarms))
+                .groupBy(floor_time("ts", HOUR).alias("hour_start"))
+                .agg(*confusion_counts(F.col("vote_ddos"), F.col("ddos") == 1))
+            )
+            self.table.accumulate(added, step, [F.sum(name).alias(name) for name in OUTCOMES])
 
     def result(self) -> DataFrame:
-        return self.table.read().drop(STEP)
+        return self.table.read()

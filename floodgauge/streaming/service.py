@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from floodgauge.analysis.availability import SERVER, probe_states
-from floodgauge.analysis.requests import distinct_requests
-from floodgauge.functions.clock import seconds_between
+from floodgauge.functions.clock import HOUR, floor_time, seconds_between
 from floodgauge.functions.responses import answer_ms, request_counts
 from floodgauge.functions.votes import holds
 from floodgauge.operators.joins import lookup
@@ -16,15 +15,18 @@ from floodgauge.operators.selection import with_values
 from floodgauge.operators.timeline import Timeline
 from floodgauge.schemas import DNS_REQUESTS, EVENT_ORDER, HEALTH_PROBES, column_names
 from floodgauge.session import session_settings
+from floodgauge.sinks.partitioned import PartitionedTable, by_hour
 from floodgauge.sinks.tables import read_if_present, replace_table
-from floodgauge.sinks.versioned import STEP, StepLog, UpsertTable
-from floodgauge.streaming.job import CarriedState, StreamJob, within_span_of
+from floodgauge.sinks.versioned import STEP, StepLog
+from floodgauge.streaming.job import SteppedJob, WatermarkedJob
 from floodgauge.streaming.pending import pending_state
+from floodgauge.streaming.watermark import CLOCK, once_each
 from floodgauge.workspace import cached
 
+ANSWERS = "server_name string, ts timestamp, seq bigint, answer_ms double"
 LOAD_WINDOWS = """
-    server_name string, window_start timestamp, requests bigint, answered bigint, total_ms double,
-    max_ms double, last_arrival struct<seq: bigint, ts: timestamp>"""
+    server_name string, window_start timestamp, requests bigint, answered bigint, mean_ms double,
+    max_ms double"""
 STATUS_CHANGES = """
     server_name string, ts timestamp, seq bigint, is_up boolean, previous_seconds double"""
 SERVER_STATES = "server_name string, ts timestamp, seq bigint, is_up boolean, since timestamp"
@@ -33,11 +35,11 @@ SESSIONS = """
 
 
 @dataclass
-class ServerLoadStream(StreamJob):
+class ServerLoadStream(SteppedJob):
     """Keeps each server's load and response times over sliding windows, however late requests are.
 
-    Files must be delivered in arrival order, in which ``seq`` rises. A window then recognises a
-    repeat by the last arrival it has counted, and need not remember every request for ever.
+    Each request is logged once, by hour, and the windows that a step touches are counted afresh
+    from that log. So requests may come in any order and be repeated at any time.
     """
 
     length: str = "60 seconds"
@@ -46,45 +48,46 @@ class ServerLoadStream(StreamJob):
     feed_schemas = (DNS_REQUESTS,)
 
     @property
-    def table(self) -> UpsertTable:
-        path = f"{self.output}/windows"
-        return UpsertTable(self.spark, path, LOAD_WINDOWS, [*SERVER, "window_start"])
+    def table(self) -> PartitionedTable:
+        path, keys = f"{self.output}/windows", [*SERVER, "window_start"]
+        return PartitionedTable(self.spark, path, LOAD_WINDOWS, keys, by_hour("window_start"))
 
-    def writer(self, requests: DataFrame) -> DataStreamWriter:
-        return with_values(requests, *SERVER).writeStream.foreachBatch(self._upsert)
+    @property
+    def log(self) -> PartitionedTable:
+        path = f"{self.output}/requests"
+        return PartitionedTable(self.spark, path, ANSWERS, EVENT_ORDER, by_hour("ts"))
+
+    def select(self, requests: DataFrame) -> DataFrame:
+        sent = with_values(requests, *SERVER)
+        return sent.select(*SERVER, *EVENT_ORDER, answer_ms().alias("answer_ms"))
+
+    def take(self, requests: DataFrame, step: int) -> None:
+        self.log.append_missing(requests)
+        window, keys = F.window("ts", self.length, self.slide), [*SERVER, "window"]
+        hours = F.sequence(floor_time("window.start", HOUR), "window.end", F.expr("INTERVAL 1 HOUR"))
+        with cached(requests.select(*SERVER, window).distinct()) as touched:
+            nearby = self.log.around(touched.select(F.explode(hours).alias("ts")))
+            counted = (
+                lookup(nearby.select("*", window), touched, keys, "semi")
+                .groupBy(*SERVER, F.col("window.start").alias("window_start"))
+                .agg(
+                    F.count("*").alias("requests"),
+                    F.count("answer_ms").alias("answered"),
+                    F.avg("answer_ms").alias("mean_ms"),
+                    F.max("answer_ms").alias("max_ms"),
+                )
+            )
+            self.table.upsert(counted, step)
 
     def result(self) -> DataFrame:
-        mean_ms = F.try_divide("total_ms", "answered").alias("mean_ms")
-        return self.table.read().select(*self.table.keys, "requests", "answered", mean_ms, "max_ms")
-
-    def _upsert(self, requests: DataFrame, batch_id: int) -> None:
-        table, arrival = self.table, F.struct("seq", "ts")
-        window_start = F.window("ts", self.length, self.slide)["start"]
-        touched = requests.select(window_start.alias("window_start"))
-        in_span = within_span_of(touched, "window_start")
-        earlier = table.read(before=batch_id).where(in_span)
-        placed = distinct_requests(requests, *SERVER, "response_ms").select(
-            *SERVER,
-            window_start.alias("window_start"),
-            F.lit(1).alias("requests"),
-            answer_ms().isNotNull().cast("int").alias("answered"),
-            answer_ms().alias("total_ms"),
-            answer_ms().alias("max_ms"),
-            arrival.alias("last_arrival"),
-        )
-        counted = earlier.select(*table.keys, F.col("last_arrival").alias("counted_until"))
-        is_repeat = holds(F.col("last_arrival") <= F.col("counted_until"))
-        additions = lookup(placed, counted, table.keys, "left").where(~is_repeat)
-        sums = [F.sum(name).alias(name) for name in ("requests", "answered", "total_ms")]
-        maxima = [F.max(name).alias(name) for name in ("max_ms", "last_arrival")]
-        table.accumulate(additions, batch_id, [*sums, *maxima], among=in_span)
+        return self.table.read()
 
 
 @dataclass
-class ServerStatusStream(StreamJob):
+class ServerStatusStream(SteppedJob):
     """Appends a row whenever a probe shows that a server came up or went down.
 
-    Servers start as down. A probe that is not newer than the server's last one is ignored.
+    Servers start as down. A probe that is older than the server's last one is only listed as late.
     """
 
     feed_schemas = (HEALTH_PROBES,)
@@ -93,39 +96,39 @@ class ServerStatusStream(StreamJob):
     def table(self) -> StepLog:
         return StepLog(self.spark, f"{self.output}/changes", STATUS_CHANGES)
 
-    def writer(self, probes: DataFrame) -> DataStreamWriter:
-        return probe_states(probes).writeStream.foreachBatch(self._append)
+    def select(self, probes: DataFrame) -> DataFrame:
+        return probe_states(probes)
 
     def result(self) -> DataFrame:
         return self.table.read().drop(STEP)
 
-    def _append(self, probes: DataFrame, batch_id: int) -> None:
-        state = CarriedState(self.spark, f"{self.output}/state")
-        remembered = state.before(batch_id, SERVER_STATES).withColumn("is_new", F.lit(False))
+    def take(self, probes: DataFrame, step: int) -> None:
+        remembered = self.state.before(step, SERVER_STATES).withColumn("is_new", F.lit(False))
         rows = probes.withColumn("is_new", F.lit(True)).unionByName(
             remembered, allowMissingColumns=True
         )
         probe = F.struct(*EVENT_ORDER, "is_up")
-        changes = F.col("is_new") & (F.col("is_up") != holds(F.col("previous.is_up")))
+        is_timely = F.col("is_new") & ~holds(probe <= F.col("previous"))
+        changes = is_timely & (F.col("is_up") != holds(F.col("previous.is_up")))
         compared = (
             Timeline.of(rows, SERVER, ["is_new", *EVENT_ORDER])
             .distinct()
             .max_before(previous=probe)
-            .where(~holds(probe <= F.col("previous")))
             .with_columns(since=F.when(changes, F.col("ts")).otherwise(F.col("since")))
             .latest_before(earlier=F.col("since"))
         )
         with cached(compared.rows) as judged:
             held_for = seconds_between("earlier", "ts").alias("previous_seconds")
             changed = judged.where(changes).select(*SERVER, *EVENT_ORDER, "is_up", held_for)
-            self.table.write(changed, batch_id)
+            self.table.write(changed, step)
+            self.report_late(judged.where(probe < F.col("previous")).select(probes.columns), step)
             last = F.max(probe.withField("since", F.coalesce("since", "earlier")))
             latest = judged.groupBy(*SERVER).agg(last.alias("last"))
-            state.save(latest.select(*SERVER, "last.*"), batch_id)
+            self.state.save(latest.select(*SERVER, "last.*"), step)
 
 
 @dataclass
-class ClientSessionStream(StreamJob):
+class ClientSessionStream(WatermarkedJob):
     """Cuts each client's requests into sessions at pauses longer than ``gap``.
 
     A session is written and forgotten once a request that extends it would have to be more than
@@ -144,10 +147,8 @@ class ClientSessionStream(StreamJob):
 
     def writer(self, requests: DataFrame) -> DataStreamWriter:
         sessions = (
-            with_values(requests, "client_id")
-            .withWatermark("ts", self.lateness)
-            .dropDuplicates(list(EVENT_ORDER))
-            .groupBy(F.session_window("ts", self.gap), "client_id")
+            once_each(with_values(requests, "client_id"), self.lateness)
+            .groupBy(F.session_window(CLOCK, self.gap), "client_id")
             .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), *request_counts())
         )
         sink = sessions.drop("session_window").writeStream.format("parquet")

@@ -1,6 +1,7 @@
 """One Spark session for all tests, and the data sets that they run on."""
 
 import os
+from pathlib import Path
 
 import pytest
 
@@ -18,6 +19,7 @@ def spark():
         "spark.sql.ui.retainedExecutions": "5",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
+        "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
     }
     session = create_session("floodgauge tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -31,6 +33,31 @@ def tiny_slices(spark):
         yield
 
 
+@pytest.fixture
+def few_state_partitions(spark):
+    """Keep the streams' state stores few, as each costs a file per batch."""
+    with session_settings(spark, {"spark.sql.shuffle.partitions": 2}):
+        yield
+
+
+@pytest.fixture
+def executed_plans(spark, monkeypatch):
+    """The physical plan of everything that is written, checkpointed or fetched during a test."""
+    plans, frame = [], type(spark.range(0))
+
+    def recording(action):
+        def run(rows, *arguments):
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+            return action(rows, *arguments)
+
+        return run
+
+    monkeypatch.setattr(frame, "write", property(recording(frame.write.fget)))
+    for name in ("checkpoint", "collect", "toArrow"):
+        monkeypatch.setattr(frame, name, recording(getattr(frame, name)))
+    return plans
+
+
 @pytest.fixture(params=["whole", "sliced"])
 def either_slicing(request):
     """Run a test with keys left whole, and again with them cut into slices."""

@@ -5,52 +5,36 @@ import random
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from floodgauge import schemas
 from floodgauge.analysis.commands import Targets
 from floodgauge.analysis.controller import scaling_decisions
 from floodgauge.functions.window_votes import smoothed_policy
+from floodgauge.plans.control import host_policy_decisions
 from floodgauge.policy import Policy
-from floodgauge.session import session_settings
-from floodgauge.sinks.versioned import StepLog, UpsertTable
-from floodgauge.streaming.controller import Autoscaler, DecisionStream
+from floodgauge.sinks import partitioned
+from floodgauge.sinks.partitioned import PartitionedTable
+from floodgauge.sinks.versioned import StepLog
+from floodgauge.streaming.controller import (
+    Autoscaler,
+    CommandSink,
+    DecisionStream,
+    EvidenceStream,
+    MetricController,
+)
 from floodgauge.streaming.job import CarriedState
 from floodgauge.streaming.metrics import MetricPairStream, MetricStream, TrafficRollupStream
 from floodgauge.streaming.replay import replay
+from floodgauge.streaming.runs import RunStateStream
 from floodgauge.streaming.service import ClientSessionStream, ServerLoadStream, ServerStatusStream
-from tests.builders import at, network, rows_of, sample, table
+from tests.builders import START, at, network, rows_of, sample, table
+from tests.deliveries import deliver, fail_after, request
 from tests.sequential import decide_on_arrival
 
 REPLICA = {"id": "replica", "dockerimage": "nameserver", "mem": 320, "arguments": ["-f"]}
 
-
-@pytest.fixture(autouse=True)
-def few_state_partitions(spark):
-    with session_settings(spark, {"spark.sql.shuffle.partitions": 2}):
-        yield
-
-
-def deliver(job, *batches):
-    """Add a file to each of the job's feeds, then start the job and let it catch up."""
-    feeds = [f"{job.output}/feed{index}" for index in range(len(batches))]
-    for feed, schema, rows in zip(feeds, job.feed_schemas, batches):
-        table(job.spark, schema, rows).coalesce(1).write.mode("append").parquet(feed)
-    job.catch_up(*feeds)
-
-
-def fail_after(monkeypatch, owner, method):
-    """Make a method do its work and then raise, as if the application died at that moment."""
-    original = getattr(owner, method)
-
-    def failing(*args):
-        original(*args)
-        raise ConnectionError("made-up failure")
-
-    monkeypatch.setattr(owner, method, failing)
-
-
-def request(second, seq, client=1, response=1.0):
-    return seq, at(second), client, "ns1", "a.", "A", response
+pytestmark = pytest.mark.usefixtures("few_state_partitions")
 
 
 def test_late_samples_enter_the_window_but_revise_nothing(spark, tmp_path):
@@ -70,6 +54,8 @@ def test_late_samples_enter_the_window_but_revise_nothing(spark, tmp_path):
         deliver(job, batch)
     expected = decide_on_arrival(arrivals, policy)
     assert rows_of(job.result(), "seq", "action", "scaled_after") == expected
+    undecided = set(range(150)) - {seq for seq, *_ in expected}
+    assert undecided and undecided <= {row.seq for row in job.late_rows().collect()}
     state = spark.read.parquet(str(tmp_path / "state" / "even"))
     assert rows_of(state.groupBy("hostname").count()) == [("a", 5), ("b", 5)]
 
@@ -100,7 +86,7 @@ def test_commands_survive_a_failure_in_mid_batch(spark, tmp_path, monkeypatch, o
 
 def test_minutes_survive_a_failure_and_are_forgotten_when_old(spark, tmp_path, monkeypatch):
     job = TrafficRollupStream(spark, str(tmp_path))
-    fail_after(monkeypatch, StepLog, "write")
+    fail_after(monkeypatch, PartitionedTable, "upsert")
     with pytest.raises(StreamingQueryException):
         deliver(job, [sample(1, 10), sample(500, None)])
     monkeypatch.undo()
@@ -117,7 +103,7 @@ def test_minutes_survive_a_failure_and_are_forgotten_when_old(spark, tmp_path, m
 def test_load_windows_are_corrected_once_by_late_requests(spark, tmp_path, monkeypatch):
     job = ServerLoadStream(spark, str(tmp_path))
     deliver(job, [request(30, 1), request(90_000, 2, response=None)])
-    fail_after(monkeypatch, StepLog, "write")
+    fail_after(monkeypatch, PartitionedTable, "append_missing")
     with pytest.raises(StreamingQueryException):
         deliver(job, [request(30, 1), request(29, 3, response=4.0)])
     monkeypatch.undo()
@@ -137,6 +123,7 @@ def test_a_repeated_old_probe_changes_no_status(spark, tmp_path):
     deliver(job, [(1, at(0), "ns1", False), (4, at(18), "ns1", True), (5, at(24), "ns1", None)])
     changes = rows_of(job.result(), "seq", "is_up", "previous_seconds")
     assert changes == [(2, True, None), (5, False, 18)]
+    assert rows_of(job.late_rows(), "seq") == [(1,)]
 
 
 def test_sessions_split_only_beyond_the_gap_and_are_then_forgotten(spark, tmp_path):
@@ -175,12 +162,121 @@ def test_a_running_job_picks_up_new_files_with_the_callers_selection(spark, tmp_
     assert rows_of(job.result()) == [("b", at(1), 1, 8), ("b", at(2), 2, 8)]
 
 
-def test_an_upsert_table_reads_few_steps_and_knows_its_past(spark, tmp_path):
-    schema = "key int, value int"
-    upserts = UpsertTable(spark, str(tmp_path), schema, ["key"], snapshot_every=3)
-    for step in range(5):
-        upserts.upsert(table(spark, schema, [(step, step), (-1, step)]), step)
-    assert rows_of(upserts.read()) == [(-1, 4), *((n, n) for n in range(5))]
-    assert rows_of(upserts.read(before=2)) == [(-1, 1), (0, 0), (1, 1)]
-    folders = {"/".join(path.split("/")[-3:-1]) for path in upserts.read().inputFiles()}
-    assert folders == {"snapshots/step=2", "changes/step=3", "changes/step=4"}
+def test_a_request_that_was_overtaken_by_later_ones_still_counts(spark, tmp_path):
+    job = ServerLoadStream(spark, str(tmp_path))
+    deliver(job, [request(3601, 9)])
+    deliver(job, [request(3599, 2), request(3601, 9)])
+    assert rows_of(job.result(), "window_start", "requests") == [
+        (at(3540), 1),
+        (at(3570), 2),
+        (at(3600), 1),
+    ]
+
+
+def test_rows_from_an_unset_clock_pass_the_watermarks(spark, tmp_path):
+    seconds = [-START.timestamp() + offset for offset in (-86_400, 0, 3600)]
+    samples = [sample(second, 1) for second in seconds]
+    readings = [(n, at(second), "ns1", "dns-slot1", 7, 7) for n, second in enumerate(seconds)]
+    requests = [request(second, n) for n, second in enumerate(seconds)]
+    for job_type, feeds, column in (
+        (TrafficRollupStream, [samples], "minute_start"),
+        (MetricPairStream, [readings, samples], "network_ts"),
+        (ClientSessionStream, [requests], "first_ts"),
+    ):
+        job = job_type(spark, str(tmp_path / column))
+        deliver(job, *feeds)
+        assert rows_of(job.result(), column) == [(at(second),) for second in seconds]
+
+
+def test_any_detectors_decisions_give_one_command_each(spark, small_fleet, tmp_path):
+    decisions, feed = host_policy_decisions(spark, small_fleet), str(tmp_path / "feed")
+    job = CommandSink(spark, str(tmp_path), Targets(REPLICA))
+    for delivery in (decisions.where("seq % 2 = 0"), decisions.union(decisions)):
+        delivery.write.mode("append").parquet(feed)
+        job.catch_up(feed)
+    columns = ("hostname", "ts", "seq", "action")
+    actions = rows_of(decisions.where("action <> 'none'"), *columns)
+    assert actions and rows_of(job.result(), *columns) == actions
+
+
+def test_a_bad_decision_is_set_aside_but_a_missing_column_stops_the_sink(spark, tmp_path):
+    job = CommandSink(spark, str(tmp_path), Targets(REPLICA, attack_prefix="storm"))
+    actions = ["scale_up", "mitigate", "scale_down", "none", "reboot", None]
+    deliver(job, [("ns1", at(0), seq, action) for seq, action in enumerate(actions)])
+    assert rows_of(job.result(), "seq", "method", "task", "dockerimage") == [
+        (0, "POST", "replica", "nameserver"),
+        (1, "DELETE", "storm", None),
+        (2, "DELETE", "replica", None),
+    ]
+    assert rows_of(spark.read.parquet(str(tmp_path / "quarantine")), "seq") == [(4,), (5,)]
+    network(spark, [sample(9, 1)]).write.mode("append").parquet(str(tmp_path / "feed0"))
+    with pytest.raises(StreamingQueryException, match="action must be string but is missing"):
+        job.catch_up(str(tmp_path / "feed0"))
+
+
+def test_evidence_holds_a_late_sample_only_once_it_has_arrived(spark, tmp_path, capsys):
+    job = EvidenceStream(spark, str(tmp_path), Policy(window=3, tolerate=1), show_rows=10)
+    deliver(job, [sample(10, 90_000, seq=1), sample(30, 90_000, seq=2)])
+    deliver(job, [sample(20, None, seq=3), sample(40, 90_000, seq=4)])
+    assert rows_of(job.result(), "seq", "recency", "sample_seq", "action", "high_count") == [
+        *[(2, recency, seq, "mitigate", 2) for recency, seq in ((1, 2), (2, 1))],
+        *[(4, recency, seq, "mitigate", 2) for recency, seq in ((1, 4), (2, 2), (3, 3))],
+    ]
+    assert capsys.readouterr().out.count("mitigate") == 5
+
+
+def test_the_controller_runs_on_any_interface_and_field_across_a_restart(spark, tmp_path):
+    policy = Policy(10, 50, None, None, tolerate=1, window=2, metric=schemas.OUTBOUND)
+    tags = {"interface_name": "eth0"}
+    job = MetricController(spark, str(tmp_path), keys=["hostname"], tags=tags, policy=policy)
+    rows = [(n, at(n), "ns1", "eth0", 0, out) for n, out in enumerate([60, 70, 5, None, 5, 9])]
+    deliver(job, [rows[0], sample(0.5, 0, 99, seq=99)])
+    deliver(job, rows)
+    assert rows_of(job.result(), "seq", "action", "metric_value", "high_count", "low_count") == [
+        (1, "scale_up", 70, 2, 0),
+        (5, "scale_down", 9, 0, 2),
+    ]
+
+
+@pytest.mark.parametrize(
+    "settings, complaint",
+    [
+        ({"series": "disks"}, "unknown series"),
+        ({"tags": {"rack": "a"}}, "unknown tag 'rack'"),
+        ({"policy": Policy(metric="hostname")}, "unknown metric 'hostname'"),
+    ],
+)
+def test_the_controller_refuses_what_the_series_lacks(spark, settings, complaint):
+    with pytest.raises(schemas.InputError, match=complaint):
+        MetricController(spark, "unused", **settings)
+
+
+def test_a_kill_ends_the_instances_of_earlier_batches(spark, tmp_path, monkeypatch):
+    catalog = [{"task": "load-u50", "users": 50}, {"task": "flood", "attack_node": "ns1"}]
+    job = RunStateStream(spark, str(tmp_path), table(spark, schemas.TASKS, catalog))
+    log = ["start load-u50", "start load-u50", "start flood", "kill load", "start load-u50"]
+    events = [(n, at(n), "run", "lab", *event.split()) for n, event in enumerate([*log, "kill l"])]
+    deliver(job, events[:3])
+    fail_after(monkeypatch, PartitionedTable, "upsert")
+    with pytest.raises(StreamingQueryException):
+        deliver(job, events[3:5])
+    monkeypatch.undo()
+    deliver(job, events[5:])
+    assert rows_of(job.result()) == [("run", at(5), 1, 0, 1, 100, 1)]
+
+
+def test_an_update_that_fails_after_staging_is_applied_once(spark, tmp_path, monkeypatch):
+    schema = "key int, value bigint"
+    totals = PartitionedTable(spark, str(tmp_path / "totals"), schema, ["key"], F.col("key") % 2)
+
+    def add(step, *rows):
+        totals.accumulate(table(spark, schema, rows), step, [F.sum("value").alias("value")])
+
+    add(0, (1, 10), (2, 20), (3, 30))
+    fail_after(monkeypatch, partitioned.filesystem, "write_text")
+    with pytest.raises(ConnectionError):
+        add(1, (1, 1))
+    monkeypatch.undo()
+    for _ in range(2):
+        add(1, (1, 1))
+    assert rows_of(totals.read()) == [(1, 11), (2, 20), (3, 30)]
