@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 
 from floodgauge.models.features import EXAMPLE_COLUMNS, labelled_examples
 from floodgauge.models.training import is_held_out, require_examples
+from floodgauge.operators.ranking import exact_percentiles, histogram
 from floodgauge.sinks.tables import replace_table
 
-MIN_LEVEL_SAMPLES = 30
+# A level's norm is blended with that of all levels as if it had this many samples of theirs.
+PRIOR_SAMPLES = 30
+ALL_LEVELS = -1
 MIN_SPREAD = 0.01
+SHAPE_DECIMALS = 3
 
 
 def anomaly_scores(network: DataFrame, labels: DataFrame, output: str) -> DataFrame:
@@ -26,28 +30,34 @@ def anomaly_scores(network: DataFrame, labels: DataFrame, output: str) -> DataFr
 
 
 def calm_profile(calm: DataFrame) -> DataFrame:
-    """One row per well-observed ``level`` of service, and one with a null level for all of them."""
-    quartiles = F.percentile_approx(_shape(), [0.25, 0.5, 0.75])
-    return (
-        calm.withColumn("level", _level())
-        .rollup("level")
-        .agg(
-            F.count("*").alias("samples"),
-            quartiles[1].alias("usual"),
-            (quartiles[2] - quartiles[0] + MIN_SPREAD).alias("spread"),
-        )
-        .where(F.col("level").isNull() | (F.col("samples") >= MIN_LEVEL_SAMPLES))
+    """One row per ``level`` of service that was seen, and one for ``ALL_LEVELS``."""
+    shapes = calm.select(
+        F.explode(F.array(_level(), F.lit(ALL_LEVELS))).alias("level"),
+        F.round(_shape(), SHAPE_DECIMALS).alias("shape"),
     )
+    counts = histogram(shapes, ["level"], "shape")
+    quartiles = exact_percentiles(counts, ["level"], "shape", {"low": 25, "usual": 50, "high": 75})
+    sizes = counts.groupBy("level").agg(F.sum("occurrences").alias("samples"))
+    spread = (F.col("high") - F.col("low") + MIN_SPREAD).alias("spread")
+    return sizes.join(quartiles, "level").select("level", "samples", "usual", spread)
 
 
 def with_anomaly_score(described: DataFrame, profile: DataFrame) -> DataFrame:
-    """Add ``score``: the distance from the usual ratio, in interquartile ranges."""
-    norms = profile.select("level", F.struct("usual", "spread").alias("norm"))
-    norm = F.coalesce("norm", norms.where(F.col("level").isNull()).select("norm").scalar())
+    """Add ``score``: the distance from the usual ratio, in interquartile ranges.
+
+    The more samples a level had, the more its own norm counts against that of all levels.
+    """
+    norms = profile.select("level", F.struct("samples", "usual", "spread").alias("norm"))
+    pooled = norms.where(F.col("level") == ALL_LEVELS).select("norm").scalar()
+    trust = F.col("norm.samples") / (F.col("norm.samples") + PRIOR_SAMPLES)
+    usual, spread = (
+        F.coalesce(trust * F.col("norm")[name] + (1 - trust) * pooled[name], pooled[name])
+        for name in ("usual", "spread")
+    )
     return (
         described.withColumn("level", _level())
         .join(norms, "level", "left")
-        .withColumn("score", F.abs(_shape() - norm["usual"]) / norm["spread"])
+        .withColumn("score", F.abs(_shape() - usual) / spread)
         .drop("level", "norm")
     )
 

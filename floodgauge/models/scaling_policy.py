@@ -4,10 +4,12 @@ Each half minute of a cluster is one of a few traffic states. The runs in the sc
 how states follow each other, how often each is an attack, what ending the attack leads to, and how
 response times grow with the load on the busiest server. That defines a Markov decision process.
 Spark reduces the history to its parameters, whose size is fixed by the number of states, and
-value iteration then finds the action with the least long-run cost in each state.
+value iteration then finds the action with the least long-run cost in each state. A third of the
+runs is held out, and prices the learned policy against the fixed rule.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -15,16 +17,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floodgauge.analysis.commands import REPLICA_TASK
-from floodgauge.analysis.labels import TRAINING_BUCKET_SECONDS, container_buckets, traffic_buckets
+from floodgauge.analysis.labels import TRAINING_BUCKET_SECONDS, container_buckets
 from floodgauge.analysis.requests import distinct_requests
 from floodgauge.analysis.runs import dns_hosts, instance_changes, pair_with_kills, running_totals
-from floodgauge.analysis.traffic import plausible_samples
 from floodgauge.functions.clock import floor_time, seconds_between, shift_time
 from floodgauge.functions.responses import answer_ms
 from floodgauge.functions.votes import MITIGATE, NONE, SCALE_DOWN, SCALE_UP, holds
+from floodgauge.models.training import assign_folds, is_held_out
 from floodgauge.operators.asof import as_of
+from floodgauge.operators.joins import lookup
 from floodgauge.operators.latch import Switch, latch
+from floodgauge.operators.selection import service_samples
 from floodgauge.operators.timeline import Timeline
+from floodgauge.policy import DEFAULT_POLICY, Policy
+from floodgauge.schemas import EVENT_ORDER, INBOUND, OUTBOUND
 from floodgauge.sinks.tables import replace_table
 from floodgauge.workspace import materialize
 
@@ -35,10 +41,13 @@ RATIO_EDGES = (0.5, 0.6, 0.8)
 CPU_EDGES = (400_000,)
 STATE_SHAPE = tuple(len(edges) + 1 for edges in (LOAD_EDGES, RATIO_EDGES, CPU_EDGES))
 STATES = int(np.prod(STATE_SHAPE))
+# The load that stands for each level, whether or not that level was ever seen.
+LEVEL_LOADS = tuple((low + high) / 2 for low, high in pairwise((0, *LOAD_EDGES, 120_000)))
 
 POLICY_TABLE = """
     state int, load_level int, ratio_level int, cpu_level int, scaled boolean, action string,
     expected_cost double, steps_seen bigint"""
+REPORT = "policy string, held_out_steps bigint, cost_per_step double"
 
 _CALM, _ATTACK_LASTS, _ATTACK_ENDS = range(3)
 
@@ -48,22 +57,24 @@ class Costs:
     """What the operator trades, in milliseconds of mean response time over one half minute.
 
     ``replica`` is paid for each half minute that one runs, and ``command`` for each scheduler
-    command. A needless mitigation costs no more than that, as it finds no task to end.
+    command. A needless mitigation costs no more than that, as it finds no task to end. Without a
+    price, a replica costs what it saves at the load where the fixed rule would start it.
     """
 
-    replica: float = 1.0
+    replica: float | None = None
     command: float = 1.0
     lost_request: float = 50.0
     discount: float = 0.9
 
 
 class Dynamics(NamedTuple):
-    """The learned process. Arrays are indexed by state; ``delay_ms`` first by being scaled."""
+    """The learned process. Arrays are indexed by state; the last two first by being scaled."""
 
     steps_seen: np.ndarray
     if_left: np.ndarray
     if_mitigated: np.ndarray
     delay_ms: np.ndarray
+    busiest_in: np.ndarray
 
 
 def learned_scaling_policy(
@@ -75,56 +86,68 @@ def learned_scaling_policy(
     requests: DataFrame,
     output: str,
     costs: Costs = Costs(),
+    rule: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """Learn a policy, save it as ``<output>/policy``, and replay it on every cluster's history."""
-    steps = materialize(cluster_steps(network, stats, nodes, requests, costs))
-    dynamics = learn_dynamics(materialize(with_run_state(steps, task_events, tasks)))
-    policy = network.sparkSession.createDataFrame(best_actions(dynamics, costs), POLICY_TABLE)
-    return apply_policy(steps, replace_table(policy, f"{output}/policy"))
+    """Learn a policy, save it as ``<output>/policy``, and replay it on every cluster's history.
 
-
-def cluster_steps(
-    network: DataFrame, stats: DataFrame, nodes: DataFrame, requests: DataFrame, costs: Costs
-) -> DataFrame:
-    """Per cluster and half minute, its traffic ``state`` and the response time that users saw."""
-    keys = ["hostname", "bucket_start"]
-    waits = (
-        distinct_requests(requests, "server_name", "response_ms")
-        .groupBy(
-            F.col("server_name").alias("hostname"),
-            floor_time("ts", TRAINING_BUCKET_SECONDS).alias("bucket_start"),
-        )
-        .agg(
-            F.count("*").alias("requests"),
-            F.sum(F.least(answer_ms(), F.lit(costs.lost_request))).alias("waited_ms"),
-        )
-    )
-    levels = (
-        _level(F.col("inbound"), LOAD_EDGES),
-        _level(F.col("busiest_in") / (F.col("busiest_out") + 1), RATIO_EDGES),
-        _level(F.col("cpu"), CPU_EDGES),
+    ``<output>/report`` sets its cost on the held-out runs beside that of the fixed ``rule``.
+    """
+    spark = network.sparkSession
+    traffic = materialize(cluster_steps(network, stats, nodes))
+    steps = materialize(with_run_state(traffic, task_events, tasks))
+    waits = materialize(response_times(requests, nodes, steps, costs))
+    is_training = ~holds(is_held_out())
+    trained, held_out = (
+        learn_dynamics(steps.where(chosen), waits.where(chosen))
+        for chosen in (is_training, is_held_out())
     )
+    if costs.replica is None:
+        costs = replace(costs, replica=_delay_slopes(waits.where(is_training))[0] * rule.high_in / 2)
+    table = best_actions(trained, costs, rule)
+    rivals = {"learned": np.reshape([row[5] for row in table], (2, STATES))}
+    rivals["rule"] = rule_actions(trained, rule)
+    report = [
+        (name, int(held_out.steps_seen.sum()), cost_per_step(actions, held_out, costs))
+        for name, actions in rivals.items()
+    ]
+    replace_table(spark.createDataFrame(report, REPORT), f"{output}/report")
+    policy = replace_table(spark.createDataFrame(table, POLICY_TABLE), f"{output}/policy")
+    return apply_policy(traffic, policy)
+
+
+def cluster_steps(network: DataFrame, stats: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Per cluster and half minute, its traffic ``state``.
+
+    The policy decides at the end of a step, so rates are each host's last readings in it, however
+    high. A negative rate counts as missing.
+    """
+    bucket = floor_time("ts", TRAINING_BUCKET_SECONDS).alias("bucket_start")
+    latest = [
+        F.max_by(F.col(rate).cast("double"), F.when(F.col(rate) >= 0, F.struct(*EVENT_ORDER))).alias(rate)
+        for rate in (INBOUND, OUTBOUND)
+    ]
+    levels = _level(F.col("inbound"), LOAD_EDGES), _ratio_level(), _level(F.col("cpu"), CPU_EDGES)
     return (
-        traffic_buckets(plausible_samples(network))
-        .join(container_buckets(stats), keys, "left")
-        .join(waits, keys, "left")
+        service_samples(network)
+        .groupBy("hostname", bucket)
+        .agg(*latest)
+        .join(container_buckets(stats), ["hostname", "bucket_start"], "left")
         .join(dns_hosts(nodes), "hostname")
         .groupBy("cluster_name", "bucket_start")
         .agg(
-            F.sum("mean_in").alias("inbound"),
-            F.max("mean_in").alias("busiest_in"),
-            F.max(F.struct("mean_in", "mean_out"))["mean_out"].alias("busiest_out"),
+            F.sum(INBOUND).alias("inbound"),
+            F.max(INBOUND).alias("busiest_in"),
+            F.max(F.struct(INBOUND, OUTBOUND))[OUTBOUND].alias("busiest_out"),
             F.sum("mean_cpu").alias("cpu"),
-            F.try_divide(F.sum("waited_ms"), F.sum("requests")).alias("delay_ms"),
         )
         .withColumn("state", (levels[0] * STATE_SHAPE[1] + levels[1]) * STATE_SHAPE[2] + levels[2])
     )
 
 
 def with_run_state(steps: DataFrame, task_events: DataFrame, tasks: DataFrame) -> DataFrame:
-    """The steps that the scheduler's log covers, with what ran at their end and the next step.
+    """The steps with the next one, and with the run's ``fold`` and what ran at their end.
 
-    Coverage stops at a run's last event: the log may be cut short, or an unlogged run may follow.
+    These are null after a run's last event: the log may be cut short, or an unlogged run follow.
     """
     totals = running_totals(
         instance_changes(pair_with_kills(task_events)).join(tasks, "task"),
@@ -132,64 +155,92 @@ def with_run_state(steps: DataFrame, task_events: DataFrame, tasks: DataFrame) -
         replicas=(F.col("task") == REPLICA_TASK).cast("int"),
         attacks=F.col("attack_node").isNotNull().cast("int"),
     )
-    running = totals.following(is_covered=F.lit(True)).rows.select(
-        "cluster_name",
-        "ts",
-        "seq",
-        "is_covered",
-        (F.col("replicas") > 0).alias("scaled"),
-        (F.col("attacks") > 0).alias("attacked"),
+    events = totals.following(is_covered=F.lit(True)).rows
+    facts = {"fold": F.col("fold"), "scaled": F.col("replicas") > 0, "attacked": F.col("attacks") > 0}
+    running = lookup(events, assign_folds(task_events, "run_id"), "run_id").select(
+        *("cluster_name", "ts", "seq"),
+        *(F.when(F.col("is_covered"), fact).alias(name) for name, fact in facts.items()),
     )
-    ends = {"ts": shift_time("bucket_start", F.lit(TRAINING_BUCKET_SECONDS)), "seq": F.expr("0L")}
-    return (
-        as_of(steps.withColumns(ends), running, ["cluster_name"])
-        .where(F.col("is_covered"))
-        .following(next=F.struct("ts", "state", "attacked"))
-        .rows
+    placed = as_of(_at_their_ends(steps), running, ["cluster_name"])
+    return placed.following(next=F.struct("ts", "state", "attacked")).rows
+
+
+def response_times(
+    requests: DataFrame, nodes: DataFrame, steps: DataFrame, costs: Costs
+) -> DataFrame:
+    """The mean wait of each cluster's requests per half minute, with the traffic last reported."""
+    servers = dns_hosts(nodes).withColumnRenamed("hostname", "server_name")
+    waits = (
+        lookup(distinct_requests(requests, "server_name", "response_ms"), servers, "server_name")
+        .groupBy("cluster_name", floor_time("ts", TRAINING_BUCKET_SECONDS).alias("bucket_start"))
+        .agg(F.avg(F.coalesce(answer_ms(), F.lit(costs.lost_request))).alias("delay_ms"))
     )
+    traffic = steps.select("cluster_name", "ts", "seq", "fold", "busiest_in", "busiest_out")
+    return as_of(_at_their_ends(materialize(waits)), traffic, ["cluster_name"]).rows
+
 
+def learn_dynamics(steps: DataFrame, waits: DataFrame) -> Dynamics:
+    """Estimate the process. At most ``3 * STATES**2`` rows are fetched.
 
-def learn_dynamics(steps: DataFrame) -> Dynamics:
-    """Estimate the process from ``with_run_state``. At most ``3 * STATES**2`` rows are fetched."""
+    A state that was never seen is taken to behave like the others of its load level.
+    """
     course = F.when(~F.col("attacked"), _CALM).when(F.col("next.attacked"), _ATTACK_LASTS)
     moves = (
         steps.where(seconds_between("ts", "next.ts") == TRAINING_BUCKET_SECONDS)
+        .where(F.isnotnull("attacked") & F.isnotnull("next.attacked"))
         .groupBy(course.otherwise(_ATTACK_ENDS), "state", F.col("next.state").alias("next_state"))
         .count()
     )
     counts = np.zeros((3, STATES, STATES))
     for kind, state, next_state, count in moves.collect():
         counts[kind, state, next_state] = count
+    steps_seen = counts.sum(axis=(0, 2))
+    of_level = counts.reshape(3, len(LEVEL_LOADS), -1, STATES).sum(axis=2)
+    of_level /= np.maximum(of_level.sum(axis=(0, 2), keepdims=True), 1)
+    counts[:, steps_seen == 0] = of_level[:, _levels_of_states()[0][steps_seen == 0]]
+
     seen = counts.sum(axis=2, keepdims=True)
-    follows = np.where(seen > 0, counts / np.maximum(seen, 1), np.eye(STATES))
+    follows = np.where(seen > 0, counts / np.where(seen > 0, seen, 1), np.eye(STATES))
     attack = (seen[_ATTACK_LASTS] + seen[_ATTACK_ENDS]) / (seen.sum(axis=0) + 1)
     # One imagined ending that changes nothing keeps thin evidence from promising a benefit.
     ended = (counts[_ATTACK_ENDS] + follows[_ATTACK_LASTS]) / (seen[_ATTACK_ENDS] + 1)
     calm = (1 - attack) * follows[_CALM]
+    busiest_in = _busiest_loads(steps)
     return Dynamics(
-        steps_seen=seen.sum(axis=0)[:, 0],
+        steps_seen=steps_seen,
         if_left=calm + attack * follows[_ATTACK_LASTS],
         if_mitigated=calm + attack * ended,
-        delay_ms=_expected_delays(steps),
+        delay_ms=busiest_in * _delay_slopes(waits)[_levels_of_states()[1]],
+        busiest_in=busiest_in,
     )
 
 
-def best_actions(dynamics: Dynamics, costs: Costs) -> list[tuple]:
-    """The rows of the policy table: the cheapest action in each state, scaled and unscaled."""
-    running_cost = dynamics.delay_ms + np.array([[0.0], [costs.replica]])
+def best_actions(dynamics: Dynamics, costs: Costs, rule: Policy = DEFAULT_POLICY) -> list[tuple]:
+    """The rows of the policy table: the cheapest action in each state, scaled and unscaled.
+
+    Departing from the ``rule`` must promise more the less often a state was seen, so that thin
+    evidence does not overturn it. A replica is never released where one server alone would be
+    above the rule's high level.
+    """
+    running_cost = _running_costs(dynamics, costs)
+    actions = np.array([[NONE, NONE], [SCALE_UP, SCALE_DOWN], [MITIGATE, MITIGATE]])[..., None]
+    doubt = dynamics.delay_ms / np.sqrt(1 + dynamics.steps_seen)
+    prices = costs.command * (actions != NONE) + doubt * (actions != rule_actions(dynamics, rule))
+    is_heavy = np.take(LEVEL_LOADS, _levels_of_states()[0]) > rule.high_in
+    prices[(actions == SCALE_DOWN) & is_heavy] = np.inf
     value, previous = np.zeros((2, STATES)), np.ones((2, STATES))
     while not np.allclose(value, previous):
         ahead = running_cost + costs.discount * value
         waiting, mitigating = ahead @ dynamics.if_left.T, ahead @ dynamics.if_mitigated.T
-        options = [waiting, waiting[::-1] + costs.command, mitigating + costs.command]
-        value, previous = np.min(options, axis=0), value
-    choice = np.argmin(options, axis=0)
+        options = prices + [waiting, waiting[::-1], mitigating]
+        value, previous = options.min(axis=0), value
+    choice = options.argmin(axis=0)
     return [
         (
             state,
             *map(int, np.unravel_index(state, STATE_SHAPE)),
             bool(scaled),
-            (NONE, SCALE_DOWN if scaled else SCALE_UP, MITIGATE)[choice[scaled, state]],
+            actions[choice[scaled, state], scaled].item(),
             float(value[scaled, state]),
             int(dynamics.steps_seen[state]),
         )
@@ -197,6 +248,33 @@ def best_actions(dynamics: Dynamics, costs: Costs) -> list[tuple]:
     ]
 
 
+def rule_actions(dynamics: Dynamics, rule: Policy) -> np.ndarray:
+    """What fixed thresholds on the busiest server do in each state, unscaled and scaled."""
+    high, low = dynamics.busiest_in > rule.high_in, dynamics.busiest_in < rule.low_in
+    flood_shaped = np.take((0, *RATIO_EDGES), _levels_of_states()[1]) >= rule.ratio_inout
+    scaled = np.array([[False], [True]])
+    cases = [high & flood_shaped, high & ~scaled, low & scaled]
+    return np.select(cases, [MITIGATE, SCALE_UP, SCALE_DOWN], NONE)
+
+
+def cost_per_step(actions: np.ndarray, dynamics: Dynamics, costs: Costs) -> float | None:
+    """The discounted mean cost of ``actions``, begun unscaled in the states seen; None without any.
+
+    Recorded traffic does not react to a policy, so this is computed on the estimated process.
+    """
+    if not dynamics.steps_seen.any():
+        return None
+    moves = np.zeros((2, STATES, 2, STATES))
+    for scaled, state in np.ndindex(2, STATES):
+        action = actions[scaled, state]
+        follows = dynamics.if_mitigated if action == MITIGATE else dynamics.if_left
+        moves[scaled, state, scaled ^ (action in (SCALE_UP, SCALE_DOWN))] = follows[state]
+    moves = moves.reshape(2 * STATES, -1)
+    paid = moves @ _running_costs(dynamics, costs).ravel() + costs.command * (actions != NONE).ravel()
+    value = np.linalg.solve(np.eye(2 * STATES) - costs.discount * moves, paid)
+    return float((1 - costs.discount) * np.average(value[:STATES], weights=dynamics.steps_seen))
+
+
 def apply_policy(steps: DataFrame, policy: DataFrame) -> DataFrame:
     """Run a policy table as the controller of each cluster, starting without a replica."""
 
@@ -226,21 +304,58 @@ def _level(value: Column, edges: tuple[float, ...]) -> Column:
     return sum(holds(value > edge).cast("int") for edge in edges)
 
 
-def _expected_delays(steps: DataFrame) -> np.ndarray:
-    """The response time that load adds in each state, without and with a replica.
+def _ratio_level() -> Column:
+    return _level(F.col("busiest_in") / (F.col("busiest_out") + 1), RATIO_EDGES)
+
+
+def _levels_of_states() -> tuple[np.ndarray, ...]:
+    """The load level, the ratio level and the CPU level of every state."""
+    return np.unravel_index(np.arange(STATES), STATE_SHAPE)
+
 
-    Few steps have logged requests, so one slope on the busiest server's traffic is fitted to all.
-    The share of traffic on that server depends on the ratio level, as floods are not balanced.
+def _at_their_ends(steps: DataFrame) -> DataFrame:
+    end = shift_time("bucket_start", F.lit(TRAINING_BUCKET_SECONDS))
+    return steps.withColumns({"ts": end, "seq": F.expr("0L")})
+
+
+def _running_costs(dynamics: Dynamics, costs: Costs) -> np.ndarray:
+    return dynamics.delay_ms + np.array([[0.0], [costs.replica]])
+
+
+def _busiest_loads(steps: DataFrame) -> np.ndarray:
+    """The traffic on the busiest server in each state, without and with a replica.
+
+    Its share depends on the ratio level, as floods are not balanced. Heavy steps weigh most.
     """
-    slope = steps.agg(F.regr_slope("delay_ms", "busiest_in")).first()[0] or 0.0
-    sums = np.zeros((3, 2, STATES))
-    measures = F.count("*"), F.sum("inbound"), F.sum("busiest_in")
-    totals = steps.groupBy("scaled", "state").agg(*measures)
-    for scaled, state, *values in totals.collect():
-        sums[:, int(scaled), state] = values
-    count, inbound, busiest = sums.reshape(3, 2, *STATE_SHAPE)
-    by_ratio = {"axis": (1, 3), "keepdims": True}
-    even_share = np.array([1.0, 0.5]).reshape(2, 1, 1, 1)
-    share = (busiest.sum(**by_ratio) + even_share) / (inbound.sum(**by_ratio) + 1)
-    typical_in = inbound.sum(axis=0) / np.maximum(count.sum(axis=0), 1)
-    return (max(slope, 0.0) * share * typical_in).reshape(2, STATES)
+    weight = F.get(F.lit(list(LEVEL_LOADS)), _level(F.col("inbound"), LOAD_EDGES))
+    totals = (
+        steps.where(F.isnotnull("scaled") & (F.col("inbound") > 0))
+        .groupBy("scaled", _ratio_level())
+        .agg(F.sum(weight * F.col("busiest_in") / F.col("inbound")), F.sum(weight))
+    )
+    shares = np.repeat([[1.0], [0.5]], STATE_SHAPE[1], axis=1)
+    for scaled, ratio_level, on_busiest, on_all in totals.collect():
+        shares[int(scaled), ratio_level] = on_busiest / on_all
+    load_levels, ratio_levels, _ = _levels_of_states()
+    return shares[:, ratio_levels] * np.take(LEVEL_LOADS, load_levels)
+
+
+def _delay_slopes(waits: DataFrame) -> np.ndarray:
+    """For each ratio level, the response time that a byte per second on the busiest server adds.
+
+    Lines with one intercept are fitted to the median wait at each level of load, which a few
+    stalled answers cannot bend. A ratio level without requests gets the mean of the other slopes.
+    """
+    medians = (
+        waits.where(F.isnotnull("busiest_in"))
+        .groupBy(_level(F.col("busiest_in"), LOAD_EDGES), _ratio_level())
+        .agg(F.percentile_approx("delay_ms", 0.5), F.sqrt(F.count("*")))
+        .collect()
+    )
+    if not medians:
+        return np.zeros(STATE_SHAPE[1])
+    load_levels, ratio_levels, delays, weights = map(np.array, zip(*medians))
+    loads = np.eye(STATE_SHAPE[1])[ratio_levels] * np.take(LEVEL_LOADS, load_levels)[:, None]
+    design = np.column_stack([loads, np.ones(len(loads))]) * weights[:, None]
+    slopes, is_fitted = np.linalg.lstsq(design, delays * weights)[0][:-1], loads.any(axis=0)
+    return np.where(is_fitted, slopes, slopes[is_fitted].mean()).clip(min=0)

@@ -44,7 +44,14 @@ def traffic_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learned_scaling_policy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a policy learned from past runs does in each half minute of each cluster."""
+    """What a policy learned from past runs does in each half minute of each cluster.
+
+    Response times come from the users' requests and from those of the runs' monitoring clients.
+    """
     names = ("network_samples", "container_stats", "task_events", "tasks", "cluster_nodes")
-    tables = read_tables(spark, data_dir, *names, "dns_requests")
-    return scaling_policy.learned_scaling_policy(*tables, new_folder(spark, "scaling-policy"))
+    users, canaries = read_tables(spark, data_dir, "dns_requests", "canary_requests")
+    return scaling_policy.learned_scaling_policy(
+        *read_tables(spark, data_dir, *names),
+        users.unionByName(canaries, allowMissingColumns=True),
+        new_folder(spark, "scaling-policy"),
+    )

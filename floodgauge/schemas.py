@@ -37,6 +37,7 @@ CLUSTER_NODES = """
 DNS_REQUESTS = """
     seq bigint, ts timestamp, client_id bigint, server_name string, qname string, qtype string,
     response_ms double"""
+CANARY_REQUESTS = "seq bigint, ts timestamp, run_id string, server_name string, response_ms double"
 HEALTH_PROBES = "seq bigint, ts timestamp, server_name string, responded boolean"
 ZONE_RECORDS = """
     zone_name string, owner_name string, ttl bigint, rtype string, preference int, rdata string"""
@@ -54,6 +55,7 @@ TABLES = {
     "policies": POLICIES,
     "cluster_nodes": CLUSTER_NODES,
     "dns_requests": DNS_REQUESTS,
+    "canary_requests": CANARY_REQUESTS,
     "health_probes": HEALTH_PROBES,
     "zone_records": ZONE_RECORDS,
     "lab_files": LAB_FILES,

@@ -149,6 +149,9 @@ class _RoughFleet(random.Random):
 
         return self.feed(900, values)
 
+    def canary_requests(self):
+        return [(1, at(MIDNIGHT), "r1", "ns1.a", 2.5)]
+
     def health_probes(self):
         def values(_):
             return self.maybe(self.choice(HOSTS)), self.maybe(self.random() < 0.6)

@@ -1,20 +1,27 @@
 """The learned models, judged on data that they were not trained on."""
 
+import re
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from floodgauge import schemas
 from floodgauge.models import anomalies, attacks, load, scaling_policy
 from floodgauge.models.training import assign_folds
 from floodgauge.plans import common_sql as sql
 from floodgauge.plans import learning, streams
 from floodgauge.plans.ground_truth_sql import TRAINING_SET
+from floodgauge.policy import DEFAULT_POLICY
 from floodgauge.schemas import INBOUND, OUTBOUND, InputError
 from floodgauge.sources.tables import read_table, read_tables
-from tests.builders import rows_of
+from tests import builders
+from tests.builders import at, rows_of, sample, table
 from tests.comparison import assert_matches_sql, query
+from tests.deliveries import request
 
 PLAUSIBLE = f"""(
     SELECT * FROM {sql.SERVICE_SAMPLES}
@@ -52,17 +59,62 @@ def test_attack_classifier_beats_the_fixed_rule(spark, fleet, tmp_path):
     assert mean_recall > max(0.85, report["rule"].mean_recall)
 
 
-def test_anomaly_scores_never_see_held_out_labels(spark, fleet, tmp_path):
+def test_anomaly_scores_tell_attacks_from_calm(spark, fleet):
     scored = learning.anomaly_scores(spark, fleet)
     assert_matches_sql(scored.drop("score"), HELD_OUT_SAMPLES, fleet)
-    rows = scored.toPandas().sort_values("seq")
+    rows = scored.toPandas()
     assert np.isfinite(rows.score).all() and roc_area(rows.ddos, rows.score) > 0.8
 
-    network, labels = read_tables(spark, fleet, "network_samples", "label_log")
-    inverted = F.when(F.col("fold") == 0, 1 - F.col("ddos")).otherwise(F.col("ddos"))
-    labels = labels.join(assign_folds(labels, "run_id"), "run_id").withColumn("ddos", inverted)
-    again = anomalies.anomaly_scores(network, labels, str(tmp_path)).toPandas().sort_values("seq")
-    assert np.corrcoef(rows.score, again.score)[0, 1] > 0.95
+
+def test_a_thinly_seen_level_counts_by_its_size_without_a_jump(spark):
+    def described(*rows):
+        return table(spark, "log_out double, log_ratio double, recent_ratio double", rows)
+
+    sizes = {1: 1, 2: 29, 3: 30, 4: 200}
+    thin = [(level, 1, 1) for level, size in sizes.items() for _ in range(size)]
+    profile = anomalies.calm_profile(described(*thin, *[(9, 0, 0)] * 2000))
+    scored = anomalies.with_anomaly_score(described(*((n, 1, 1) for n in range(5))), profile)
+    expected = [100 * 30 / (30 + size) for size in (0, *sizes.values())]
+    assert [score for _, score in rows_of(scored, "log_out", "score")] == pytest.approx(expected)
+
+
+def saved_model(spark, folder):
+    """All that a model has learned, read from its files."""
+    if (folder / "profile").exists():
+        return rows_of(spark.read.parquet(str(folder / "profile")))
+    fitted = PipelineModel.load(str(folder / "model")).stages[-1]
+    if hasattr(fitted, "trees"):
+        numbers = re.findall(r"-?\d[\d.E-]*", fitted.toDebugString.partition("\n")[2])
+        return [float(number) for number in numbers]
+    return [*fitted.coefficients, fitted.intercept]
+
+
+@pytest.mark.parametrize("name", ["attack_classifier", "anomaly_scores", "user_count_estimator"])
+def test_held_out_labels_leave_no_trace_in_a_saved_model(spark, fleet, tmp_path, name):
+    network, stats, labels = read_tables(spark, fleet, "network_samples", "container_stats", "label_log")
+    train = {
+        "attack_classifier": partial(attacks.attack_classifier, network),
+        "anomaly_scores": partial(anomalies.anomaly_scores, network),
+        "user_count_estimator": partial(load.user_count_estimator, network, stats),
+    }[name]
+    held_out = [row.run_id for row in assign_folds(labels, "run_id").where("fold = 0").collect()]
+    flip = F.col("run_id").isin(held_out).cast("int")
+    falsified = {"ddos": F.abs(flip - F.col("ddos")), "num_users": F.col("num_users") + 999 * flip}
+    train(labels, str(tmp_path / "true"))
+    train(labels.withColumns(falsified), str(tmp_path / "false"))
+    true, false = (saved_model(spark, tmp_path / folder) for folder in ("true", "false"))
+    assert held_out and np.allclose(true, false, rtol=1e-9)
+
+
+def test_held_out_hosts_leave_no_trace_in_the_forecast_model(spark, fleet, tmp_path):
+    network = read_table(spark, fleet, "network_samples")
+    forecast = load.load_forecast(network, str(tmp_path / "true"))
+    held_out = [row.hostname for row in forecast.select("hostname").distinct().collect()]
+    is_changed = F.col("hostname").isin(held_out) & F.col(INBOUND).between(0, 10**6)
+    tripled = F.when(is_changed, 3 * F.col(INBOUND)).otherwise(F.col(INBOUND))
+    load.load_forecast(network.withColumn(INBOUND, tripled), str(tmp_path / "false"))
+    true, false = (saved_model(spark, tmp_path / folder) for folder in ("true", "false"))
+    assert held_out and np.allclose(true, false, rtol=1e-9)
 
 
 def test_cross_validation_scores_every_labelled_row(spark, fleet, tmp_path):
@@ -141,12 +193,18 @@ def test_the_live_scorer_judges_each_sample_once_by_its_own_traffic(spark, fleet
     assert roc_area(truth, rows.probability[truth.index]) > 0.93
 
 
-def test_the_learned_policy_acts_sensibly_on_runs_it_never_saw(spark, fleet):
+def test_the_learned_policy_acts_sensibly_on_runs_it_never_saw(spark, fleet, tmp_path, monkeypatch):
     """It learns from the scheduler's log, which has none of the runs in the label log.
 
     It decides at the end of a step, so the truth is the label at the start of the next one.
     """
+    monkeypatch.setattr(learning, "new_folder", lambda *_: str(tmp_path))
     steps = learning.learned_scaling_policy(spark, fleet).toArrow().to_pandas()
+    policy, report = (spark.read.parquet(str(tmp_path / name)) for name in ("policy", "report"))
+    cost = dict(rows_of(report.where("held_out_steps > 100"), "policy", "cost_per_step"))
+    assert 0 < cost["learned"] < cost["rule"]
+    releasing = rows_of(policy.where("action = 'scale_down'"), "load_level")
+    assert scaling_policy.LOAD_EDGES[max(releasing)[0]] <= DEFAULT_POLICY.high_in
     statement = f"""
         SELECT cluster_name, bucket_start - INTERVAL 30 SECONDS, max(ddos) FROM ({TRAINING_SET})
         JOIN cluster_nodes USING (hostname) WHERE ddos IS NOT NULL GROUP BY ALL"""
@@ -162,15 +220,33 @@ def test_the_learned_policy_acts_sensibly_on_runs_it_never_saw(spark, fleet):
         assert set(in_order[::2]) == {"scale_up"} and set(in_order[1::2]) <= {"scale_down"}
 
 
-@pytest.mark.parametrize("price, expected", [(1.0, "scale_up"), (9.0, "none")])
-def test_a_replica_is_bought_only_when_it_saves_more_than_it_costs(price, expected):
+@pytest.mark.parametrize(
+    "price, seen, expected", [(1.0, 500, "scale_up"), (9.0, 500, "none"), (1.0, 1, "none")]
+)
+def test_a_replica_is_bought_only_when_it_surely_saves_more_than_it_costs(price, seen, expected):
     states = scaling_policy.STATES
     delay_ms = np.repeat([[6.0], [3.0]], states, axis=1)
-    steady = scaling_policy.Dynamics(np.ones(states), np.eye(states), np.eye(states), delay_ms)
+    still, light_load = np.eye(states), 1000 * delay_ms
+    steady = scaling_policy.Dynamics(np.full(states, seen), still, still, delay_ms, light_load)
     first_unscaled = scaling_policy.best_actions(steady, scaling_policy.Costs(replica=price))[0]
     assert first_unscaled[4:6] == (False, expected)
 
 
+def test_the_policy_learns_from_slow_answers_huge_floods_and_unsampled_half_minutes(spark):
+    nodes = table(spark, schemas.CLUSTER_NODES, [("ns1", "lab", "ns1", "lab")])
+    flood = builders.network(spark, [sample(1, 5 * 10**9, None)])
+    steps = scaling_policy.cluster_steps(flood, table(spark, schemas.CONTAINER_STATS, []), nodes)
+    no_runs = table(spark, schemas.TASK_EVENTS, []), table(spark, schemas.TASKS, [])
+    steps = scaling_policy.with_run_state(steps, *no_runs)
+    answers = [request(2, 1, response=4000.0), request(3, 2, response=None), request(70, 3)]
+    requests = table(spark, schemas.DNS_REQUESTS, answers)
+    waits = scaling_policy.response_times(requests, nodes, steps, scaling_policy.Costs())
+    assert rows_of(waits, "bucket_start", "delay_ms", "busiest_in") == [
+        (at(0), (4000 + 50) / 2, 5 * 10**9),
+        (at(60), 1, 5 * 10**9),
+    ]
+
+
 def test_training_without_labels_says_so(spark, small_fleet, tmp_path):
     network, labels = read_tables(spark, small_fleet, "network_samples", "label_log")
     with pytest.raises(InputError, match="no examples"):
