@@ -1,11 +1,13 @@
 """The result of a reader that validates: nothing is lost, it is either accepted or rejected."""
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from floodgauge.workspace import store_pass
+
 
 @dataclass(frozen=True)
 class Checked:
@@ -28,5 +30,10 @@ class Checked:
         """The input that was refused, with where it came from and its ``reason``."""
         return self.rows.where(F.isnotnull("reason")).select(*self.fault_columns, "reason")
 
+    def stored(self) -> "Checked":
+        """The same result, parsed once into a table of the shared folder."""
+        needed = dict.fromkeys([*self.columns, *self.fault_columns, "reason"])
+        return replace(self, rows=store_pass(self.rows.select(*needed)))
+
     def __iter__(self) -> Iterator[DataFrame]:
         return iter((self.accepted, self.rejected))
