@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from floodgauge.analysis.requests import distinct_requests
 from floodgauge.analysis.zones import alias_links, canonical_records, enclosing_zones
-from floodgauge.functions.names import canonical_name
+from floodgauge.functions.names import ascii_lower, canonical_name
 from floodgauge.operators.graph import follow_links
 from floodgauge.operators.joins import lookup
 from floodgauge.operators.selection import with_values
 from floodgauge.schemas import EVENT_ORDER
+from floodgauge.session import in_parallel
 from floodgauge.workspace import materialize
 
 MAX_ALIAS_HOPS = 8
@@ -34,7 +35,7 @@ def resolve(questions: DataFrame, records: DataFrame, max_hops: int = MAX_ALIAS_
     asked for; needing more than ``max_hops`` of them is a loop. There are no wildcards.
     """
     questions = materialize(questions.select(*QUESTION).distinct())
-    canonical = canonical_records(records)
+    canonical = materialize(canonical_records(records))
     mentioned = F.array("owner_name", F.when(F.col("rtype") == "CNAME", F.col("target")))
     names = canonical.select(F.explode(mentioned).alias("name")).union(questions.select("qname"))
     zones = materialize(enclosing_zones(names, canonical))
@@ -72,6 +73,37 @@ def query_list_coverage(lists: DataFrame, entries: DataFrame, records: DataFrame
     return lists.select("file_id").join(coverage, "file_id", "left").fillna(0)
 
 
+def changed_answers(requests: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """The logged questions that two record tables answer differently, and how many asked them.
+
+    The ``effect`` is ``broken`` or ``gained`` where only one table has an answer, and otherwise
+    ``changed``. Letter case, lifetimes and preferences make no difference.
+    """
+    asked = distinct_requests(canonical_questions(requests), *QUESTION, "client_id")
+    demand = materialize(
+        asked.groupBy(*QUESTION).agg(
+            F.count("*").alias("requests"), F.count_distinct("client_id").alias("clients")
+        )
+    )
+    comparable = F.sort_array(F.array_distinct(F.transform("answers", ascii_lower)))
+    tables = {"before": before, "after": after}
+
+    def outcomes(when: str) -> DataFrame:
+        named = F.col("status").alias(f"status_{when}"), comparable.alias(f"answers_{when}")
+        return resolve(demand, tables[when]).select(*QUESTION, *named)
+
+    old, new = in_parallel(requests.sparkSession, outcomes, list(tables))
+    had_answer, has_answer = (F.col(f"status_{when}") == "answer" for when in tables)
+    effect = F.when(had_answer == has_answer, "changed").when(had_answer, "broken").otherwise("gained")
+    details = [f"{part}_{when}" for part in ("status", "answers") for when in tables]
+    return (
+        old.join(new, list(QUESTION))
+        .where("status_before <> status_after OR answers_before <> answers_after")
+        .join(demand, list(QUESTION))
+        .select(*QUESTION, effect.alias("effect"), *details, "requests", "clients")
+    )
+
+
 def _chase_aliases(questions: DataFrame, visible: DataFrame, max_hops: int) -> DataFrame:
     """Add the ``final_name`` that a question ends at, null in a loop, and the ``hops`` taken."""
     chains = follow_links(alias_links(visible), max_hops)

@@ -13,9 +13,14 @@ def with_final_dot(name: Column) -> Column:
     return F.when(name.endswith("."), name).otherwise(F.concat(name, F.lit(".")))
 
 
+def ascii_lower(text: Column) -> Column:
+    """``text`` with A to Z in lower case, and every other letter as it is."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def canonical_name(name: str) -> Column:
     """A name column with a final dot and ASCII letters lowered, as RFC 4343 compares names."""
-    return F.translate(with_final_dot(F.col(name)), ascii_uppercase, ascii_lowercase)
+    return ascii_lower(with_final_dot(F.col(name)))
 
 
 def absolute_name(name: Column, zone: Column) -> Column:

@@ -7,10 +7,12 @@ new one is whole, so a zone is never half replaced, and the old version may be t
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from floodgauge.analysis.resolver import changed_answers
 from floodgauge.functions.names import canonical_name
 from floodgauge.operators.joins import lookup
 from floodgauge.schemas import (
     DESCRIPTOR_FIELDS,
+    DNS_REQUESTS,
     LAB_FILES,
     TASKS,
     ZONE_RECORDS,
@@ -43,19 +45,7 @@ def reload_zones(files: DataFrame, records: DataFrame, output: str) -> DataFrame
     A sound file has only valid lines and exactly one SOA record. The others are listed in
     ``<output>/rejected_files``.
     """
-    require_columns(files, LAB_FILES, "lab files")
-    require_columns(records, ZONE_RECORDS, "zone records")
-    entries = materialize(read_zone_records(files).rows.drop("line"))
-    verdicts = materialize(_file_verdicts(files, entries))
-    is_sound = F.col("reason").isNull()
-    replace_table(verdicts.where(~is_sound), f"{output}/rejected_files")
-
-    newest = F.max_by("file_id", F.struct(*_FILE_AGE)).alias("file_id")
-    winners = verdicts.where(is_sound).groupBy("zone_name").agg(newest)
-    replaced = winners.select(F.col("zone_name").alias("replaced"))
-    kept = lookup(records, replaced, canonical_name("zone_name") == F.col("replaced"), "anti")
-    loaded = entries.join(winners, "file_id", "semi")
-    table = kept.select(*RECORD_COLUMNS).unionByName(loaded.select(*RECORD_COLUMNS))
+    table, winners = _reloaded_records(files, records, output)
     published = served_zones(records.sparkSession, output).publish(table)
 
     outcome = (
@@ -72,6 +62,18 @@ def reload_zones(files: DataFrame, records: DataFrame, output: str) -> DataFrame
     )
 
 
+def zone_change_impact(
+    requests: DataFrame, records: DataFrame, files: DataFrame, output: str
+) -> DataFrame:
+    """Write to ``<output>/impact`` the logged questions whose answers a reload would change.
+
+    Nothing is published. The files that a reload would refuse are listed in ``rejected_files``.
+    """
+    require_columns(requests, DNS_REQUESTS, "DNS requests")
+    proposed, _ = _reloaded_records(files, records, output)
+    return replace_table(changed_answers(requests, records, proposed), f"{output}/impact")
+
+
 def register_descriptors(files: DataFrame, tasks: DataFrame, output: str) -> DataFrame:
     """Upsert each task's newest valid descriptor and return the catalog with its ``file_id``.
 
@@ -96,6 +98,25 @@ def register_descriptors(files: DataFrame, tasks: DataFrame, output: str) -> Dat
     return task_catalog(tasks.sparkSession, output).publish(catalog)
 
 
+def _reloaded_records(
+    files: DataFrame, records: DataFrame, output: str
+) -> tuple[DataFrame, DataFrame]:
+    """The record table as a reload would leave it, and the ``file_id`` that wins each zone."""
+    require_columns(files, LAB_FILES, "lab files")
+    require_columns(records, ZONE_RECORDS, "zone records")
+    entries = materialize(read_zone_records(files).rows.drop("line"))
+    verdicts = materialize(_file_verdicts(files, entries))
+    is_sound = F.col("reason").isNull()
+    replace_table(verdicts.where(~is_sound), f"{output}/rejected_files")
+
+    newest = F.max_by("file_id", F.struct(*_FILE_AGE)).alias("file_id")
+    winners = verdicts.where(is_sound).groupBy("zone_name").agg(newest)
+    replaced = winners.select(F.col("zone_name").alias("replaced"))
+    kept = lookup(records, replaced, canonical_name("zone_name") == F.col("replaced"), "anti")
+    loaded = entries.join(winners, "file_id", "semi")
+    return kept.select(*RECORD_COLUMNS).unionByName(loaded.select(*RECORD_COLUMNS)), winners
+
+
 def _file_verdicts(files: DataFrame, entries: DataFrame) -> DataFrame:
     """Every zone file with the ``reason`` why it cannot be loaded, or null."""
     contents = entries.groupBy("file_id", "zone_name").agg(

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from floodgauge.analysis import resolver, zones
+from floodgauge.jobs import catalogs
 from floodgauge.sources.lab_files import QUERY_LIST, of_kind, read_query_list
 from floodgauge.sources.tables import read_table, read_tables
+from floodgauge.workspace import new_folder
 
 
 def resolve_queries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,6 +21,12 @@ def query_list_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolver.query_list_coverage(of_kind(files, QUERY_LIST), entries, records)
 
 
+def zone_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logged questions whose answers would change or break if the zone files went live."""
+    tables = read_tables(spark, data_dir, "dns_requests", "zone_records", "lab_files")
+    return catalogs.zone_change_impact(*tables, new_folder(spark, "zone-impact"))
+
+
 def reverse_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each served IPv4 address points back to its name."""
     return zones.reverse_lookup(read_table(spark, data_dir, "zone_records"))
