@@ -1,6 +1,7 @@
 """The subcommands that run once over recorded data."""
 
 from argparse import Namespace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,7 @@ from floodgauge.cli.options import (
     EVENTS,
     LABELS,
     NETWORK,
+    NODES,
     OUTPUT,
     PAYLOADS,
     POLICY_OPTIONS,
@@ -24,6 +26,7 @@ from floodgauge.cli.options import (
 )
 from floodgauge.jobs import catalogs, decisions, exports, labelling
 from floodgauge.jobs.archive import NetworkArchive
+from floodgauge.jobs.results import write_results_training_table
 from floodgauge.jobs.store import store_feeds
 from floodgauge.models.attacks import train_sample_scorer
 from floodgauge.operators.selection import DNS_CONTAINER_PATTERN
@@ -40,6 +43,7 @@ _DATABASE = required("--db", "folder of named series")
 _FILES = required("--files", "folder of text files, or a table of them named *.parquet")
 _ZONE_CONFIG = optional("--zone-config", "name server configuration that gives each file's zone")
 _SAVE_RESULT = optional("--output", "folder to save the result in, instead of showing some rows")
+_BUCKET = optional("--bucket", "seconds per row", TRAINING_BUCKET_SECONDS, type=positive_number)
 _FILE_READERS = {
     lab_files.LABEL_LOG: lab_files.read_label_log,
     lab_files.QUERY_LIST: lab_files.read_query_list,
@@ -76,11 +80,17 @@ def poll(spark: SparkSession, args: Namespace) -> None:
     decisions.write_polled_actions(network, args.output, args.every, policy_from(args))
 
 
-@COMMANDS.add(NETWORK, STATS, _DATABASE)
+@COMMANDS.add(
+    NETWORK,
+    STATS,
+    _DATABASE,
+    optional("--reload", "UTC days to replace, as YYYY-MM-DD", nargs="+", type=date.fromisoformat),
+)
 def store(spark: SparkSession, args: Namespace) -> None:
-    """Load the metric feeds into a database of named series, replacing the days they cover."""
+    """Merge the metric feeds into a database of named series, or replace some of its days."""
     feeds = spark.read.parquet(args.network), spark.read.parquet(args.stats)
-    store_feeds(*feeds, args.db).orderBy("series_name", series.DAY_COLUMN).show(100, truncate=False)
+    account = store_feeds(*feeds, args.db, args.reload or ())
+    account.orderBy("series_name", series.DAY_COLUMN).show(100, truncate=False)
 
 
 @COMMANDS.add(_DATABASE, required("--query", "Spark SQL on the series as tables"), _SAVE_RESULT)
@@ -148,9 +158,7 @@ def write_labels(spark: SparkSession, args: Namespace) -> None:
     labelling.write_label_logs(*map(spark.read.parquet, (args.events, args.tasks)), args.output)
 
 
-@COMMANDS.add(
-    EVENTS, TASKS, required("--nodes", "Parquet table of the host inventory"), NETWORK, OUTPUT
-)
+@COMMANDS.add(EVENTS, TASKS, NODES, NETWORK, OUTPUT)
 def label(spark: SparkSession, args: Namespace) -> None:
     """Label the DNS hosts' samples with the users and attacks that the scheduler's log implies."""
     paths = (args.events, args.tasks, args.nodes, args.network)
@@ -158,19 +166,22 @@ def label(spark: SparkSession, args: Namespace) -> None:
     spark.read.parquet(f"{args.output}/event_faults").groupBy("reason").count().show()
 
 
-@COMMANDS.add(
-    NETWORK,
-    STATS,
-    LABELS,
-    OUTPUT,
-    optional("--bucket", "seconds per row", TRAINING_BUCKET_SECONDS, type=positive_number),
-)
+@COMMANDS.add(NETWORK, STATS, LABELS, OUTPUT, _BUCKET)
 def training_set(spark: SparkSession, args: Namespace) -> None:
     """Build the table that models train on."""
     tables = map(spark.read.parquet, (args.network, args.stats, args.labels))
     labelling.write_training_set(*tables, args.output, args.bucket)
 
 
+@COMMANDS.add(required("--results", "folder above the experiments' folders"), NODES, OUTPUT, _BUCKET)
+def load_results(spark: SparkSession, args: Namespace) -> None:
+    """Build the table that models train on from folders of label files and exported CSVs."""
+    nodes = spark.read.parquet(args.nodes)
+    write_results_training_table(args.results, nodes, args.output, args.bucket)
+    for name in ("quarantine", "unmatched"):
+        spark.read.parquet(f"{args.output}/{name}").groupBy("reason").count().show(truncate=False)
+
+
 @COMMANDS.add(NETWORK, LABELS, OUTPUT)
 def train_scorer(spark: SparkSession, args: Namespace) -> None:
     """Save as OUTPUT/model the attack model that watch-attacks applies to the live feed."""
@@ -203,6 +214,20 @@ def reload_zones(spark: SparkSession, args: Namespace) -> None:
     outcomes.groupBy("outcome").count().show()
 
 
+@COMMANDS.add(
+    _FILES,
+    _ZONE_CONFIG,
+    required("--records", "Parquet table of the served records"),
+    required("--requests", "Parquet table of logged DNS requests"),
+    OUTPUT,
+)
+def preview_zones(spark: SparkSession, args: Namespace) -> None:
+    """Show which logged questions would get other answers if the zone files went live."""
+    tables = map(spark.read.parquet, (args.requests, args.records))
+    impact = catalogs.zone_change_impact(*tables, _files(spark, args, lab_files.ZONE), args.output)
+    impact.groupBy("effect").sum("requests").show()
+
+
 @COMMANDS.add(
     _FILES, optional("--tasks", "Parquet table of the catalog; by default the last one"), OUTPUT
 )

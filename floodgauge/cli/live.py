@@ -1,6 +1,7 @@
 """The subcommands that watch folders of Parquet files until they are stopped."""
 
 from argparse import Namespace
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
@@ -12,11 +13,16 @@ from floodgauge.cli.options import (
     Commands,
     Option,
     descriptor_file,
+    finite_number,
     optional,
     policy_from,
     positive_number,
     required,
+    window_length,
 )
+from floodgauge.operators.selection import SERVICE_INTERFACE
+from floodgauge.policy import DEFAULT_POLICY
+from floodgauge.sources.series import FEED_OF_SERIES, NETWORK
 from floodgauge.sources.tables import read_as
 from floodgauge.streaming import controller, metrics, runs, scoring, service
 from floodgauge.streaming.job import DEFAULT_INTERVAL, StreamJob
@@ -30,7 +36,7 @@ def _feed(text: str, count: int = 1) -> tuple[Option, ...]:
         required("--output", "folder for the results, the state and the checkpoint"),
         optional("--interval", "seconds between batches", DEFAULT_INTERVAL, type=positive_number),
         optional("--once", "process the files that are there, then stop", action="store_true"),
-        optional("--max-batch-bytes", "divide a backlog into batches of this size", type=int),
+        optional("--max-batch-bytes", "work off a backlog in steps of about this size", type=int),
     )
 
 
@@ -41,17 +47,46 @@ def _tag_value(text: str) -> tuple[str, str]:
 
 _SAMPLE_FEED = _feed("folder in which network samples arrive")
 _REQUEST_FEED = _feed("folder in which DNS requests arrive")
+_SERIES = optional("--series", "what the feed holds", NETWORK, choices=list(FEED_OF_SERIES))
 _TARGETS = (
     required("--descriptor", "JSON file that describes the replica's task", type=descriptor_file),
     optional("--attack-prefix", "name prefix of the tasks to end on attack", ATTACK_TASK_PREFIX),
 )
 
 
-@COMMANDS.add(*_SAMPLE_FEED, *_TARGETS, *POLICY_OPTIONS)
+@COMMANDS.add(
+    *_SAMPLE_FEED,
+    *_TARGETS,
+    optional("--interface", "the interface to watch on each host", SERVICE_INTERFACE),
+    *POLICY_OPTIONS,
+)
 def autoscale(spark: SparkSession, args: Namespace) -> None:
     """Detect attacks, decide scaling, and append each scheduler command to a table once."""
     targets = Targets(args.descriptor, args.attack_prefix)
-    _run(controller.Autoscaler(spark, args.output, targets, policy_from(args)), args)
+    job = controller.Autoscaler(spark, args.output, targets, policy_from(args), args.interface)
+    _run(job, args)
+
+
+@COMMANDS.add(
+    *_feed("folder in which the rows of the series arrive"),
+    _SERIES,
+    required("--keys", "tags that tell one scaled thing from another", nargs="+"),
+    optional("--tags", "TAG=VALUE filters", nargs="+", type=_tag_value),
+    optional("--match", "TAG=REGEX filters", nargs="+", type=_tag_value),
+    required("--metric", "field to scale on"),
+    required("--low_in", "level below which a replica is released", type=int),
+    required("--high_in", "level above which a replica is started", type=int),
+    optional("--baseline", "level below which a series is idle; by default none", type=int),
+    optional("--ratio_inout", "ratio above which high load is an attack", type=finite_number),
+    optional("--ratio-to", "field that the ratio divides by", DEFAULT_POLICY.ratio_to),
+    optional("--tolerate", "stray samples in a window", DEFAULT_POLICY.tolerate, type=int),
+    optional("--window", "samples in a window", DEFAULT_POLICY.window, type=window_length),
+)
+def control(spark: SparkSession, args: Namespace) -> None:
+    """Run the controller on any metric, and append each action with the counts behind it."""
+    policy = replace(policy_from(args), metric=args.metric, ratio_to=args.ratio_to)
+    chosen = args.series, args.keys, dict(args.tags or ()), dict(args.match or ())
+    _run(controller.MetricController(spark, args.output, *chosen, policy), args)
 
 
 @COMMANDS.add(*_feed("folder in which decisions arrive"), *_TARGETS)
@@ -67,11 +102,21 @@ def watch_decisions(spark: SparkSession, args: Namespace) -> None:
     _run(controller.DecisionStream(spark, args.output, policy_from(args)), args)
 
 
+@COMMANDS.add(
+    *_SAMPLE_FEED,
+    optional("--show", "rows of each batch's evidence to print", 0, type=int),
+    *POLICY_OPTIONS,
+)
+def watch_evidence(spark: SparkSession, args: Namespace) -> None:
+    """Keep, with every action of the controller, the samples it saw and their votes."""
+    _run(controller.EvidenceStream(spark, args.output, policy_from(args), args.show), args)
+
+
 @COMMANDS.add(*_SAMPLE_FEED, LABELS, *POLICY_OPTIONS)
 def watch_detector(spark: SparkSession, args: Namespace) -> None:
     """Score the rule-based detector against stored labels, hour by hour."""
     labels = read_as(spark, args.labels, "label_log")
-    _run(controller.DetectorScoreStream(spark, args.output, labels, policy_from(args)), args)
+    _run(scoring.DetectorScoreStream(spark, args.output, labels, policy_from(args)), args)
 
 
 @COMMANDS.add(*_SAMPLE_FEED, required("--model", "folder of a model saved by train-scorer"))
@@ -81,7 +126,8 @@ def watch_attacks(spark: SparkSession, args: Namespace) -> None:
 
 
 @COMMANDS.add(
-    *_SAMPLE_FEED,
+    *_feed("folder in which the rows of the series arrive"),
+    _SERIES,
     optional("--tags", "TAG=VALUE filters; by default eth1", nargs="*", type=_tag_value),
     optional("--fields", "fields to keep; by default both byte rates", nargs="+"),
 )
@@ -89,7 +135,7 @@ def watch_metrics(spark: SparkSession, args: Namespace) -> None:
     """Append the samples with the given tags, reduced to the given fields."""
     chosen = {"tags": None if args.tags is None else dict(args.tags), "fields": args.fields}
     given = {name: value for name, value in chosen.items() if value is not None}
-    _run(metrics.MetricStream(spark, args.output, **given), args)
+    _run(metrics.MetricStream(spark, args.output, series=args.series, **given), args)
 
 
 @COMMANDS.add(*_SAMPLE_FEED)

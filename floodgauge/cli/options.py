@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import SparkSession
 
 from floodgauge.analysis.commands import Targets
-from floodgauge.policy import DEFAULT_POLICY, THRESHOLDS, Policy
+from floodgauge.policy import DEFAULT_POLICY, MAX_WINDOW, THRESHOLDS, Policy
 
 Handler = Callable[[SparkSession, argparse.Namespace], None]
 
@@ -75,6 +75,13 @@ def positive_number(text: str) -> float:
     return number
 
 
+def window_length(text: str) -> int:
+    """An argument that is a number of samples which a window can hold."""
+    if not 1 <= (length := int(text)) <= MAX_WINDOW:
+        raise ValueError(text)
+    return length
+
+
 def descriptor_file(path: str) -> dict:
     """An argument that names a local file with one task descriptor."""
     try:
@@ -85,7 +92,7 @@ def descriptor_file(path: str) -> dict:
 
 def policy_from(args: argparse.Namespace) -> Policy:
     """The policy that ``POLICY_OPTIONS`` describe."""
-    return Policy(**{name: getattr(args, name) for name in THRESHOLDS})
+    return Policy(**{name: getattr(args, name) for name in (*THRESHOLDS, "window")})
 
 
 def _threshold(name: str, text: str, convert: Callable = int) -> Option:
@@ -98,12 +105,14 @@ POLICY_OPTIONS = (
     _threshold("baseline", "inbound bytes per second below which a host is idle"),
     _threshold("ratio_inout", "in/out ratio above which high load is an attack", finite_number),
     _threshold("tolerate", "samples in a window that may meet a test without effect"),
+    _threshold("window", "latest samples over which votes are taken", window_length),
 )
 
 NETWORK = required("--network", "Parquet table of network samples")
 STATS = required("--stats", "Parquet table of container stats")
 LABELS = required("--labels", "Parquet table of the label log")
 EVENTS = required("--events", "Parquet table of the scheduler's task events")
+NODES = required("--nodes", "Parquet table of the host inventory")
 TASKS = required("--tasks", "Parquet table of the task catalog")
 PAYLOADS = required("--payloads", "Parquet table of saved store responses")
 OUTPUT = required("--output", "folder for the results")

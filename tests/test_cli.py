@@ -8,7 +8,7 @@ import pytest
 
 from floodgauge.cli import build_parser, main
 from floodgauge.cli.options import policy_from
-from floodgauge.policy import DEFAULT_POLICY
+from floodgauge.policy import DEFAULT_POLICY, THRESHOLDS
 from floodgauge.schemas import TABLES
 
 # Each subcommand, and the files that it must leave in the output folder.
@@ -17,7 +17,7 @@ BATCH_RUNS = {
     "poll --input {network_samples} --output {out} --every 60": "actions/*.parquet",
     "store --network {network_samples} --stats {container_stats} --db {out}": "stats/*/*.parquet",
     "export-run --db {data} --output {out} --stamp 1 --containers collector": "1-dns/*/*.csv",
-    "collect --payloads {series_payloads} --output {out}": "results/**/part-*",
+    "collect --payloads {series_payloads} --output {out}": "results/*/*.csv",
     "decode --payloads {series_payloads} --output {out}": "rows/*.parquet",
     "archive --archive {out} --network {network_samples} --payloads {series_payloads}": "points/*",
     "write-labels --events {task_events} --tasks {tasks} --output {out}": "run_id=*/part-*",
@@ -27,8 +27,26 @@ BATCH_RUNS = {
     " --bucket 60 --output {out}": "training_set/*.parquet",
     "load-files --kind zone --files {lab_files} --output {out}": "rows/*.parquet",
     "reload-zones --files {lab_files} --output {out}": "records/step=0/*.parquet",
+    "preview-zones --files {lab_files} --records {zone_records} --requests {dns_requests}"
+    " --output {out}": "impact/*.parquet",
     "register-tasks --files {lab_files} --tasks {tasks} --output {out}": "tasks/step=0/*.parquet",
 }
+# Each live subcommand, the table that it must fill, and the tables that feed it.
+LIVE_RUNS = {
+    "control --series stats --keys hostname container_name --match container_name=dns-s --window 3"
+    " --metric cpu_usage --low_in 200000 --high_in 400000": ("actions", "container_stats"),
+    "watch-decisions --high_in 5": ("decisions", "network_samples"),
+    "watch-evidence --show 3": ("evidence", "network_samples"),
+    "watch-detector --labels {label_log}": ("scores", "network_samples"),
+    "watch-metrics --series stats --tags --fields cpu_usage": ("samples", "container_stats"),
+    "watch-latest --max-batch-bytes 60000": ("latest", "network_samples"),
+    "watch-traffic": ("minutes", "network_samples"),
+    "watch-pairs": ("pairs", "container_stats", "network_samples"),
+    "watch-runs --tasks {tasks}": ("runs", "task_events"),
+    "watch-load": ("windows", "dns_requests"),
+    "watch-sessions": ("closed", "dns_requests"),
+    "watch-servers": ("changes", "health_probes"),
+}
 
 
 @pytest.fixture
@@ -45,7 +63,19 @@ def run(spark, small_fleet, tmp_path, monkeypatch):
     return run_command
 
 
-@pytest.mark.parametrize("name", ["low_in", "high_in", "baseline", "ratio_inout", "tolerate"])
+@pytest.fixture
+def feed_of(small_fleet, tmp_path):
+    """Make a folder in which one of the fleet's tables has arrived."""
+
+    def make_feed(name):
+        (tmp_path / name).mkdir()
+        shutil.copy(f"{small_fleet}/{name}.parquet", tmp_path / name)
+        return str(tmp_path / name)
+
+    return make_feed
+
+
+@pytest.mark.parametrize("name", [*THRESHOLDS, "window"])
 def test_each_flag_sets_only_its_own_threshold(name):
     args = build_parser().parse_args(["decide", "--input", "i", "--output", "o", f"--{name}", "3"])
     assert policy_from(args) == replace(DEFAULT_POLICY, **{name: 3})
@@ -95,34 +125,31 @@ def test_selections_and_sql(run, tmp_path, capsys):
     assert "true" in capsys.readouterr().out
 
 
-def test_autoscale_posts_the_given_descriptor(run, spark, small_fleet, tmp_path):
+@pytest.mark.parametrize("command", ["autoscale", "deliver-commands"])
+def test_commands_post_the_given_descriptor(run, spark, feed_of, tmp_path, command):
     descriptor = {"id": "spare", "dockerimage": "nameserver", "mem": "250", "sla": "singleton"}
     (tmp_path / "replica.json").write_text(json.dumps(descriptor))
-    (tmp_path / "feed").mkdir()
-    shutil.copy(f"{small_fleet}/network_samples.parquet", tmp_path / "feed")
-    options = "--input", str(tmp_path / "feed"), "--descriptor", str(tmp_path / "replica.json")
-    assert run("autoscale --once --output {out}", *options) == 0
+    feed = feed_of("network_samples")
+    if command == "deliver-commands":
+        assert run("decide --input {network_samples} --output {out}") == 0
+        feed = str(tmp_path / "out" / "decisions")
+    options = "--input", feed, "--descriptor", str(tmp_path / "replica.json")
+    assert run(command + " --once --output {out}", *options) == 0
     posted = spark.read.parquet(str(tmp_path / "out" / "commands")).where("method = 'POST'").first()
     assert json.loads(posted.descriptor) == descriptor
 
 
-@pytest.mark.parametrize(
-    "line",
-    [
-        "watch-decisions --high_in 5",
-        "watch-detector --labels {label_log}",
-        "watch-metrics --tags hostname=ns1 --fields network_in_bytes",
-        "watch-latest --max-batch-bytes 1000",
-        "watch-traffic",
-        "watch-pairs",
-        "watch-runs --tasks {tasks}",
-        "watch-load",
-        "watch-sessions",
-        "watch-servers",
-    ],
-)
-def test_live_subcommands_start_on_an_empty_feed(run, tmp_path, line):
-    (tmp_path / "feed").mkdir()
-    feeds = [str(tmp_path / "feed")] * (2 if line == "watch-pairs" else 1)
-    assert run(line + " --once --output {out} --input", *feeds) == 0
-    assert (tmp_path / "out" / "checkpoint").is_dir()
+@pytest.mark.usefixtures("few_state_partitions")
+@pytest.mark.parametrize("line", LIVE_RUNS, ids=lambda line: line.split()[0])
+def test_live_subcommands_fill_their_tables(run, spark, feed_of, tmp_path, line):
+    result, *feeds = LIVE_RUNS[line]
+    assert run(line + " --once --output {out} --input", *map(feed_of, feeds)) == 0
+    assert not spark.read.parquet(str(tmp_path / "out" / result)).isEmpty()
+
+
+def test_a_trained_scorer_watches_the_feed(run, spark, feed_of, tmp_path):
+    assert run("train-scorer --network {network_samples} --labels {label_log} --output {out}") == 0
+    line = "watch-attacks --model {out}/model --once --output {out} --input"
+    assert run(line, feed_of("network_samples")) == 0
+    scores = spark.read.parquet(str(tmp_path / "out" / "scores"))
+    assert {row.predicted for row in scores.select("predicted").distinct().collect()} == {0, 1}
