@@ -10,12 +10,11 @@ UNWANTED_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalP
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_recorded_fleet(spark, fleet, capsys, name):
-    result = REPORTS[name](spark, fleet)
-    assert_matches_sql(result, statement_of(name), fleet)
-    result.explain()
-    plan = capsys.readouterr().out
-    assert not [operator for operator in UNWANTED_OPERATORS if operator in plan]
+def test_recorded_fleet(spark, fleet, executed_plans, name):
+    assert_matches_sql(REPORTS[name](spark, fleet), statement_of(name), fleet)
+    plans = "".join(executed_plans)
+    assert "Scan parquet" in plans
+    assert not [operator for operator in UNWANTED_OPERATORS if operator in plans]
 
 
 @pytest.mark.parametrize("name", STATED)
