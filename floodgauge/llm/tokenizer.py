@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from array import array
 from collections.abc import Callable
 from functools import lru_cache
@@ -20,8 +21,9 @@ from floodgauge.llm.frames import text_or_empty
 
 REMEMBERED_WORDS = 400_000
 _WORDS_PER_CALL = 4096
-# The bytes with which non-ASCII white space begins in UTF-8.
-_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+# In UTF-8, white space beyond ASCII begins with one of these four bytes.
+_IS_VISIBLE = np.array([byte > 32 and byte not in b"\xc2\xe1\xe2\xe3" for byte in range(256)])
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -39,9 +41,9 @@ def ship_vocabulary(spark: SparkSession, path: str) -> Broadcast:
 class TextEncoder:
     """The library's ids for whole texts, without added special tokens, truncation or padding.
 
-    A byte-level pre-tokenizer never merges across the space before a word. With one of those,
+    A byte-level pre-tokenizer never merges across the edges of a word. With one of those,
     each distinct word is encoded once and remembered, which gives the same ids several times
-    faster. Any other tokenizer is given the whole texts.
+    faster. A text that spells an added token, and any other tokenizer, go the direct way.
     """
 
     def __init__(self, definition: bytes, specials_as_text: bool):
@@ -51,19 +53,30 @@ class TextEncoder:
         self.library.no_padding()
         self.library.encode_special_tokens = specials_as_text
         self.by_word = _stops_at_words(json.loads(definition))
+        added = self.library.get_added_tokens_decoder().values()
+        self._added = "|".join(re.escape(token.content) for token in added)
         self._known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text, as unsigned 32-bit integers. No text may be null."""
-        if self.by_word:
-            words = _words_of(texts)
-            distinct = words.flatten().dictionary_encode()
-            ids = self._remembered(distinct.dictionary.to_pylist()).take(distinct.indices)
-            packed = pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist()
+        if not self.by_word:
+            packed, direct = [b""] * len(texts), range(len(texts))
+        elif self._added:
+            spelling = pc.match_substring_regex(texts, self._added)
+            packed, direct = self._by_words(texts), pc.indices_nonzero(spelling).to_pylist()
         else:
-            packed = [ids for text in texts.to_pylist() for ids in self._packed([text])]
+            packed, direct = self._by_words(texts), []
+        for position in direct:
+            (packed[position],) = self._packed([texts[position].as_py()])
         return [np.frombuffer(ids, np.uint32) for ids in packed]
 
+    def _by_words(self, texts: pa.Array) -> list[bytes]:
+        words = _words_of(texts)
+        distinct = words.flatten().dictionary_encode()
+        spelt = distinct.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = self._remembered(spelt).take(distinct.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist()
+
     def _remembered(self, words: list[str]) -> pa.Array:
         """Frequent words turn up early, so a full memory keeps what it has."""
         found = list(map(self._known.get, words))
@@ -117,24 +130,26 @@ def _stops_at_words(settings: dict) -> bool:
         and not splitter.get("add_prefix_space")
         and not settings.get("normalizer")
         and not settings["model"].get("dropout")
-        and not any(
-            token["lstrip"] or token["rstrip"] or " " in token["content"]
-            for token in settings.get("added_tokens", [])
-        )
     )
 
 
 def _words_of(texts: pa.Array) -> pa.ListArray:
-    """Cut the texts, without copying them, before each space that certainly precedes a word."""
+    """Cut the texts, without copying them, only where a pre-token certainly begins.
+
+    That is after an ASCII letter that other ASCII follows, and at the last space or line break
+    before something visible. A line break does not join the word, so it is also cut off from it.
+    """
     texts = texts.cast(pa.string())
     _, offsets, content = texts.buffers()
     edges = np.frombuffer(offsets, np.int32)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(content or b"", np.uint8)[edges[0] : edges[-1]]
-    spaces = np.flatnonzero(data[:-1] == ord(" "))
-    following = data[spaces + 1]
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[(following > ord(" ")) & ~np.isin(following, _SPACE_LEADS)]] = True
     is_cut[edges - edges[0]] = True
+    blanks = np.flatnonzero(((data == ord(" ")) | (data == ord("\n"))) & ~is_cut[1:])
+    blanks = blanks[_IS_VISIBLE[data[blanks + 1]]]
+    is_cut[blanks] = is_cut[blanks[data[blanks] == ord("\n")] + 1] = True
+    is_letter = _IS_LETTER[data]
+    is_cut[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (data[1:] < 128)
     cuts = (np.flatnonzero(is_cut) + edges[0]).astype(np.int32)
     words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
     return pa.ListArray.from_arrays(np.searchsorted(cuts, edges).astype(np.int32), words)

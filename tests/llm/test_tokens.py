@@ -129,7 +129,7 @@ def test_recorded_documents_make_the_round_trip(spark, corpus_dir):
     assert rows_of(reports.bpe_round_trip(spark, corpus_dir)) == expected
 
 
-@settings(database=None, deadline=None, max_examples=300)
+@settings(database=None, deadline=None, max_examples=1500)
 @given(st.lists(TRICKY_TEXT, min_size=1, max_size=4))
 def test_encoding_word_by_word_changes_no_id(texts):
     found = encoder_for(content_of(TOKENIZER)).encode(pa.array(["skipped ", *texts]).slice(1))
