@@ -52,12 +52,14 @@ def assign_shards(
     shards: int,
     bits: int = 8,
     id_column: str = "doc_id",
+    size_column: str | None = None,
 ) -> DataFrame:
     """Add ``curve``, ``shard`` and ``slot``, which replace input columns of those names.
 
     Rows are ordered by the curve and then by id. Shards are runs of that order whose lengths
     differ by one at most, and slots count a shard's rows from 0. A crowded cell is cut like any
     other stretch. Each of the ``dimensions`` (numbers, strings or times) gets ``2**bits`` levels.
+    A ``size_column`` with each row's rough bytes evens out the tasks, and changes no result.
 
     Nulls sort first, in dimensions and ids. Rows equal in cell and id take neighbouring places in
     either order, and the other columns, texts of any length included, pass through. With fewer
@@ -67,17 +69,18 @@ def assign_shards(
         raise ValueError("there must be a shard, and 1 to 63 bits over all dimensions")
     names = [f"axis{number}" for number in range(len(dimensions))]
     axes = {name: _sortable(rows, column) for name, column in zip(names, dimensions)}
-    packed = pack(rows, id=F.col(id_column), **axes)
+    size = F.col(size_column) if size_column else F.lit(0)
+    packed = pack(rows, id=F.col(id_column), size=size, **axes)
 
     @F.arrow_udf("bigint")
     def curve_index(*cells: pa.Array) -> pa.Array:
         return pa.array(hilbert_index([axis.to_numpy() for axis in cells], bits))
 
     placed = packed.withColumn("curve", curve_index(*_levels(packed, names, bits)))
-    ranges = SortedRanges.of(placed, "curve", "id")
+    ranges = SortedRanges.of(placed, "curve", "id", size=F.col("size"))
     total = max(sum(ranges.weights), 1)
     assigned = (
-        ranges.with_offset(placed.drop(*names), "place", F.lit(1))
+        ranges.with_offset(placed.drop("size", *names), "place", F.lit(1))
         .withColumn("shard", F.expr(f"int(place * {shards} div {total})"))
         .withColumn("slot", F.expr(f"place - (shard * {total}L + {shards - 1}) div {shards}"))
     )
@@ -133,6 +136,7 @@ def write_shards(
     shards: int,
     bits: int = 8,
     id_column: str = "doc_id",
+    size_column: str | None = None,
 ) -> DataFrame:
     """Store ``assign_shards`` in an empty or new ``folder`` and return the stored rows.
 
@@ -141,7 +145,7 @@ def write_shards(
     """
     spark = rows.sparkSession
     empty_folder(spark, folder)
-    assigned = assign_shards(rows, dimensions, shards, bits, id_column)
+    assigned = assign_shards(rows, dimensions, shards, bits, id_column, size_column)
     in_order = assigned.sortWithinPartitions("shard", "slot")
     in_order.write.partitionBy("shard").parquet(f"{folder}/rows")
     assigned.limit(0).write.parquet(f"{folder}/schema")

@@ -15,6 +15,9 @@ from pyspark.sql.types import ArrayType, DataType, LongType
 from floodgauge.session import shuffle_partitions
 
 RANGE = "range"
+# In placing the cuts, a row counts once more for each so many of its bytes, up to a limit.
+BYTES_PER_VOTE = 2048
+MAX_VOTES = 4096
 
 
 def last_at_most(ascending: Column, length: int, value: Column) -> Column:
@@ -43,10 +46,19 @@ class SortedRanges:
     weights: list[int]
 
     @classmethod
-    def of(cls, rows: DataFrame, *order: str, weight: Column | None = None) -> "SortedRanges":
-        """Cut ``rows`` into ranges of about equal length by integer or string ``order`` columns."""
+    def of(
+        cls, rows: DataFrame, *order: str, weight: Column | None = None, size: Column | None = None
+    ) -> "SortedRanges":
+        """Cut ``rows`` by integer or string ``order`` columns, summing ``weight`` in each range.
+
+        Ranges are about equal in rows or, given each row's rough ``size`` in bytes, in volume.
+        """
         weight = F.lit(1) if weight is None else weight
-        keys = rows.select(F.struct(*order).alias("key"), weight.alias("weight"))
+        key = F.struct(*order).alias("key")
+        if size is not None:
+            votes = F.least(F.greatest(size / BYTES_PER_VOTE, F.lit(0)), F.lit(MAX_VOTES))
+            weight = F.explode(F.concat(F.array(weight), F.array_repeat(F.lit(0), votes.cast("int"))))
+        keys = rows.select(key, weight.alias("weight"))
         found = sorted(
             keys.repartitionByRange(shuffle_partitions(rows.sparkSession), "key")
             .groupBy(F.spark_partition_id())

@@ -29,7 +29,7 @@ NEIGHBOURS = 5
 QUANTISATION_SCALE = 256
 END_OF_DOCUMENT_ID = 0
 SHARDS = 40
-SHARD_DIMENSIONS = ("lang", "source", "n_chars")
+SHARD_AXES = ("lang", "source", "n_chars")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +105,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     documents, folder = read_table(spark, data_dir, "documents"), new_folder(spark, "shards")
     content = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    return hilbert.write_shards(documents, folder, SHARD_DIMENSIONS, SHARDS).select(
+    stored = hilbert.write_shards(documents, folder, SHARD_AXES, SHARDS, size_column="n_chars")
+    return stored.select(
         "doc_id",
         (F.length(content).cast("bigint") + 16).alias("size"),
         F.crc32(content).alias("text_crc32"),
