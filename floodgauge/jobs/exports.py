@@ -84,8 +84,9 @@ def collect_results(payloads: DataFrame, output: str) -> DataFrame:
     records = csv_records(require_columns(payloads, SERIES_PAYLOADS, "payloads"))
     stem = folder_name(F.regexp_replace("file_name", r"\.csv\z", ""))
     name = F.concat_ws(".", stem, "payload_id", "series_no", F.lit("csv"))
-    file = F.when(F.isnull("reason"), F.concat_ws("/", F.substring(stem, 1, 8), name))
-    written = write_files(records.rows.withColumn("file", file), f"{output}/results")
+    file = F.when(F.isnotnull("series_no"), F.concat_ws("/", F.substring(stem, 1, 8), name))
+    placed = {"file": file, "line": F.when(F.isnull("reason"), F.col("line"))}
+    written = write_files(records.rows.withColumns(placed), f"{output}/results")
     records = replace(records, rows=store_pass(written))
     replace_table(records.rejected, f"{output}/quarantine")
 

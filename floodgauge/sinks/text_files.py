@@ -64,8 +64,8 @@ def write_files(lines: DataFrame, folder: str) -> DataFrame:
     """``lines`` without their text, which evaluating the result writes to ``<folder>/<file>``.
 
     The rows of a ``file`` must follow each other in one partition, and a null ``file`` writes
-    nothing. A file is its ``line`` values, after its ``header`` if there is such a column. Tasks
-    give each finished file its name themselves, so the work per file is spread like any other,
+    nothing. A file is its non-null ``line`` values, after its ``header`` if that column exists.
+    Tasks give each finished file its name themselves, so the work per file is spread like any other,
     and a task that runs again writes the same files.
     """
     uri, passed = filesystem.full_uri(lines.sparkSession, folder), lines.drop("line", "header")
@@ -89,7 +89,8 @@ def write_files(lines: DataFrame, folder: str) -> DataFrame:
             with store.open_output_stream(draft, compression=None) as output:
                 for number, (_, part) in enumerate(parts):
                     header = [part["header"][0].as_py()] if has_header and not number else []
-                    output.write("\n".join([*header, *part["line"].to_pylist(), ""]).encode())
+                    body = part["line"].drop_null().to_pylist()
+                    output.write("\n".join([*header, *body, ""]).encode())
                     yield part.select(names)
             store.create_dir(f"{root}/{file}".rpartition("/")[0])
             store.move(draft, f"{root}/{file}")
