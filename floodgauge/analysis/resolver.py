@@ -94,7 +94,8 @@ def changed_answers(requests: DataFrame, before: DataFrame, after: DataFrame) ->
 
     old, new = in_parallel(requests.sparkSession, outcomes, list(tables))
     had_answer, has_answer = (F.col(f"status_{when}") == "answer" for when in tables)
-    effect = F.when(had_answer == has_answer, "changed").when(had_answer, "broken").otherwise("gained")
+    lost_or_gained = F.when(had_answer, "broken").otherwise("gained")
+    effect = F.when(had_answer == has_answer, "changed").otherwise(lost_or_gained)
     details = [f"{part}_{when}" for part in ("status", "answers") for when in tables]
     return (
         old.join(new, list(QUESTION))

@@ -173,7 +173,7 @@ def training_set(spark: SparkSession, args: Namespace) -> None:
     labelling.write_training_set(*tables, args.output, args.bucket)
 
 
-@COMMANDS.add(required("--results", "folder above the experiments' folders"), NODES, OUTPUT, _BUCKET)
+@COMMANDS.add(required("--results", "folder above the results folders"), NODES, OUTPUT, _BUCKET)
 def load_results(spark: SparkSession, args: Namespace) -> None:
     """Build the table that models train on from folders of label files and exported CSVs."""
     nodes = spark.read.parquet(args.nodes)

@@ -37,11 +37,10 @@ def write_results_training_table(
     replace_table(faults, f"{output}/quarantine")
     replace_table(_unmatched(metrics.accepted, labels.accepted, inventory), f"{output}/unmatched")
 
+    containers = container_buckets(metrics.accepted, bucket_seconds)
     buckets = store_pass(
         traffic_buckets(service_samples(metrics.accepted), bucket_seconds, carried=["folder"])
-        .join(
-            container_buckets(metrics.accepted, bucket_seconds), ["hostname", "bucket_start"], "left"
-        )
+        .join(containers, ["hostname", "bucket_start"], "left")
         .join(inventory, "hostname", "left")
         .withColumns({"ts": F.col("bucket_start"), "seq": F.xxhash64("hostname")})
     )

@@ -102,7 +102,8 @@ def learned_scaling_policy(
         for chosen in (is_training, is_held_out())
     )
     if costs.replica is None:
-        costs = replace(costs, replica=_delay_slopes(waits.where(is_training))[0] * rule.high_in / 2)
+        calm_slope = _delay_slopes(waits.where(is_training))[0]
+        costs = replace(costs, replica=calm_slope * rule.high_in / 2)
     table = best_actions(trained, costs, rule)
     rivals = {"learned": np.reshape([row[5] for row in table], (2, STATES))}
     rivals["rule"] = rule_actions(trained, rule)
@@ -122,8 +123,9 @@ def cluster_steps(network: DataFrame, stats: DataFrame, nodes: DataFrame) -> Dat
     high. A negative rate counts as missing.
     """
     bucket = floor_time("ts", TRAINING_BUCKET_SECONDS).alias("bucket_start")
+    position = F.struct(*EVENT_ORDER)
     latest = [
-        F.max_by(F.col(rate).cast("double"), F.when(F.col(rate) >= 0, F.struct(*EVENT_ORDER))).alias(rate)
+        F.max_by(rate, F.when(F.col(rate) >= 0, position)).cast("double").alias(rate)
         for rate in (INBOUND, OUTBOUND)
     ]
     levels = _level(F.col("inbound"), LOAD_EDGES), _ratio_level(), _level(F.col("cpu"), CPU_EDGES)
@@ -156,10 +158,10 @@ def with_run_state(steps: DataFrame, task_events: DataFrame, tasks: DataFrame) -
         attacks=F.col("attack_node").isNotNull().cast("int"),
     )
     events = totals.following(is_covered=F.lit(True)).rows
-    facts = {"fold": F.col("fold"), "scaled": F.col("replicas") > 0, "attacked": F.col("attacks") > 0}
+    facts = {"fold": "fold", "scaled": "replicas > 0", "attacked": "attacks > 0"}
     running = lookup(events, assign_folds(task_events, "run_id"), "run_id").select(
         *("cluster_name", "ts", "seq"),
-        *(F.when(F.col("is_covered"), fact).alias(name) for name, fact in facts.items()),
+        *(F.when(F.col("is_covered"), F.expr(fact)).alias(name) for name, fact in facts.items()),
     )
     placed = as_of(_at_their_ends(steps), running, ["cluster_name"])
     return placed.following(next=F.struct("ts", "state", "attacked")).rows
@@ -269,8 +271,8 @@ def cost_per_step(actions: np.ndarray, dynamics: Dynamics, costs: Costs) -> floa
         action = actions[scaled, state]
         follows = dynamics.if_mitigated if action == MITIGATE else dynamics.if_left
         moves[scaled, state, scaled ^ (action in (SCALE_UP, SCALE_DOWN))] = follows[state]
-    moves = moves.reshape(2 * STATES, -1)
-    paid = moves @ _running_costs(dynamics, costs).ravel() + costs.command * (actions != NONE).ravel()
+    moves, commands = moves.reshape(2 * STATES, -1), (actions != NONE).ravel()
+    paid = moves @ _running_costs(dynamics, costs).ravel() + costs.command * commands
     value = np.linalg.solve(np.eye(2 * STATES) - costs.discount * moves, paid)
     return float((1 - costs.discount) * np.average(value[:STATES], weights=dynamics.steps_seen))
 

@@ -35,7 +35,7 @@ def stream_action_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_metric_controller(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live controller's actions on the CPU use of DNS containers, with the counts behind them."""
+    """The live controller's actions on the CPU use of DNS containers, each with its counts."""
     job = controller.MetricController(
         spark,
         new_folder(spark, "cpu-controller"),

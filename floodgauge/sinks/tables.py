@@ -51,7 +51,7 @@ def read_partitions(
 
 
 def partition_writer(rows: DataFrame, column: str) -> DataFrameWriter:
-    """A writer that gathers a small partition in one file and spreads a large one over many tasks."""
+    """A writer that gives a small partition one file and spreads a large one over many tasks."""
     return rows.hint("rebalance", column).write.options(**NO_CHECKSUM_FILES).partitionBy(column)
 
 

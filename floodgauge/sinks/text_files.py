@@ -65,8 +65,8 @@ def write_files(lines: DataFrame, folder: str) -> DataFrame:
 
     The rows of a ``file`` must follow each other in one partition, and a null ``file`` writes
     nothing. A file is its non-null ``line`` values, after its ``header`` if that column exists.
-    Tasks give each finished file its name themselves, so the work per file is spread like any other,
-    and a task that runs again writes the same files.
+    Tasks name each finished file themselves, so the work per file is spread like any other, and
+    a task that runs again writes the same files.
     """
     uri, passed = filesystem.full_uri(lines.sparkSession, folder), lines.drop("line", "header")
     names, has_header = passed.columns, "header" in lines.columns

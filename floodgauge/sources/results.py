@@ -27,8 +27,9 @@ def read_results(spark: SparkSession, path: str) -> tuple[Checked, Checked]:
 
     A refused row has its ``file`` and ``content``.
     """
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv")
     with with_few_listing_tasks(spark):
-        files = spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.csv")
+        files = reader.load(path, "binaryFile")
     files = files.select(F.col("_metadata.file_path").alias("uri"), "content")
     is_label_file = F.col("uri").endswith(LABEL_SUFFIX)
     exports = files.where(~is_label_file).select("uri")
@@ -84,7 +85,8 @@ def _cells(exports: DataFrame) -> DataFrame:
         with store.open_input_stream(location) as stream:
             try:
                 for cells in csv.open_csv(stream, *options):
-                    origin, none = pa.repeat(uri.encode(), len(cells)), pa.nulls(len(cells), "binary")
+                    origin = pa.repeat(uri.encode(), len(cells))
+                    none = pa.nulls(len(cells), pa.binary())
                     yield pa.record_batch([*cells.columns, origin, none, none], schema=schema)
                     if count := len(faults):
                         yield pa.RecordBatch.from_pylist(faults[:count], schema)
@@ -101,7 +103,7 @@ def _cells(exports: DataFrame) -> DataFrame:
 
     spread = exports.repartition(shuffle_partitions(exports.sparkSession))
     found = spread.mapInArrow(read, ", ".join(f"`{name}` binary" for name in schema.names))
-    return found.select(*(F.make_valid_utf8(F.col(n).cast("string")).alias(n) for n in schema.names))
+    return found.withColumns({n: F.make_valid_utf8(F.col(n).cast("string")) for n in schema.names})
 
 
 def _label_rows(files: DataFrame) -> Checked:

@@ -204,8 +204,8 @@ class CommandSink(SteppedJob):
 
     @property
     def table(self) -> PartitionedTable:
-        keys = [*HOST, *EVENT_ORDER]
-        return PartitionedTable(self.spark, f"{self.output}/commands", COMMANDS, keys, by_hour("ts"))
+        path, keys = f"{self.output}/commands", [*HOST, *EVENT_ORDER]
+        return PartitionedTable(self.spark, path, COMMANDS, keys, by_hour("ts"))
 
     def select(self, decisions: DataFrame) -> DataFrame:
         return decisions.withColumn("file", decoded_path(F.col("_metadata.file_path")))

@@ -47,7 +47,7 @@ PAIRS = f"""
 
 @dataclass
 class MetricStream(StreamJob):
-    """Appends the rows of a ``series`` that have a host and the given ``tags``, cut to ``fields``."""
+    """Appends the ``fields`` of those rows of a ``series`` that have a host and the ``tags``."""
 
     tags: Mapping[str, str] = field(default_factory=lambda: {"interface_name": SERVICE_INTERFACE})
     fields: Sequence[str] = (INBOUND, OUTBOUND)
@@ -87,7 +87,8 @@ class LatestSamplesStream(SteppedJob):
     @property
     def table(self) -> PartitionedTable:
         path, keys = f"{self.output}/latest", [*SERIES, "recency"]
-        return PartitionedTable(self.spark, path, LATEST_SAMPLES, keys, by_key(SERIES, self.buckets))
+        bucket = by_key(SERIES, self.buckets)
+        return PartitionedTable(self.spark, path, LATEST_SAMPLES, keys, bucket)
 
     def select(self, network: DataFrame) -> DataFrame:
         return tagged_samples(network)

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floodgauge.analysis.labels import labelled_only
@@ -76,14 +76,14 @@ class LabelIntervals:
 
     def covering(self, rows: DataFrame) -> DataFrame:
         """The labels that may hold for the hosts and times of ``rows``, by filters on the scan."""
-        micros = F.unix_micros("ts")
-        buckets, *span = rows.agg(F.collect_set(self._bucket()), F.min(micros), F.max(micros)).first()
+        micros, bucket = F.unix_micros("ts"), self._bucket()
+        buckets, *span = rows.agg(F.collect_set(bucket), F.min(micros), F.max(micros)).first()
         first, last = (F.timestamp_micros(F.lit(edge or 0)) for edge in span)
         in_force = (F.col("ts") <= last) & ((F.col("until") > first) | F.col("until").isNull())
         return self.stored.where(F.col("bucket").isin(buckets) & in_force)
 
     @staticmethod
-    def _bucket():
+    def _bucket() -> Column:
         return F.pmod(F.hash("hostname"), F.lit(HOST_BUCKETS))
 
 

@@ -64,7 +64,8 @@ class ServerLoadStream(SteppedJob):
     def take(self, requests: DataFrame, step: int) -> None:
         self.log.append_missing(requests)
         window, keys = F.window("ts", self.length, self.slide), [*SERVER, "window"]
-        hours = F.sequence(floor_time("window.start", HOUR), "window.end", F.expr("INTERVAL 1 HOUR"))
+        first_hour = floor_time("window.start", HOUR)
+        hours = F.sequence(first_hour, "window.end", F.expr("INTERVAL 1 HOUR"))
         with cached(requests.select(*SERVER, window).distinct()) as touched:
             nearby = self.log.around(touched.select(F.explode(hours).alias("ts")))
             counted = (

@@ -91,7 +91,8 @@ def saved_model(spark, folder):
 
 @pytest.mark.parametrize("name", ["attack_classifier", "anomaly_scores", "user_count_estimator"])
 def test_held_out_labels_leave_no_trace_in_a_saved_model(spark, fleet, tmp_path, name):
-    network, stats, labels = read_tables(spark, fleet, "network_samples", "container_stats", "label_log")
+    network, stats = read_tables(spark, fleet, "network_samples", "container_stats")
+    labels = read_table(spark, fleet, "label_log")
     train = {
         "attack_classifier": partial(attacks.attack_classifier, network),
         "anomaly_scores": partial(anomalies.anomaly_scores, network),

@@ -9,7 +9,7 @@ from floodgauge.functions.window_votes import smoothed_policy
 from floodgauge.jobs.exports import collect_results, export_run
 from floodgauge.operators.selection import latest_n
 from floodgauge.sources.tables import read_tables
-from tests.builders import network, rows_of, sample, table
+from tests.builders import network, sample, table
 
 ORDERED_WORK = {
     "votes": (voting.trailing_votes, "network_samples"),

@@ -102,9 +102,9 @@ def test_a_small_backfill_does_not_shrink_the_state_store(spark, tmp_path, parti
 def job_with_two_deliveries(name, spark, fleet, folder):
     """A job, a row of its past, and a later row that has nothing to do with it."""
     samples = sample(1, 40000), sample(2 * DAY, 40000, host="ns2")
-    network_samples, labels, tasks = read_tables(spark, fleet, "network_samples", "label_log", "tasks")
+    traffic, labels, tasks = read_tables(spark, fleet, "network_samples", "label_log", "tasks")
     if name == "attacks":
-        model = train_sample_scorer(network_samples, labels, folder)
+        model = train_sample_scorer(traffic, labels, folder)
         return scoring.AttackScoreStream(spark, folder, model), *samples
     if name == "detector":
         labels = table(spark, labels.schema.toDDL(), [(1, at(0), "r", s[2], 5, 0) for s in samples])
@@ -148,7 +148,8 @@ def test_a_batch_gets_only_the_labels_of_its_own_hosts_and_times(spark, capsys):
     )
     batch = network(spark, [sample(505, 1), sample(520, 1)])
     covering = scoring.LabelIntervals(labels).covering(batch)
-    assert rows_of(covering, "hostname", "ts") == [("ns1", at(second)) for second in (500, 510, 520)]
+    assert rows_of(covering, "hostname", "ts") == [("ns1", at(s)) for s in (500, 510, 520)]
     covering.explain("formatted")
     (pushed,) = (line for line in capsys.readouterr().out.splitlines() if "PushedFilters" in line)
-    assert all(test in pushed for test in ("EqualTo(bucket", "LessThanOrEqual(ts", "GreaterThan(until"))
+    for condition in ("EqualTo(bucket", "LessThanOrEqual(ts", "GreaterThan(until"):
+        assert condition in pushed
