@@ -49,7 +49,8 @@ class KdTree:
         middle = (begin + end) // 2
         order = np.argpartition(self.points[rows, (highs - lows).argmax()], middle - begin)
         self.ids[rows], self.points[rows] = self.ids[rows][order], self.points[rows][order]
-        halves, boxes = zip(self._grow(begin, middle, leaf_rows), self._grow(middle, end, leaf_rows))
+        lower, upper = self._grow(begin, middle, leaf_rows), self._grow(middle, end, leaf_rows)
+        halves, boxes = zip(lower, upper)
         return Split(np.array(boxes, np.float64), halves), box
 
     def best_leaves(self, query: np.ndarray) -> Iterator[tuple[float, slice]]:

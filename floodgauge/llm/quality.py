@@ -26,13 +26,13 @@ _NEWTON_STEPS = 50
 
 @dataclass(frozen=True)
 class Ranker:
-    """A weight for each of ``text_features.FEATURES``; all zero if there was no pair to learn from."""
+    """A weight for each of ``text_features.FEATURES``; all zero without pairs to learn from."""
 
     weights: tuple[float, ...]
 
     @classmethod
     def fit(cls, differences: np.ndarray) -> "Ranker":
-        """Minimise the logistic loss of rows of winner's minus loser's features, by Newton steps."""
+        """Minimise the logistic loss of winners' minus losers' features, by Newton steps."""
         if not len(differences):
             return cls((0.0,) * len(FEATURES))
         scale = np.sqrt(np.mean(differences**2, axis=0)) + 0.05
@@ -123,7 +123,7 @@ class QualityModel:
         return cls(ranker, float(quantiles[cut]), float(shares[cut]))
 
     def score(self, features: Column) -> Column:
-        """From 0 to 1: the chance of beating a rival that the threshold beats with ``PASS_MARK``."""
+        """The chance of beating a rival whom a document on the threshold beats at ``PASS_MARK``."""
         rival = self.threshold - math.log(PASS_MARK / (1 - PASS_MARK))
         return 1 / (1 + F.exp(rival - self.ranker.strength(features)))
 
@@ -148,7 +148,7 @@ def score_quality(
     text_column: str = "text",
     label_column: str = "quality",
 ) -> DataFrame:
-    """A row per input row: ``doc_id``, ``score``, ``predicted`` (1 from ``PASS_MARK``), ``text_hash``.
+    """Each row's ``doc_id``, ``score``, ``predicted`` (1 from ``PASS_MARK``) and ``text_hash``.
 
     The ranker learns from at most ``max_training_rows`` documents of each label, 1 being good; the
     threshold is a quantile over all documents. A score depends on the whole text and nothing else.

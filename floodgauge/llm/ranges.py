@@ -57,7 +57,8 @@ class SortedRanges:
         key = F.struct(*order).alias("key")
         if size is not None:
             votes = F.least(F.greatest(size / BYTES_PER_VOTE, F.lit(0)), F.lit(MAX_VOTES))
-            weight = F.explode(F.concat(F.array(weight), F.array_repeat(F.lit(0), votes.cast("int"))))
+            weightless = F.array_repeat(F.lit(0), votes.cast("int"))
+            weight = F.explode(F.concat(F.array(weight), weightless))
         keys = rows.select(key, weight.alias("weight"))
         found = sorted(
             keys.repartitionByRange(shuffle_partitions(rows.sparkSession), "key")

@@ -145,7 +145,8 @@ def _fetch(source: str, entries: list[tuple]) -> Iterator[tuple]:
     frames = {}
     for name, places in groupby(sorted(entry[:3] for entry in entries), lambda place: place[0]):
         with part_files.open_part(source, name) as file:
-            frames.update({(name, offset): file.read_at(size, offset) for _, offset, size in places})
+            for _, offset, length in places:
+                frames[name, offset] = file.read_at(length, offset)
     found = [frames[entry[:2]] for entry in entries]
     payloads = [record[_PAYLOAD] for record in found]
     for entry, record, payload, sound in zip(entries, found, payloads, frame(payloads)):

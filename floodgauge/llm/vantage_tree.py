@@ -172,7 +172,8 @@ def _link_shard(
             anchors[visiting[first_partner]] = members[first_partner]
             shard.merge(anchors[visiting], members)
         linked = anchors >= 0
-        yield from zip(queries[linked].tolist(), shard.points[shard.roots(anchors[linked])].tolist())
+        partners = shard.points[shard.roots(anchors[linked])]
+        yield from zip(queries[linked].tolist(), partners.tolist())
     leaders = shard.points[shard.roots(np.arange(len(shard.points)))]
     led = leaders != shard.points
     yield from zip(shard.points[led].tolist(), leaders[led].tolist())

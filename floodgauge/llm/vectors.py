@@ -43,7 +43,7 @@ def best_positions(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
 
 
 def ranked(matches: DataFrame, k: int) -> DataFrame:
-    """Each query's ``k`` best matches with their ``rank``; tasks cut to ``k`` before the shuffle."""
+    """Each query's ``k`` best matches with their ``rank``; tasks cut to ``k`` beforehand."""
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     rank = F.row_number().over(best_first).alias("rank")
     return matches.select("query_id", rank, *matches.columns[1:]).where(F.col("rank") <= k)

@@ -26,7 +26,8 @@ def unmarked_page(section, *paragraphs):
 
 
 def texts_of(spark, pages, **options):
-    return dict(rows_of(extract_main_text(table(spark, PAGES, pages), **options), "page_id", "text"))
+    extracted = extract_main_text(table(spark, PAGES, pages), **options)
+    return dict(rows_of(extracted, "page_id", "text"))
 
 
 @settings(database=None, deadline=None)

@@ -50,7 +50,8 @@ def test_the_fit_recovers_the_strengths_behind_random_outcomes():
 def test_given_preferences_and_a_given_quantile_decide(spark):
     described = quality.describe(table(spark, SCHEMA, GRADED).coalesce(1))
     pairs = [(30 + n % 4, n) for n in range(12)] + [(None, 1), (30, 999)]
-    ranker = quality.Ranker.from_preferences(described, table(spark, "winner int, loser int", pairs))
+    preferences = table(spark, "winner int, loser int", pairs)
+    ranker = quality.Ranker.from_preferences(described, preferences)
     for share, passing in ((0, 40), (0.5, 20), (0.75, 10)):
         model = quality.QualityModel.at_quantile(ranker, described, share)
         passed = described.where(model.score(F.col("features")) >= quality.PASS_MARK)
@@ -77,7 +78,9 @@ def test_odd_rows_are_scored_and_filtered_by_their_whole_text(spark):
     assert rows_of(kept) == rows_of(table(spark, SCHEMA, GRADED[:30] + clean))
 
 
-@pytest.mark.parametrize("rows, labels", [(GRADED, []), (GRADED, [(35, 0)]), ([], [(1, 1), (2, 0)])])
+@pytest.mark.parametrize(
+    "rows, labels", [(GRADED, []), (GRADED, [(35, 0)]), ([], [(1, 1), (2, 0)])]
+)
 def test_without_pairs_to_learn_from_everything_passes(spark, rows, labels):
     scores = quality.score_quality(table(spark, SCHEMA, rows), table(spark, LABELS, labels))
     assert rows_of(scores, "predicted") == [(1,)] * len(rows)

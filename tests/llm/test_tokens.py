@@ -40,7 +40,7 @@ content_of = cache(lambda path: Path(path).read_bytes())
 def whole_text_encoder():
     lines = map(bytes.split, content_of(RANKS).splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def library_ids(text, path=TOKENIZER):

@@ -61,7 +61,8 @@ def test_calibration_holds_for_other_queries_and_spares_most_leaves(spark):
     points[1::3] = points[1]
     rows = list(enumerate(points.tolist()))
     corpus = cosine_vectors(table(spark, VECTORS, rows), "vec_id", "embedding")
-    index = KMeansIndex.build(corpus, branching=4, leaf_rows=32, sample_rows=1000, shard_values=3200)
+    settings = {"branching": 4, "leaf_rows": 32, "sample_rows": 1000, "shard_values": 3200}
+    index = KMeansIndex.build(corpus, **settings)
     assert index.leaf_sizes.sum() == 3000 and index.leaf_sizes.max() > 2 * index.shard_rows
 
     calibration = index.calibrate(corpus.where("id % 25 > 0"), 5, 0.95, sample_rows=100)
