@@ -60,10 +60,23 @@ class _Element(NamedTuple):
     furniture: str = ""
     running_text: bool = False
     link: bool = False
+    first_line: int = 0
 
 
-def text_lines(html: str) -> tuple[list[str], str]:
-    """The page's non-empty blocks in order, and a string with the kind of each.
+class Page(NamedTuple):
+    """A page's non-empty blocks in order, and a string with the kind of each.
+
+    ``headline_spans`` has the ``[first, end)`` lines of each element around the headline, from the
+    inside out. It is empty if the page marks its article, or has no headline.
+    """
+
+    lines: list[str]
+    kinds: str
+    headline_spans: list[list[int]]
+
+
+def read_page(html: str) -> Page:
+    """The visible text of a page.
 
     References are decoded and white space is collapsed. Broken markup is read leniently. If the
     page marks an article or a main region, everything outside of it is furniture.
@@ -72,15 +85,19 @@ def text_lines(html: str) -> tuple[list[str], str]:
     reader.feed(_ENDLESS_REFERENCE.sub(r"&#\1", html))
     reader.close()
     reader.end_line()
+    reader.close_elements(1)
     closest = max((region for _, region, kind in reader.lines if kind != FURNITURE), default=0)
     kinds = (kind if region == closest else FURNITURE for _, region, kind in reader.lines)
-    return [text for text, _, _ in reader.lines], "".join(kinds)
+    spans = [] if closest == Region.ARTICLE else reader.headline_spans
+    return Page([text for text, _, _ in reader.lines], "".join(kinds), spans)
 
 
 class _LineReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.lines: list[tuple[str, Region, str]] = []
+        self.headline_spans: list[list[int]] = []
+        self._around_headline = 0
         self._open = [_Element()]
         self._open_tags: Counter[str] = Counter()
         self._parts: list[str] = []
@@ -95,18 +112,33 @@ class _LineReader(HTMLParser):
             if tag in ENDED_BY_SIBLING and self._open[-1].tag == tag:
                 self.handle_endtag(tag)
         if tag not in VOID:
-            self._open.append(_entered(self._open[-1], tag, dict(attrs)))
+            element = _entered(self._open[-1], tag, dict(attrs), len(self.lines))
+            is_headline = tag == "h1" and not (element.furniture or element.invisible)
+            if is_headline and not self._around_headline:
+                self._around_headline = len(self._open)
+            self._open.append(element)
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if self._open_tags[tag]:
-            closed = None
-            while closed != tag:
-                closed = self._open.pop().tag
-                self._open_tags[closed] -= 1
-        if tag in BLOCKS and not self._open[-1].invisible:
+            depth = len(self._open) - 1
+            while self._open[depth].tag != tag:
+                depth -= 1
+            self.close_elements(depth)
+        elif tag in BLOCKS and not self._open[-1].invisible:
             self.end_line()
 
+    def close_elements(self, depth: int) -> None:
+        """Close all but the outermost ``depth`` elements."""
+        while len(self._open) > depth:
+            element = self._open.pop()
+            self._open_tags[element.tag] -= 1
+            if element.tag in BLOCKS and not self._open[-1].invisible:
+                self.end_line()
+            if len(self._open) < self._around_headline:
+                self._around_headline = len(self._open)
+                self.headline_spans.append([element.first_line, len(self.lines)])
+
     def handle_data(self, data: str) -> None:
         element = self._open[-1]
         if element.invisible:
@@ -140,7 +172,7 @@ def _letters(text: str) -> int:
     return sum(map(str.isalnum, text))
 
 
-def _entered(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _Element:
+def _entered(parent: _Element, tag: str, attributes: dict[str, str | None], line: int) -> _Element:
     region = _region_of(tag, attributes)
     furniture = parent.furniture or _furniture_of(tag, attributes, region)
     is_headline = tag == "h1" and furniture == "header" and parent.region == Region.ARTICLE
@@ -152,6 +184,7 @@ def _entered(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _
         "" if is_headline or region == Region.MAIN else furniture,
         tag in RUNNING_TEXT or parent.running_text and tag not in BLOCKS,
         parent.link or tag == "a" and "href" in attributes,
+        line,
     )
 
 

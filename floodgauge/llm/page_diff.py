@@ -2,8 +2,8 @@
 
 Neighbouring URLs are made from one template, so the lines that two such pages share in the same
 order are the template's. Markup then settles the two things that a pair of pages cannot show:
-furniture that changes from page to page, such as adverts, goes although it is not shared, and
-running text inside a marked article stays although another article repeats it.
+furniture that changes from page to page, such as adverts and reader comments, goes although it is
+not shared, and running text inside a marked article stays although another article repeats it.
 """
 
 from collections.abc import Iterator
@@ -15,10 +15,16 @@ from pyspark.sql import functions as F
 
 from floodgauge.llm.batches import map_rows
 from floodgauge.llm.frames import text_or_empty
-from floodgauge.llm.html_lines import FURNITURE, PROSE, UNMARKED, text_lines
+from floodgauge.llm.html_lines import FURNITURE, PROSE, UNMARKED, read_page
 from floodgauge.llm.ranges import SortedRanges
 
 _HOST_AND_PATH = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#]*)([^?#]*)"
+_PARSED = """
+    host string, path string, page_id bigint, url string, lines string, kinds string,
+    spans array<array<int>>"""
+EXTRACTED = """
+    page_id bigint, url string, text string, n_chars bigint, partner_id bigint, shared_lines int,
+    marked_lines int"""
 
 
 def extract_main_text(
@@ -54,14 +60,11 @@ def extract_main_text(
 
     def parse(rows: Iterator[tuple]) -> Iterator[tuple]:
         for *page, html in rows:
-            lines, kinds = text_lines(html)
-            yield *page, "\n".join(lines), kinds if use_markup else UNMARKED * len(kinds)
+            lines, kinds, spans = read_page(html)
+            marks = (kinds, spans) if use_markup else (UNMARKED * len(kinds), [])
+            yield *page, "\n".join(lines), *marks
 
-    parsed = map_rows(
-        located,
-        parse,
-        "host string, path string, page_id bigint, url string, lines string, kinds string",
-    )
+    parsed = map_rows(located, parse, _PARSED)
     hashes = F.transform(F.split("lines", "\n"), lambda line: F.xxhash64(line))
     outline = F.struct("page_id", "host", "path", hashes.alias("hashes"))
     adjacent = F.array(F.lag("outline").over(ranges.window), F.lead("outline").over(ranges.window))
@@ -71,29 +74,32 @@ def extract_main_text(
         .withColumn("outline", outline)
         .withColumn("adjacent", adjacent)
         .where(~F.col("borrowed"))
-        .select("url", "lines", "kinds", "outline", same_host.alias("neighbours"))
-    )
-    return map_rows(
-        paired,
-        lambda rows: (_difference(*row) for row in rows),
-        "page_id bigint, url string, text string, n_chars bigint, partner_id bigint, "
-        "shared_lines int, marked_lines int",
+        .select("url", "lines", "kinds", "spans", "outline", same_host.alias("neighbours"))
     )
-
-
-def _difference(url: str, joined: str, kinds: str, page: dict, neighbours: list[dict]) -> tuple:
-    lines = joined.split("\n")
-    sizes = np.array([len(line) * (kind != FURNITURE) for line, kind in zip(lines, kinds)])
-    partner_id, shared = _template_lines(page, sizes, neighbours if kinds else [])
-    remaining = [
-        (line, kind)
-        for line, kind, is_shared in zip(lines, kinds, shared)
-        if not is_shared or kind == PROSE
-    ]
-    kept = [line for line, kind in remaining if kind != FURNITURE]
-    text = " ".join(kept)
-    deleted = len(kinds) - len(remaining), len(remaining) - len(kept)
-    return page["page_id"], url, text, len(text), partner_id, *deleted
+    return map_rows(paired, lambda rows: (_difference(*row) for row in rows), EXTRACTED)
+
+
+def _difference(
+    url: str, joined: str, kinds: str, spans: list[list[int]], page: dict, neighbours: list[dict]
+) -> tuple:
+    if not kinds:
+        return page["page_id"], url, "", 0, None, 0, 0
+    lines, kind = joined.split("\n"), np.array(list(kinds))
+    sizes = np.array(list(map(len, lines))) * (kind != FURNITURE)
+    partner_id, shared = _template_lines(page, sizes, neighbours)
+    deleted = shared & (kind != PROSE)
+    kept = _around_headline(sizes * ~deleted, spans)
+    text = " ".join(lines[position] for position in kept)
+    counts = deleted.sum(), len(lines) - deleted.sum() - len(kept)
+    return page["page_id"], url, text, len(text), partner_id, *counts
+
+
+def _around_headline(sizes: np.ndarray, spans: list[list[int]]) -> np.ndarray:
+    """The remaining lines of the innermost element that has the headline and most of their text."""
+    for first, end in spans:
+        if np.count_nonzero(sizes[first:end]) > 1 and 2 * sizes[first:end].sum() > sizes.sum():
+            return first + np.flatnonzero(sizes[first:end])
+    return np.flatnonzero(sizes)
 
 
 def _template_lines(

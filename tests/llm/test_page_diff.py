@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from floodgauge.llm import reports
-from floodgauge.llm.html_lines import FURNITURE, text_lines
+from floodgauge.llm.html_lines import FURNITURE, read_page
 from floodgauge.llm.page_diff import common_subsequence, extract_main_text
 from tests.builders import rows_of, table
 from tests.llm.samples import prose, recorded
@@ -64,7 +64,8 @@ def test_alignment_is_a_longest_common_subsequence(left, right):
     ids=range(11),
 )
 def test_lines_that_markup_does_not_rule_out(markup, expected):
-    assert [line for line, kind in zip(*text_lines(markup)) if kind != FURNITURE] == expected
+    lines, kinds, _ = read_page(markup)
+    assert [line for line, kind in zip(lines, kinds) if kind != FURNITURE] == expected
 
 
 def test_differencing_alone_removes_each_sections_template(spark):
@@ -96,6 +97,15 @@ def test_an_article_loses_its_widgets_but_not_a_paragraph_that_another_quotes(sp
     assert found == [(n, f"{prose(n)} A saying.", 3 - n, 1) for n in (1, 2)]
 
 
+def test_unmarked_remarks_outside_the_headlines_element_go(spark):
+    def page(n):
+        story = f"<div><div><h1>Title {n}</h1></div><p>{prose(n)}<div>Print this</div></div>"
+        return unmarked_page("x", f"Offer {n}", story, f"A reader says {prose(10 + n, 20)}")
+
+    pages = [(n, f"http://a.test/{n}", page(n)) for n in (1, 2)]
+    assert texts_of(spark, pages) == {n: f"Title {n} {prose(n)}" for n in (1, 2)}
+
+
 def test_short_articles_in_a_wordy_template_are_found_from_both_neighbours(spark):
     pages = [(n, f"//a.test/{n}", unmarked_page("x", f"Note {n}", prose(0))) for n in (1, 2, 3)]
     assert texts_of(spark, pages)[2] == "Note 2"
