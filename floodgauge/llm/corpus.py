@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from floodgauge.llm.byte_bpe import decoded_bytes, encode_texts
 from floodgauge.llm.mixing import Level, Recipe
 from floodgauge.llm.tokenizer import digest_of_ids, vocabulary_path
-from floodgauge.schemas import require_columns
+from floodgauge.schemas import InputError
 
 TABLES = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int",
-    "pages": "page_id bigint, url string, html string",
-    "embeddings": "vec_id bigint, embedding array<float>",
+    "documents": ("doc_id", "text", "lang", "source", "n_chars"),
+    "labels": ("doc_id", "quality"),
+    "pages": ("page_id", "url", "html"),
+    "embeddings": ("vec_id", "embedding"),
 }
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -35,7 +35,10 @@ RECIPE = Recipe([DOMAINS, LANGUAGES, Level("source")], share=0.8, max_epochs=2,
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read ``<data_dir>/<table>.parquet``, a file or a folder, with its columns checked."""
-    return require_columns(spark.read.parquet(f"{data_dir}/{table}.parquet"), TABLES[table], table)
+    rows = spark.read.parquet(f"{data_dir}/{table}.parquet")
+    if missing := [name for name in TABLES[table] if name not in rows.columns]:
+        raise InputError(f"{table} lacks {', '.join(missing)}")
+    return rows
 
 
 def probes(embeddings: DataFrame) -> DataFrame:

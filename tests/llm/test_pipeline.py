@@ -1,8 +1,9 @@
-"""The corpus pipeline, stage by stage and as a whole."""
+"""The corpus pipeline, stage by stage and as a whole, and the command line."""
 
 import hashlib
 
 import corpus_pipeline
+from floodgauge.llm import __main__ as command_line
 from floodgauge.llm import corpus
 from floodgauge.llm.simhash import fingerprint_of
 from floodgauge.workspace import store_pass
@@ -40,3 +41,10 @@ def test_odd_and_empty_input_passes_through_every_stage(spark, corpus_dir):
             assert docs.columns == odd.columns
             docs = store_pass(stage(spark, docs, corpus_dir))
         assert rows_of(docs, "doc_id") == expected
+
+
+def test_the_command_line_saves_a_report(spark, corpus_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "create_session", lambda name: spark)
+    command_line.main(["page_texts", "--data", corpus_dir, "--output", str(tmp_path)])
+    saved = spark.read.parquet(str(tmp_path / "page_texts"))
+    assert saved.count() == len(recorded(corpus_dir, "pages"))
