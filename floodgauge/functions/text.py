@@ -50,11 +50,12 @@ def csv_line(cells: Column | str) -> Column:
 
 
 def folder_name(text: Column) -> Column:
-    """``text`` as a name that any file system accepts.
+    """``text`` as a name that any file system accepts and that Spark does not take for hidden.
 
     Text that had to be changed gets a hash of the original, so different texts stay apart.
     """
-    plain = F.substring(F.regexp_replace(text, r"[^A-Za-z0-9._-]", "_"), 1, MAX_FOLDER_NAME)
-    return F.when(text.rlike(rf"\A[A-Za-z0-9._-]{{1,{MAX_FOLDER_NAME}}}\z"), text).otherwise(
-        F.concat(plain, F.lit("~"), F.hex(F.xxhash64(text)))
+    usable = rf"\A[A-Za-z0-9][A-Za-z0-9._-]{{0,{MAX_FOLDER_NAME - 1}}}\z"
+    plain = F.regexp_replace(F.regexp_replace(text, r"[^A-Za-z0-9._-]", "_"), r"\A[._-]+", "")
+    return F.when(text.rlike(usable), text).otherwise(
+        F.concat(F.substring(plain, 1, MAX_FOLDER_NAME), F.lit("~"), F.hex(F.xxhash64(text)))
     )

@@ -11,23 +11,24 @@ from floodgauge.operators.selection import service_samples
 from floodgauge.schemas import EVENT_ORDER, INBOUND, OUTBOUND, require_columns
 from floodgauge.sinks.tables import append_missing, replace_table
 from floodgauge.sinks.text_files import read_lines, write_lines
+from floodgauge.sources.results import LABEL_SUFFIX
 
 
 def write_label_logs(task_events: DataFrame, tasks: DataFrame, output: str) -> DataFrame:
-    """Write each run's label file in ``<output>/run_id=<run>`` and return all lines in ``output``.
+    """Write each run's label file as ``<output>/<run>-logfile.csv``; return all lines there.
 
-    Only the files of the runs in ``task_events`` are replaced. An id that is no usable folder name
-    is shortened and hashed; the table ``_runs/names`` leads back from each folder to its run.
+    Only the files of the runs in ``task_events`` are replaced. An id that is no usable file name
+    is shortened and hashed; the table ``_runs/names`` leads back from each file to its run.
     """
     require_columns(task_events, schemas.TASK_EVENTS, "task events")
     require_columns(tasks, schemas.TASKS, "tasks")
-    spark, folder = task_events.sparkSession, folder_name(F.col("run_id"))
-    runs = task_events.select("run_id").distinct().withColumn("folder", folder)
+    spark = task_events.sparkSession
+    file = F.concat(folder_name(F.col("run_id")), F.lit(LABEL_SUFFIX))
+    runs = task_events.select("run_id").distinct().withColumn("file", file)
     append_missing(runs, f"{output}/_runs/names", ["run_id"])
-    write_lines(label_lines(task_events, tasks).withColumn("run_id", folder), output, "run_id")
-    lines = read_lines(spark, output, "run_id").withColumnRenamed("run_id", "folder")
+    write_lines(label_lines(task_events, tasks).withColumn("file", file), output)
     names = spark.read.schema(runs.schema).parquet(f"{output}/_runs/names")
-    return lines.join(names, "folder").select("run_id", "line_no", "line")
+    return read_lines(spark, output).join(names, "file").select("run_id", "line_no", "line")
 
 
 def label_experiment(

@@ -15,7 +15,7 @@ from floodgauge import filesystem
 from floodgauge.functions.text import folder_name
 from floodgauge.operators.timeline import Timeline
 from floodgauge.session import shuffle_partitions, with_few_listing_tasks
-from floodgauge.sinks.tables import NO_CHECKSUM_FILES, ONLY_WRITTEN_PARTITIONS, empty_table
+from floodgauge.sinks.tables import NO_CHECKSUM_FILES, empty_table
 from floodgauge.workspace import materialize
 
 # RFC 4180 with a header, untrimmed cells and UTC times to the microsecond. A null is an empty
@@ -106,33 +106,28 @@ def read_csv_records(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(F.col("_metadata.file_name").alias("name"), records.alias("records"))
 
 
-def write_lines(lines: DataFrame, path: str, file_key: str) -> None:
-    """Write one text file per value of ``file_key``: its ``line`` values in ``line_no`` order.
+def write_lines(lines: DataFrame, folder: str) -> None:
+    """Write each ``file`` as its ``line`` values in ``line_no`` order; other files are left alone.
 
-    Files of other values are left alone. Lines stream through a sort that spills, so a file never
-    has to fit in memory. The number of tasks is fixed, as small files cost by count, not by size.
+    Lines stream through a sort that spills, so a file never has to fit in memory.
     """
-    spread = lines.repartition(shuffle_partitions(lines.sparkSession), file_key)
-    writer = spread.sortWithinPartitions(file_key, "line_no").select(file_key, "line").write
-    writer = writer.options(**ONLY_WRITTEN_PARTITIONS, **NO_CHECKSUM_FILES, maxRecordsPerFile=0)
-    writer.mode("overwrite").partitionBy(file_key).text(path)
+    ordered = lines.repartition("file").sortWithinPartitions("file", "line_no")
+    write_files(ordered.select("file", "line"), folder).write.format("noop").mode("append").save()
 
 
-def read_lines(spark: SparkSession, path: str, file_key: str) -> DataFrame:
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The files that ``write_lines`` wrote, as numbered lines.
 
     A large file is read in blocks by several tasks, and numbered by block and place within it.
     """
-    if not filesystem.holds_data(spark, path):
-        return empty_table(spark, f"{file_key} string, line_no int, line string")
-    with with_few_listing_tasks(spark):
-        files = spark.read.schema(f"value string, {file_key} string").text(path)
-    lines = files.select(
-        F.coalesce(file_key, F.lit("")).alias(file_key),
+    if not filesystem.holds_data(spark, folder):
+        return empty_table(spark, "file string, line_no int, line string")
+    lines = spark.read.text(folder).select(
+        F.col("_metadata.file_name").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("line"),
     )
-    in_file_order = Timeline.of(materialize(lines), [file_key], ["block", "place"])
+    in_file_order = Timeline.of(materialize(lines), ["file"], ["block", "place"])
     numbered = in_file_order.running_sum(line_no=F.lit(1))
-    return numbered.rows.select(file_key, F.col("line_no").cast("int"), "line")
+    return numbered.rows.select("file", F.col("line_no").cast("int"), "line")

@@ -20,7 +20,7 @@ BATCH_RUNS = {
     "collect --payloads {series_payloads} --output {out}": "results/*/*.csv",
     "decode --payloads {series_payloads} --output {out}": "rows/*.parquet",
     "archive --archive {out} --network {network_samples} --payloads {series_payloads}": "points/*",
-    "write-labels --events {task_events} --tasks {tasks} --output {out}": "run_id=*/part-*",
+    "write-labels --events {task_events} --tasks {tasks} --output {out}": "*-logfile.csv",
     "label --events {task_events} --tasks {tasks} --nodes {cluster_nodes}"
     " --network {network_samples} --output {out}": "samples/*.parquet",
     "training-set --network {network_samples} --stats {container_stats} --labels {label_log}"

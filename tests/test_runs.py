@@ -57,10 +57,9 @@ def test_label_files_are_added_run_by_run(spark, tasks, tmp_path):
     epoch = int(START.timestamp())
     assert write_label_logs(events(spark, "quiet", SCRIPT[:1]), tasks, str(tmp_path)).isEmpty()
     write_label_logs(events(spark, "two", SCRIPT), tasks, str(tmp_path))
-    (two_servers,) = tmp_path.glob("run_id=two/part-*")
     for _ in range(2):
         write_label_logs(events(spark, "one", SCRIPT[:4], 100), tasks, str(tmp_path))
-    (one_server,) = tmp_path.glob("run_id=one/part-*")
+    one_server, two_servers = sorted(tmp_path.glob("*-logfile.csv"))
     logged = [f"{epoch + second},{line}" for second, _, _, line in SCRIPT if line]
     assert two_servers.read_text().split() == logged
     assert one_server.read_text() == f"{epoch},50,0\n{epoch + 60},550,0\n{epoch + 90},550,1\n"
@@ -74,10 +73,10 @@ def test_a_run_with_a_very_long_id_gets_its_label_file(spark, tasks, tmp_path):
 
 
 def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tiny_slices, tmp_path):
-    lines = spark.range(1, 3001).selectExpr("'r' AS run", "id AS line_no", "string(id) AS line")
-    write_lines(lines, str(tmp_path), "run")
+    lines = spark.range(1, 3001).selectExpr("'r' AS file", "id AS line_no", "string(id) AS line")
+    write_lines(lines, str(tmp_path))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
-        found = rows_of(read_lines(spark, str(tmp_path), "run"), "line_no", "line")
+        found = rows_of(read_lines(spark, str(tmp_path)), "line_no", "line")
     assert found == [(number, str(number)) for number in range(1, 3001)]
 
 
