@@ -4,11 +4,13 @@ import re
 from collections import Counter
 
 from floodgauge import schemas
-from floodgauge.jobs.catalogs import reload_zones, served_zones
+from floodgauge.jobs.catalogs import reload_zones, served_zones, zone_change_impact
 from floodgauge.plans import files as reports
-from floodgauge.sources.tables import read_table
+from floodgauge.plans.zones_sql import RESOLVE_QUERIES
+from floodgauge.sources.tables import read_table, read_tables
 from floodgauge.sources.zone_files import read_zone_folder, read_zone_origins, read_zone_records
 from tests.builders import rows_of, table, text_files
+from tests.comparison import connect
 
 SOA = "@ IN SOA ns keeper 1 2 3 4 5\n"
 HAND_KEPT_ZONE = """; kept (by hand
@@ -145,3 +147,20 @@ def test_broken_files_and_unfinished_reloads_leave_a_zone_whole(spark, tmp_path)
     assert rows_of(served_zones(spark, output).latest()) == published
     reload_zones(files, served_zones(spark, output).latest(), output)
     assert rows_of(served_zones(spark, output).latest()) == published
+
+
+def test_a_preview_lists_what_resolving_before_and_after_a_reload_shows(spark, fleet, tmp_path):
+    names = ("dns_requests", "zone_records", "lab_files")
+    requests, records, files = read_tables(spark, fleet, *names)
+    reload_zones(files, records, str(tmp_path))
+    outcomes = f"""
+        SELECT qname, qtype, status, list_sort(list_distinct([lower(a) FOR a IN answers])), count(*)
+        FROM ({RESOLVE_QUERIES}) GROUP BY ALL ORDER BY ALL"""
+    with connect(fleet) as connection:
+        before = connection.sql(outcomes).fetchall()
+        connection.read_parquet(f"{tmp_path}/records/*/*.parquet").create_view("zone_records")
+        after = connection.sql(outcomes).fetchall()
+    expected = [(*old[:4], *new[2:]) for old, new in zip(before, after) if old != new]
+    impact = zone_change_impact(requests, records, files, str(tmp_path))
+    sides = [f"{part}_{when}" for when in ("before", "after") for part in ("status", "answers")]
+    assert expected and rows_of(impact, "qname", "qtype", *sides, "requests") == expected
