@@ -6,6 +6,7 @@ import re
 from array import array
 from collections.abc import Callable
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,8 @@ from floodgauge.llm.frames import text_or_empty
 
 REMEMBERED_WORDS = 400_000
 _WORDS_PER_CALL = 4096
+# How byte-level vocabularies spell a space.
+_SPACE = "Ġ"
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 # In UTF-8, white space beyond ASCII begins with one of these four bytes.
 _IS_VISIBLE = np.array([byte > 32 and byte not in b"\xc2\xe1\xe2\xe3" for byte in range(256)])
@@ -55,6 +58,9 @@ class TextEncoder:
         self.by_word = _stops_at_words(json.loads(definition))
         added = self.library.get_added_tokens_decoder().values()
         self._added = "|".join(re.escape(token.content) for token in added)
+        vocabulary = self.library.get_vocab()
+        self._opens_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._opens_word[[n for token, n in vocabulary.items() if token[:1] == _SPACE]] = True
         self._known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
@@ -73,22 +79,31 @@ class TextEncoder:
     def _by_words(self, texts: pa.Array) -> list[bytes]:
         words = _words_of(texts)
         distinct = words.flatten().dictionary_encode()
-        spelt = distinct.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids = self._remembered(spelt).take(distinct.indices)
+        ids = self._remembered(distinct.dictionary).take(distinct.indices)
         return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist()
 
-    def _remembered(self, words: list[str]) -> pa.Array:
-        """Frequent words turn up early, so a full memory keeps what it has."""
-        found = list(map(self._known.get, words))
-        missing = [position for position, ids in enumerate(found) if ids is None]
-        for begin in range(0, len(missing), _WORDS_PER_CALL):
-            positions = missing[begin : begin + _WORDS_PER_CALL]
-            for position, ids in zip(positions, self._packed([words[p] for p in positions])):
-                found[position] = ids
-            if len(self._known) < REMEMBERED_WORDS:
-                self._known.update((words[p], found[p]) for p in positions if len(words[p]) < 32)
+    def _remembered(self, words: pa.Array) -> pa.Array:
+        """The packed ids of distinct words. Frequent ones turn up early, so none is evicted."""
+        spelt = words.to_numpy(zero_copy_only=False)
+        found = np.fromiter(map(self._known.get, spelt), object, len(spelt))
+        missing = np.flatnonzero(np.equal(found, None))
+        is_plain = pc.match_substring_regex(words.take(missing), r"^ \pL+$")
+        is_plain = is_plain.to_numpy(zero_copy_only=False)
+        plain, others = missing[is_plain], missing[~is_plain]
+        for rows, encode in ((plain, self._in_one_go), (others, self._packed)):
+            for begin in range(0, len(rows), _WORDS_PER_CALL):
+                block = rows[begin : begin + _WORDS_PER_CALL]
+                found[block] = np.fromiter(encode(spelt[block].tolist()), object, len(block))
+        new = missing[: max(REMEMBERED_WORDS - len(self._known), 0)]
+        self._known.update(entry for entry in zip(spelt[new], found[new]) if len(entry[0]) < 32)
         return pa.array(found, pa.binary())
 
+    def _in_one_go(self, words: list[str]) -> list[bytes]:
+        """Encode words of a space and letters as one text, whose ids divide at the spaces."""
+        (packed,) = self._packed(["".join(words)])
+        starts = 4 * np.flatnonzero(self._opens_word[np.frombuffer(packed, np.uint32)])
+        return [packed[begin:end] for begin, end in pairwise([*starts.tolist(), len(packed)])]
+
     def _packed(self, texts: list[str]) -> list[bytes]:
         encodings = self.library.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", encoding.ids).tobytes() for encoding in encodings]
@@ -130,6 +145,10 @@ def _stops_at_words(settings: dict) -> bool:
         and not splitter.get("add_prefix_space")
         and not settings.get("normalizer")
         and not settings["model"].get("dropout")
+        and not any(
+            token["lstrip"] or token["rstrip"] or " " in token["content"]
+            for token in settings.get("added_tokens", [])
+        )
     )
 
 
