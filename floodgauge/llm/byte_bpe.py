@@ -9,22 +9,21 @@ resynchronise. The pieces are then encoded. A text of one chunk needs no stitch
 import base64
 from array import array
 from bisect import bisect_left
-from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 import tiktoken
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floodgauge.llm.batches import map_rows, pieces
+from floodgauge.llm.batches import map_rows, values_of
 from floodgauge.llm.frames import text_or_empty
-from floodgauge.llm.tokenizer import REMEMBERED_WORDS, ship_vocabulary
+from floodgauge.llm.tokenizer import REMEMBERED_WORDS, resident, ship_vocabulary
 from floodgauge.session import shuffle_partitions
 
 # The pre-token pattern of the public 50k byte-level vocabularies.
@@ -32,18 +31,32 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The end of a chunk can cut its last pre-token short and change the one before, as in "'r|e".
 UNSETTLED_PIECES = 2
 
-ENCODED = "doc_id bigint, ids array<int>"
 _CHUNK = "doc_id bigint, digest binary, start bigint, text string"
 
 
+@dataclass(frozen=True)
+class Chunking:
+    """How texts are pre-tokenised. No result depends on ``chunk_chars`` or ``overlap_chars``.
+
+    ``pattern`` must match at every position, capture nothing and not look behind.
+    """
+
+    pattern: str = SPLIT_PATTERN
+    chunk_chars: int = 16_384
+    overlap_chars: int = 256
+
+    def __post_init__(self) -> None:
+        if self.chunk_chars < 1 or self.overlap_chars < 0:
+            raise ValueError("chunk_chars must be positive and overlap_chars not negative")
+
+
 class Vocabulary(dict):
     """The ranks of a ``.tiktoken`` file, as a mapping from pre-tokens to their packed ids."""
 
     def __init__(self, listing: bytes):
         lines = map(bytes.split, listing.splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in filter(None, lines)}
-        by_rank = {rank: token for token, rank in ranks.items()}
-        self.tokens = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.binary())
+        self.tokens = {rank: token for token, rank in ranks.items()}
         self._merge = tiktoken.Encoding(
             "one piece", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={}
         ).encode_ordinary
@@ -58,18 +71,12 @@ class Vocabulary(dict):
         """The ids of the pre-tokens, each merged separately."""
         return np.frombuffer(b"".join(map(self.__getitem__, pre_tokens)), np.int32)
 
-    def decode(self, lists: pa.ListArray) -> pa.Array:
-        """The bytes of each list's tokens, end to end."""
-        ids = lists.flatten()
-        known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self.tokens)))
-        tokens = self.tokens.take(pc.if_else(known, ids, None))
-        offsets = pc.subtract(lists.offsets, lists.offsets[0])
-        return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=lists.is_null()), b"")
-
-
-@lru_cache(maxsize=1)
-def _vocabulary(listing: bytes) -> Vocabulary:
-    return Vocabulary(listing)
+    def decode(self, ids: Iterable[int]) -> bytes | None:
+        """The bytes of the tokens, end to end; None if an id is unknown."""
+        try:
+            return b"".join(map(self.tokens.__getitem__, ids))
+        except KeyError:
+            return None
 
 
 def settled_boundaries(chunk: str, splitter: regex.Pattern) -> bytes:
@@ -103,34 +110,78 @@ def stitch(
 def encode_texts(
     documents: DataFrame,
     ranks_file: str,
-    pattern: str = SPLIT_PATTERN,
-    chunk_chars: int = 16_384,
-    overlap_chars: int = 256,
+    chunking: Chunking = Chunking(),
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
     """``doc_id`` and the ``ids`` of each whole text, as one scan of it would give them.
 
-    There are no special tokens. ``pattern`` must match at every position, capture nothing and not
-    look behind. The result depends neither on ``chunk_chars`` nor on ``overlap_chars``.
+    There are no special tokens. A null or empty text has no ids. Null document ids are kept, and
+    repeated rows or ids each give a row. Other columns are ignored; an empty table gives no rows.
+    """
+    texts = documents.select(id_column, text_column)
+    return _encode(texts, ranks_file, chunking, lambda ids, _: (ids,), "ids array<int>")
+
+
+def decoded_bytes(spark: SparkSession, ids: Column, ranks_file: str) -> Column:
+    """The raw bytes that an array of ids stands for; a slice of ids may end inside a character.
+
+    Null if the array is null or holds a null or unknown id.
+    """
+    listing = ship_vocabulary(spark, ranks_file)
+
+    @F.arrow_udf("binary")
+    def decode_ids(lists: pa.Array) -> pa.Array:
+        decode = resident(Vocabulary, listing.value).decode
+        texts = [None if ids is None else decode(ids) for ids in values_of(lists)]
+        return pa.array(texts, pa.binary())
+
+    return decode_ids(ids)
+
+
+def round_trip(
+    documents: DataFrame,
+    ranks_file: str,
+    chunking: Chunking = Chunking(),
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """``encode_texts`` and ``decoded_bytes`` in one pass, which takes half the Python workers.
 
-    A null or empty text has no ids. Null ids are kept, and repeated rows or ids each give a row.
-    Other columns are ignored, and an empty table gives no rows.
+    Returns ``doc_id``, ``packed_ids`` as little-endian unsigned 32-bit integers, and ``decoded``.
     """
-    if chunk_chars < 1 or overlap_chars < 0:
-        raise ValueError("chunk_chars must be positive and overlap_chars not negative")
-    spark = documents.sparkSession
-    listing, splitter = ship_vocabulary(spark, ranks_file), regex.compile(pattern)
+
+    def both(ids: np.ndarray, vocabulary: Vocabulary) -> tuple:
+        return ids.astype("<u4").tobytes(), vocabulary.decode(ids.data)
+
+    texts = documents.select(id_column, text_column)
+    return _encode(texts, ranks_file, chunking, both, "packed_ids binary, decoded binary")
+
+
+def _encode(
+    texts: DataFrame,
+    ranks_file: str,
+    chunking: Chunking,
+    present: Callable[[np.ndarray, Vocabulary], tuple],
+    columns: str,
+) -> DataFrame:
+    """For rows of an id and a text, ``doc_id`` and the ``columns`` that ``present`` makes."""
+    spark, chunk_chars = texts.sparkSession, chunking.chunk_chars
+    reach = chunk_chars + chunking.overlap_chars
+    listing, splitter = ship_vocabulary(spark, ranks_file), regex.compile(chunking.pattern)
+
+    def encoded(doc_id: int, runs: Iterable[list[str]]) -> tuple:
+        vocabulary = resident(Vocabulary, listing.value)
+        return doc_id, *present(np.concatenate(list(map(vocabulary.encode, runs))), vocabulary)
 
     def encode_single_chunks(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for doc_id, text in rows:
-            yield doc_id, _vocabulary(listing.value).encode(splitter.findall(text))
+        return (encoded(doc_id, [splitter.findall(text)]) for doc_id, text in rows)
 
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, text in rows:
             digest = xxhash.xxh3_128_digest(text.encode())
             for start in range(0, len(text), chunk_chars):
-                yield doc_id, digest, start, text[start : start + chunk_chars + overlap_chars]
+                yield doc_id, digest, start, text[start : start + reach]
 
     def pre_tokenise(rows: Iterator[tuple]) -> Iterator[tuple]:
         for *place, chunk in rows:
@@ -143,12 +194,10 @@ def encode_texts(
                 bodies[start], marks[start] = body, boundaries
                 copies += start == 0
             runs = stitch("".join(bodies.values()), marks.items(), splitter)
-            ids = np.concatenate(list(map(_vocabulary(listing.value).encode, runs)))
-            yield from ((doc_id, ids) for _ in range(copies))
+            yield from [encoded(doc_id, runs)] * copies
 
-    texts = documents.select(
-        F.col(id_column).cast("bigint").alias("doc_id"),
-        text_or_empty(F.col(text_column)).alias("text"),
+    texts = texts.toDF("doc_id", "text").select(
+        F.col("doc_id").cast("bigint"), text_or_empty("text").alias("text")
     )
     is_long, tasks = F.length("text") > chunk_chars, shuffle_partitions(spark)
     chunks = map_rows(texts.where(is_long), cut, _CHUNK)
@@ -158,19 +207,6 @@ def encode_texts(
         .repartition(tasks, "doc_id", "digest")
         .sortWithinPartitions("doc_id", "digest", "start")
     )
-    short = map_rows(texts.where(~is_long), encode_single_chunks, ENCODED)
-    return short.unionByName(map_rows(gathered, stitch_and_encode, ENCODED))
-
-
-def decoded_bytes(spark: SparkSession, ids: Column, ranks_file: str) -> Column:
-    """The raw bytes that an array of ids stands for; a slice of ids may end inside a character.
-
-    Null if the array is null or holds a null or unknown id.
-    """
-    listing = ship_vocabulary(spark, ranks_file)
-
-    @F.arrow_udf("binary")
-    def decode_ids(lists: pa.Array) -> pa.Array:
-        return pa.concat_arrays(list(map(_vocabulary(listing.value).decode, pieces(lists))))
-
-    return decode_ids(ids)
+    schema = f"doc_id bigint, {columns}"
+    short = map_rows(texts.where(~is_long), encode_single_chunks, schema)
+    return short.unionByName(map_rows(gathered, stitch_and_encode, schema))

@@ -1,13 +1,11 @@
 """The corpus tables, and the settings that the named reports and the pipeline share."""
 
-import hashlib
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floodgauge.llm.byte_bpe import decoded_bytes, encode_texts
+from floodgauge.llm.byte_bpe import round_trip
 from floodgauge.llm.mixing import Level, Recipe
-from floodgauge.llm.tokenizer import digest_of_ids, vocabulary_path
+from floodgauge.llm.tokenizer import vocabulary_path
 from floodgauge.schemas import InputError
 
 TABLES = {
@@ -57,13 +55,11 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_and_decode(documents: DataFrame) -> DataFrame:
-    """Each document's BPE ``ids``, their number, and SHA-256 digests of them and their decoding."""
-    ranks_file, ids = vocabulary_path(RANKS_FILE), F.col("ids")
-    of_ids = digest_of_ids(ids, lambda packed: hashlib.sha256(packed).hexdigest(), "string")
-    return encode_texts(documents, ranks_file).select(
+    """Each document's BPE ids, their number, and SHA-256 digests of them and of their decoding."""
+    return round_trip(documents, vocabulary_path(RANKS_FILE)).select(
         "doc_id",
-        F.size(ids).cast("bigint").alias("n_tokens"),
-        of_ids.alias("ids_sha256"),
-        F.sha2(decoded_bytes(documents.sparkSession, ids, ranks_file), 256).alias("decoded_sha256"),
-        ids,
+        F.expr("length(packed_ids) div 4").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "packed_ids",
     )

@@ -6,6 +6,7 @@ do so in a fresh folder under ``spark.checkpoint.dir``, and return what they rea
 
 import zlib
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +22,9 @@ from floodgauge.llm import (
     token_records,
     warc,
 )
+from floodgauge.llm.batches import arrays_of
 from floodgauge.llm.corpus import read_table
-from floodgauge.llm.tokenizer import digest_of_ids, token_count, vocabulary_path
+from floodgauge.llm.tokenizer import token_count, vocabulary_path
 from floodgauge.workspace import new_folder, store_pass
 
 NEIGHBOURS = 5
@@ -75,17 +77,22 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     documents, folder = read_table(spark, data_dir, "documents"), new_folder(spark, "tokens")
     tokenizer_file = vocabulary_path(corpus.TOKENIZER_FILE)
     token_records.write_token_records(documents, folder, tokenizer_file, END_OF_DOCUMENT_ID)
+
+    @F.arrow_udf("bigint")
+    def checksum(lists: pa.Array) -> pa.Array:
+        return pa.array([zlib.crc32(ids.astype("<u4")) for ids in arrays_of(lists)], pa.int64())
+
     return token_records.read_token_records(spark, folder).select(
         "doc_id",
         "start",
         F.size("ids").cast("bigint").alias("n_tokens"),
-        digest_of_ids(F.col("ids"), zlib.crc32, "bigint").alias("ids_crc32"),
+        checksum("ids").alias("ids_crc32"),
     )
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document; give its token count and digests of both results."""
-    return corpus.encode_and_decode(read_table(spark, data_dir, "documents")).drop("ids")
+    return corpus.encode_and_decode(read_table(spark, data_dir, "documents")).drop("packed_ids")
 
 
 def web_archive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from floodgauge.llm.crc32c import crc32c
 from floodgauge.llm.frames import text_or_empty
 from floodgauge.llm.part_files import CorruptFile
 from floodgauge.llm.ranges import RANGE, SortedRanges
-from floodgauge.llm.tokenizer import encoder_for, ship_vocabulary
+from floodgauge.llm.tokenizer import TextEncoder, resident, ship_vocabulary
 from floodgauge.session import shuffle_partitions
 from floodgauge.workspace import store_pass
 
@@ -87,8 +87,8 @@ def write_token_records(
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for piece in (piece for batch in batches for piece in pieces(batch)):
-            encoded = encoder_for(definition.value, specials_as_text).encode(piece["text"])
-            sequences = [np.append(ids, np.uint32(end_id)) for ids in encoded]
+            encoder = resident(TextEncoder, definition.value, specials_as_text)
+            sequences = [np.append(ids, end_id) for ids in encoder.encode(piece["text"])]
             doc_ids = piece["doc_id"].to_pylist()
             frames = frame(list(map(_serialise, doc_ids, sequences)))
             yield from zip(frames, doc_ids, map(len, sequences))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from floodgauge.llm.batches import arrays_of, pieces
+from floodgauge.llm.batches import pieces
 from floodgauge.llm.frames import text_or_empty
 
 REMEMBERED_WORDS = 400_000
@@ -49,7 +49,7 @@ class TextEncoder:
     faster. A text that spells an added token, and any other tokenizer, go the direct way.
     """
 
-    def __init__(self, definition: bytes, specials_as_text: bool):
+    def __init__(self, definition: bytes, specials_as_text: bool = False):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.library = Tokenizer.from_buffer(definition)
         self.library.no_truncation()
@@ -110,9 +110,9 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=1)
-def encoder_for(definition: bytes, specials_as_text: bool = False) -> TextEncoder:
-    """This process's encoder, which keeps its words from task to task."""
-    return TextEncoder(definition, specials_as_text)
+def resident(model: Callable, *arguments: object):
+    """``model(*arguments)``, kept from task to task. A worker holds one such model at a time."""
+    return model(*arguments)
 
 
 def token_count(spark: SparkSession, text: Column, tokenizer_file: str) -> Column:
@@ -121,22 +121,12 @@ def token_count(spark: SparkSession, text: Column, tokenizer_file: str) -> Colum
 
     @F.arrow_udf("bigint")
     def count_tokens(texts: pa.Array) -> pa.Array:
-        encode = encoder_for(definition.value, False).encode
+        encode = resident(TextEncoder, definition.value, False).encode
         return pa.array([len(ids) for piece in pieces(texts) for ids in encode(piece)], pa.int64())
 
     return count_tokens(text_or_empty(text))
 
 
-def digest_of_ids(ids: Column, digest: Callable[[bytes], object], result_type: str) -> Column:
-    """``digest`` of an array of ids written as little-endian unsigned 32-bit integers."""
-
-    @F.arrow_udf(result_type)
-    def digest_ids(lists: pa.Array) -> pa.Array:
-        return pa.array([digest(ids.astype("<u4").tobytes()) for ids in arrays_of(lists)])
-
-    return digest_ids(ids)
-
-
 def _stops_at_words(settings: dict) -> bool:
     splitter = settings.get("pre_tokenizer") or {}
     return (

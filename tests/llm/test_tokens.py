@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from floodgauge.llm import byte_bpe, corpus, reports
-from floodgauge.llm.byte_bpe import SPLIT_PATTERN, decoded_bytes, encode_texts
+from floodgauge.llm.byte_bpe import SPLIT_PATTERN, Chunking, decoded_bytes, encode_texts
 from floodgauge.llm.crc32c import crc32c
 from floodgauge.llm.token_records import NO_ID, read_token_records, write_token_records
-from floodgauge.llm.tokenizer import encoder_for, vocabulary_path
+from floodgauge.llm.tokenizer import TextEncoder, resident, vocabulary_path
 from tests.builders import rows_of, table
 from tests.llm.samples import AWKWARD_TEXTS, prose, recorded
 
@@ -104,7 +104,7 @@ def test_ordinary_text_resynchronises_within_the_overlap():
 def test_odd_rows_encode_as_whole_texts_do_and_decode_again(spark):
     rows = [*enumerate(AWKWARD_TEXTS), (None, prose(1)), (50, prose(2, 20_000)), (50, prose(3))]
     rows += [rows[4], rows[6], rows[6]]
-    encoded = encode_texts(table(spark, SCHEMA, rows), RANKS, chunk_chars=25, overlap_chars=10)
+    encoded = encode_texts(table(spark, SCHEMA, rows), RANKS, Chunking(SPLIT_PATTERN, 25, 10))
     found = encoded.withColumn("bytes", decoded_bytes(spark, F.col("ids"), RANKS)).collect()
     encode = whole_text_encoder().encode_ordinary
     expected = [(doc_id, encode(text or ""), (text or "").encode()) for doc_id, text in rows]
@@ -112,10 +112,10 @@ def test_odd_rows_encode_as_whole_texts_do_and_decode_again(spark):
     assert encode_texts(table(spark, SCHEMA, []), RANKS).collect() == []
 
 
-def test_decoding_gives_raw_bytes_or_null():
+def test_decoding_gives_raw_bytes_or_null(spark):
     smile = whole_text_encoder().encode_ordinary("\U0001f600")
-    lists = pa.array([[0], smile[:1], smile, [], None, [None], [-1], [10**6]], pa.list_(pa.int32()))
-    decoded = byte_bpe.Vocabulary(content_of(RANKS)).decode(lists.slice(1)).to_pylist()
+    lists = table(spark, "ids array<int>", zip([smile[:1], smile, [], None, [None], [-1], [10**6]]))
+    decoded = [row[0] for row in lists.select(decoded_bytes(spark, lists.ids, RANKS)).collect()]
     assert decoded == [b"\xf0\x9f\x98", "\U0001f600".encode(), b"", None, None, None, None]
 
 
@@ -132,13 +132,14 @@ def test_recorded_documents_make_the_round_trip(spark, corpus_dir):
 @settings(database=None, deadline=None, max_examples=1500)
 @given(st.lists(TRICKY_TEXT, min_size=1, max_size=4))
 def test_encoding_word_by_word_changes_no_id(texts):
-    found = encoder_for(content_of(TOKENIZER)).encode(pa.array(["skipped ", *texts]).slice(1))
+    encoder = resident(TextEncoder, content_of(TOKENIZER))
+    found = encoder.encode(pa.array(["skipped ", *texts]).slice(1))
     assert [ids.tolist() for ids in found] == list(map(library_ids, texts))
 
 
 def test_other_tokenizers_get_whole_texts():
     path, texts = vocabulary_path("word_bpe_49k.json"), AWKWARD_TEXTS[1:]
-    encoder = encoder_for(content_of(path))
+    encoder = TextEncoder(content_of(path))
     found = [ids.tolist() for ids in encoder.encode(pa.array(texts))]
     assert not encoder.by_word and found == [library_ids(text, path) for text in texts]
 
