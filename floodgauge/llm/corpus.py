@@ -23,8 +23,8 @@ MAX_BIT_DISTANCE = 3
 # The default mixture. Sources that the catalogue of domains does not list count as web text.
 DOMAINS = Level(
     "source",
-    weights={"web": 0.5, "reference": 0.3, "books": 0.2},
-    groups={f"src{number}": "reference" if number < 15 else "books" for number in range(10, 20)},
+    weights={"web": 0.5, "wiki": 0.3, "books": 0.2},
+    groups={f"src{number}": "wiki" if number < 15 else "books" for number in range(10, 20)},
     other="web",
 )
 LANGUAGES = Level("lang", {"en": 0.55, "de": 0.15, "es": 0.15, "fr": 0.15}, default_weight=0.05)
