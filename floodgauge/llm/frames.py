@@ -24,11 +24,6 @@ def unpack(packed: DataFrame, *added: str) -> DataFrame:
     return packed.select(*(F.col(ROW)[name].alias(name) for name in names), *added)
 
 
-def row_key(row_id: str, text_hash: str | Column) -> Column:
-    """A join key that is never null and tells apart different texts under one id."""
-    return F.concat_ws(":", row_id, text_hash)
-
-
 def looked_up(key: Column, table: Mapping[str, object], default: object) -> Column:
     """The entry of a small ``table`` for each key; ``default`` for others and for null."""
     if not table:

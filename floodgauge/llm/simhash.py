@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from floodgauge.llm.batches import values_of
-from floodgauge.llm.frames import pack, row_key, unpack
+from floodgauge.llm.frames import pack, unpack
 from floodgauge.llm.vantage_tree import spanning_links
 from floodgauge.operators.graph import connected_components
 from floodgauge.operators.joins import lookup
@@ -106,8 +106,13 @@ def drop_near_duplicates(
         documents, shingle_words, max_distance, id_column=id_column, text_column=text_column
     )
     leaders = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    kept = store_pass(leaders.select(row_key("doc_id", "text_hash").alias("key")))
-    key = row_key(id_column, F.xxhash64(text_column))
+    kept = store_pass(leaders.select(_row_key("doc_id", "text_hash").alias("key")))
+    key = _row_key(id_column, F.xxhash64(text_column))
     copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
     chosen = pack(documents, key=key).join(kept, "key", "left_semi").withColumn("copy", copy)
     return unpack(chosen.where(F.col("copy") == 1))
+
+
+def _row_key(row_id: str, text_hash: str | Column) -> Column:
+    """A join key that is never null and tells apart different texts under one id."""
+    return F.concat_ws(":", row_id, text_hash)

@@ -30,6 +30,12 @@ def test_offsets_and_neighbours_cross_the_cuts_of_a_dominant_key(spark):
     assert rows_of(found, "id", *around) == sorted(zip(ids, [None, *ids], [*ids[1:], None]))
 
 
+def test_ranges_of_large_rows_are_shorter_and_still_count_each_row_once(spark):
+    size = F.when(F.col("id") >= 900, 100_000).when(F.col("id") >= 10, 5)
+    counts = SortedRanges.of(spark.range(1000), "id", size=size).weights
+    assert sum(counts) == 1000 and counts[0] > 900 and max(counts[1:]) < 50
+
+
 def test_a_sample_is_bounded_and_the_same_in_any_partitioning(spark):
     few, many = (bounded_sample(spark.range(0, 5000, 1, n), F.col("id"), 20) for n in (1, 7))
     assert rows_of(few) == rows_of(many) and few.count() == 20
