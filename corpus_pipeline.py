@@ -19,8 +19,8 @@ RECIPE = replace(corpus.RECIPE, max_epochs=1)
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a ranker, learned from the training labels, rejects."""
-    scores = quality.score_quality(docs, corpus.training_labels(spark, sf_dir))
-    return quality.drop_low_quality(docs, scores)
+    model, _ = quality.learn_quality(docs, corpus.training_labels(spark, sf_dir))
+    return quality.drop_low_quality(docs, model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

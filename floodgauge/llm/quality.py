@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from floodgauge.llm.frames import bounded_sample, pack, row_key, unpack
+from floodgauge.llm.frames import bounded_sample
 from floodgauge.llm.text_features import FEATURES, text_features
 from floodgauge.operators.joins import lookup
 from floodgauge.workspace import store_pass
@@ -139,7 +139,7 @@ def describe(
     )
 
 
-def score_quality(
+def learn_quality(
     documents: DataFrame,
     labels: DataFrame,
     reject_share: float | None = None,
@@ -147,8 +147,8 @@ def score_quality(
     id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "quality",
-) -> DataFrame:
-    """Each row's ``doc_id``, ``score``, ``predicted`` (1 from ``PASS_MARK``) and ``text_hash``.
+) -> tuple[QualityModel, DataFrame]:
+    """The model, and each row's ``doc_id``, ``score`` and ``predicted`` (1 from ``PASS_MARK``).
 
     The ranker learns from at most ``max_training_rows`` documents of each label, 1 being good; the
     threshold is a quantile over all documents. A score depends on the whole text and nothing else.
@@ -170,18 +170,20 @@ def score_quality(
         lookup(describe(documents, id_column, text_column), verdicts, "doc_id", "left")
     )
     ranker = Ranker.from_labels(labelled, max_training_rows)
-    score = QualityModel.at_quantile(ranker, labelled, reject_share).score(F.col("features"))
-    predicted = (F.col("score") >= PASS_MARK).cast("int").alias("predicted")
-    return labelled.withColumn("score", score).select("doc_id", "score", predicted, "text_hash")
+    model = QualityModel.at_quantile(ranker, labelled, reject_share)
+    scores = labelled.select("doc_id", model.score(F.col("features")).alias("score"))
+    return model, scores.withColumn("predicted", (F.col("score") >= PASS_MARK).cast("int"))
 
 
 def drop_low_quality(
-    documents: DataFrame, scores: DataFrame, id_column: str = "doc_id", text_column: str = "text"
+    documents: DataFrame, model: QualityModel, text_column: str = "text"
 ) -> DataFrame:
-    """The documents, with all their columns, that their ``score_quality`` does not reject."""
-    rejected = scores.where("predicted = 0").select(row_key("doc_id", "text_hash").alias("key"))
-    key = row_key(id_column, F.xxhash64(text_column))
-    return unpack(pack(documents, key=key).join(store_pass(rejected), "key", "left_anti"))
+    """The rows, with all their columns, whose text the model does not reject.
+
+    Texts are measured where they lie rather than shuffled to meet their scores, so this also serves
+    for documents that the model has not seen, and for streams.
+    """
+    return documents.where(model.score(text_features(F.col(text_column))) >= PASS_MARK)
 
 
 def _matrix(features: DataFrame) -> np.ndarray:

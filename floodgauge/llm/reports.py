@@ -127,7 +127,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score and verdict, and whether its label was held out."""
-    scores = quality.score_quality(
+    _, scores = quality.learn_quality(
         read_table(spark, data_dir, "documents"), corpus.training_labels(spark, data_dir)
     )
     return scores.select("doc_id", corpus.is_held_out().alias("held_out"), "score", "predicted")

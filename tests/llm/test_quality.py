@@ -71,10 +71,10 @@ def test_odd_rows_are_scored_and_filtered_by_their_whole_text(spark):
     dirty = [(None, junk(53)), (52, junk(54)), (55, prose(55) + junk(55) * 300)]
     documents = table(spark, SCHEMA, [*GRADED, *clean, *dirty, (60, None), (61, "")])
     labels = [(n, int(n < 30)) for n in range(40)] + [(0, 1), (1, 0), (2, None), (3, 7), (None, 0)]
-    scores = quality.score_quality(documents, table(spark, LABELS, labels))
+    model, scores = quality.learn_quality(documents, table(spark, LABELS, labels))
     null_score, empty_score = rows_of(scores.where("doc_id >= 60"), "score")
     assert scores.count() == documents.count() and 0 <= null_score[0] == empty_score[0] <= 1
-    kept = quality.drop_low_quality(documents, scores).where("length(text) > 0")
+    kept = quality.drop_low_quality(documents, model).where("length(text) > 0")
     assert rows_of(kept) == rows_of(table(spark, SCHEMA, GRADED[:30] + clean))
 
 
@@ -82,5 +82,5 @@ def test_odd_rows_are_scored_and_filtered_by_their_whole_text(spark):
     "rows, labels", [(GRADED, []), (GRADED, [(35, 0)]), ([], [(1, 1), (2, 0)])]
 )
 def test_without_pairs_to_learn_from_everything_passes(spark, rows, labels):
-    scores = quality.score_quality(table(spark, SCHEMA, rows), table(spark, LABELS, labels))
+    _, scores = quality.learn_quality(table(spark, SCHEMA, rows), table(spark, LABELS, labels))
     assert rows_of(scores, "predicted") == [(1,)] * len(rows)
