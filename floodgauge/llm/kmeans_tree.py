@@ -24,6 +24,7 @@ from floodgauge.llm.batches import arrays_of, map_batches
 from floodgauge.llm.frames import bounded_sample
 from floodgauge.llm.ranges import array_literal
 from floodgauge.llm.visits import SHARD, gathering, search_shards
+from floodgauge.session import shuffle_partitions
 from floodgauge.workspace import store_pass
 
 LLOYD_PASSES = 10
@@ -155,6 +156,7 @@ class KMeansIndex:
             return None
         corpus = corpus.where(F.size("vector") == width)
         sample = bounded_sample(corpus, F.col("id"), sample_rows, seed).toArrow()
+        sample = sample if len(sample) else corpus.limit(sample_rows).toArrow()
         leaf_size = max(leaf_rows * len(sample) / total, 8)
         directions = _Points(sample["vector"].combine_chunks()).directions
         context = corpus.sparkSession.sparkContext
@@ -216,7 +218,9 @@ class KMeansIndex:
         return vectors.ranked(matches, k)
 
     def _fitting(self, queries: DataFrame) -> DataFrame:
-        return queries.where(F.size("vector") == self.width).dropDuplicates(["id"])
+        """Each query once, in a fixed number of tasks, as routing one costs more than its size."""
+        spread = queries.repartition(shuffle_partitions(queries.sparkSession), "id")
+        return spread.where(F.size("vector") == self.width).dropDuplicates(["id"])
 
     def _route(self, queries: DataFrame, starts: np.ndarray, k: int, visits: int) -> DataFrame:
         """A row for each query and shard, with the leaves that it visits there."""
