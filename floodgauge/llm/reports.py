@@ -4,9 +4,6 @@
 do so in a fresh folder under ``spark.checkpoint.dir``, and return what they read back from it.
 """
 
-import zlib
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +19,6 @@ from floodgauge.llm import (
     token_records,
     warc,
 )
-from floodgauge.llm.batches import arrays_of
 from floodgauge.llm.corpus import read_table
 from floodgauge.llm.tokenizer import token_count, vocabulary_path
 from floodgauge.workspace import new_folder, store_pass
@@ -77,16 +73,11 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     documents, folder = read_table(spark, data_dir, "documents"), new_folder(spark, "tokens")
     tokenizer_file = vocabulary_path(corpus.TOKENIZER_FILE)
     token_records.write_token_records(documents, folder, tokenizer_file, END_OF_DOCUMENT_ID)
-
-    @F.arrow_udf("bigint")
-    def checksum(lists: pa.Array) -> pa.Array:
-        return pa.array([zlib.crc32(ids.astype("<u4")) for ids in arrays_of(lists)], pa.int64())
-
-    return token_records.read_token_records(spark, folder).select(
+    return token_records.read_token_records(spark, folder, packed=True).select(
         "doc_id",
         "start",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        checksum("ids").alias("ids_crc32"),
+        F.expr("length(ids) div 4").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
     )
 
 

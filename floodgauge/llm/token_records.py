@@ -114,12 +114,17 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_token_records(
-    spark: SparkSession, folder: str, entries: DataFrame | None = None, seed: int | None = None
+    spark: SparkSession,
+    folder: str,
+    entries: DataFrame | None = None,
+    seed: int | None = None,
+    packed: bool = False,
 ) -> DataFrame:
     """Read ``doc_id``, ``start`` and ``ids`` of all records, or of chosen ``entries`` of the index.
 
     Rows come in file order, or with a ``seed`` in a random order that it fixes. Only the index is
     shuffled; each record is fetched at its offset. One that fails a check raises ``CorruptFile``.
+    ``ids`` is an array or, if ``packed``, the bytes of little-endian unsigned 32-bit integers.
     """
     source = f"{full_uri(spark, folder)}/records"
     entries = read_index(spark, folder) if entries is None else entries
@@ -133,14 +138,15 @@ def read_token_records(
             held.append(row)
             size += row[2]
             if size >= PIECE_BYTES:
-                yield from _fetch(source, held)
+                yield from _fetch(source, held, packed)
                 held, size = [], 0
-        yield from _fetch(source, held)
+        yield from _fetch(source, held, packed)
 
-    return map_rows(ordered, read, "doc_id bigint, start bigint, ids array<int>")
+    ids_type = "binary" if packed else "array<int>"
+    return map_rows(ordered, read, f"doc_id bigint, start bigint, ids {ids_type}")
 
 
-def _fetch(source: str, entries: list[tuple]) -> Iterator[tuple]:
+def _fetch(source: str, entries: list[tuple], packed: bool) -> Iterator[tuple]:
     """Open each file once, and check its records by framing their payloads again."""
     frames = {}
     for name, places in groupby(sorted(entry[:3] for entry in entries), lambda place: place[0]):
@@ -156,4 +162,4 @@ def _fetch(source: str, entries: list[tuple]) -> Iterator[tuple]:
         stored_id, ids = _deserialise(payload)
         if stored_id != (NO_ID if doc_id is None else doc_id):
             raise CorruptFile(f"{name}: the record at byte {offset} is not the one indexed")
-        yield doc_id, start, ids
+        yield doc_id, start, ids.astype("<u4").tobytes() if packed else ids
