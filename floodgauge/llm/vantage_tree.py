@@ -4,11 +4,15 @@ A small tree fitted on a sample cuts the fingerprints into shards, and each shar
 one over its own. A fingerprint near a boundary also visits the shards beyond it. By the triangle
 inequality no other shard or branch can hold a partner (Yianilos, "Data Structures and Algorithms
 for Nearest Neighbor Search in General Metric Spaces").
+
+Levels take turns measuring the distance within one lane of the bits. Lanes are disjoint, so their
+triangle bounds add up: what a query spends on crossing one boundary it lacks at the next.
 """
 
 import math
 import pickle
 from collections.abc import Iterator
+from functools import cache
 from itertools import islice
 from typing import NamedTuple
 
@@ -22,6 +26,7 @@ from floodgauge.llm.frames import bounded_sample
 from floodgauge.llm.visits import SHARD, VISITING, search_shards
 
 LEAF_ROWS = 128
+LANE_BITS = 16
 SAMPLE_ROWS_PER_SHARD = 256
 QUERIES_PER_COMPARISON = 2048
 BATCHES_PER_SEARCH = 32
@@ -32,47 +37,77 @@ def hamming(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.bitwise_count((left ^ right).view(np.uint64))
 
 
+def lane_distances(points: np.ndarray, vantage: np.int64, lane: int) -> np.ndarray:
+    """The Hamming distances within the ``LANE_BITS`` bits from bit ``lane`` upwards."""
+    return np.bitwise_count(((points ^ vantage) >> lane) & (2**LANE_BITS - 1))
+
+
 class Ball(NamedTuple):
     """An inner node. Points within ``radius`` of ``vantage`` are inside; a number is a leaf."""
 
     vantage: np.int64
+    lane: int
     radius: int
     inside: "Ball | int"
     outside: "Ball | int"
 
 
+@cache
+def _crossing_gaps(lane: int, radius: int) -> np.ndarray:
+    """By distance from a vantage point, the gap to the inside of its ball and to the outside."""
+    beyond = np.arange(LANE_BITS + 1) - radius
+    return (2 ** np.array([beyond, 1 - beyond]).clip(0, LANE_BITS) - 1) << lane
+
+
 def grow_tree(points: np.ndarray, leaf_rows: float) -> tuple[Ball | int, list[np.ndarray]]:
     """A tree over distinct ``points``, and the positions of the points in each of its leaves."""
     leaves: list[np.ndarray] = []
     random = np.random.default_rng(0)
 
-    def grow(rows: np.ndarray) -> Ball | int:
+    def grow(rows: np.ndarray, lane: int) -> Ball | int:
         if len(rows) <= max(leaf_rows, 1):
             leaves.append(rows)
             return len(leaves) - 1
-        vantage = points[random.choice(rows)]
-        distances = hamming(points[rows], vantage)
+        vantage, next_lane = points[random.choice(rows)], (lane + LANE_BITS) % 64
+        distances = lane_distances(points[rows], vantage, lane)
+        if not distances.any():
+            return grow(rows, next_lane)
         within = np.cumsum(np.bincount(distances))[:-1]
         radius = int(np.abs(within - len(rows) / 2).argmin())
-        inside = distances <= radius
-        return Ball(vantage, radius, grow(rows[inside]), grow(rows[~inside]))
+        halves = rows[distances <= radius], rows[distances > radius]
+        return Ball(vantage, lane, radius, *(grow(half, next_lane) for half in halves))
 
-    return grow(np.arange(len(points))), leaves
+    return grow(np.arange(len(points)), 0), leaves
 
 
-def reach(tree: Ball | int, queries: np.ndarray, bits: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each leaf with the positions of the queries that may lie within ``bits`` of its points."""
-    pending = [(tree, np.arange(len(queries)))]
+def reach(
+    tree: Ball | int, queries: np.ndarray, bits: int, gaps: np.ndarray | None = None
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each leaf, the positions of the queries that may lie within ``bits`` of it, and their gaps.
+
+    A gap has as many low bits set in each lane as the query must differ there from all of a
+    branch. ``|`` thus keeps the larger of two bounds, a bit count adds the lanes, and zero means
+    that the query belongs in the branch.
+
+    Passing the ``gaps`` with which the queries arrive makes this a self-join: of two points that a
+    ball separates, only the inner one looks for the other.
+    """
+    is_self_join = gaps is not None
+    pending = [(tree, np.arange(len(queries)), gaps if is_self_join else np.zeros_like(queries))]
     while pending:
-        node, rows = pending.pop()
-        if not len(rows):
+        node, rows, gaps = pending.pop()
+        if not isinstance(node, Ball):
+            yield node, rows, gaps
             continue
-        if isinstance(node, Ball):
-            distances = hamming(queries[rows], node.vantage)
-            pending.append((node.inside, rows[distances <= node.radius + bits]))
-            pending.append((node.outside, rows[distances + bits > node.radius]))
-        else:
-            yield node, rows
+        distances = lane_distances(queries[rows], node.vantage, node.lane)
+        crossings = _crossing_gaps(node.lane, node.radius)
+        for branch, crossing in zip((node.inside, node.outside), crossings):
+            widened = gaps | crossing[distances]
+            within = np.bitwise_count(widened.view(np.uint64)) <= bits
+            if is_self_join and branch is node.inside:
+                within &= (gaps != 0) | (widened == 0)
+            if len(going := np.flatnonzero(within)):
+                pending.append((branch, rows[going], widened[going]))
 
 
 class Shard:
@@ -83,9 +118,14 @@ class Shard:
         self.tree, self.leaves = grow_tree(points, LEAF_ROWS)
         self.parents = np.arange(len(points))
 
-    def pairs(self, queries: np.ndarray, bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The positions of all queries and points at most ``bits`` apart, in bounded blocks."""
-        for leaf, visiting in reach(self.tree, queries, bits):
+    def pairs(
+        self, queries: np.ndarray, bits: int, gaps: np.ndarray | None = None
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The positions of all queries and points at most ``bits`` apart, in bounded blocks.
+
+        With ``gaps``, as in ``reach``, a pair of the shard's own points may come one way only.
+        """
+        for leaf, visiting, _ in reach(self.tree, queries, bits, gaps):
             members = self.leaves[leaf]
             for begin in range(0, len(visiting), QUERIES_PER_COMPARISON):
                 block = visiting[begin : begin + QUERIES_PER_COMPARISON]
@@ -125,16 +165,12 @@ def spanning_links(fingerprints: DataFrame, bits: int, shard_rows: int) -> DataF
         """A pair across two shards is found in the later one, so only that is visited."""
         for batch in batches:
             points = batch["fingerprint"].to_numpy()
-            homes = np.zeros(len(points), np.int32)
-            for shard, rows in reach(top.value, points, 0):
-                homes[rows] = shard
-            for shard, rows in reach(top.value, points, bits):
-                rows = rows[homes[rows] <= shard]
-                columns = [np.full(len(rows), shard, np.int32), homes[rows] < shard, points[rows]]
-                yield pa.record_batch(columns, [SHARD, VISITING, "fingerprint"])
+            for shard, rows, gaps in reach(top.value, points, bits, np.zeros_like(points)):
+                columns = [np.full(len(rows), shard, np.int32), gaps != 0, points[rows], gaps]
+                yield pa.record_batch(columns, [SHARD, VISITING, "fingerprint", "gap"])
 
     routed = fingerprints.select("fingerprint").mapInArrow(
-        route, f"{SHARD} int, {VISITING} boolean, fingerprint bigint"
+        route, f"{SHARD} int, {VISITING} boolean, fingerprint bigint, gap bigint"
     )
     return search_shards(
         routed,
@@ -162,12 +198,13 @@ def _link_shard(
     residents: pa.RecordBatch, visitors: Iterator[pa.RecordBatch], bits: int
 ) -> Iterator[tuple]:
     shard = Shard(np.sort(residents["fingerprint"].to_numpy()))
-    for left, right in shard.pairs(shard.points, bits):
+    for left, right in shard.pairs(shard.points, bits, np.zeros_like(shard.points)):
         shard.merge(left, right)
     while batches := list(islice(visitors, BATCHES_PER_SEARCH)):
-        queries = np.concatenate([batch["fingerprint"].to_numpy() for batch in batches])
+        arrived = pa.concat_batches(batches)
+        queries, gaps = arrived["fingerprint"].to_numpy(), arrived["gap"].to_numpy()
         anchors = np.full(len(queries), -1)
-        for visiting, members in shard.pairs(queries, bits):
+        for visiting, members in shard.pairs(queries, bits, gaps):
             first_partner = anchors[visiting] < 0
             anchors[visiting[first_partner]] = members[first_partner]
             shard.merge(anchors[visiting], members)

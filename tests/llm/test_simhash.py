@@ -8,7 +8,7 @@ import xxhash
 
 from floodgauge.llm import reports
 from floodgauge.llm.simhash import drop_near_duplicates, fingerprint_of, near_duplicate_groups
-from floodgauge.llm.vantage_tree import Shard, hamming, reach, spanning_links
+from floodgauge.llm.vantage_tree import LEAF_ROWS, Shard, hamming, reach, spanning_links
 from tests.builders import rows_of, table
 from tests.llm.samples import AWKWARD_TEXTS, prose, recorded
 
@@ -58,10 +58,35 @@ def test_a_tree_finds_every_close_pair_while_pruning(bits):
     shard = Shard(points)
     found = sorted(pair for block in shard.pairs(points, bits) for pair in zip(*block))
     assert found == sorted(zip(*np.nonzero(hamming(points[:, None], points) <= bits)))
-    visits = sum(len(rows) for _, rows in reach(shard.tree, points, bits))
+    visits = sum(len(rows) for _, rows, _ in reach(shard.tree, points, bits))
     assert visits < 0.8 * len(points) * len(shard.leaves)
 
 
+@pytest.mark.parametrize("bits", [0, 1, 3, 20, 64])
+def test_a_self_join_finds_every_close_pair_one_way_or_the_other(bits):
+    points = clustered_points()
+    found = np.zeros((len(points), len(points)), bool)
+    for left, right in Shard(points).pairs(points, bits, np.zeros_like(points)):
+        found[left, right] = found[right, left] = True
+    assert np.array_equal(found, hamming(points[:, None], points) <= bits)
+
+
+def test_points_that_differ_in_one_lane_only_are_still_divided():
+    shard = Shard(np.arange(-2000, 2000) << 52)
+    assert sorted(np.concatenate(shard.leaves)) == list(range(4000))
+    assert max(map(len, shard.leaves)) <= LEAF_ROWS
+
+
+def test_gaps_are_lower_bounds_and_spare_nearly_all_leaves_of_a_large_tree():
+    points = np.random.default_rng(1).integers(-(2**63), 2**63, 2**17)
+    shard, queries, visits = Shard(points), points[:200], 0
+    for leaf, rows, gaps in reach(shard.tree, queries, 3, np.zeros_like(queries)):
+        nearest = hamming(queries[rows, None], points[shard.leaves[leaf]]).min(axis=1)
+        assert (hamming(gaps, 0) <= nearest).all()
+        visits += len(rows)
+    assert visits < 0.025 * len(queries) * len(shard.leaves)
+
+
 def test_shards_lose_no_link_across_their_boundaries(spark):
     points = clustered_points()
     close = points[np.argwhere(hamming(points[:, None], points) <= 3)].tolist()
