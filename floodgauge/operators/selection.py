@@ -5,12 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from floodgauge.operators.timeline import Timeline
 from floodgauge.schemas import EVENT_ORDER, SERIES, InputError
+from floodgauge.workspace import store_pass
 
 # The interface that carries DNS traffic, and the pattern that finds DNS server containers.
 SERVICE_INTERFACE = "eth1"
 DNS_CONTAINER_PATTERN = "dns-sl*"
 
+# Spark gathers the rows of a limit in one task, so a larger one is applied by numbering the rows.
+MAX_GATHERED_ROWS = 100_000
+
 
 def select_metrics(series: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Keep ``fields`` in the given order, led by ``ts`` and ``seq`` unless these are among them."""
@@ -60,9 +65,15 @@ def latest_n(series: DataFrame, n: int) -> DataFrame:
     """The newest ``n`` distinct rows, newest first.
 
     Each partition first nominates its newest rows. Unless most of the winners are copies, they
-    show how far back the result reaches, and no older row is shuffled.
+    show how far back the result reaches, and no older row is shuffled. More than
+    ``MAX_GATHERED_ROWS`` are chosen slice by slice instead, with the same result.
     """
     newest_first = list(map(F.desc, EVENT_ORDER))
+    if n > MAX_GATHERED_ROWS:
+        rows = store_pass(series.distinct())
+        numbered = Timeline.of(rows, []).running_sum(_number=F.lit(1)).rows
+        newest = numbered.where(F.col("_number") > max(rows.count() - n, 0))
+        return newest.select(series.columns).orderBy(newest_first)
     nominated = series.select(*EVENT_ORDER).orderBy(newest_first).limit(min(2 * n, 2**31 - 1))
     found, oldest = nominated.distinct().agg(F.count("*"), F.unix_micros(F.min("ts"))).first()
     if found >= n > 0:

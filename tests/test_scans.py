@@ -7,6 +7,7 @@ from floodgauge import schemas
 from floodgauge.analysis import availability, controller, detection, policies, polling, voting
 from floodgauge.functions.window_votes import smoothed_policy
 from floodgauge.jobs.exports import collect_results, export_run
+from floodgauge.operators import selection
 from floodgauge.operators.selection import latest_n
 from floodgauge.sources.tables import read_tables
 from tests.builders import network, sample, table
@@ -72,3 +73,15 @@ def test_an_oversized_policy_table_is_refused(spark):
     many = table(spark, schemas.POLICIES, [(str(n),) for n in range(policies.MAX_POLICIES + 1)])
     with pytest.raises(schemas.InputError, match="policies"):
         policies.policy_comparison(network(spark, [sample(1, 1)]), many)
+
+
+@pytest.mark.parametrize("n", [150, 200, 2**70])
+def test_a_large_limit_is_exact_and_gathered_in_no_task(
+    spark, tiny_slices, executed_plans, monkeypatch, n
+):
+    monkeypatch.setattr(selection, "MAX_GATHERED_ROWS", 100)
+    rows = spark.range(400).selectExpr(
+        "timestamp_seconds(nullif(id % 200 div 3, 0)) AS ts", "id % 200 AS seq"
+    )
+    assert [row.seq for row in latest_n(rows, n).collect()] == list(range(199, -1, -1))[:n]
+    assert "TakeOrdered" not in executed_plans[-1] and "GlobalLimit" not in executed_plans[-1]
