@@ -15,7 +15,6 @@ from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-import regex
 import tiktoken
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +22,7 @@ from pyspark.sql import functions as F
 
 from floodgauge.llm.batches import map_rows, values_of
 from floodgauge.llm.frames import text_or_empty
+from floodgauge.llm.splitter import Splitter
 from floodgauge.llm.tokenizer import REMEMBERED_WORDS, resident, ship_vocabulary
 from floodgauge.session import shuffle_partitions
 
@@ -79,7 +79,7 @@ class Vocabulary(dict):
             return None
 
 
-def settled_boundaries(chunk: str, splitter: regex.Pattern) -> bytes:
+def settled_boundaries(chunk: str, splitter: Splitter) -> bytes:
     """A bit per position of ``chunk``, set where a pre-token begins whatever follows the chunk."""
     lengths = list(map(len, splitter.findall(chunk)))[:-UNSETTLED_PIECES]
     marks = np.zeros(len(chunk), bool)
@@ -88,7 +88,7 @@ def settled_boundaries(chunk: str, splitter: regex.Pattern) -> bytes:
 
 
 def stitch(
-    text: str, chunks: Iterable[tuple[int, bytes]], splitter: regex.Pattern
+    text: str, chunks: Iterable[tuple[int, bytes]], splitter: Splitter
 ) -> Iterator[list[str]]:
     """The pre-tokens of ``text``, in runs, from each chunk's start and ``settled_boundaries``.
 
@@ -168,7 +168,7 @@ def _encode(
     """For rows of an id and a text, ``doc_id`` and the ``columns`` that ``present`` makes."""
     spark, chunk_chars = texts.sparkSession, chunking.chunk_chars
     reach = chunk_chars + chunking.overlap_chars
-    listing, splitter = ship_vocabulary(spark, ranks_file), regex.compile(chunking.pattern)
+    listing, splitter = ship_vocabulary(spark, ranks_file), Splitter(chunking.pattern)
 
     def encoded(doc_id: int, runs: Iterable[list[str]]) -> tuple:
         vocabulary = resident(Vocabulary, listing.value)
