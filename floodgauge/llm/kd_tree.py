@@ -1,12 +1,13 @@
 """Exact top-k search by inner product, through a KD-tree in each shard.
 
 A query is first answered by one shard. Its k-th score there travels with it to all other shards,
-where every box that cannot reach that score stays closed.
+where every box that cannot reach that score stays closed. Queries walk a tree in batches, each
+leaving the others at the boxes that it has no use for.
 """
 
 import heapq
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import count
 from typing import NamedTuple
 
@@ -17,12 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from floodgauge.llm import vectors
+from floodgauge.llm.best_matches import ROUNDING_MARGIN, BestMatches, Side, contenders
 from floodgauge.llm.visits import SHARD, gathering, search_shards
 from floodgauge.workspace import store_pass
 
 # Squared lengths below which no inner product overflows, by the type of the score.
 SAFE_SQUARED_LENGTH = {"bigint": 9.2e18, "double": 1e300}
-ROUNDING_MARGIN = 1e-9
 
 
 class Split(NamedTuple):
@@ -53,40 +54,44 @@ class KdTree:
         halves, boxes = zip(lower, upper)
         return Split(np.array(boxes, np.float64), halves), box
 
-    def best_leaves(self, query: np.ndarray) -> Iterator[tuple[float, slice]]:
-        """The leaves with a score that nothing in them exceeds, by falling score."""
-        signed = np.concatenate([query.clip(min=0), query.clip(max=0)]).astype(np.float64)
-        margin = ROUNDING_MARGIN * float(np.abs(query) @ self.extent)
-        arrival = count()
-        queue = [(-math.inf, next(arrival), self.root)]
-        while queue:
-            negated_bound, _, node = heapq.heappop(queue)
-            if isinstance(node, slice):
-                yield margin - negated_bound, node
-            else:
-                for bound, half in zip((node.corners @ signed).tolist(), node.halves):
-                    heapq.heappush(queue, (-bound, -next(arrival), half))
-
-    def search(self, query_id: int, query: np.ndarray, k: int, kth: float) -> list[tuple]:
-        """Up to ``k`` best ``(id, score)`` among the points that score ``kth`` or more.
+    def best_leaves(
+        self, queries: np.ndarray, may_improve: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    ) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """The leaves by falling bound, each with the queries that want it and their bounds.
 
-        A box that only ties with the k-th score is still opened, as it may hold a smaller id.
+        A bound is a score that nothing in a box exceeds. ``may_improve(queries, bounds)`` is asked
+        when a box's turn comes, so what earlier leaves gave closes later ones.
         """
-        ids, scores = self.ids[:0], self.points[:0, 0]
-        for bound, rows in self.best_leaves(query):
-            if bound < kth:
-                break
-            found = self.points[rows] @ query
-            if found.max() < kth:
+        signed = np.hstack([queries.clip(min=0), queries.clip(max=0)]).astype(np.float64)
+        margins = ROUNDING_MARGIN * (np.abs(queries) @ self.extent)
+        arrival, everyone = count(), np.arange(len(queries))
+        queue = [(-math.inf, next(arrival), self.root, everyone, np.full(len(queries), math.inf))]
+        while queue:
+            _, _, node, asking, bounds = heapq.heappop(queue)
+            if not (wanting := may_improve(asking, bounds)).any():
                 continue
-            contenders = (found >= kth) & (self.ids[rows] != query_id)
-            ids = np.concatenate([ids, self.ids[rows][contenders]])
-            scores = np.concatenate([scores, found[contenders]])
-            best = vectors.best_positions(scores, ids, k)
-            ids, scores = ids[best], scores[best]
-            if len(best) == k:
-                kth = scores[-1]
-        return list(zip(ids.tolist(), scores.tolist()))
+            asking = asking[wanting]
+            if isinstance(node, slice):
+                yield node, asking, bounds[wanting]
+            else:
+                of_halves = node.corners @ signed[asking].T + margins[asking]
+                for bounds, half in zip(of_halves, node.halves):
+                    heapq.heappush(queue, (-bounds.max(), -next(arrival), half, asking, bounds))
+
+    def search(
+        self, query_ids: np.ndarray, queries: np.ndarray, k: int, kth: np.ndarray | float
+    ) -> list[tuple]:
+        """Each query's best ``(query id, id, score)``, up to ``k``, that reach its ``kth``."""
+        best = BestMatches(
+            Side(query_ids, queries.astype(np.float64, copy=False)),
+            Side(self.ids, self.points.astype(np.float64, copy=False)),
+            k,
+            lambda asking, rows: np.vecdot(queries[asking], self.points[rows]),
+            kth,
+        )
+        for rows, asking, _ in self.best_leaves(queries, best.may_improve):
+            best.offer(asking, rows)
+        return list(best)
 
 
 def quantised(vector: str | Column, scale: int) -> Column:
@@ -160,10 +165,10 @@ def _squared_length() -> Column:
 def _search_tree(
     residents: pa.RecordBatch, visitors: Iterator[pa.RecordBatch], k: int, leaf_rows: int, dtype
 ) -> Iterator[tuple]:
-    ids, distinct = np.unique(residents["id"].to_numpy(), return_index=True)
-    tree = KdTree(ids, vectors.matrix_of(residents["vector"], dtype)[distinct], leaf_rows)
+    ids, points = residents["id"].to_numpy(), vectors.matrix_of(residents["vector"], dtype)
+    rows = contenders(ids, points, k)
+    tree = KdTree(ids[rows], points[rows], leaf_rows)
     for batch in visitors:
+        kth = batch["kth"].cast(pa.float64(), safe=False).fill_null(-math.inf).to_numpy()
         queries = vectors.matrix_of(batch["vector"], dtype)
-        for query_id, query, kth in zip(batch["id"].to_pylist(), queries, batch["kth"].to_pylist()):
-            for match in tree.search(query_id, query, k, -math.inf if kth is None else kth):
-                yield query_id, *match
+        yield from tree.search(batch["id"].to_numpy(), queries, k, kth)

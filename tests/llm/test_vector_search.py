@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from floodgauge.llm import reports, reports_sql
+from floodgauge.llm.best_matches import contenders
 from floodgauge.llm.kd_tree import KdTree, quantised, top_inner_products
 from floodgauge.llm.kmeans_tree import (
     KMeansIndex,
@@ -13,6 +14,7 @@ from floodgauge.llm.kmeans_tree import (
     approximate_neighbours,
     cosine_vectors,
 )
+from floodgauge.session import session_settings
 from tests.builders import rows_of, table
 from tests.llm.samples import recorded, stated_rows
 
@@ -115,12 +117,42 @@ def test_inner_products_are_exact_among_ties_copies_and_huge_values(spark):
 def test_box_bounds_fall_hold_and_close_most_leaves():
     points = np.random.default_rng(3).normal(size=(4000, 3))
     tree, query = KdTree(np.arange(4000), points, leaf_rows=16), points[0]
-    leaves = list(tree.best_leaves(query))
-    bounds = [bound for bound, _ in leaves]
+    leaves = list(tree.best_leaves(points[:1], lambda _, bounds: bounds > -math.inf))
+    bounds = [bound for _, _, (bound,) in leaves]
     assert bounds == sorted(bounds, reverse=True)
-    assert all((tree.points[rows] @ query).max() <= bound for bound, rows in leaves)
+    assert all((tree.points[rows] @ query).max() <= bound for rows, _, (bound,) in leaves)
 
-    best = tree.search(0, query, 5, -math.inf)
-    assert [vec_id for vec_id, _ in best] == list(1 + np.argsort(-points[1:] @ query)[:5])
-    assert sum(bound >= best[-1][1] for bound in bounds) < len(bounds) / 5
-    assert tree.search(0, query, 5, kth=best[1][1]) == best[:2]
+    best = tree.search(np.arange(1), points[:1], 5, -math.inf)
+    assert [vec_id for _, vec_id, _ in best] == list(1 + np.argsort(-points[1:] @ query)[:5])
+    assert sum(bound >= best[-1][2] for bound in bounds) < len(bounds) / 5
+    assert tree.search(np.arange(1), points[:1], 5, kth=best[1][2]) == best[:2]
+
+
+@pytest.mark.parametrize("k", [1, 5, 300])
+@pytest.mark.parametrize("leaf_rows", [7, 1000])
+def test_a_batch_of_queries_is_exact_where_doubles_cannot_tell_scores_apart(k, leaf_rows):
+    rng = np.random.default_rng(4)
+    points = rng.integers(-9, 10, (600, 4))
+    points[:, 0], points[::3], points[5] = 2**31, points[0], 0
+    ids = rng.permutation(600)
+    expected = []
+    for query_id, scores in zip(ids, points @ points.T):
+        order = np.lexsort((ids, -scores))
+        expected += [(query_id, ids[row], scores[row]) for row in order[ids[order] != query_id][:k]]
+    rows = contenders(ids, points, k)
+    assert KdTree(ids[rows], points[rows], leaf_rows).search(ids, points, k, -math.inf) == expected
+
+
+def test_only_the_first_copies_of_a_vector_contend():
+    ids = np.array([9, 8, 7, 6, 6, 5, 20])
+    points = np.array([[1.0, 2.0]] * 6 + [[1.0, 3.0]])
+    assert sorted(ids[contenders(ids, points, 2)]) == [5, 6, 7, 20]
+
+
+def test_visiting_every_leaf_is_exact_in_batches_of_any_size(spark):
+    rows = list(enumerate(np.random.default_rng(5).normal(size=(400, 6)).tolist()))
+    corpus = cosine_vectors(table(spark, VECTORS, rows), "vec_id", "embedding")
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        index = KMeansIndex.build(corpus, leaf_rows=16)
+        found = rows_of(index.search(corpus.where("id < 40"), 5, len(index.leaf_sizes)))
+    assert [row[:3] for row in found] == [row[:3] for row in brute_force(rows, rows[:40], cosine)]
