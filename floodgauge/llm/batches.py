@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Iterable, Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -27,12 +26,6 @@ def values_of(column: pa.Array) -> Iterator:
         yield from piece.to_pylist()
 
 
-def arrays_of(lists: pa.ListArray) -> list[np.ndarray]:
-    """Each list of numbers as a NumPy view; a null list is empty."""
-    ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy())
-    return np.split(lists.flatten().to_numpy(zero_copy_only=False), ends)[:-1]
-
-
 def map_rows(
     rows: DataFrame, work: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str
 ) -> DataFrame:

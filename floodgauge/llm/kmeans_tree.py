@@ -9,6 +9,7 @@ import heapq
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import count, islice
 from typing import NamedTuple
 
@@ -20,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from floodgauge.llm import vectors
-from floodgauge.llm.batches import arrays_of, map_batches
+from floodgauge.llm.batches import map_batches
+from floodgauge.llm.best_matches import BestMatches, Side, contenders
 from floodgauge.llm.frames import bounded_sample
 from floodgauge.llm.ranges import array_literal
 from floodgauge.llm.visits import SHARD, gathering, search_shards
@@ -109,10 +111,10 @@ class _Points:
     def directions(self) -> np.ndarray:
         return self.values / self.lengths[:, None]
 
-    def cosines(self, rows: np.ndarray | slice, queries: "_Points", query: int) -> np.ndarray:
-        """One dot product per row: a matrix product could score equal vectors unequally."""
-        products = np.vecdot(self.values[rows], queries.values[query])
-        return products / (self.lengths[rows] * queries.lengths[query])
+    def cosines(self, queries: "_Points", asking: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """One dot product per pair: a matrix product could score equal vectors unequally."""
+        products = np.vecdot(self.values[rows], queries.values[asking])
+        return products / (self.lengths[rows] * queries.lengths[asking])
 
 
 class Calibration(NamedTuple):
@@ -255,43 +257,51 @@ class KMeansIndex:
 
     def _leaves_of_true_neighbours(self, sample: pa.Table, k: int) -> dict[int, list[int]]:
         asked = self.rows.sparkSession.sparkContext.broadcast(
-            (sample["id"].to_pylist(), _Points(sample["vector"].combine_chunks()))
+            (sample["id"].to_numpy(), _Points(sample["vector"].combine_chunks()))
         )
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             query_ids, queries = asked.value
             for batch in batches:
-                points = _Points(batch["vector"])
-                ids, leaves = batch["id"].to_numpy(), batch["leaf"].to_numpy()
-                for query, query_id in enumerate(query_ids):
-                    scores = points.cosines(slice(None), queries, query)
-                    others = np.flatnonzero(ids != query_id)
-                    for row in others[vectors.best_positions(scores[others], ids[others], k)]:
-                        yield query_id, ids[row], scores[row], leaves[row]
+                filed = _FiledRows(batch, k)
+                best = filed.best_matches(query_ids, queries)
+                best.offer(np.arange(len(query_ids)), slice(0, len(filed.leaves)))
+                leaf_of = dict(zip(filed.side.ids.tolist(), filed.leaves.tolist()))
+                yield from ((*match, leaf_of[match[1]]) for match in best)
 
         matches = map_batches(self.rows, scan, vectors.MATCHES.format(score="double, leaf int"))
         best = vectors.ranked(matches, k).groupBy("query_id").agg(F.collect_list("leaf"))
         return dict(best.collect())
 
 
+class _FiledRows:
+    """Those of some indexed rows that can be among the ``k`` nearest, in the order of leaves."""
+
+    def __init__(self, rows: pa.RecordBatch, k: int):
+        values = vectors.matrix_of(rows["vector"], np.float64)
+        rows = rows.take(contenders(rows["id"].to_numpy(), values, k)).sort_by("leaf")
+        self.k, self.points, self.leaves = k, _Points(rows["vector"]), rows["leaf"].to_numpy()
+        self.side = Side(rows["id"].to_numpy(), self.points.directions)
+
+    def best_matches(self, query_ids: np.ndarray, queries: _Points) -> BestMatches:
+        exact = partial(self.points.cosines, queries)
+        return BestMatches(Side(query_ids, queries.directions), self.side, self.k, exact)
+
+
 def _scan_leaves(
     residents: pa.RecordBatch, visitors: Iterator[pa.RecordBatch], k: int
 ) -> Iterator[tuple]:
-    _, distinct = np.unique(residents["id"].to_numpy(), return_index=True)
-    residents = residents.take(distinct).sort_by("leaf")
-    points = _Points(residents["vector"])
-    ids, filed_under = residents["id"].to_numpy(), residents["leaf"].to_numpy()
+    """Open each leaf once per batch, for all the queries that chose it."""
+    filed = _FiledRows(residents, k)
     for batch in visitors:
-        queries = _Points(batch["query"])
-        asked = zip(batch["id"].to_pylist(), arrays_of(batch["leaves"]))
-        for query, (query_id, leaves) in enumerate(asked):
-            begins, ends = (np.searchsorted(filed_under, leaves, s) for s in ("left", "right"))
-            sizes = ends - begins
-            rows = np.repeat(ends - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
-            rows = rows[ids[rows] != query_id]
-            scores = points.cosines(rows, queries, query)
-            for best in vectors.best_positions(scores, ids[rows], k):
-                yield query_id, ids[rows[best]], scores[best]
+        best = filed.best_matches(batch["id"].to_numpy(), _Points(batch["query"]))
+        chosen = batch["leaves"].flatten().to_numpy()
+        by_leaf = np.argsort(chosen, kind="stable")
+        choosers = batch["leaves"].value_parent_indices().to_numpy()[by_leaf]
+        leaves, firsts = np.unique(chosen[by_leaf], return_index=True)
+        for leaf, asking in zip(leaves, np.split(choosers, firsts[1:])):
+            best.offer(asking, slice(*np.searchsorted(filed.leaves, [leaf, leaf + 1])))
+        yield from best
 
 
 def cosine_vectors(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:

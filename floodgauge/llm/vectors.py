@@ -34,14 +34,6 @@ def matrix_of(vectors: pa.ListArray, dtype: type) -> np.ndarray:
     return vectors.flatten().to_numpy().astype(dtype, copy=False).reshape(len(vectors), -1)
 
 
-def best_positions(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
-    """The positions of the ``k`` highest scores, best first, ties going to the smaller id."""
-    if len(scores) <= k:
-        return np.lexsort((ids, -scores))
-    contenders = np.flatnonzero(scores >= np.partition(scores, -k)[-k])
-    return contenders[np.lexsort((ids[contenders], -scores[contenders]))[:k]]
-
-
 def ranked(matches: DataFrame, k: int) -> DataFrame:
     """Each query's ``k`` best matches with their ``rank``; tasks cut to ``k`` beforehand."""
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
