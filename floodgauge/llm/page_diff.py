@@ -13,6 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from floodgauge.llm.alignment import common_subsequence
 from floodgauge.llm.batches import map_rows
 from floodgauge.llm.frames import text_or_empty
 from floodgauge.llm.html_lines import FURNITURE, PROSE, UNMARKED, read_page
@@ -111,55 +112,13 @@ def _template_lines(
     article in a wordy template looks the same, though, so what both neighbours share is deleted
     after all if some text remains.
     """
-    own, suspects = np.array(page["hashes"]), []
+    own, suspects = page["hashes"], []
     for other in sorted(neighbours, key=lambda n: -len(commonprefix([page["path"], n["path"]]))):
         shared = np.zeros(len(own), bool)
-        shared[common_subsequence(own, np.array(other["hashes"]))] = True
+        shared[common_subsequence(own, other["hashes"])] = True
         if not shared[sizes.argmax()] or 2 * sizes[shared].sum() <= sizes.sum():
             return other["page_id"], shared
         suspects.append((other["page_id"], shared))
     if len(suspects) == 2 and sizes[~(shared := suspects[0][1] & suspects[1][1])].any():
         return suspects[0][0], shared
     return None, np.zeros(len(sizes), bool)
-
-
-def common_subsequence(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The positions in ``left`` of a longest common subsequence, found in linear memory."""
-    common = set(left.tolist()) & set(right.tolist())
-    rows, columns = (np.flatnonzero([v in common for v in side.tolist()]) for side in (left, right))
-    return rows[_align(left[rows], right[columns])]
-
-
-def _align(left: np.ndarray, right: np.ndarray) -> list[int]:
-    """Match the equal beginnings and ends, where templates are, and then what lies between."""
-    head = _equal_run(left, right)
-    tail = _equal_run(left[head:][::-1], right[head:][::-1])
-    end = len(left) - tail
-    between = _align_halves(left[head:end], right[head : len(right) - tail])
-    return [*range(head), *(head + position for position in between), *range(end, len(left))]
-
-
-def _equal_run(left: np.ndarray, right: np.ndarray) -> int:
-    shorter = min(len(left), len(right))
-    return int(np.append(left[:shorter] == right[:shorter], False).argmin())
-
-
-def _align_halves(left: np.ndarray, right: np.ndarray) -> list[int]:
-    """Hirschberg's step: cut ``right`` where the two halves of ``left`` match the most."""
-    if not len(left) or not len(right):
-        return []
-    if len(left) == 1:
-        return [0] if left[0] in right else []
-    half = len(left) // 2
-    ahead, behind = _lengths(left[:half], right), _lengths(left[half:][::-1], right[::-1])
-    cut = int((ahead + behind[::-1]).argmax())
-    later = _align(left[half:], right[cut:])
-    return _align(left[:half], right[:cut]) + [half + position for position in later]
-
-
-def _lengths(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The length of the longest common subsequence of ``left`` and each prefix of ``right``."""
-    row = np.zeros(len(right) + 1, np.int32)
-    for value in left:
-        row[1:] = np.maximum.accumulate(np.maximum(row[1:], row[:-1] + (right == value)))
-    return row

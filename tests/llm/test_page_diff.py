@@ -2,21 +2,16 @@
 
 import html
 import re
-from functools import cache
 
-import numpy as np
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
 from floodgauge.llm import reports
 from floodgauge.llm.html_lines import FURNITURE, read_page
-from floodgauge.llm.page_diff import common_subsequence, extract_main_text
+from floodgauge.llm.page_diff import extract_main_text
 from tests.builders import rows_of, table
 from tests.llm.samples import prose, recorded
 
 PAGES = "page_id bigint, url string, html string, text string, host string, range int"
-LINES = st.lists(st.integers(0, 5), max_size=25)
 
 
 def unmarked_page(section, *paragraphs):
@@ -30,22 +25,6 @@ def texts_of(spark, pages, **options):
     return dict(rows_of(extracted, "page_id", "text"))
 
 
-@settings(database=None, deadline=None)
-@given(LINES, LINES)
-def test_alignment_is_a_longest_common_subsequence(left, right):
-    @cache
-    def longest(i, j):
-        if i == len(left) or j == len(right):
-            return 0
-        both = longest(i + 1, j + 1) + (left[i] == right[j])
-        return max(both, longest(i + 1, j), longest(i, j + 1))
-
-    positions = common_subsequence(np.array(left), np.array(right)).tolist()
-    remaining = iter(right)
-    assert positions == sorted(set(positions)) and len(positions) == longest(0, 0)
-    assert all(left[position] in remaining for position in positions)
-
-
 @pytest.mark.parametrize(
     "markup, expected",
     [
