@@ -6,8 +6,11 @@ furniture that changes from page to page, such as adverts and reader comments, g
 not shared, and running text inside a marked article stays although another article repeats it.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import chain, groupby
+from operator import itemgetter
 from os.path import commonprefix
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -16,18 +19,46 @@ from pyspark.sql import functions as F
 from floodgauge.llm.alignment import common_subsequence
 from floodgauge.llm.batches import map_rows
 from floodgauge.llm.frames import text_or_empty
-from floodgauge.llm.html_lines import FURNITURE, PROSE, UNMARKED, read_page
+from floodgauge.llm.html_lines import FURNITURE, PROSE, UNMARKED, Page, read_page
 from floodgauge.llm.ranges import SortedRanges
+from floodgauge.workspace import store_pass
 
 _HOST_AND_PATH = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#]*)([^?#]*)"
+_ORDER = ("host", "path", "page_id", "content")
 _PARSED = """
-    host string, path string, page_id bigint, url string, lines string, kinds string,
-    spans array<array<int>>"""
+    host string, path string, page_id bigint, content bigint, url string, lines string,
+    kinds string, spans array<array<int>>"""
 EXTRACTED = """
     page_id bigint, url string, text string, n_chars bigint, partner_id bigint, shared_lines int,
     marked_lines int"""
 
 
+class _Address(NamedTuple):
+    """Where a page was found. A ``borrowed`` one is extracted by another range."""
+
+    path: str
+    page_id: int | None
+    url: str | None
+    borrowed: bool
+
+
+class _Copies(NamedTuple):
+    """The consecutive addresses within one range that have the same host and HTML."""
+
+    host: str
+    page: Page
+    addresses: list[_Address]
+
+
+class _Difference(NamedTuple):
+    """What is left of a page, and the position of its partner among the neighbours offered."""
+
+    text: str
+    partner: int | None
+    shared_lines: int
+    marked_lines: int
+
+
 def extract_main_text(
     pages: DataFrame,
     use_markup: bool = True,
@@ -41,58 +72,87 @@ def extract_main_text(
     with, ``shared_lines`` counts the lines that the comparison deleted and ``marked_lines`` those
     that only their markup gave away. With ``use_markup`` off, the comparison alone decides.
 
-    Pages are sorted by host, path and id, in ranges that cut through large hosts. The partner is
-    the adjacent page with the longer common path, the earlier on a tie, unless it is a copy.
+    Pages are sorted by host, path and id, in ranges that cut through large hosts. A page's two
+    neighbours are the nearest pages with other HTML, however many copies lie between. The partner
+    is the one with the longer common path, the earlier on a tie, unless it is empty or nearly a
+    copy.
 
     Null or empty HTML gives an empty text, and long pages are read whole. A page without a host,
     alone on its host or among copies only has no partner and loses just its marked furniture.
     Null ids sort first. Repeated rows stay repeated, other columns are ignored, and an empty
     table gives no rows.
     """
-    address = text_or_empty(F.col(url_column))
+    address, html = text_or_empty(F.col(url_column)), text_or_empty(F.col(html_column))
+    host = F.lower(F.regexp_extract(address, _HOST_AND_PATH, 1))
     located = pages.select(
-        F.lower(F.regexp_extract(address, _HOST_AND_PATH, 1)).alias("host"),
+        host.alias("host"),
         F.regexp_extract(address, _HOST_AND_PATH, 2).alias("path"),
         F.col(id_column).cast("bigint").alias("page_id"),
+        F.xxhash64(host, html).alias("content"),
         F.make_valid_utf8(url_column).alias("url"),
-        text_or_empty(F.col(html_column)).alias("html"),
+        html.alias("html"),
     )
-    ranges = SortedRanges.of(located, "host", "path", "page_id")
+    keys = store_pass(located.select(*_ORDER))
 
     def parse(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for *page, html in rows:
-            lines, kinds, spans = read_page(html)
+        for *page, markup in rows:
+            lines, kinds, spans = read_page(markup)
             marks = (kinds, spans) if use_markup else (UNMARKED * len(kinds), [])
             yield *page, "\n".join(lines), *marks
 
     parsed = map_rows(located, parse, _PARSED)
-    hashes = F.transform(F.split("lines", "\n"), lambda line: F.xxhash64(line))
-    outline = F.struct("page_id", "host", "path", hashes.alias("hashes"))
-    adjacent = F.array(F.lag("outline").over(ranges.window), F.lead("outline").over(ranges.window))
-    same_host = F.filter("adjacent", lambda page: (page.host == F.col("host")) & (page.host != ""))
-    paired = (
-        ranges.deal_with_neighbours(parsed)
-        .withColumn("outline", outline)
-        .withColumn("adjacent", adjacent)
-        .where(~F.col("borrowed"))
-        .select("url", "lines", "kinds", "spans", "outline", same_host.alias("neighbours"))
-    )
-    return map_rows(paired, lambda rows: (_difference(*row) for row in rows), EXTRACTED)
-
-
-def _difference(
-    url: str, joined: str, kinds: str, spans: list[list[int]], page: dict, neighbours: list[dict]
-) -> tuple:
-    if not kinds:
-        return page["page_id"], url, "", 0, None, 0, 0
-    lines, kind = joined.split("\n"), np.array(list(kinds))
-    sizes = np.array(list(map(len, lines))) * (kind != FURNITURE)
-    partner_id, shared = _template_lines(page, sizes, neighbours)
+    dealt = SortedRanges.of(keys, *_ORDER).deal_with_neighbours(parsed, keys)
+    in_order = dealt.select("content", "host", "lines", "kinds", "spans", *_Address._fields)
+    return map_rows(in_order, _extract_range, EXTRACTED)
+
+
+def _extract_range(rows: Iterator[tuple]) -> Iterator[tuple]:
+    """Walk a sorted range, holding the lines of three pages at a time."""
+    before = current = None
+    for after in chain(_runs_of_copies(rows), [None]):
+        if current:
+            yield from _extract_copies(current, before, after)
+        before, current = current, after
+
+
+def _runs_of_copies(rows: Iterator[tuple]) -> Iterator[_Copies]:
+    for (_, host, joined, kinds, spans), run in groupby(rows, itemgetter(slice(5))):
+        page = Page(joined.split("\n") if kinds else [], kinds, spans)
+        yield _Copies(host, page, [_Address(*row[5:]) for row in run])
+
+
+def _extract_copies(
+    copies: _Copies, before: _Copies | None, after: _Copies | None
+) -> Iterator[tuple]:
+    """A row for each address. The page is aligned once for all that prefer the same neighbour."""
+    neighbours = [
+        (run.addresses[nearest], run.page)
+        for run, nearest in ((before, -1), (after, 0))
+        if run and run.page.lines and run.host == copies.host != ""
+    ]
+    differences: dict[tuple[_Address, ...], _Difference] = {}
+    for path, page_id, url, borrowed in copies.addresses:
+        if borrowed:
+            continue
+        ranked = sorted(neighbours, key=lambda other: -len(commonprefix([path, other[0].path])))
+        addresses = tuple(address for address, _ in ranked)
+        if addresses not in differences:
+            differences[addresses] = _difference(copies.page, [page for _, page in ranked])
+        text, partner, *counts = differences[addresses]
+        partner_id = None if partner is None else addresses[partner].page_id
+        yield page_id, url, text, len(text), partner_id, *counts
+
+
+def _difference(page: Page, neighbours: Sequence[Page]) -> _Difference:
+    if not page.lines:
+        return _Difference("", None, 0, 0)
+    kind = np.array(list(page.kinds))
+    sizes = np.array(list(map(len, page.lines))) * (kind != FURNITURE)
+    partner, shared = _template_lines(page.lines, sizes, neighbours)
     deleted = shared & (kind != PROSE)
-    kept = _around_headline(sizes * ~deleted, spans)
-    text = " ".join(lines[position] for position in kept)
-    counts = deleted.sum(), len(lines) - deleted.sum() - len(kept)
-    return page["page_id"], url, text, len(text), partner_id, *counts
+    kept = _around_headline(sizes * ~deleted, page.headline_spans)
+    text = " ".join(page.lines[position] for position in kept)
+    return _Difference(text, partner, deleted.sum(), len(sizes) - deleted.sum() - len(kept))
 
 
 def _around_headline(sizes: np.ndarray, spans: list[list[int]]) -> np.ndarray:
@@ -104,21 +164,21 @@ def _around_headline(sizes: np.ndarray, spans: list[list[int]]) -> np.ndarray:
 
 
 def _template_lines(
-    page: dict, sizes: np.ndarray, neighbours: list[dict]
+    lines: list[str], sizes: np.ndarray, neighbours: Sequence[Page]
 ) -> tuple[int | None, np.ndarray]:
-    """The partner's id, and which of the page's lines it shares.
+    """The partner's position among the neighbours, and which of the page's lines it shares.
 
     A neighbour that has the page's longest line and most of its text is taken for a copy. A short
     article in a wordy template looks the same, though, so what both neighbours share is deleted
     after all if some text remains.
     """
-    own, suspects = page["hashes"], []
-    for other in sorted(neighbours, key=lambda n: -len(commonprefix([page["path"], n["path"]]))):
-        shared = np.zeros(len(own), bool)
-        shared[common_subsequence(own, other["hashes"])] = True
+    suspects = []
+    for position, other in enumerate(neighbours):
+        shared = np.zeros(len(lines), bool)
+        shared[common_subsequence(lines, other.lines)] = True
         if not shared[sizes.argmax()] or 2 * sizes[shared].sum() <= sizes.sum():
-            return other["page_id"], shared
-        suspects.append((other["page_id"], shared))
-    if len(suspects) == 2 and sizes[~(shared := suspects[0][1] & suspects[1][1])].any():
-        return suspects[0][0], shared
-    return None, np.zeros(len(sizes), bool)
+            return position, shared
+        suspects.append(shared)
+    if len(suspects) == 2 and sizes[~(shared := suspects[0] & suspects[1])].any():
+        return 0, shared
+    return None, np.zeros(len(lines), bool)

@@ -6,11 +6,11 @@ an expression, which gives the same answer when a lost task is run again.
 
 import json
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, LongType
+from pyspark.sql.types import ArrayType, DataType, IntegerType, LongType
 
 from floodgauge.session import shuffle_partitions
 
@@ -88,14 +88,31 @@ class SortedRanges:
         """Add ``range`` and give each range a sorted partition of its own."""
         return self._sorted(rows.withColumn(RANGE, self._number))
 
-    def deal_with_neighbours(self, rows: DataFrame) -> DataFrame:
-        """``deal``, and lend each range the row before it and the row after it, as ``borrowed``."""
+    def deal_with_neighbours(self, rows: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+        """``deal``, and lend each range the nearest unlike row on either side, as ``borrowed``.
+
+        Consecutive rows are alike if their last order column is equal. A run of such rows may span
+        many ranges, which then all borrow the two rows around it. Pass ``keys``, a table of just
+        the order columns, if ``rows`` are costly to compute.
+        """
         key, home = F.struct(*self.order), F.col("home")
-        first, last = (F.get(self._keys(keys), home) for keys in (self.firsts, self.lasts))
-        places = F.array(F.when(key == first, home - 1), home, F.when(key == last, home + 1))
-        spread = rows.withColumn("home", self._number).withColumn(RANGE, F.explode(places))
-        inside = spread.where(F.col(RANGE).between(0, self.count - 1))
-        return self._sorted(inside.withColumn("borrowed", home != F.col(RANGE)).drop("home"))
+
+        def unlike(ends: list[dict]) -> Column:
+            likeness = self.order[-1]
+            return F.when(~F.col(likeness).eqNullSafe(F.get(self._keys(ends), home)[likeness]), key)
+
+        turns = sorted(
+            (rows if keys is None else keys)
+            .withColumn("home", self._number)
+            .groupBy("home")
+            .agg(F.min(unlike(self.firsts)).alias("first"), F.max(unlike(self.lasts)).alias("last"))
+            .collect()
+        )
+        back = self._farthest(-1, self.lasts, self.firsts, [turn["first"] for turn in turns])
+        ahead = self._farthest(1, self.firsts, self.lasts, [turn["last"] for turn in turns])
+        places = F.explode(F.sequence(back, ahead))
+        spread = rows.withColumn("home", self._number).withColumn(RANGE, places)
+        return self._sorted(spread.withColumn("borrowed", home != F.col(RANGE)).drop("home"))
 
     def with_offset(self, rows: DataFrame, name: str, weight: Column) -> DataFrame:
         """Add ``name``: the total of all earlier rows' ``weight``, the one given to ``of``."""
@@ -107,7 +124,27 @@ class SortedRanges:
     def _number(self) -> Column:
         return last_at_most(self._keys(self.firsts), self.count, F.struct(*self.order))
 
-    def _keys(self, keys: list[dict]) -> Column:
+    def _farthest(
+        self, step: int, entries: list[dict], exits: list[dict], turns: list[Row | None]
+    ) -> Column:
+        """The last range, going by ``step`` from a row's ``home``, that needs the row.
+
+        Going that way, a range begins at its entry and ends at its exit, and its turn is the last
+        key that is unlike the exit. A range without one passes on the row that it borrowed.
+        """
+        likeness, home = self.order[-1], F.col("home")
+        lent, reach, lender = [None] * self.count, list(range(self.count)), None
+        for here, beyond in pairwise(range(self.count)[::step]):
+            if exits[here][likeness] != entries[beyond][likeness]:
+                lender, lent[here] = here, exits[here]
+            elif turns[here]:
+                lender, lent[here] = here, turns[here].asDict()
+            if lender is not None:
+                reach[lender] = beyond
+        is_lent = F.struct(*self.order) == F.get(self._keys(lent), home)
+        return F.when(is_lent, F.get(array_literal(reach, IntegerType()), home)).otherwise(home)
+
+    def _keys(self, keys: list[dict | None]) -> Column:
         return array_literal(keys, self.key_type)
 
     def _sorted(self, rows: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from floodgauge.llm import reports
 from floodgauge.llm.html_lines import FURNITURE, read_page
 from floodgauge.llm.page_diff import extract_main_text
+from floodgauge.session import session_settings
 from tests.builders import rows_of, table
 from tests.llm.samples import prose, recorded
 
@@ -90,6 +91,24 @@ def test_short_articles_in_a_wordy_template_are_found_from_both_neighbours(spark
     assert texts_of(spark, pages)[2] == "Note 2"
 
 
+@pytest.mark.parametrize("ranges", [1, 7])
+def test_every_copy_in_a_long_run_loses_the_template(spark, ranges):
+    stories = {n: prose(0) for n in range(1, 61)} | {0: prose(1), 61: prose(2)}
+    urls = {n: f"http://a.test/news/b?visit={n}" for n in stories}
+    urls |= {0: "http://a.test/about", 61: "http://a.test/news/c"}
+    pages = table(spark, PAGES, [(n, urls[n], unmarked_page("x", stories[n])) for n in stories])
+    partners = dict.fromkeys(stories, 61) | {0: 1, 61: 60}
+    with session_settings(spark, {"spark.sql.shuffle.partitions": ranges}):
+        found = rows_of(extract_main_text(pages), "page_id", "text", "partner_id")
+    assert found == sorted((n, stories[n], partners[n]) for n in stories)
+
+
+def test_an_empty_neighbour_is_passed_over(spark):
+    pages = [(n, f"http://a.test/{n}/story", unmarked_page("x", prose(n))) for n in (1, 2)]
+    found = texts_of(spark, [*pages, (3, "http://a.test/2/story/print", None)])
+    assert found == {1: prose(1), 2: prose(2), 3: ""}
+
+
 def test_copies_lone_pages_and_odd_rows_keep_their_text(spark):
     long = "".join(f"<p>line {number}" for number in range(20_000))
     whole = " ".join(f"line {number}" for number in range(20_000))

@@ -4,11 +4,13 @@ import random
 from itertools import accumulate
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from floodgauge.llm import batches
 from floodgauge.llm.frames import bounded_sample, pack, unpack
 from floodgauge.llm.ranges import SortedRanges
+from floodgauge.session import session_settings
 from tests.builders import rows_of, table
 
 
@@ -30,6 +32,21 @@ def test_offsets_and_neighbours_cross_the_cuts_of_a_dominant_key(spark):
     assert rows_of(found, "id", *around) == sorted(zip(ids, [None, *ids], [*ids[1:], None]))
 
 
+@pytest.mark.parametrize("runs", [(90,), (1, 88, 1), (40, 3, 47), (10, 10, 30, 1, 1, 38)], ids=str)
+def test_ranges_inside_a_run_borrow_the_rows_around_it(spark, runs):
+    kinds = [(None, "a")[number % 2] for number, length in enumerate(runs) for _ in range(length)]
+    frame = table(spark, "id bigint, kind string", enumerate(kinds))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": 9}):
+        ranges = SortedRanges.of(frame, "id", "kind")
+    expected = []
+    for number, (first, last) in enumerate(zip(ranges.firsts, ranges.lasts)):
+        earlier = [n for n in range(first["id"]) if kinds[n] != first["kind"]]
+        later = [n for n in range(last["id"], len(kinds)) if kinds[n] != last["kind"]]
+        expected += [(number, n) for n in earlier[-1:] + later[:1]]
+    dealt = ranges.deal_with_neighbours(frame)
+    assert ranges.count == 9 and rows_of(dealt.where("borrowed"), "range", "id") == expected
+
+
 def test_ranges_of_large_rows_are_shorter_and_still_count_each_row_once(spark):
     size = F.when(F.col("id") >= 900, 100_000).when(F.col("id") >= 10, 5)
     counts = SortedRanges.of(spark.range(1000), "id", size=size).weights
