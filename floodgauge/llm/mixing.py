@@ -92,26 +92,29 @@ def leaf_budgets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
         children = leaves.groupBy(parent.alias("parent"), node.alias("node")).agg(
             F.sum(capacity).alias("capacity")
         )
-        funded = lookup(children.where("capacity > 0"), nodes.toDF("parent", "budget"), "parent")
-        nodes = _share_among_siblings(funded.withColumn("weight", level.weight(F.col("node"))))
+        children = children.where("capacity > 0").withColumn("weight", level.weight(F.col("node")))
+        rates = _sibling_rates(children, nodes.toDF("parent", "budget"))
+        share = F.least("capacity", F.col("weight") * F.col("rate"))
+        nodes = lookup(children, rates, "parent").select("node", share.alias("budget"))
     budget = F.coalesce(F.round("budget").cast("bigint"), F.lit(0))
     return leaves.join(nodes.toDF("path", "budget"), "path", "left").withColumn("budget", budget)
 
 
-def _share_among_siblings(children: DataFrame) -> DataFrame:
-    """Water-filling: every child gets the same tokens per weight, or all it has if that is less.
+def _sibling_rates(children: DataFrame, budgets: DataFrame) -> DataFrame:
+    """Water-filling: per ``parent``, the tokens per weight that each child gets if it has them.
 
     Take the children in the order in which they run out. Exhausting those before one of them
     leaves some rate for the rest, and the highest of these rates is the one that spends the budget.
+    Children of equal weight and capacity run out together and are counted first, so a family of
+    ``n`` tokens sorts at most ``sqrt(2 * n)`` rows per weight, however many children it has.
     """
-    capacity, weight = F.col("capacity"), F.col("weight")
+    cohorts = lookup(children.groupBy("parent", "capacity", "weight").count(), budgets, "parent")
+    capacity, weight = (F.col(name) * F.col("count") for name in ("capacity", "weight"))
+    turn = F.struct(F.col("capacity") / F.col("weight"), "capacity", "weight")
     family = Window.partitionBy("parent")
-    in_turn = family.orderBy(capacity / weight, "node")
-    in_reverse = family.orderBy((capacity / weight).desc(), F.desc("node"))
-    spent = F.sum(capacity).over(in_turn) - capacity
-    rate = (F.col("budget") - spent) / F.sum(weight).over(in_reverse)
-    budget = F.least(capacity, weight * F.max("rate").over(family))
-    return children.withColumn("rate", rate).select("node", budget.alias("budget"))
+    spent = F.sum(capacity).over(family.orderBy(turn)) - capacity
+    rate = (F.col("budget") - spent) / F.sum(weight).over(family.orderBy(turn.desc()))
+    return cohorts.withColumn("rate", rate).groupBy("parent").agg(F.max("rate").alias("rate"))
 
 
 def mix_sources(

@@ -54,6 +54,12 @@ def test_budgets_equal_repeated_redistribution(spark):
     assert found == pytest.approx(redistribute(0.6 * sum(sizes.values()), sizes, weights), abs=0.51)
 
 
+def test_many_small_siblings_leave_their_share_to_the_large_ones(spark):
+    sizes = {(f"small{n}",): 1 + n % 3 for n in range(3000)} | {("a",): 9000, ("b",): 9000}
+    found = budgets_of(spark, sizes, Recipe([Level("source", {"b": 3})], tokens=10_000))
+    assert found == sizes | {("a",): 1000, ("b",): 3000}
+
+
 def test_each_leaf_takes_the_shortest_prefix_of_its_epochs(spark):
     sources = ["hot"] * 8 + ["rare", None]
     rows = [(n, "en", sources[n % 10], 1 + n * 7 % 23) for n in range(300)]
