@@ -7,13 +7,13 @@ from pyspark.sql import SparkSession
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at ``path``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
@@ -21,7 +21,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def holds_data(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` has anything but hidden files, without listing all of it."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return False
     entries = file_system.listStatusIterator(location)
@@ -33,14 +33,14 @@ def holds_data(spark: SparkSession, path: str) -> bool:
 
 def full_uri(spark: SparkSession, path: str) -> str:
     """``path`` as a URI that means the same on every machine, for tasks to open with PyArrow."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     scheme, _, rest = file_system.makeQualified(location).toUri().toASCIIString().partition(":")
     return f"{'s3' if scheme == 's3a' else scheme}:{rest}"
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file; empty if there is none."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return ""
     with closing(file_system.open(location)) as stream:
@@ -49,11 +49,12 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Make ``text`` the content of a small file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     with closing(file_system.create(location, True)) as stream:
         stream.write(text.encode())
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's file system for ``path``, and the path as that file system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

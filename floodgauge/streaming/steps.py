@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodgauge import filesystem
-from floodgauge.workspace import estimated_bytes, store_pass
+from floodgauge.workspace import estimated_bytes, store_pass, temporary_passes
 
 EVENT_TIME, ARRIVAL = "ts", "seq"
 MAX_STEPS_PER_BATCH = 10_000
@@ -54,7 +54,8 @@ class Stepper:
 
     The plan of a batch and the last finished step are noted in ``folder``, so a batch that is run
     again resumes with the same cuts at the step that failed. Two files of each kind take turns,
-    which leaves the previous note whole should writing the next one fail.
+    which leaves the previous note whole should writing the next one fail. Scratch tables last only
+    as long as the batch or step that made them.
     """
 
     spark: SparkSession
@@ -64,13 +65,17 @@ class Stepper:
     max_bytes: int | None = None
 
     def __call__(self, rows: DataFrame, batch_id: int) -> None:
-        plan = self._plan(rows, batch_id)
+        with temporary_passes(self.spark):
+            self._follow(self._plan(rows, batch_id), rows)
+
+    def _follow(self, plan: Plan, rows: DataFrame) -> None:
         if plan.cuts:
             rows = store_pass(rows.repartitionByRange(self.order).sortWithinPartitions(self.order))
         (finished,) = self._newest("finished") or [-1]
         for step, in_range in enumerate(ranges_between(plan.cuts, self.order), plan.first_step):
             if step > finished:
-                self.work(rows.where(in_range), step)
+                with temporary_passes(self.spark):
+                    self.work(rows.where(in_range), step)
                 self._note("finished", [step])
 
     def _plan(self, rows: DataFrame, batch_id: int) -> Plan:

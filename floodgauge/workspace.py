@@ -6,11 +6,16 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from floodgauge import filesystem
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_TEMPORARY_PASSES: ContextVar[list[str]] = ContextVar("temporary passes")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -49,9 +54,27 @@ def store_pass(rows: DataFrame) -> DataFrame:
     """
     path = new_folder(rows.sparkSession, "pass")
     rows.write.parquet(path)
+    _TEMPORARY_PASSES.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_passes(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, remove the tables that this thread's ``store_pass`` made inside it.
+
+    Work that is repeated without end needs this. No frame built on them may outlive the block.
+    """
+    made: list[str] = []
+    outer = _TEMPORARY_PASSES.set(made)
+    try:
+        yield
+    finally:
+        _TEMPORARY_PASSES.reset(outer)
+        for path in made:
+            file_system, location = filesystem.locate(spark, path)
+            file_system.delete(location, True)
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's guess at the size of ``rows``, made from file sizes without reading any."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

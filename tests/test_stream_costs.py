@@ -1,12 +1,14 @@
 """A size limit changes no stream's result, and a small batch never goes through the history."""
 
 import random
+from itertools import count
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from floodgauge import workspace
 from floodgauge.analysis.commands import Targets
 from floodgauge.models.attacks import train_sample_scorer
 from floodgauge.plans.catalog import statement_of
@@ -90,6 +92,22 @@ def test_a_divided_batch_resumes_at_the_step_that_failed(spark, tmp_path):
     assert [seq for _, part in taken for seq in part] == list(range(201))
 
 
+@pytest.mark.usefixtures("tiny_slices")
+def test_a_divided_batch_of_a_busy_host_leaves_no_scratch_tables(spark, tmp_path, monkeypatch):
+    numbers, during = count(), []
+    monkeypatch.setattr(workspace, "new_folder", lambda *_: f"{tmp_path}/scratch{next(numbers)}")
+
+    def scratch():
+        return {folder.name for folder in tmp_path.glob("scratch*")}
+
+    job, feed = controller.DecisionStream(spark, str(tmp_path / "out")), str(tmp_path / "feed")
+    job.take = lambda rows, step: type(job).take(job, rows, step) or during.append(scratch())
+    network(spark, [sample(seq, seq) for seq in range(200)]).coalesce(1).write.parquet(feed)
+    job.catch_up(feed, max_batch_bytes=3000)
+    assert len(during) > 1 and set.intersection(*during) == {"scratch0"}
+    assert not scratch() and job.result().count() == 200
+
+
 @pytest.mark.parametrize("partitions, expected", [(None, 3), (1, 1)])
 def test_a_small_backfill_does_not_shrink_the_state_store(spark, tmp_path, partitions, expected):
     spark.conf.set("spark.sql.shuffle.partitions", 3)

@@ -4,8 +4,9 @@ from types import SimpleNamespace
 
 import pytest
 
+from floodgauge import filesystem
 from floodgauge.session import session_settings
-from floodgauge.workspace import CHECKPOINT_SETTING, new_folder
+from floodgauge.workspace import CHECKPOINT_SETTING, new_folder, store_pass, temporary_passes
 
 
 def cluster_session(settings):
@@ -29,6 +30,20 @@ def test_a_cluster_gets_no_local_temporary_folder():
         new_folder(cluster_session({}), "job")
 
 
+def test_a_block_removes_its_own_passes_and_no_others(spark):
+    def stored_file():
+        return store_pass(spark.range(0, 3, 1, 1)).inputFiles()[0]
+
+    files = [stored_file()]
+    with temporary_passes(spark):
+        files.append(stored_file())
+        with pytest.raises(KeyError), temporary_passes(spark):
+            files.append(stored_file())
+            raise KeyError
+        assert [filesystem.exists(spark, file) for file in files] == [True, True, False]
+    assert [filesystem.exists(spark, file) for file in files] == [True, False, False]
+
+
 def test_scoped_settings_are_restored_after_an_error(spark):
     settings = {"spark.sql.shuffle.partitions": 3, "spark.floodgauge.unused": "on"}
     before = [spark.conf.get(key, None) for key in settings]
