@@ -119,6 +119,8 @@ class MetricController(SteppedJob):
     patterns: Mapping[str, str] = field(default_factory=dict)
     policy: Policy = DEFAULT_POLICY
 
+    fixed_settings = ("series", "keys")
+
     def __post_init__(self) -> None:
         if not self.keys:
             raise InputError("at least one key tag is needed")
@@ -174,6 +176,7 @@ class Autoscaler(SteppedJob):
     interface: str = SERVICE_INTERFACE
 
     feed_schemas = (NETWORK_SAMPLES,)
+    fixed_settings = ("interface",)
 
     @property
     def table(self) -> StepLog:

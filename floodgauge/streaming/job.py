@@ -1,5 +1,6 @@
 """What all streaming jobs share: feeds, triggers, a checkpoint and a durable result."""
 
+import json
 import warnings
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
@@ -9,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from floodgauge import filesystem
+from floodgauge.schemas import InputError
 from floodgauge.sinks.tables import empty_table
 from floodgauge.sinks.versioned import STEP, StepLog
 from floodgauge.streaming.steps import ARRIVAL, EVENT_TIME, Stepper
@@ -21,13 +24,15 @@ class StreamJob(ABC):
     """A job that watches folders of Parquet files and keeps a result in ``output``.
 
     The checkpoint and any state are in ``output`` too, so a new job on the same folder carries on
-    where the last one stopped, and neither loses nor doubles anything.
+    where the last one stopped, and neither loses nor doubles anything. It must be of the same kind
+    and have the same ``fixed_settings``, those that give the stored rows their meaning.
     """
 
     spark: SparkSession
     output: str
 
     feed_schemas: ClassVar[tuple[str, ...]]
+    fixed_settings: ClassVar[tuple[str, ...]] = ()
 
     @property
     def checkpoint(self) -> str:
@@ -45,6 +50,7 @@ class StreamJob(ABC):
         ``max_batch_bytes`` asks for a backlog to be worked off in portions of about that size. It
         never changes the result.
         """
+        self._claim_output()
         if interval is None:
             trigger = {"availableNow": True}
         else:
@@ -75,6 +81,22 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's table as of the last finished batch."""
 
+    def _claim_output(self) -> None:
+        """Note which job owns ``output``, or refuse a folder whose state this one would misread."""
+        settings = {name: getattr(self, name) for name in self.fixed_settings}
+        note, own = f"{self.output}/_job.json", json.dumps({"job": type(self).__name__, **settings})
+        try:
+            owner = json.loads(filesystem.read_text(self.spark, note))
+        except json.JSONDecodeError:
+            filesystem.write_text(self.spark, note, own)
+            return
+        for name, value in json.loads(own).items():
+            if owner.get(name, value) != value:
+                raise InputError(
+                    f"{self.output} was started with {name}={owner[name]!r}; "
+                    f"{value!r} needs a new output folder"
+                )
+
 
 class WatermarkedJob(StreamJob):
     """A job on Spark's own stateful operators, which always takes a delivery whole.

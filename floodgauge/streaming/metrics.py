@@ -53,6 +53,8 @@ class MetricStream(StreamJob):
     fields: Sequence[str] = (INBOUND, OUTBOUND)
     series: str = NETWORK
 
+    fixed_settings = ("series", "fields")
+
     @property
     def feed_schemas(self) -> tuple[str]:
         return (schema_of_series(self.series),)
@@ -83,6 +85,7 @@ class LatestSamplesStream(SteppedJob):
     buckets: int = KEY_BUCKETS
 
     feed_schemas = (NETWORK_SAMPLES,)
+    fixed_settings = ("buckets",)
 
     @property
     def table(self) -> PartitionedTable:
@@ -151,6 +154,7 @@ class MetricPairStream(WatermarkedJob):
     lateness: str = "10 minutes"
 
     feed_schemas = (CONTAINER_STATS, NETWORK_SAMPLES)
+    fixed_settings = ("seconds",)
 
     def writer(self, stats: DataFrame, network: DataFrame) -> DataStreamWriter:
         readings = once_each(dns_readings(stats), self.lateness).select(

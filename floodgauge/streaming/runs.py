@@ -36,6 +36,7 @@ class RunStateStream(SteppedJob):
     buckets: int = KEY_BUCKETS
 
     feed_schemas = (TASK_EVENTS,)
+    fixed_settings = ("buckets",)
 
     @property
     def table(self) -> PartitionedTable:

@@ -46,6 +46,7 @@ class ServerLoadStream(SteppedJob):
     slide: str = "30 seconds"
 
     feed_schemas = (DNS_REQUESTS,)
+    fixed_settings = ("length", "slide")
 
     @property
     def table(self) -> PartitionedTable:
