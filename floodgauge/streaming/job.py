@@ -115,7 +115,7 @@ class WatermarkedJob(StreamJob):
 
 
 class SteppedJob(StreamJob):
-    """A job that works on its one feed with batch operators, in numbered steps.
+    """A job that works on its feeds with batch operators, in numbered steps.
 
     A step is a delivery or, under a size limit, a range of the delivery's ``order`` column.
     """
@@ -147,8 +147,8 @@ class SteppedJob(StreamJob):
         return self._late_log.read().drop(STEP)
 
     @abstractmethod
-    def select(self, feed: DataFrame) -> DataFrame:
-        """The rows and columns of the feed that the job needs."""
+    def select(self, *feeds: DataFrame) -> DataFrame:
+        """The rows and columns of the feeds that the job needs, as one table."""
 
     @abstractmethod
     def take(self, rows: DataFrame, step: int) -> None:
@@ -156,7 +156,7 @@ class SteppedJob(StreamJob):
 
     @property
     def _late_log(self) -> StepLog:
-        schema = self.select(empty_table(self.spark, *self.feed_schemas)).schema
+        schema = self.select(*(empty_table(self.spark, feed) for feed in self.feed_schemas)).schema
         return StepLog(self.spark, f"{self.output}/late", schema)
 
 

@@ -3,11 +3,12 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from floodgauge.functions.clock import floor_time, shift_time
+from floodgauge.functions.clock import floor_time, interval_micros, micros_between, shift_time
+from floodgauge.functions.votes import holds
 from floodgauge.operators.selection import (
     SERVICE_INTERFACE,
     dns_readings,
@@ -29,11 +30,12 @@ from floodgauge.schemas import (
     SERIES,
     column_names,
 )
+from floodgauge.session import shuffle_partitions
 from floodgauge.sinks.partitioned import KEY_BUCKETS, PartitionedTable, by_hour, by_key
 from floodgauge.sinks.tables import empty_table, read_if_present, replace_table
+from floodgauge.sinks.versioned import STEP, StepLog
 from floodgauge.sources.series import NETWORK, schema_of_series
 from floodgauge.streaming.job import SteppedJob, StreamJob, WatermarkedJob
-from floodgauge.streaming.pending import pending_state
 from floodgauge.streaming.watermark import CLOCK, once_each, real_time
 
 LATEST_SAMPLES = f"""
@@ -43,6 +45,10 @@ MINUTES = "hostname string, minute_start timestamp, samples bigint, max_in bigin
 PAIRS = f"""
     hostname string, stats_ts timestamp, stats_seq bigint, cpu_usage bigint,
     network_ts timestamp, network_seq bigint, {INBOUND} bigint"""
+PAIR_SIDES = "is_reading boolean, hostname string, ts timestamp, seq bigint, value bigint"
+HELD_SIDES = f"{PAIR_SIDES}, horizon bigint"
+
+_MEETING_PLACE = ("bucket", "hostname")
 
 
 @dataclass
@@ -142,12 +148,13 @@ class TrafficRollupStream(WatermarkedJob):
 
 
 @dataclass
-class MetricPairStream(WatermarkedJob):
+class MetricPairStream(SteppedJob):
     """Pairs each DNS-container reading with its host's service samples of the last ``seconds``.
 
     The feeds are container stats and network samples, in that order. They are joined on host and
     time bucket, so a busy host is spread out and a reading meets only samples near it in time.
-    Rows are forgotten once a partner would have to be more than ``lateness`` late.
+    The horizon lies ``lateness`` behind the slower feed. Rows that come in behind it are refused,
+    and a step hands on only the rows that could still meet a partner from beyond it.
     """
 
     seconds: int = 20
@@ -156,46 +163,87 @@ class MetricPairStream(WatermarkedJob):
     feed_schemas = (CONTAINER_STATS, NETWORK_SAMPLES)
     fixed_settings = ("seconds",)
 
-    def writer(self, stats: DataFrame, network: DataFrame) -> DataStreamWriter:
-        readings = once_each(dns_readings(stats), self.lateness).select(
-            F.col(CLOCK).alias("stats_clock"),
-            "hostname",
-            F.col("ts").alias("stats_ts"),
-            F.col("seq").alias("stats_seq"),
-            "cpu_usage",
-            floor_time("ts", self.seconds).alias("bucket"),
-        )
-        own_bucket = floor_time("ts", self.seconds)
-        buckets = F.array(own_bucket, shift_time(own_bucket, F.lit(self.seconds)))
-        samples = once_each(service_samples(network), self.lateness).select(
-            F.col(CLOCK).alias("network_clock"),
-            F.col("hostname").alias("network_host"),
-            F.col("ts").alias("network_ts"),
-            F.col("seq").alias("network_seq"),
-            INBOUND,
-            F.explode(buckets).alias("network_bucket"),
-        )
-        partners = F.expr(
-            f"""hostname = network_host AND bucket = network_bucket AND network_clock <= stats_clock
-            AND network_clock > stats_clock - INTERVAL {self.seconds:d} SECONDS"""
+    @property
+    def table(self) -> StepLog:
+        return StepLog(self.spark, f"{self.output}/pairs", PAIRS)
+
+    def select(self, stats: DataFrame, network: DataFrame) -> DataFrame:
+        readings = dns_readings(stats).select(F.lit(True), "hostname", *EVENT_ORDER, "cpu_usage")
+        timed = with_values(service_samples(network), "ts")
+        samples = timed.select(F.lit(False), "hostname", *EVENT_ORDER, INBOUND)
+        return readings.union(samples).toDF(*column_names(PAIR_SIDES))
+
+    def take(self, rows: DataFrame, step: int) -> None:
+        held = self.state.before(step, HELD_SIDES)
+        offered = held.withColumn("is_new", F.lit(False)).unionByName(
+            rows.withColumn("is_new", F.lit(True)), allowMissingColumns=True
         )
-        pairs = readings.join(samples, partners, "left")
-        sink = pairs.select(column_names(PAIRS)).writeStream.format("parquet")
-        return sink.option("path", f"{self.output}/pairs")
+        earlier, horizon, oldest = self._horizons(offered)
+        if None not in (earlier, oldest) and oldest < earlier:
+            self.report_late(rows.where(_is_before("ts", earlier)), step)
+        known = offered.where(~(F.col("is_new") & _is_before("ts", earlier)))
+
+        useful_until = shift_time("ts", F.when(F.col("is_reading"), 0).otherwise(self.seconds))
+        kept = known.where(~_is_before(useful_until, horizon)).select(rows.columns)
+        once = kept.dropDuplicates(["is_reading", "hostname", *EVENT_ORDER])
+        self.state.save(once.withColumn("horizon", F.lit(horizon).cast("bigint")), step)
+
+        is_due = F.when(F.isnull("network_ts"), _is_before("stats_ts", horizon))
+        due = self._pairs(known).where(is_due.otherwise(F.col("is_new")))
+        self.table.write(due.drop("is_new"), step)
 
     def save_pending(self) -> None:
         """Write the readings that are still waiting for a partner to ``<output>/waiting``."""
-        held = pending_state(self, "symmetricHashJoin", joinSide="left")
-        if held is not None:
-            waiting = self._unpaired(held.drop("bucket", "stats_clock"))
-            replace_table(waiting, f"{self.output}/waiting")
+        if steps := self.table.steps():
+            replace_table(self._waiting(steps), f"{self.output}/waiting")
 
     def result(self) -> DataFrame:
-        """The pairs, and once each the readings that were waiting when the job last caught up."""
-        return self._read("pairs").unionByName(self._unpaired(self._read("waiting")))
-
-    def _read(self, name: str) -> DataFrame:
-        return read_if_present(self.spark, f"{self.output}/{name}", PAIRS)
-
-    def _unpaired(self, readings: DataFrame) -> DataFrame:
-        return readings.join(self._read("pairs"), ["stats_ts", "stats_seq"], "anti")
+        """The pairs, and once each the readings that are still waiting for a partner."""
+        steps = self.table.steps()
+        return self.table.read(steps).drop(STEP).unionByName(self._waiting(steps))
+
+    def _waiting(self, steps: Sequence[int]) -> DataFrame:
+        """A held reading's partners are held too, so the written pairs need not be searched."""
+        held = self.state.before(max(steps, default=-1) + 1, HELD_SIDES)
+        pairs = self._pairs(held.withColumn("is_new", F.lit(False)))
+        return pairs.where(F.isnull("network_ts")).drop("is_new")
+
+    def _horizons(self, rows: DataFrame) -> Row:
+        """In epoch microseconds, the horizon before and after a step, and its oldest new row."""
+        micros, is_reading = F.unix_micros("ts"), F.col("is_reading")
+        reading, sample = (F.max(F.when(side, micros)) for side in (is_reading, ~is_reading))
+        slower = F.when(reading <= sample, reading).when(sample < reading, sample)
+        lateness = F.expr(f"unix_micros(timestamp_micros(0) + INTERVAL '{self.lateness}')")
+        earlier, oldest = F.max("horizon"), F.min(F.when(F.col("is_new"), micros))
+        return rows.agg(earlier, F.greatest(earlier, slower - lateness), oldest).first()
+
+    def _pairs(self, rows: DataFrame) -> DataFrame:
+        """Each reading with its partners or with nulls; a pair ``is_new`` if either side is."""
+        bucket, is_reading = floor_time("ts", self.seconds), F.col("is_reading")
+        reached = F.explode(F.array(bucket, shift_time(bucket, F.lit(self.seconds))))
+        readings = _once_per_bucket(rows.where(is_reading), bucket).alias("reading")
+        samples = _once_per_bucket(rows.where(~is_reading), reached).alias("sample")
+        partners = [
+            *(F.col(f"reading.{name}") == F.col(f"sample.{name}") for name in _MEETING_PLACE),
+            micros_between("sample.ts", "reading.ts").between(0, interval_micros(self.seconds) - 1),
+        ]
+        sides = [f"{side}.{n}" for side in ("reading", "sample") for n in (*EVENT_ORDER, "value")]
+        is_new = F.col("reading.is_new") | F.col("sample.is_new")
+        pairs = readings.join(samples.hint("merge"), partners, "left")
+        return pairs.select("reading.hostname", *sides, is_new).toDF(*column_names(PAIRS), "is_new")
+
+
+def _is_before(ts: Column | str, micros: int | None) -> Column:
+    return holds(F.unix_micros(ts) < F.lit(micros))
+
+
+def _once_per_bucket(rows: DataFrame, bucket: Column) -> DataFrame:
+    """Drop copies, new ones first, within the shuffle and the sort that the join needs anyway."""
+    in_order = Window.partitionBy(*_MEETING_PLACE).orderBy(*EVENT_ORDER, "is_new")
+    position = F.struct(*EVENT_ORDER)
+    return (
+        rows.withColumn("bucket", bucket)
+        .repartition(shuffle_partitions(rows.sparkSession), *_MEETING_PLACE)
+        .withColumn("is_copy", F.lag(position).over(in_order).eqNullSafe(position))
+        .where(~F.col("is_copy"))
+    )

@@ -148,6 +148,36 @@ def test_a_reading_waits_for_partners_from_a_slower_feed(spark, tmp_path):
     assert rows_of(job.result(), "stats_seq", "network_seq") == [(1, 21), (1, 40), (2, None)]
 
 
+def test_pairing_hands_on_only_the_rows_that_can_still_find_a_partner(spark, tmp_path):
+    job = MetricPairStream(spark, str(tmp_path))
+    readings = [(second, at(second), "ns1", "dns-slot1", 7, 7) for second in (10, 100, 1405, 2000)]
+    samples = [sample(second, 1) for second in (5, 1370, 1390, 2000)]
+    deliver(job, readings, samples)
+    assert rows_of(job.state.before(1, "seq bigint")) == [(1390,), (1405,), (2000,), (2000,)]
+    deliver(job, readings[1:], [sample(95, 1), sample(1400, 1), sample(2000, 1)])
+    assert rows_of(job.late_rows(), "seq") == [(95,), (100,)]
+    assert rows_of(job.result(), "stats_seq", "network_seq") == [
+        (10, 5),
+        (100, None),
+        (1405, 1390),
+        (1405, 1400),
+        (2000, 2000),
+    ]
+
+
+def test_pairing_resumes_a_step_that_failed_halfway(spark, tmp_path, monkeypatch):
+    job = MetricPairStream(spark, str(tmp_path))
+    readings = [(second, at(second), "ns1", "dns-slot1", 7, 7) for second in (10, 100, 2000)]
+    deliver(job, readings[:2], [sample(5, 1)])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
+        fail_after(patch, CarriedState, "save")
+        deliver(job, readings[2:], [sample(6, 1), sample(1999, 1)])
+    assert rows_of(job.result(), "stats_seq", "network_seq") == [(10, 5), (100, None)]
+    deliver(job, [], [])
+    pairs = rows_of(job.result(), "stats_seq", "network_seq")
+    assert pairs == [(10, 5), (10, 6), (100, None), (2000, 1999)]
+
+
 def test_a_running_job_picks_up_new_files_with_the_callers_selection(spark, tmp_path):
     job = MetricStream(spark, str(tmp_path / "out"), {"hostname": "b"}, [schemas.OUTBOUND])
     (tmp_path / "feed").mkdir()
