@@ -4,6 +4,8 @@ from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+from floodgauge.schemas import InputError
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at ``path``."""
@@ -19,6 +21,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def matching(spark: SparkSession, pattern: str) -> dict[str, bool]:
+    """The full path of all that ``pattern`` names, and whether it is a folder."""
+    file_system, location = locate(spark, pattern)
+    if file_system.exists(location):
+        found = [file_system.getFileStatus(location)]
+    else:
+        found = file_system.globStatus(location)
+    if not found:
+        raise InputError(f"path does not exist: {pattern}")
+    return {status.getPath().toString(): status.isDirectory() for status in found}
+
+
 def holds_data(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` has anything but hidden files, without listing all of it."""
     file_system, location = locate(spark, path)

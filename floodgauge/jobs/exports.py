@@ -18,6 +18,7 @@ from floodgauge.sinks.text_files import (
     export_csv_by,
     read_csv_records,
     read_export,
+    read_export_by,
     write_files,
 )
 from floodgauge.sources.payloads import csv_records
@@ -54,7 +55,7 @@ def export_run(
         export_csv_by(contents[folder], f"{output}/{folder}", "hostname", EVENT_ORDER)
 
     def read_back(folder: str) -> DataFrame:
-        exported = read_export(spark, f"{output}/{folder}", contents[folder].schema)
+        exported = read_export_by(spark, f"{output}/{folder}", contents[folder].schema)
         columns = dict.fromkeys(["hostname", *EVENT_ORDER, *exported.columns])
         return exported.select(F.lit(folder).alias("folder"), *columns)
 

@@ -9,13 +9,14 @@ import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from floodgauge import filesystem
 from floodgauge.functions.text import folder_name
 from floodgauge.operators.timeline import Timeline
 from floodgauge.session import shuffle_partitions, with_few_listing_tasks
 from floodgauge.sinks.tables import NO_CHECKSUM_FILES, empty_table
+from floodgauge.sources.csv_files import in_full_batches, list_csv_files, open_file, text_cells
 from floodgauge.workspace import materialize
 
 # RFC 4180 with a header, untrimmed cells and UTC times to the microsecond. A null is an empty
@@ -44,55 +45,87 @@ def export_csv_by(rows: DataFrame, path: str, column: str, order: Sequence[str])
     """``export_csv`` of the distinct rows, in ``order`` within a folder ``by_<column>=<value>``.
 
     One range shuffle sorts the rows, brings copies together, and spreads a value with many rows
-    over many tasks. The column stays in the files.
+    over many tasks. The column stays in the files. The tasks put the files in place themselves, so
+    Spark's writer, which would move each on the driver, only clears ``path`` and marks it complete.
     """
-    folder = f"by_{column}"
     ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), column, *order)
-    split = ranges.distinct().withColumn(folder, folder_name(F.col(column)))
-    writer = split.sortWithinPartitions(folder, *order).write.partitionBy(folder).mode("overwrite")
-    writer.options(**CSV_FORMAT, **NO_CHECKSUM_FILES, partitionOverwriteMode="static").csv(path)
+    # Values tend to begin alike, so the sort tells them apart faster by their hash.
+    ordered = ranges.distinct().withColumn("_hash", F.xxhash64(column))
+    part = F.lpad(F.spark_partition_id().cast("string"), 8, "0")
+    folder = F.concat(F.lit(f"by_{column}="), folder_name(F.col(column)))
+    header = F.struct(*(F.lit(name).alias(name) for name in rows.columns))
+    lines = ordered.sortWithinPartitions("_hash", column, *order).select(
+        F.concat(folder, F.lit("/part-"), part, F.lit(".csv")).alias("file"),
+        F.to_csv(header, CSV_FORMAT).alias("header"),
+        F.to_csv(F.struct(*rows.columns), CSV_FORMAT).alias("line"),
+    )
+    writer = write_files(lines, path, keep_rows=False).withColumn("part", part).write
+    replacing = writer.mode("overwrite").partitionBy("part")
+    replacing.options(**NO_CHECKSUM_FILES, partitionOverwriteMode="static").csv(path)
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The rows that ``export_csv`` or ``export_csv_by`` wrote."""
+    """The rows that ``export_csv`` wrote."""
     reader = spark.read.schema(schema).options(**CSV_FORMAT, **_CSV_READING)
     with with_few_listing_tasks(spark):
         return reader.csv(path, recursiveFileLookup=True)
 
 
-def write_files(lines: DataFrame, folder: str) -> DataFrame:
+def read_export_by(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows that ``export_csv_by`` wrote. A damaged record is an error."""
+    names = schema.fieldNames()
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file in batch["file"].to_pylist():
+                with open_file(file) as stream:
+                    yield from text_cells(stream, names)
+
+    cells = list_csv_files(spark, path).mapInArrow(
+        lambda batches: in_full_batches(read(batches)),
+        StructType([StructField(name, BinaryType()) for name in names]),
+    )
+    values = {field.name: cells[field.name].cast("string").cast(field.dataType) for field in schema}
+    return cells.withColumns(values)
+
+
+def write_files(lines: DataFrame, folder: str, keep_rows: bool = True) -> DataFrame:
     """``lines`` without their text, which evaluating the result writes to ``<folder>/<file>``.
 
     The rows of a ``file`` must follow each other in one partition, and a null ``file`` writes
     nothing. A file is its non-null ``line`` values, after its ``header`` if that column exists.
     Tasks name each finished file themselves, so the work per file is spread like any other, and
-    a task that runs again writes the same files.
+    a task that runs again writes the same files. Without ``keep_rows`` the result is empty.
     """
     uri, passed = filesystem.full_uri(lines.sparkSession, folder), lines.drop("line", "header")
     names, has_header = passed.columns, "header" in lines.columns
 
-    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        """Each run of one file's rows; the last of a batch comes with the rows to pass on."""
         for batch in batches:
             runs = pc.run_end_encode(batch["file"])
             ends = runs.run_ends.to_pylist()
             for file, begin, end in zip(runs.values.to_pylist(), [0, *ends], ends):
-                yield file, batch.slice(begin, end - begin)
+                finished = [batch.select(names)] if keep_rows and end == len(batch) else []
+                yield file, batch.slice(begin, end - begin), finished
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = FileSystem.from_uri(uri)
         store.create_dir(root)
         for file, parts in groupby(stretches(batches), lambda stretch: stretch[0]):
             if file is None:
-                yield from (part.select(names) for _, part in parts)
+                yield from (batch for _, _, finished in parts for batch in finished)
                 continue
-            draft = f"{root}/.draft-{uuid.uuid4().hex}"
+            # A draft lies beside its file, since tasks would queue for one common folder.
+            parent = f"{root}/{file}".rpartition("/")[0]
+            draft = f"{parent}/.draft-{uuid.uuid4().hex}"
+            store.create_dir(parent)
             with store.open_output_stream(draft, compression=None) as output:
-                for number, (_, part) in enumerate(parts):
+                for number, (_, part, finished) in enumerate(parts):
                     header = [part["header"][0].as_py()] if has_header and not number else []
-                    body = part["line"].drop_null().to_pylist()
+                    body = part["line"].drop_null().to_numpy(zero_copy_only=False)
                     output.write("\n".join([*header, *body, ""]).encode())
-                    yield part.select(names)
-            store.create_dir(f"{root}/{file}".rpartition("/")[0])
+                    yield from finished
             store.move(draft, f"{root}/{file}")
 
     return lines.mapInArrow(write, passed.schema)

@@ -10,7 +10,7 @@ from floodgauge.jobs.exports import collect_results, export_run
 from floodgauge.operators import selection
 from floodgauge.operators.selection import latest_n
 from floodgauge.sources.tables import read_tables
-from tests.builders import network, sample, table
+from tests.builders import at, network, rows_of, sample, table
 
 ORDERED_WORK = {
     "votes": (voting.trailing_votes, "network_samples"),
@@ -57,6 +57,20 @@ def test_a_run_export_shuffles_each_series_once(spark, rough_fleet, tmp_path, ex
     assert [plan.count("Exchange") for plan in executed_plans] == [1, 1]
 
 
+def test_a_run_export_of_many_hosts_is_read_back_by_a_few_tasks(spark, tmp_path):
+    # Made-up host names, some of them awkward for CSV or for a file system.
+    odd = [" a,b ", '"', "two\nlines", "c\rd", "e\r\n", "../å", "#x", "%41", "\\", "\uffff"]
+    hosts = [*odd, *(f"host{n}" for n in range(600))]
+    rows = [(2**62 + n, at(n / 7), h, ("", None, h)[n % 3], None, -n) for n, h in enumerate(hosts)]
+    network(spark, rows * 2).write.parquet(f"{tmp_path}/db/network")
+    table(spark, schemas.CONTAINER_STATS, []).write.parquet(f"{tmp_path}/db/stats")
+    exported = export_run(spark, f"{tmp_path}/db", f"{tmp_path}/out 100%", stamp="1")
+    assert rows_of(exported, *schemas.column_names(schemas.NETWORK_SAMPLES)) == rows
+    assert len(list(tmp_path.glob("out 100%/1-network/*/*.csv"))) == len(hosts)
+    assert exported.inputFiles() == []
+    assert exported.select(F.spark_partition_id()).distinct().count() <= 8
+
+
 @pytest.mark.parametrize("copies", [1, 50])
 def test_the_newest_rows_are_found_however_often_they_repeat(spark, copies):
     rows = network(spark, [sample(n, 1) for n in range(100)] + [sample(99, 1)] * copies)
