@@ -17,6 +17,7 @@ from floodgauge.sources.results import read_results
 from floodgauge.workspace import store_pass
 
 _PLACE = ["folder", "node"]
+_NUMBERED_PLACE = ["folder_no", "node"]
 _LABEL = ("run_stamp", "num_users", "ddos")
 
 
@@ -39,14 +40,14 @@ def write_results_training_table(
 
     containers = container_buckets(metrics.accepted, bucket_seconds)
     buckets = store_pass(
-        traffic_buckets(service_samples(metrics.accepted), bucket_seconds, carried=["folder"])
+        traffic_buckets(service_samples(metrics.accepted), bucket_seconds, carried=["folder_no"])
         .join(containers, ["hostname", "bucket_start"], "left")
         .join(inventory, "hostname", "left")
         .withColumns({"ts": F.col("bucket_start"), "seq": F.xxhash64("hostname")})
     )
     last_line = F.max(F.struct("run_stamp", "line_no", "num_users", "ddos")).alias("line")
-    changes = labels.accepted.groupBy(*_PLACE, "ts").agg(last_line).withColumn("seq", F.expr("0L"))
-    rows = as_of(buckets, changes, _PLACE).rows.select(
+    changes = labels.accepted.groupBy(*_NUMBERED_PLACE, "ts").agg(last_line)
+    rows = as_of(buckets, changes.withColumn("seq", F.expr("0L")), _NUMBERED_PLACE).rows.select(
         *("cluster_name", "hostname", "bucket_start", "samples", *TRAINING_MEANS),
         *(f"line.{name}" for name in _LABEL),
     )
@@ -55,7 +56,9 @@ def write_results_training_table(
 
 def _unmatched(metrics: DataFrame, labels: DataFrame, inventory: DataFrame) -> DataFrame:
     """A row with a ``reason`` for each host that no flag fits, and each flag that no host fits."""
-    hosts = metrics.select("folder", "hostname").distinct().join(inventory, "hostname", "left")
+    hosts = store_pass(
+        metrics.select("folder", "hostname").distinct().join(inventory, "hostname", "left")
+    )
     flags = labels.select(*_PLACE, "file").distinct()
     reason = F.when(F.isnull("node"), "host_not_in_inventory").otherwise("host_without_labels")
     unlabelled = hosts.join(flags, _PLACE, "anti").withColumn("reason", reason).drop("cluster_name")

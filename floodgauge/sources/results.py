@@ -6,118 +6,130 @@ what order. Exports are streamed, so a file may be of any size.
 """
 
 from collections.abc import Iterator
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import csv
-from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from floodgauge.session import shuffle_partitions, with_few_listing_tasks
+from floodgauge.session import shuffle_partitions
 from floodgauge.sources.checked import Checked
-from floodgauge.sources.lab_files import LABEL_LOG, decoded_path, read_label_log
+from floodgauge.sources.csv_files import in_full_batches, list_csv_files, open_file, text_cells
+from floodgauge.sources.lab_files import LABEL_LOG, read_label_log
 from floodgauge.sources.payloads import SAMPLE_FIELDS, typed_cells
+from floodgauge.workspace import store_pass
 
 LABEL_SUFFIX = "-logfile.csv"
+_FOLDER = ("folder", "folder_no")
 
 
 def read_results(spark: SparkSession, path: str) -> tuple[Checked, Checked]:
     """The metric rows and the label rows under ``path``, each with the ``folder`` it came from.
 
-    A refused row has its ``file`` and ``content``.
+    ``folder_no`` is a number that sorts as the folder does and is cheaper to group and join by. A
+    refused row has its ``file`` and ``content``.
     """
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv")
-    with with_few_listing_tasks(spark):
-        files = reader.load(path, "binaryFile")
-    files = files.select(F.col("_metadata.file_path").alias("uri"), "content")
-    is_label_file = F.col("uri").endswith(LABEL_SUFFIX)
-    exports = files.where(~is_label_file).select("uri")
-    return _metric_rows(exports), _label_rows(files.where(is_label_file))
+    files = store_pass(_with_folders(list_csv_files(spark, path)))
+    spread = files.repartition(shuffle_partitions(spark), "file")
+    is_label_file = F.col("file").endswith(LABEL_SUFFIX)
+    return _metric_rows(spread.where(~is_label_file)), _label_rows(spread.where(is_label_file))
+
+
+def _with_folders(files: DataFrame) -> DataFrame:
+    return (
+        files.withColumn("folder", F.regexp_replace("file", "/[^/]*$", ""))
+        .repartitionByRange("folder")
+        .sortWithinPartitions("folder")
+        .withColumn("folder_no", F.monotonically_increasing_id())
+        .withColumn("folder_no", F.min("folder_no").over(Window.partitionBy("folder")))
+    )
 
 
 def _metric_rows(exports: DataFrame) -> Checked:
     typed = typed_cells(SAMPLE_FIELDS)
+    values = {name: F.col(f"_{name}") for name in typed}
     absent = [F.when(F.isnull(n), f"no_{n}") for n in ("time", "sequence_number", "hostname")]
     unreadable = [
         F.when(F.isnotnull(name) & F.isnull(value), f"bad_{name}")
-        for name, value in zip(SAMPLE_FIELDS, typed.values())
+        for name, value in zip(SAMPLE_FIELDS, values.values())
     ]
-    rows = _cells(exports).select(
-        *_origin(F.col("uri")),
-        *(value.alias(name) for name, value in typed.items()),
-        F.coalesce("reason", *absent, *unreadable).alias("reason"),
-        F.coalesce("content", F.to_json(F.struct(*SAMPLE_FIELDS))).alias("content"),
+    is_refused = F.isnotnull("reason")
+    content = F.coalesce("content", F.to_json(F.struct(*SAMPLE_FIELDS)))
+    rows = (
+        _cells(exports)
+        .withColumns({f"_{name}": value for name, value in typed.items()})
+        .withColumn("reason", F.coalesce("reason", *absent, *unreadable))
+        .select(
+            F.when(is_refused, F.concat_ws("/", "folder", "name")).alias("file"),
+            *_FOLDER,
+            *(value.alias(name) for name, value in values.items()),
+            "reason",
+            F.when(is_refused, content).alias("content"),
+        )
     )
-    rows = rows.withColumn("content", F.when(F.isnotnull("reason"), F.col("content")))
-    return Checked(rows, ["folder", *typed], ["file", "content"])
+    return Checked(rows, [*_FOLDER, *typed], ["file", "content"])
 
 
 def _cells(exports: DataFrame) -> DataFrame:
     """The text of each known column in every record, and the records that fit no header.
 
     Spark's CSV reader goes by position and gives all files one order of columns; Arrow's goes by
-    name. An empty cell is null, unless it is quoted.
+    name.
     """
     names = list(SAMPLE_FIELDS)
-    schema = pa.schema([(name, pa.binary()) for name in (*names, "uri", "reason", "content")])
+    texts = [*names, "reason", "content", "folder", "name"]
+    schema = pa.schema([*((name, pa.binary()) for name in texts), ("folder_no", pa.int64())])
 
-    def read_file(uri: str) -> Iterator[pa.RecordBatch]:
-        faults = []
+    def read_file(file: str, folder: str, folder_no: int) -> Iterator[pa.RecordBatch]:
+        faults, name = [], file.rpartition("/")[2]
+        place = {"folder": folder.encode(), "name": name.encode(), "folder_no": folder_no}
+        origin = [pa.scalar(value, schema.field(key).type) for key, value in place.items()]
 
         def refuse(record) -> str:
-            faults.append({"uri": uri, "reason": "ragged_record", "content": record.text})
+            faults.append({**place, "reason": "ragged_record", "content": record.text})
             return "skip"
 
-        options = (
-            csv.ReadOptions(use_threads=False, block_size=8 << 20),
-            csv.ParseOptions(newlines_in_values=True, invalid_row_handler=refuse),
-            csv.ConvertOptions(
-                column_types=schema,
-                include_columns=names,
-                include_missing_columns=True,
-                null_values=[""],
-                strings_can_be_null=True,
-                quoted_strings_can_be_null=False,
-            ),
-        )
-        store, location = FileSystem.from_uri(quote(uri, safe="%/:@"))
-        with store.open_input_stream(location) as stream:
+        with open_file(file) as stream:
             try:
-                for cells in csv.open_csv(stream, *options):
-                    origin = pa.repeat(uri.encode(), len(cells))
+                for cells in text_cells(stream, names, refuse):
+                    places = [pa.repeat(value, len(cells)) for value in origin]
                     none = pa.nulls(len(cells), pa.binary())
-                    yield pa.record_batch([*cells.columns, origin, none, none], schema=schema)
+                    yield pa.record_batch([*cells.columns, none, none, *places], schema=schema)
                     if count := len(faults):
                         yield pa.RecordBatch.from_pylist(faults[:count], schema)
                         del faults[:count]
             except pa.ArrowInvalid as error:
-                faults.append({"uri": uri, "reason": "unreadable_file", "content": str(error)})
+                faults.append({**place, "reason": "unreadable_file", "content": str(error)})
         if faults:
             yield pa.RecordBatch.from_pylist(faults, schema)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for uri in batch["uri"].to_pylist():
-                yield from read_file(uri)
+        files = (file for batch in batches for file in batch.to_pylist())
+        return in_full_batches(cells for file in files for cells in read_file(**file))
 
-    spread = exports.repartition(shuffle_partitions(exports.sparkSession))
-    found = spread.mapInArrow(read, ", ".join(f"`{name}` binary" for name in schema.names))
-    return found.withColumns({n: F.make_valid_utf8(F.col(n).cast("string")) for n in schema.names})
+    columns = "".join(f"`{name}` binary, " for name in texts)
+    found = exports.mapInArrow(read, f"{columns}folder_no bigint")
+    decoded = found.withColumns({name: F.col(name).cast("string") for name in texts})
+    return decoded.withColumns({name: F.make_valid_utf8(name) for name in (*names, "content")})
 
 
 def _label_rows(files: DataFrame) -> Checked:
-    named = files.select(
-        F.col("uri").alias("file_id"),
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for index, file in enumerate(batch["file"].to_pylist()):
+                with open_file(file) as stream:
+                    content = pa.array([stream.read()], pa.binary())
+                yield batch.slice(index, 1).append_column("content", content)
+
+    contents = files.mapInArrow(
+        lambda batches: in_full_batches(read(batches)),
+        "file string, folder string, folder_no bigint, content binary",
+    )
+    named = contents.select(
+        F.struct("file", *_FOLDER).alias("file_id"),
         F.lit(LABEL_LOG).alias("kind"),
-        decoded_path(F.substring_index("uri", "/", -1)).alias("file_name"),
+        F.substring_index("file", "/", -1).alias("file_name"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
     )
     lines = read_label_log(named)
-    rows = lines.rows.select("*", *_origin(F.col("file_id")), F.col("line").alias("content"))
-    return Checked(rows, ["folder", "file", *lines.columns[1:]], ["file", "content", "line_no"])
-
-
-def _origin(uri: Column) -> list[Column]:
-    file = decoded_path(uri)
-    return [file.alias("file"), F.regexp_replace(file, "/[^/]*$", "").alias("folder")]
+    rows = lines.rows.select("*", "file_id.*", F.col("line").alias("content"))
+    return Checked(rows, [*_FOLDER, "file", *lines.columns[1:]], ["file", "content", "line_no"])

@@ -2,6 +2,7 @@
 
 from floodgauge import schemas
 from floodgauge.jobs.results import write_results_training_table
+from floodgauge.sources.results import read_results
 from tests.builders import START, at, rows_of, table
 
 EPOCH = int(START.timestamp())
@@ -70,3 +71,18 @@ def test_folders_are_read_by_their_own_headers_and_labelled_by_their_own_logs(sp
         ("host_without_labels", "b1", None),
         ("labels_without_host", None, f"file:{tmp_path}/in/c/202503030000-logfile.csv"),
     ]
+
+
+def test_tasks_find_the_files_and_number_their_folders_in_order(spark, tmp_path):
+    folders = [f"lab{n:02d}" + "/run" * (n % 3) for n in range(40)]
+    for folder in (*folders, "lab00/_temporary", "lab00/.old", "other"):
+        (tmp_path / folder).mkdir(parents=True)
+        (tmp_path / folder / "net.csv").write_text("hostname,time,sequence_number\na1,1,1\n")
+        (tmp_path / folder / "1-logfile.csv").write_text("1,1,1\n")
+        (tmp_path / folder / "empty.csv").touch()
+    metrics, labels = read_results(spark, f"{tmp_path}/lab*")
+    numbered = rows_of(metrics.rows, "folder_no", "folder")
+    assert [name for _, name in numbered] == [f"file:{tmp_path}/{name}" for name in folders]
+    assert rows_of(labels.rows, "folder_no", "folder") == numbered
+    listed_up_front = [*metrics.rows.inputFiles(), *labels.rows.inputFiles()]
+    assert not [file for file in listed_up_front if file.endswith(".csv")]
