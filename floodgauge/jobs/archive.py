@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from floodgauge.schemas import (
@@ -29,7 +29,7 @@ from floodgauge.workspace import materialize
 _KEY = list(EVENT_ORDER)
 _VALUES = (*SERIES, INBOUND, OUTBOUND)
 _PRECEDENCE = ("fetched_at", *POINT_KEY)
-_POINTS = f"""{NETWORK_SAMPLES}, outcome string,
+_POINTS = f"""{NETWORK_SAMPLES},
     fetched_at timestamp, payload_id bigint, series_no int, point_no int"""
 
 
@@ -37,9 +37,9 @@ _POINTS = f"""{NETWORK_SAMPLES}, outcome string,
 class NetworkArchive:
     """The samples that the archive began with, and every point that was accepted since.
 
-    Loads only add points, and reading lets each sample's most recently fetched point win. So the
-    bulk of the archive is never rewritten, and loads may be split, reordered, repeated or resumed
-    after a failure without changing the result.
+    Loads only add points, and reading lets each sample's most recently fetched point win. So a load
+    neither reads nor rewrites the starting samples, and loads may be split, reordered, repeated or
+    resumed after a failure without changing the result.
     """
 
     spark: SparkSession
@@ -54,29 +54,35 @@ class NetworkArchive:
         """Merge in the network points of ``payloads``; what is unusable goes to ``quarantine``."""
         points, faults = network_points(require_columns(payloads, SERIES_PAYLOADS, "payloads"))
         append_missing(faults, f"{self.path}/quarantine", POINT_KEY)
-        originals = self._starting_samples().join(points, _KEY, "semi")
-        original = F.col("original")
-        outcome = (
-            F.when(original.isNull(), "inserted")
-            .when(original == F.struct(*_VALUES), "kept")
-            .otherwise("updated")
-        )
-        compared = points.join(
-            originals.select(*_KEY, F.struct(*_VALUES).alias("original")), _KEY, "left"
-        )
-        judged = compared.withColumn("outcome", outcome).drop("original")
-        append_missing(judged, f"{self.path}/points", POINT_KEY)
+        append_missing(points, f"{self.path}/points", POINT_KEY)
 
     def read(self) -> DataFrame:
-        """Every archived sample, with the ``outcome`` of the loads relative to the start."""
+        """Every archived sample, with the ``outcome`` of the loads relative to the start.
+
+        One shuffle and sort puts each winning point just ahead of the sample that it replaces.
+        """
+        values, is_point = F.struct(*_VALUES), F.col("is_point")
         winners = (
             read_if_present(self.spark, f"{self.path}/points", _POINTS)
             .groupBy(_KEY)
-            .agg(F.max_by(F.struct(*_VALUES, "outcome"), F.struct(*_PRECEDENCE)).alias("winner"))
-            .select(*_KEY, "winner.*")
+            .agg(F.max_by(values, F.struct(*_PRECEDENCE)).alias("winner"))
+            .select(*_KEY, "winner.*", F.lit(True).alias("is_point"))
+        )
+        point_first = Window.partitionBy(_KEY).orderBy(is_point.desc())
+        unchanged = [F.lead(name).over(point_first).eqNullSafe(F.col(name)) for name in _VALUES]
+        outcome = (
+            F.when(~is_point, "kept")
+            .when(F.lead(is_point).over(point_first).isNull(), "inserted")
+            .when(F.least(*unchanged), "kept")
+            .otherwise("updated")
+        )
+        stands = is_point == F.first(is_point).over(point_first)
+        return (
+            winners.unionByName(self._starting_samples().withColumn("is_point", F.lit(False)))
+            .withColumns({"outcome": outcome, "stands": stands})
+            .where("stands")
+            .select(*_KEY, *_VALUES, "outcome")
         )
-        untouched = self._starting_samples().join(winners, _KEY, "anti")
-        return winners.unionByName(untouched.withColumn("outcome", F.lit("kept")))
 
     def _starting_samples(self) -> DataFrame:
         return self.spark.read.schema(NETWORK_SAMPLES).parquet(f"{self.path}/samples")

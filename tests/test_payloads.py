@@ -7,6 +7,7 @@ import pytest
 
 from floodgauge.jobs.archive import NetworkArchive
 from floodgauge.jobs.exports import collect_results
+from floodgauge.session import session_settings
 from floodgauge.sources.payloads import csv_records, decode_series_json
 from tests.builders import at, network, responses, rows_of, sample
 
@@ -126,3 +127,15 @@ def test_archive_loads_may_be_reordered_repeated_and_resumed(spark, tmp_path):
         ("malformed_payload",),
         ("no_hostname",),
     ]
+
+
+def test_loads_leave_the_starting_samples_to_one_scan_on_reading(spark, tmp_path, executed_plans):
+    saved = responses(spark, network_payload(sample(1, 11)), network_payload(sample(3, 30)))
+    archive = NetworkArchive(spark, str(tmp_path))
+    archive.begin(network(spark, [sample(1, 9), sample(1, 10), sample(2, 20), sample(2, 21)]))
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        for payload_id in (1, 2):
+            archive.load(saved.where(f"payload_id = {payload_id}"))
+        merged = rows_of(archive.read(), "seq", "network_in_bytes", "outcome")
+    assert merged == [(1, 11, "updated"), (2, 20, "kept"), (2, 21, "kept"), (3, 30, "inserted")]
+    assert "".join(executed_plans).count(f"{tmp_path}/samples") == 1
