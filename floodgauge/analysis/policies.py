@@ -39,7 +39,8 @@ def host_policies(nodes: DataFrame, policies: DataFrame) -> DataFrame:
 def host_policy_decisions(network: DataFrame, nodes: DataFrame, policies: DataFrame) -> DataFrame:
     """The decision at every service sample, each host judged by the policy assigned to it."""
     timeline = Timeline.of(service_samples(network), HOST).with_lookback(DEFAULT_POLICY.window - 1)
-    decided = decide(timeline.attach(host_policies(nodes, policies)), Policy(**_in_force()))
+    assigned = timeline.in_bounded_tasks().distinct().attach(host_policies(nodes, policies))
+    decided = decide(assigned, Policy(**_in_force()))
     return decided.rows.select("hostname", *EVENT_ORDER, "policy_id", "action", "scaled_after")
 
 

@@ -40,7 +40,8 @@ class Slices:
     They also suit any table derived from it that has the same key and order columns and about as
     many rows or fewer between two cuts, which saves measuring that table again.
     ``has_crowded_position`` says that the copies of one row would fill a slice; like the cuts, it
-    chooses between plans and never between results.
+    chooses between plans and never between results. So does ``row_estimate``, which is zero for a
+    table too small to be sampled.
     """
 
     key_hash: Column
@@ -49,6 +50,7 @@ class Slices:
     cut_count: int = 0
     cut_keys: tuple[int, ...] = ()
     has_crowded_position: bool = False
+    row_estimate: int = 0
 
     @classmethod
     def fit(
@@ -62,9 +64,9 @@ class Slices:
             key_hash.alias("key"), *(step.alias(f"step{i}") for i, step in enumerate(steps))
         )
         positions = rows.select(position.alias("position"))
-        cuts = _sample_cuts(positions)
+        row_estimate, cuts = _sample_cuts(positions)
         if not cuts:
-            return cls(key_hash, position)
+            return cls(key_hash, position, row_estimate=row_estimate)
         distinct = list(dict.fromkeys(cut for _, cut in cuts))
         return cls(
             key_hash,
@@ -73,6 +75,7 @@ class Slices:
             cut_count=len(distinct),
             cut_keys=tuple(sorted({key for key, _ in cuts})),
             has_crowded_position=len(distinct) < len(cuts),
+            row_estimate=row_estimate,
         )
 
     @property
@@ -121,8 +124,8 @@ def _search_tree(cuts: list[str], cut_type: str) -> tuple[Column, ...]:
     return tuple(F.from_json(F.lit(f"[{level}]"), f"array<{cut_type}>") for level in levels)
 
 
-def _sample_cuts(positions: DataFrame) -> list[tuple[int, str]]:
-    """In order, the key hash and JSON position of a cut after each slice's worth of a key.
+def _sample_cuts(positions: DataFrame) -> tuple[int, list[tuple[int, str]]]:
+    """The table's size, and the key hash and JSON position of a cut after each slice of a key.
 
     The sample is dense enough for the smallest slices. It also tells the size of the table, and
     is then thinned to suit the slices that this size calls for.
@@ -131,16 +134,17 @@ def _sample_cuts(positions: DataFrame) -> list[tuple[int, str]]:
     slice_count = min(SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_SLICES)
     min_rows = int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
     if estimated_bytes(positions) < min_rows:
-        return []
+        return 0, []
     smallest = max(min_rows // MIN_SLICES_PER_KEY, 1)
     density = min(SAMPLES_PER_SLICE / smallest, 1.0)
     with cached(positions.sample(fraction=density, seed=0)) as dense:
         total = dense.count() / density
         slice_rows = max(smallest, ceil(total / slice_count))
         if total <= MIN_SLICES_PER_KEY * slice_rows:
-            return []
+            return round(total), []
         stride = min(SAMPLES_PER_SLICE, slice_rows)
-        return _every_nth(dense.sample(fraction=stride / slice_rows / density, seed=99), stride)
+        thinned = dense.sample(fraction=stride / slice_rows / density, seed=99)
+        return round(total), _every_nth(thinned, stride)
 
 
 def _every_nth(sample: DataFrame, stride: int) -> list[tuple[int, str]]:

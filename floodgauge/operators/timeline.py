@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 
 from floodgauge.operators.slicing import Slices
 from floodgauge.schemas import EVENT_ORDER
+from floodgauge.session import shuffle_partitions
 from floodgauge.workspace import materialize, store_pass
 
 SLICE = "_slice"
 _BORROWED = "_borrowed"
+ROWS_PER_TASK = 400_000
 
 
 class Fold(NamedTuple):
@@ -123,6 +125,14 @@ class Timeline:
             cut = cut.unionByName(_copy_cut_keys(others, self.slices), allowMissingColumns=True)
         return replace(self, sliced=merged, cut=cut, is_distinct=False)
 
+    def in_bounded_tasks(self) -> "Timeline":
+        """Do the shuffle that the next steps share, into as many tasks as the rows call for."""
+        needed = self.slices.row_estimate // ROWS_PER_TASK + 1
+        if needed == 1:
+            return self
+        tasks = max(needed, shuffle_partitions(self.sliced.sparkSession))
+        return self.transform(lambda rows: rows.repartition(tasks, *self.address))
+
     def distinct(self) -> "Timeline":
         """Keep one of each group of copies.
 
@@ -139,10 +149,15 @@ class Timeline:
         return replace(firsts.drop("_is_first"), is_distinct=True)
 
     def attach(self, facts: DataFrame) -> "Timeline":
-        """Left-join a table with one row per key, sending that row to each slice of its key."""
+        """Left-join a table with one row per key, sending that row to each slice of its key.
+
+        A hash join leaves the rows in their order, where a merge join would hold them in a second
+        sort. After ``distinct``, the one sort therefore never has to hold the added columns.
+        """
         spans = self.slices.with_last_number(self.slices.with_first_number(facts, SLICE), "_last")
         spread = spans.withColumn(SLICE, F.explode(F.sequence(SLICE, "_last"))).drop("_last")
-        return self.transform(lambda rows: rows.join(spread, self.address, "left"))
+        hashed = spread.hint("shuffle_hash")
+        return self.transform(lambda rows: rows.join(hashed, self.address, "left"))
 
     def trailing(
         self, length: int, columns: Callable[[WindowSpec], Mapping[str, Column]]
