@@ -15,7 +15,8 @@ from tests.llm import failing_writers
 
 def test_a_retried_task_neither_loses_nor_doubles_a_record(spark, tmp_path):
     command = [sys.executable, "-m", failing_writers.__name__, str(tmp_path)]
-    environment = os.environ | {"PYTHONPATH": str(Path(__file__).parents[2])}
+    paths = [str(Path(__file__).parents[2]), *sys.path]
+    environment = os.environ | {"PYTHONPATH": os.pathsep.join(paths)}
     subprocess.run(command, env=environment, check=True, timeout=600)
     assert (tmp_path / "failed-records").exists() and (tmp_path / "failed-archives").exists()
 
